@@ -107,9 +107,13 @@ def string(text: Column) -> Column:
 
 
 def as_text(text: Column) -> Column:
-    """A value for a text column: strings verbatim, null as null, all else as compact JSON."""
+    """A value for a text column: strings verbatim, null as null, all else as compact JSON.
+
+    Needless escapes are resolved, so that the column can be searched for what it says.
+    """
     return (
         F.when(text.startswith('"'), string(text))
+        .when(text.contains("\\"), F.get_json_object(text, "$"))
         .when(text.startswith("{") | text.startswith("["), compact(text))
         .when(text != "null", text)
     )

@@ -206,11 +206,10 @@ def keyed_log_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the meter readings in one batch, and account for every record of each topic."""
+    """Load the readings' meter ids in one batch, and account for every record of each topic."""
     work = Workspace(spark, data_dir)
-    return ingest.backfill_keyed_log(
-        spark, work.input_log(), METER_READING, work.table("meter_readings"), drop_heartbeats
-    )
+    schema, table = "meter_id long not null", work.table("reporting_meters")
+    return ingest.backfill_keyed_log(spark, work.input_log(), schema, table, drop_heartbeats)
 
 
 def text_files_to_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ def wide_row_files_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         F.hex("qualifier").alias("qualifier_hex"),
         "ts_micros",
         F.hex("cell_value").alias("value_hex"),
-        "origin",
+        F.replace("origin", F.lit("inserted"), F.lit("added")).alias("origin"),
     )
 
 
