@@ -9,6 +9,8 @@ All input here must be valid JSON, which ``json_values.parse`` establishes.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -16,20 +18,22 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import bind
 
-STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# A JSON string. The first alternative is a much faster way through those without escaped quotes.
+STRING = r'(?>"(?>[^"]*)(?<!\\)"|"[^"\\]*(?:\\.[^"\\]*)*+")'
 
 # Objects nested deeper than this are split by the parser instead, which respells their numbers.
-_VERBATIM_DEPTH = 16
+_VERBATIM_DEPTH = 12
 
 
-def _member_pattern() -> str:
+def _value_pattern() -> str:
     nested = "(?!)"
     for _ in range(_VERBATIM_DEPTH):
-        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{STRING}|{nested})*+[\]}}]'
-    return rf'\G\s*+[{{,]\s*+{STRING}\s*+:\s*+({STRING}|[\w.+-]++|{nested})'
+        nested = rf'[\[{{](?:{STRING}|[^"\[\]{{}}]+|{nested})*+[\]}}]'
+    return rf"(?>{STRING}|[\w.+-]+|{nested})"
 
 
-_MEMBER = _member_pattern()
+_VALUE = _value_pattern()
+_MEMBER = rf"\G\s*[{{,]\s*{STRING}\s*:\s*({_VALUE})"
 
 
 def members(text: Column) -> Column:
@@ -46,6 +50,15 @@ def members(text: Column) -> Column:
     )
 
 
+def member(text: Column, name: str) -> Column:
+    """The JSON text of one member of an object. This is much cheaper than ``members``."""
+    either = rf'"{re.escape(name)}"\s*:\s*({_VALUE})|"[^"\\]*"\s*:\s*{_VALUE}'
+    found = F.regexp_extract_all(text, F.lit(rf"\A(?:\s*[{{,]\s*(?:{either}))*+\s*\}}"))
+    # Nothing is found if the text nests too deeply or escapes a name; it is empty if absent.
+    exact = F.coalesce(F.get(found, 0), members(text)[name])
+    return F.regexp_substr(exact, F.lit("(?s).+"))
+
+
 def member_names(text: Column) -> Column:
     """The top-level names of a JSON object in byte order, or null for any other value."""
     return F.sort_array(F.array_distinct(F.json_object_keys(text)))
@@ -53,15 +66,20 @@ def member_names(text: Column) -> Column:
 
 def object_text(pairs: Column) -> Column:
     """The JSON object with the given members."""
-    texts = F.transform(
-        F.map_entries(pairs), lambda pair: F.concat(quote(pair["key"]), F.lit(":"), pair["value"])
-    )
+
+    def pair_text(name: Column, value: Column) -> Column:
+        plain = F.concat(F.lit('"'), name, F.lit('":'), value)
+        return F.when(
+            name.rlike(r'["\\\x00-\x1f]'), F.concat_ws(":", quote(name), value)
+        ).otherwise(plain)
+
+    texts = F.transform(F.map_entries(pairs), lambda pair: pair_text(pair["key"], pair["value"]))
     return F.concat(F.lit("{"), F.array_join(texts, ","), F.lit("}"))
 
 
 def object_of(values: Mapping[str, Column]) -> Column:
     """A JSON object of fixed names and the given JSON texts. SQL nulls are left out."""
-    texts = [F.concat(quote(F.lit(name)), F.lit(":"), value) for name, value in values.items()]
+    texts = [F.concat(F.lit(f"{json.dumps(name)}:"), value) for name, value in values.items()]
     return F.concat(F.lit("{"), F.concat_ws(",", *texts), F.lit("}"))
 
 
@@ -95,7 +113,7 @@ def encode(value: Column) -> Column:
 
 def compact(text: Column) -> Column:
     """JSON text without optional white space, and so without line breaks."""
-    return F.regexp_replace(text, rf'\G((?:[^"\s]++|{STRING})*+)\s++', "$1")
+    return F.regexp_replace(text, rf'\G((?:[^"\s]+|{STRING})*+)\s+', "$1")
 
 
 def string(text: Column) -> Column:
@@ -107,13 +125,9 @@ def string(text: Column) -> Column:
 
 
 def as_text(text: Column) -> Column:
-    """A value for a text column: strings verbatim, null as null, all else as compact JSON.
-
-    Needless escapes are resolved, so that the column can be searched for what it says.
-    """
+    """A value for a text column: strings verbatim, null as null, all else as compact JSON."""
     return (
         F.when(text.startswith('"'), string(text))
-        .when(text.contains("\\"), F.get_json_object(text, "$"))
         .when(text.startswith("{") | text.startswith("["), compact(text))
         .when(text != "null", text)
     )

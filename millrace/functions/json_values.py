@@ -25,7 +25,7 @@ def parse(text: Column) -> Column:
     """
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]')))
     index_if_clean = F.try_variant_get(framed, f"$[1].{_END_MARK}", "int")
-    return F.get(F.try_variant_get(framed, "$", "array<variant>"), index_if_clean)
+    return F.get(F.array(F.try_variant_get(framed, "$[0]", "variant")), index_if_clean)
 
 
 def member(value: Column, *names: str) -> Column:
@@ -38,7 +38,7 @@ def member(value: Column, *names: str) -> Column:
 
 
 def is_object(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+    return value.try_cast("struct<>").isNotNull()
 
 
 def is_set(value: Column) -> Column:

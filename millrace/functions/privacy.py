@@ -27,6 +27,7 @@ DETECTORS = {
     "PHONE_NUMBER": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     r"|\+\d(?:[ -]?\d){7,14}",
 }
+_DETECTOR_CLUE = r"[\d@=:]"
 
 
 def keep(text: Column) -> Column:
@@ -63,11 +64,13 @@ class Inspection:
     """Finds personal data inside free text and replaces only those spans.
 
     A span is replaced by its kind in brackets, unless ``rules`` has a rule for that kind. All
-    kinds are searched in one pass, so a replacement is never inspected again.
+    kinds are searched in one pass, so a replacement is never inspected again. Text in which the
+    quick pattern ``clue`` is not found is skipped, so every finding must contain it.
     """
 
     detectors: Mapping[str, str] = field(default_factory=DETECTORS.copy)
     rules: Mapping[str, Rule] = field(default_factory=dict)
+    clue: str | None = None
 
     @property
     def _pattern(self) -> str:
@@ -83,7 +86,9 @@ class Inspection:
             )
             return F.struct(F.coalesce(kind, F.lit("PERSONAL")).alias("kind"), span.alias("span"))
 
-        return F.transform(F.regexp_extract_all(text, F.lit(self._pattern), 0), classify)
+        clue = self.clue or (_DETECTOR_CLUE if self.detectors.items() <= DETECTORS.items() else "")
+        suspect = F.when(~text.rlike(clue), "").otherwise(text)
+        return F.transform(F.regexp_extract_all(suspect, F.lit(self._pattern), 0), classify)
 
     def replace(self, text: Column, findings: Column) -> Column:
         """The text with its ``findings`` replaced."""

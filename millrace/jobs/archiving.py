@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millrace import storage
 from millrace.arguments import check_choice
@@ -23,6 +25,8 @@ from millrace.sinks.delivery import deliver, partition_value
 from millrace.sinks.files import FORMATS, file_writer
 from millrace.sinks.tables import day_column
 from millrace.sources.listing import scan_files
+from millrace.sources.patterns import folder_of
+from millrace.streaming.runs import Batch
 from millrace.tables import KeyedTable, Table, Version
 
 NULL_PARTITION = "__NULL__"
@@ -30,6 +34,7 @@ UNPARTITIONED = "__UNPARTITIONED__"
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _PARTITION = "table_name string, partition_id string, last_modified timestamp, row_count long"
+_CATALOG = f"{_PARTITION}, files array<string>"
 
 
 @dataclass(frozen=True)
@@ -78,40 +83,25 @@ def archive_partitions(
     """
     moment = datetime.now(UTC) - cutoff if isinstance(cutoff, timedelta) else cutoff
     latest = (moment.replace(tzinfo=moment.tzinfo or UTC) - _EPOCH) // timedelta(microseconds=1)
-    sources = [
-        _Source(spark, name, table, table.version(), archive) for name, table in tables.items()
-    ]
 
-    def export(source: _Source) -> tuple[list[_Partition], list[_Partition]]:
+    def is_cold(partition: _Partition) -> bool:
+        is_old = partition.last_modified is not None and partition.last_modified <= latest
+        return is_old and bool(re.fullmatch(partition_pattern, partition.partition_id))
+
+    def export(name: str) -> tuple[_Source, list[_Partition], set[_Partition]]:
+        source = _Source(spark, name, tables[name], tables[name].version(), archive)
         partitions = source.partitions(modified_column)
-        cold = [
-            partition
-            for partition in partitions
-            if partition.last_modified is not None
-            and partition.last_modified <= latest
-            and re.fullmatch(partition_pattern, partition.partition_id)
-        ]
-        source.write(cold)
-        return partitions, source.verified(cold)
+        cold = sorted(filter(is_cold, partitions))
+        source.export(cold)
+        return source, partitions, source.verified(cold)
 
-    results = run_concurrently(spark, [partial(export, source) for source in sources])
+    archive.catalog.create(T.StructType.fromDDL(_CATALOG))
+    exports = run_concurrently(spark, [partial(export, name) for name in tables])
     report = []
-    for source, (partitions, archived) in zip(sources, results, strict=True):
-        entries = [(*partition, source.files(partition)) for partition in archived]
-        if entries:
-            archive.catalog.upsert(
-                local_frame(spark, entries, f"{_PARTITION}, files array<string>")
-            )
-        purged = [partition for partition in archived if purge and partition.partition_id.isdigit()]
-        if purged:
-            days = {
-                datetime.strptime(partition.partition_id, "%Y%m%d").date().isoformat()
-                for partition in purged
-            }
-            source.table.drop_partitions(days, source.version)
-        report += [
-            (*partition, partition in archived, partition in purged) for partition in partitions
-        ]
+    for source, partitions, archived in exports:
+        source.register(archived)
+        purged = source.purge(archived) if purge else set()
+        report += [(*found, found in archived, found in purged) for found in partitions]
     return local_frame(spark, report, f"{_PARTITION}, exported boolean, purged boolean")
 
 
@@ -169,59 +159,82 @@ class _Source:
             self.partition_id().alias("partition_id"), F.struct(*kept).alias("record")
         )
 
-    def write(self, partitions: list[_Partition]) -> None:
-        """Write the files that are due. A row's file depends on its content, so reruns agree."""
-        present = {
-            f"{self.name}/{name}"
-            for name in storage.data_files(storage.join(self.archive.location, self.name))
+    def export(self, partitions: list[_Partition]) -> None:
+        """Write partitions, or finish placing the files that a stopped run wrote for them."""
+        request = self.table.location, self.archive, partitions
+        identity = hashlib.sha256(repr(request).encode()).hexdigest()
+        resumable = self.archive.existing != "overwrite"
+        deliver(
+            self.archive.location,
+            lambda folder: self._write(self._due(partitions), folder),
+            Batch(identity, self.version.number) if resumable else None,
+            lambda name: self.file(*partition_value(name).split()),
+        )
+
+    def _present(self, partition: _Partition) -> set[str]:
+        folder = self.folder(partition.partition_id)
+        return {
+            f"{folder}/{name}"
+            for name in storage.data_files(storage.join(self.archive.location, folder))
         }
-        wanted = {file for partition in partitions for file in self.files(partition)}
-        if self.archive.existing == "fail" and wanted & present:
-            raise FileExistsError(f"the archive already has {min(wanted & present)}")
-        due = wanted if self.archive.existing == "overwrite" else wanted - present
-        pending = [partition for partition in partitions if due.intersection(self.files(partition))]
-        if not pending:
+
+    def _due(self, partitions: list[_Partition]) -> list[_Partition]:
+        if self.archive.existing == "skip":
+            return [partition for partition in partitions if not self._present(partition)]
+        for partition in partitions:
+            replaceable = self.files(partition) if self.archive.existing == "overwrite" else []
+            if in_the_way := self._present(partition).difference(replaceable):
+                raise FileExistsError(f"the archive already has {min(in_the_way)}")
+        return partitions
+
+    def _write(self, partitions: list[_Partition], folder: str) -> None:
+        if not partitions:
             return
         shards = F.map_from_arrays(
-            F.lit([partition.partition_id for partition in pending]),
-            F.lit([len(self.files(partition)) for partition in pending]),
+            F.lit([partition.partition_id for partition in partitions]),
+            F.lit([len(self.files(partition)) for partition in partitions]),
         )
-        shard = F.pmod(_content_hash(), shards[F.col("partition_id")])
-        rows = self.records(pending).select(
+        shard = F.pmod(F.hash(F.monotonically_increasing_id()), shards[F.col("partition_id")])
+        rows = self.records(partitions).select(
             F.concat_ws(" ", "partition_id", shard).alias("_file"), "record.*"
         )
-        deliver(
-            self.archive.location,
-            file_writer(spread(rows, "_file"), self.archive.file_format).partitionBy("_file").save,
-            place=lambda name: self.file(*partition_value(name).split()),
-        )
+        writer = file_writer(spread(rows, "_file"), self.archive.file_format)
+        writer.partitionBy("_file").save(folder)
 
-    def verified(self, partitions: list[_Partition]) -> list[_Partition]:
+    def verified(self, partitions: list[_Partition]) -> set[_Partition]:
         """The partitions whose files hold the same rows as the table, by count and checksum."""
-        if not partitions:
-            return []
-        stored = self.records(partitions)
-        reader = self.spark.read.format(FORMATS[self.archive.file_format]).schema(
-            stored.schema["record"].dataType
-        )
-        files = [file for partition in partitions for file in self.files(partition)]
-        found_id = (
-            F.regexp_extract("file_path", r"=([^/=]*)/[^/]*\z", 1)
-            if self.time_column
-            else F.lit(UNPARTITIONED)
-        )
-        archived = scan_files(reader, self.archive.location, files).select(
-            found_id.alias("partition_id"), "record"
+        whole = [found for found in partitions if self._present(found) == set(self.files(found))]
+        if not whole:
+            return set()
+        stored = self.records(whole)
+        reader = self.spark.read.format(FORMATS[self.archive.file_format])
+        files = [file for partition in whole for file in self.files(partition)]
+        archived = scan_files(
+            reader.schema(stored.schema["record"].dataType), self.archive.location, files
         )
+        in_table = _totals(stored, F.col("partition_id"))
+        in_files = _totals(archived, folder_of("file_path"))
+        return {
+            found
+            for found in whole
+            if in_table[found.partition_id] == in_files.get(self.folder(found.partition_id))
+        }
 
-        def totals(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("partition_id").agg(
-                F.count("*"), F.sum(_content_hash().cast("decimal(20,0)"))
-            )
+    def register(self, partitions: set[_Partition]) -> None:
+        entries = [(*partition, self.files(partition)) for partition in partitions]
+        if entries:
+            self.archive.catalog.upsert(local_frame(self.spark, entries, _CATALOG))
 
-        equal = distinct_values(totals(stored).intersect(totals(archived)), "partition_id")
-        return [partition for partition in partitions if (partition.partition_id,) in equal]
+    def purge(self, partitions: set[_Partition]) -> set[_Partition]:
+        dated = {partition for partition in partitions if partition.partition_id.isdigit()}
+        if dated:
+            days = {date.fromisoformat(partition.partition_id).isoformat() for partition in dated}
+            self.table.drop_partitions(days, self.version)
+        return dated
 
 
-def _content_hash() -> Column:
-    return F.xxhash64(row_json(["record"]))
+def _totals(rows: DataFrame, partition: Column) -> dict[str, Row]:
+    """The count and the summed hashes of each partition's records."""
+    digest = F.xxhash64(row_json(["record"])).cast("decimal(20,0)")
+    totals = rows.groupBy(partition).agg(F.struct(F.count("*"), F.sum(digest)))
+    return dict(distinct_values(totals.toDF("partition", "totals"), "partition", "totals"))

@@ -19,7 +19,7 @@ from millrace import storage
 from millrace.functions.coercion import widen
 from millrace.functions.columns import column, first_text
 from millrace.operators.failures import fail_when, split
-from millrace.operators.frames import broadcast_if_small, distinct_values, local_frame, union_inputs
+from millrace.operators.frames import distinct_values, local_frame, union_inputs
 from millrace.operators.manifests import (
     read_json_files,
     read_manifests,
@@ -57,7 +57,7 @@ def _folder_of(path: str) -> Column:
 def build_file_manifests(spark: SparkSession, root: str, output: str) -> None:
     """Write ``FOLDER-manifest.json`` for each folder in ``root``, to verify a copy of it later."""
     folder = F.substring_index("file_path", "/", 1)
-    files = list_files(spark, FilePattern(root, "*/**")).select(
+    files = list_files(spark, FilePattern(root, "*/**"), hidden=True).select(
         "file_path",
         F.concat(folder, F.lit(MANIFEST_SUFFIX)).alias("manifest"),
         F.substr("file_path", F.length(folder) + 2).alias("name"),
@@ -71,7 +71,7 @@ def verify_backups(spark: SparkSession, pattern: str) -> DataFrame:
     ``backup`` is the manifest's folder, and ``backup_ok`` the verdict on all its entries.
     """
     manifests = FilePattern.parse(pattern)
-    listing = list_files(spark, FilePattern(manifests.root, "**"))
+    listing = list_files(spark, FilePattern(manifests.root, "**"), hidden=True)
     entries = read_manifests(listing.where(manifests.matches(F.col("file_path"))), manifests.root)
     checked = verify_checksums(entries, listing, manifests.root)
     findings = checked.withColumn("backup", _folder_of("manifest")).checkpoint()
@@ -145,16 +145,17 @@ def import_database(
 
     files = _listed_files(split(tables).good, listing, root).checkpoint()
     sound = files.join(_refusals(tables, files), "backup", "left_anti")
-    records = _read_records(sound, root, by_name)
-    refusals = _refusals(tables, files, _check_records(sound, list(records.values()))).checkpoint()
+    trial = _read_records(sound, root, by_name, tolerant=True)
+    refusals = _refusals(tables, files, _check_records(sound, list(trial.values()))).checkpoint()
 
-    refused = broadcast_if_small(sound.join(refusals, "backup", "left_semi").select("file_path"))
+    records = _read_records(
+        files.join(refusals, "backup", "left_anti"), root, by_name, tolerant=False
+    )
     for spec in parents_first(by_name.values()):
         table = target.keyed(spec.name, spec.keys)
         table.create(spec.schema)
         if spec.name in records:
-            accepted = records[spec.name].join(refused, "file_path", "left_anti")
-            ranked = accepted.select("row.*", F.struct("file_path", "position").alias("_rank"))
+            ranked = records[spec.name].select("row.*", "_rank")
             table.upsert(spec.complete(latest_per_key(ranked, spec.keys, F.col("_rank"))))
     return refusals
 
@@ -193,25 +194,23 @@ def _refusals(*checked: DataFrame) -> DataFrame:
 
 
 def _read_records(
-    files: DataFrame, root: str, specs: Mapping[str, TableSpec]
+    files: DataFrame, root: str, specs: Mapping[str, TableSpec], tolerant: bool
 ) -> dict[str, DataFrame]:
     """Each table's records as the struct ``row``, with any ``problem`` in converting them."""
-    spark = files.sparkSession
     scans = defaultdict(list)
     for (name, writer_schema), paths in scan_groups(files, "table_name", "writer_schema"):
-        reader = avro_reader(spark).options(avroSchema=writer_schema, ignoreCorruptFiles=True)
+        reader = avro_reader(files.sparkSession).options(
+            avroSchema=writer_schema, ignoreCorruptFiles=tolerant
+        )
         scanned = scan_files(reader, root, paths)
         row, problem = _converted(scanned.schema["record"].dataType, specs[name])
+        rank = F.struct("file_path", read_position())
         scans[name].append(
-            scanned.select(
-                "file_path",
-                read_position().alias("position"),
-                row.alias("row"),
-                problem.alias("problem"),
+            scanned.select("file_path", rank, row, problem).toDF(
+                "file_path", "_rank", "row", "problem"
             )
         )
-    settled = run_concurrently(spark, [union_inputs(*parts).checkpoint for parts in scans.values()])
-    return dict(zip(scans, settled, strict=True))
+    return {name: union_inputs(*parts) for name, parts in scans.items()}
 
 
 def _converted(source: T.StructType, spec: TableSpec) -> tuple[Column, Column]:

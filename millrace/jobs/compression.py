@@ -31,7 +31,7 @@ def compress_files(
     files = FilePattern.parse(pattern)
     out_name = F.concat("file_path", F.lit(COMPRESSORS[codec][0]))
     return _rewrite(
-        list_files(spark, files).withColumn("out_name", out_name),
+        list_files(spark, files, hidden=True).withColumn("out_name", out_name),
         lambda source, _: compress(storage.read_chunks(source), codec),
         "unreadable",
         files.root,
@@ -56,7 +56,7 @@ def decompress_files(
         out_name = F.regexp_replace("file_path", last_extension, "")
     reason = F.when(~is_known, f"the name ends in none of {', '.join(DECOMPRESSORS)}")
     return _rewrite(
-        fail_when(list_files(spark, files), "unknown_extension", reason).withColumn(
+        fail_when(list_files(spark, files, hidden=True), "unknown_extension", reason).withColumn(
             "out_name", out_name
         ),
         lambda source, path: decompress(source, path[path.rindex(".") :]),

@@ -35,7 +35,7 @@ from millrace.sinks.files import append_files, write_text
 from millrace.sinks.loads import Load, error_table
 from millrace.sinks.messages import publish_messages
 from millrace.sinks.tables import Dispositions, merge_newest
-from millrace.sources.messages import Topic, read_messages
+from millrace.sources.messages import Topic, messages_to_parse
 from millrace.sources.tables import Source, read_table
 from millrace.sources.text import read_text
 from millrace.streaming.runs import Batch, StreamRun
@@ -54,7 +54,7 @@ def messages_to_documents(
     transform: Transform | None = None,
 ) -> StreamingQuery:
     """Append each JSON message, with its attributes merged in, to a collection."""
-    merged = message_to_document(read_messages(spark, topic, run))
+    merged = message_to_document(messages_to_parse(spark, topic, run))
     documents = merged.withColumn("text", json_text.object_text(F.col("members"))).drop("members")
     if transform is not None:
         documents = parse_objects(apply_failsafe_udf(documents, transform))
@@ -110,7 +110,7 @@ def message_stream_to_entities(
     """Keep a store current from entity messages. The one published last wins, even if late."""
     order = ChangeOrder(ENTITY_KEY, ["publish_time", "message_id"])
     stored = [*ENTITY_KEY, "body", *order.sequence]
-    messages = decode_text(read_messages(spark, topic, run), F.col("payload"))
+    messages = decode_text(messages_to_parse(spark, topic, run), F.col("payload"))
     entities = parse_entities(apply_failsafe_udf(messages, transform)).drop("text")
     store.create(entities.select(stored).schema)
 

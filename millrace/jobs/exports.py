@@ -8,6 +8,7 @@ from pyspark.sql import Column, SparkSession
 
 from millrace.functions.columns import column
 from millrace.operators.features import rows_to_features, split_dataset
+from millrace.operators.frames import fill_cores
 from millrace.operators.rows import project_fields
 from millrace.sinks.files import export_csv, write_parquet
 from millrace.sinks.tables import Dispositions, write_table
@@ -64,7 +65,7 @@ def table_to_tfrecords(
     suffix: str = ".tfrecord",
 ) -> None:
     """Export rows as examples into ``train/``, ``test/`` and ``val/``, by a hash of their key."""
-    rows = read_table(spark, source)
+    rows = fill_cores(read_table(spark, source))
     split = split_dataset(column(key_column), {"train": train, "test": test, "val": val}, seed)
     write_tfrecord(
         rows.select(split.alias("split"), rows_to_features(rows.schema).alias("features")),

@@ -16,7 +16,7 @@ from millrace.codecs.protobuf import MessageType
 from millrace.jobs.compression import decompress_files
 from millrace.operators.dead_letters import dead_letter_messages
 from millrace.operators.failures import count_outcomes, decode_text, split_once
-from millrace.operators.frames import cached, distinct_values, local_frame
+from millrace.operators.frames import broadcast_if_small, cached, distinct_values, local_frame
 from millrace.operators.messages import decode_avro_messages, decode_proto_messages
 from millrace.operators.rows import json_to_rows
 from millrace.operators.transforms import Transform, apply_failsafe_udf
@@ -27,12 +27,20 @@ from millrace.sinks.messages import publish_messages
 from millrace.sinks.tables import Dispositions, day_column, write_table
 from millrace.sources.formats import AvroSchema, load_avro_schema
 from millrace.sources.listing import file_exists
-from millrace.sources.messages import LOG_POSITION, KeyedLog, Topic, read_keyed_log, read_messages
+from millrace.sources.messages import (
+    LOG_POSITION,
+    KeyedLog,
+    Topic,
+    messages_to_parse,
+    read_messages,
+    records_to_parse,
+)
 from millrace.sources.text import number_lines, read_listed_text, read_text, watch_files
 from millrace.streaming.runs import FILE_POLL_INTERVAL, Batch, StreamRun
 from millrace.tables import Table
 
 _UNPACKED_SUFFIX = ".txt"
+_FEW_DAYS = 3
 
 
 def _typed(
@@ -52,7 +60,7 @@ def message_stream_to_table(
     carry: Sequence[str] = ("message_id",),
 ) -> StreamingQuery:
     """Transform each JSON message, check it against the schema and append it to the table."""
-    records = _typed(read_messages(spark, topic, run), "payload", transform, schema)
+    records = _typed(messages_to_parse(spark, topic, run), "payload", transform, schema)
     load = Load(table, F.col("payload"), F.col("publish_time"), carry)
     return run.start(records, load.prepare(records))
 
@@ -66,7 +74,7 @@ def messages_to_table(
     carry: Sequence[str] = ("message_id",),
 ) -> None:
     """Like ``message_stream_to_table``, as one batch over the messages stored so far."""
-    records = _typed(read_messages(spark, topic), "payload", transform, schema)
+    records = _typed(messages_to_parse(spark, topic), "payload", transform, schema)
     Load(table, F.col("payload"), F.col("publish_time"), carry)(records)
 
 
@@ -85,7 +93,7 @@ def keyed_log_to_table(
     carry: Sequence[str] = tuple(LOG_POSITION),
 ) -> StreamingQuery:
     """Load the JSON values of several log topics into one table."""
-    records = _typed(read_keyed_log(spark, log, run), "record_value", transform, schema)
+    records = _typed(records_to_parse(spark, log, run), "record_value", transform, schema)
     return run.start(records, _log_load(table, carry).prepare(records))
 
 
@@ -102,7 +110,7 @@ def backfill_keyed_log(
     The counts are an aggregate over the same checkpoint that the tables are written from. Unlike
     accumulators, they cannot count a retried task twice.
     """
-    values = decode_text(read_keyed_log(spark, log), F.col("record_value"))
+    values = decode_text(records_to_parse(spark, log), F.col("record_value"))
     transformed = apply_failsafe_udf(values, transform, keep_dropped=True)
     marked = transformed.withColumn("dropped", F.col("text").isNull() & F.col("failure").isNull())
     records = json_to_rows(marked, load_schema(schema)).drop("text").checkpoint()
@@ -187,7 +195,7 @@ def avro_messages_to_table(
     dispositions: Dispositions = Dispositions(),
 ) -> StreamingQuery:
     """Decode binary Avro messages into a table whose columns follow the Avro schema."""
-    records = decode_avro_messages(read_messages(spark, topic, run), load_avro_schema(schema))
+    records = decode_avro_messages(messages_to_parse(spark, topic, run), load_avro_schema(schema))
     return _load_or_republish(records, table, dead_letters, run, dispositions)
 
 
@@ -206,7 +214,7 @@ def proto_messages_to_table(
 
     A transform sees each message as JSON. ``schema`` describes its results if they differ.
     """
-    records = decode_proto_messages(read_messages(spark, topic, run), message_type)
+    records = decode_proto_messages(messages_to_parse(spark, topic, run), message_type)
     if transform is not None:
         transformed = apply_failsafe_udf(records.withColumn("text", F.to_json("row")), transform)
         records = json_to_rows(transformed, load_schema(schema or message_type.schema()))
@@ -228,7 +236,8 @@ def ingest_without_redeliveries(
     def append_unseen(rows: DataFrame, batch: Batch) -> None:
         days = [value for (value,) in distinct_values(rows, day)]
         seen = table.read(rows.sparkSession).where(F.col(day).isin(days))
-        table.append(rows.dropDuplicates(identity).join(seen, identity, "left_anti"), batch)
+        unseen = rows.dropDuplicates(identity).join(seen, identity, "left_anti")
+        table.append(unseen, batch, clustered=len(days) <= _FEW_DAYS)
 
     return run.start(messages, append_unseen)
 
@@ -260,7 +269,7 @@ def notified_files_to_table(
         found = checked.where("found").drop("found")
         with cached(read_listed_text(found, folder)) as lines:
             numbered = number_lines(lines).select("file_path", "line_no", "line")
-            table.append(numbered.join(found, "file_path"), batch)
+            table.append(numbered.join(broadcast_if_small(found), "file_path"), batch)
         error_table(table).append(checked.where(~F.col("found")).drop("found"), batch)
 
     return run.start(files, read_files)

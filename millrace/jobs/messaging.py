@@ -12,7 +12,7 @@ from millrace.operators.failures import decode_text, split_once
 from millrace.operators.messages import filter_by_attribute
 from millrace.operators.transforms import Transform, apply_failsafe_udf
 from millrace.sinks.messages import publish_messages
-from millrace.sources.messages import KeyedLog, Topic, read_keyed_log, read_messages
+from millrace.sources.messages import KeyedLog, Topic, read_messages, records_to_parse
 from millrace.sources.text import read_text, watch_files
 from millrace.streaming.runs import FILE_POLL_INTERVAL, Batch, StreamRun
 
@@ -44,7 +44,7 @@ def keyed_log_to_messages(
     transform: Transform | None = None,
 ) -> StreamingQuery:
     """Publish the transformed values of log topics, and the originals of those that fail."""
-    values = read_keyed_log(spark, log, run).select("record_value")
+    values = records_to_parse(spark, log, run).select("record_value")
     records = apply_failsafe_udf(decode_text(values, F.col("record_value")), transform)
 
     def publish(rows: DataFrame, batch: Batch) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions import json_text
 from millrace.operators.changes import METADATA, changes_to_mutations, normalize_change_json
+from millrace.operators.frames import fill_cores
 from millrace.schemas import TableSpec
 from millrace.sinks.loads import Load
 from millrace.sources.tables import Source, read_table
@@ -20,7 +21,9 @@ from millrace.tables import Table
 
 
 def _records(spark: SparkSession, lines: Source) -> DataFrame:
-    return read_table(spark, lines).select("file_path", "line_no", F.col("line").alias("text"))
+    return fill_cores(read_table(spark, lines)).select(
+        "file_path", "line_no", F.col("line").alias("text")
+    )
 
 
 def _load(records: DataFrame, target: Table) -> None:

@@ -15,7 +15,7 @@ from millrace.functions.csv_text import Dialect, split_cells
 from millrace.functions.privacy import Inspection, Rule
 from millrace.operators.csv_records import split_lines
 from millrace.operators.failures import split_once
-from millrace.operators.frames import distinct_values, evaluate_once, union_inputs
+from millrace.operators.frames import distinct_values, evaluate_once, fill_cores, union_inputs
 from millrace.session import run_concurrently
 from millrace.sources.tables import Source, read_table
 from millrace.sources.text import number_lines, watch_files
@@ -101,7 +101,7 @@ def deidentify_by_inspection(
 
     Each text column gets a companion ``COLUMN_findings`` with the kind of every replaced span.
     """
-    rows = read_table(spark, source)
+    rows = fill_cores(read_table(spark, source))
     for name in text_columns:
         findings = f"{name}_findings"
         rows = evaluate_once(rows, **{findings: inspection.findings(column(name))}).withColumns(

@@ -23,7 +23,7 @@ from millrace.operators.frames import cached
 from millrace.operators.parents import loading_attempts
 from millrace.operators.rows import row_json
 from millrace.sinks.messages import publish_messages
-from millrace.sources.messages import Topic, read_messages
+from millrace.sources.messages import Topic, messages_to_parse
 from millrace.sources.tables import Source, read_table
 from millrace.sources.text import number_lines
 from millrace.streaming.dead_letter_queue import DeadLetterQueue
@@ -46,7 +46,7 @@ def dead_letter_table(
     A message fails if it is no JSON object, or if ``check`` gives a reason for the parsed object.
     """
     payload = F.col("payload")
-    with cached(_failures(read_messages(spark, topic), utf8_or_null(payload), check)) as bad:
+    with cached(_failures(messages_to_parse(spark, topic), utf8_or_null(payload), check)) as bad:
         errors.append(dead_letter_rows(bad, payload, F.col("publish_time"), ["message_id"]))
         publish_messages(dead_letter_messages(bad, payload), dead_letters)
 
@@ -56,7 +56,7 @@ def queue_failed_messages(
 ) -> StreamingQuery:
     """Write the messages that fail, as in ``dead_letter_table``, to the folder of their minute."""
     payload = F.col("payload")
-    bad = _failures(read_messages(spark, topic, run), utf8_repaired(payload), check)
+    bad = _failures(messages_to_parse(spark, topic, run), utf8_repaired(payload), check)
     return run.start(
         bad, lambda rows, batch: queue.add(rows, payload, batch, F.col("publish_time"))
     )

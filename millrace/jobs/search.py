@@ -31,7 +31,7 @@ from millrace.schemas import Schema, load_schema
 from millrace.sinks.bulk_index import BulkFiles, bulk_action, write_bulk_index
 from millrace.sinks.messages import publish_messages
 from millrace.sources.csv import read_csv_lines, read_headers
-from millrace.sources.messages import Topic, read_messages
+from millrace.sources.messages import Topic, messages_to_parse
 from millrace.sources.tables import Source, read_table
 from millrace.streaming.runs import Batch, StreamRun
 from millrace.tables import Table
@@ -57,7 +57,7 @@ def messages_to_log_events(
     With ``envelope`` the event is the whole message, as ``wrap_message`` makes it. Without
     ``read_metadata`` payloads are not looked into. Part-filled batches are flushed every interval.
     """
-    messages = read_messages(spark, topic, run)
+    messages = messages_to_parse(spark, topic, run)
     texts = (
         wrap_message(messages)
         if envelope
@@ -90,7 +90,7 @@ def messages_to_search_index(
     transform: Transform | None = None,
 ) -> StreamingQuery:
     """Index log messages with their attributes. Undated ones get ``clock``, or the present."""
-    documents = message_to_document(read_messages(spark, topic, run))
+    documents = message_to_document(messages_to_parse(spark, topic, run))
     if transform is not None:
         texts = documents.withColumn("text", json_text.object_text(F.col("members")))
         documents = json_to_members(apply_failsafe_udf(texts, transform))

@@ -9,13 +9,12 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from millrace.arguments import check_choice
 from millrace.operators.cells import (
     CELL_KEY,
     MAX_CELLS_PER_WRITE,
-    WIDE_ROW_CELLS,
     WIDE_ROW_SCHEMA,
     cells_to_wide_rows,
     flatten_to_cells,
@@ -23,8 +22,8 @@ from millrace.operators.cells import (
     rows_to_cells,
     wide_rows_to_mutations,
 )
-from millrace.sinks.files import FORMATS, write_avro, write_parquet
-from millrace.sources.patterns import FilePattern
+from millrace.sinks.files import write_avro, write_parquet
+from millrace.sources.formats import read_wide_rows
 from millrace.sources.tables import Source, read_table
 from millrace.tables import KeyedTable, Table
 
@@ -51,12 +50,6 @@ def cells_to_wide_row_files(
         write_parquet(rows, output)
 
 
-def read_wide_rows(spark: SparkSession, pattern: str, file_format: str) -> DataFrame:
-    check_choice("the backup format", file_format, _BACKUP_FORMATS)
-    reader = spark.read.format(FORMATS[file_format]).schema(f"key binary, cells {WIDE_ROW_CELLS}")
-    return FilePattern.parse(pattern).scan(reader)
-
-
 def wide_row_files_to_cells(
     spark: SparkSession,
     pattern: str,
@@ -69,6 +62,7 @@ def wide_row_files_to_cells(
 
     ``split_large_rows`` cuts records into bounded writes and deals those out to the tasks.
     """
+    check_choice("the backup format", file_format, _BACKUP_FORMATS)
     rows = read_wide_rows(spark, pattern, file_format)
     if split_large_rows:
         writes = wide_rows_to_mutations(rows, MAX_CELLS_PER_WRITE).repartition("key", "first")

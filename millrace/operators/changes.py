@@ -57,21 +57,21 @@ SOURCE_SEQUENCE = [
     "_metadata_scn",
 ]
 
-ENVELOPE = (
-    "uuid",
-    "stream_name",
-    "source_timestamp",
-    "read_timestamp",
-    "read_method",
-    "source_metadata",
-    "payload",
-)
+_TIMES = ("source_timestamp", "read_timestamp")
+ENVELOPE = ("uuid", "stream_name", *_TIMES, "read_method", "source_metadata", "payload")
 
 # The change types that write a row, and the names of the operation codes of nested changes.
 UPSERT_TYPES = ("", "INSERT", "UPDATE", "UPDATE-INSERT")
 OPERATIONS = {"c": "INSERT", "u": "UPDATE", "d": "DELETE", "r": "READ"}
 
-Lookup = Callable[[str, T.DataType], Column]
+# The fields of an envelope that are simply copied. One typed parse reads them all.
+_COPIED_FIELDS = """
+    uuid string, stream_name string, read_method string,
+    source_metadata struct<
+        database string, schema string, change_type string, primary_keys array<string>,
+        is_deleted boolean, log_file string, log_position long,
+        row_id string, scn long, ssn long, rs_id string, tx_id string>
+"""
 
 
 def epoch_seconds(time: Column) -> Column:
@@ -80,28 +80,28 @@ def epoch_seconds(time: Column) -> Column:
     return F.coalesce(floor_div(json_values.integer(time), 1000), from_text, F.lit(0))
 
 
-def _metadata(event: Lookup, source: Lookup, seconds: Callable[[str], Column]) -> dict[str, Column]:
-    """The metadata columns, given ways to read an event's fields, its source's, and its times."""
-    text = T.StringType()
-    source_type = F.substring_index(event("read_method", text), "-", 1)
-    is_mysql = is_true(source_type == "mysql")
-
-    def copied(name: str) -> Column:
-        return source(name, METADATA[f"_metadata_{name}"].dataType)
-
+def _metadata(
+    event: Column, table: Column, source_second: Column, read_second: Column
+) -> dict[str, Column]:
+    """The metadata columns, given the ``_COPIED_FIELDS`` of an event and the rest."""
+    source = event["source_metadata"]
+    source_type = F.substring_index(event["read_method"], "-", 1)
+    is_mysql = source_type.eqNullSafe("mysql")
     values = {
-        "uuid": event("uuid", text),
-        "stream": event("stream_name", text),
-        "timestamp": seconds("source_timestamp"),
-        "read_timestamp": seconds("read_timestamp"),
-        "read_method": event("read_method", text),
+        "uuid": event["uuid"],
+        "stream": event["stream_name"],
+        "timestamp": source_second,
+        "read_timestamp": read_second,
+        "read_method": event["read_method"],
         "source_type": source_type,
-        "schema": F.when(is_mysql, source("database", text)).otherwise(copied("schema")),
-        **{name: copied(name) for name in ("table", "change_type", "primary_keys")},
-        "deleted": is_true(source("is_deleted", T.BooleanType())),
-        **{name: F.when(is_mysql, copied(name)) for name in ("log_file", "log_position")},
+        "schema": F.when(is_mysql, source["database"]).otherwise(source["schema"]),
+        "table": table,
+        "change_type": source["change_type"],
+        "primary_keys": source["primary_keys"],
+        "deleted": is_true(source["is_deleted"]),
+        **{name: F.when(is_mysql, source[name]) for name in ("log_file", "log_position")},
         **{
-            name: F.when(~is_mysql, copied(name))
+            name: F.when(~is_mysql, source[name])
             for name in ("row_id", "scn", "ssn", "rs_id", "tx_id")
         },
     }
@@ -121,24 +121,18 @@ def normalize_change_json(
     replaces the row id by its 64-bit key.
     """
     event = F.col("json")
-
-    def lookup_in(value: Column) -> Lookup:
-        return lambda name, kind: json_values.typed(json_values.member(value, name), kind)
-
     has_payload = json_values.is_object(json_values.member(event, "payload"))
     unpacked = evaluate_once(
         parse_objects(records),
-        _source=json_values.member(event, "source_metadata"),
-        _payload=F.when(has_payload, json_text.members(F.col("text"))["payload"]),
-    )
-    metadata = _metadata(
-        lookup_in(event),
-        lookup_in(F.col("_source")),
-        lambda name: epoch_seconds(json_values.member(event, name)),
+        _copied=F.when(F.col("failure").isNull(), F.from_json("text", _COPIED_FIELDS)),
+        _payload=F.when(has_payload, json_text.member(F.col("text"), "payload")),
+        _table=json_values.string(event, "source_metadata", "table"),
     )
+    times = [epoch_seconds(json_values.member(event, name)) for name in _TIMES]
+    metadata = _metadata(F.col("_copied"), F.col("_table"), *times)
     deletes_by_row_id = (
         metadata["_metadata_deleted"]
-        & json_values.is_set(json_values.member(F.col("_source"), "row_id"))
+        & F.col("_copied.source_metadata.row_id").isNotNull()
         & ~is_true(F.size(metadata["_metadata_primary_keys"]) > 0)
     )
     reason = F.when(F.col("_payload").isNull() & ~deletes_by_row_id, "no payload")
@@ -159,7 +153,7 @@ def normalize_change_json(
         changes = changes.withColumn(
             "members", F.map_filter(copied, lambda _, value: value.isNotNull())
         )
-    return changes.drop("json", "_source", "_payload")
+    return changes.drop("json", "_copied", "_payload", "_table")
 
 
 def require_payload(changes: DataFrame) -> DataFrame:
@@ -238,29 +232,33 @@ def _standard_value(value: Column, field: T.StructField) -> Column:
 
 def normalize_change_avro(records: DataFrame) -> DataFrame:
     """Normalise typed change envelopes. Columns that are no part of the envelope are kept."""
-
-    def lookup_in(prefix: str, names: Sequence[str]) -> Lookup:
-        return lambda name, kind: (
-            F.col(prefix + name) if name in names else F.lit(None)
-        ).cast(kind)
-
-    metadata = _metadata(
-        lookup_in("", records.columns),
-        lookup_in("source_metadata.", records.schema["source_metadata"].dataType.names),
-        F.unix_seconds,
-    )
+    wanted = T.StructType.fromDDL(_COPIED_FIELDS)
+    wanted["source_metadata"].dataType.add("table", "string")
+    event = _reshaped(F.struct("*"), records.schema, wanted)
+    metadata = _metadata(event, event["source_metadata"]["table"], *map(F.unix_seconds, _TIMES))
     payload = standard_values(F.col("payload"), records.schema["payload"].dataType)
     normalized = records.withColumns({"payload": payload, **metadata})
     return normalized.drop(*[name for name in ENVELOPE if name != "payload"])
 
 
+def _reshaped(value: Column, actual: T.DataType | None, wanted: T.DataType) -> Column:
+    """A value as another type. Struct fields are matched by name, and missing ones are null."""
+    if actual is None:
+        return F.lit(None).cast(wanted)
+    if not isinstance(wanted, T.StructType):
+        return value.cast(wanted)
+    types = {field.name: field.dataType for field in actual}
+    return F.struct(
+        *[
+            _reshaped(value[field.name], types.get(field.name), field.dataType).alias(field.name)
+            for field in wanted
+        ]
+    )
+
+
 def envelope_json(records: DataFrame) -> DataFrame:
     """Set ``text`` to the JSON form of typed change envelopes, so that tables can be mixed."""
-    times = {
-        name: F.unix_millis(name)
-        for name, kind in records.dtypes
-        if kind == "timestamp" and name in ENVELOPE
-    }
+    times = {name: F.unix_millis(name) for name in _TIMES if (name, "timestamp") in records.dtypes}
     payload = standard_values(F.col("payload"), records.schema["payload"].dataType)
     present = [name for name in ENVELOPE if name in records.columns]
     plain = records.withColumns({**times, "payload": payload})
@@ -269,9 +267,9 @@ def envelope_json(records: DataFrame) -> DataFrame:
 
 def normalize_nested_changes(records: DataFrame) -> DataFrame:
     """Turn before/after log records into changelog rows, dropping those that are no change."""
-    parsed = split(json_to_members(records.withColumn("text", F.col("record_value")))).good
+    parsed = split(parse_objects(records.withColumn("text", F.col("record_value")))).good
     names = F.create_map(*[F.lit(text) for pair in OPERATIONS.items() for text in pair])
-    after = F.col("members")["after"]
+    has_row = json_values.is_object(json_values.member(F.col("json"), "after"))
     changes = parsed.select(
         F.col("topic").alias("table_name"),
         "partition_id",
@@ -279,7 +277,7 @@ def normalize_nested_changes(records: DataFrame) -> DataFrame:
         names[json_values.string(F.col("json"), "op")].alias("operation"),
         json_values.integer(F.col("json"), "ts_ms").alias("timestamp_ms"),
         F.col("record_key").alias("primary_key"),
-        F.when(after.startswith("{"), after).alias("full_record"),
+        F.when(has_row, json_text.member(F.col("text"), "after")).alias("full_record"),
     )
     return changes.where(F.col("operation").isNotNull())
 
@@ -303,10 +301,12 @@ def coerce_columns(
     keys: Sequence[str],
     deleted: Column,
     convert: Callable[[Column, T.DataType], Column] = coerce,
+    check: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Type ``members`` into the struct ``mutation``, in the form that ``fold_mutations`` takes.
 
-    A change fails if a key is missing or a value cannot be converted. A delete needs only its key.
+    A change fails if a key is missing, a value cannot be converted, or ``check`` gives a reason for
+    the struct of typed values. A delete needs only its key.
     """
     given = {field.name: F.col("members")[field.name] for field in fields}
     values = [convert(given[field.name], field.dataType).alias(field.name) for field in fields]
@@ -323,6 +323,8 @@ def coerce_columns(
         parts.append(F.when(deleted | given[name].isNotNull(), setting).alias(name))
         needs_value = given[name] != "null" if field.nullable else given[name].isNotNull()
         problems.append(F.when(~deleted & needs_value & value.isNull(), f"bad {name}"))
+    if check:
+        problems.append(F.when(~deleted, check(F.col("row"))))
     checked = fail_when(typed, "validate", first_text(problems))
     return checked.withColumn("mutation", F.struct(*parts)).drop("row", DELETED)
 

@@ -9,29 +9,37 @@ from pyspark.sql import functions as F
 
 from millrace.functions import json_text, json_values
 from millrace.functions.binary import utf8_repaired
+from millrace.operators.failures import parse_objects
 from millrace.operators.frames import evaluate_once
-from millrace.operators.rows import json_to_members
 
 ERROR_TABLE_SUFFIX = "_error_records"
 RETRY_COUNT = "_metadata_retry_count"
 LAST_ERROR = "_metadata_error"
 
 
-def dead_letter_rows(
-    bad: DataFrame, original: Column, time: Column, origin: Sequence[str] = ()
-) -> DataFrame:
-    """Error table rows with the ``original`` payload, its time and the ``origin`` columns."""
-    attributes = F.col("attributes") if "attributes" in bad.columns else F.lit(None)
-    return bad.select(
+def _attributes(records: DataFrame) -> Column:
+    return json_text.or_empty(
+        F.col("attributes") if "attributes" in records.columns else F.lit(None)
+    )
+
+
+def dead_letter_columns(records: DataFrame, original: Column, time: Column) -> list[Column]:
+    return [
         time.alias("timestamp"),
         utf8_repaired(original).alias("payloadString"),
         original.cast("binary").alias("payloadBytes"),
-        F.map_entries(json_text.or_empty(attributes)).alias("attributes"),
+        F.map_entries(_attributes(records)).alias("attributes"),
         F.col("failure.error").alias("errorMessage"),
         F.col("failure.trace").alias("stacktrace"),
         F.col("failure.step").alias("failedStep"),
-        *origin,
-    )
+    ]
+
+
+def dead_letter_rows(
+    bad: DataFrame, original: Column, time: Column, origin: Sequence[str] = ()
+) -> DataFrame:
+    """Error table rows with the ``original`` payload, its time and the ``origin`` columns."""
+    return bad.select(*dead_letter_columns(bad, original, time), *origin)
 
 
 def dead_letter_messages(
@@ -48,11 +56,10 @@ def dead_letter_messages(
             F.col("failure.trace").alias("stacktrace"),
         )
         payload = F.to_json(details, {"ignoreNullFields": "false"})
-    attributes = F.col("attributes") if "attributes" in bad.columns else F.lit(None)
     error = F.create_map(F.lit(error_key), "failure.error")
     return bad.select(
         F.coalesce(payload.cast("binary"), F.lit(b"")).alias("payload"),
-        F.map_concat(json_text.or_empty(attributes), error).alias("attributes"),
+        F.map_concat(_attributes(bad), error).alias("attributes"),
         *[name for name in ("message_id", "ordering_key") if name in bad.columns],
     )
 
@@ -75,14 +82,15 @@ def dlq_replay(lines: DataFrame) -> DataFrame:
     The record also gets the line's error. A line whose message is no object cannot be retried: its
     record is the line itself and its count is null.
     """
-    entries = json_to_members(lines.withColumn("text", F.col("line")))
+    entries = parse_objects(lines.withColumn("text", F.col("line")))
     message = json_values.member(F.col("json"), "message")
     attempts = F.coalesce(json_values.integer(message, RETRY_COUNT), F.lit(0))
     retry_count = F.when(json_values.is_object(message), F.try_add(attempts, F.lit(1)))
+    error = F.to_json(json_values.member(F.col("json"), "error_message"))
     marked = json_text.with_members(
-        json_text.members(F.col("members")["message"]),
+        json_text.members(json_text.member(F.col("line"), "message")),
         {
-            LAST_ERROR: F.coalesce(F.col("members")["error_message"], F.lit("null")),
+            LAST_ERROR: F.coalesce(error, F.lit("null")),
             RETRY_COUNT: F.col("retry_count").cast("string"),
         },
     )

@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 from millrace.functions import json_text, json_values
 from millrace.functions.columns import column, columns, first_text, is_true
 from millrace.operators.failures import fail_when, parse_objects, split, tracked
-from millrace.operators.frames import evaluate_once
-from millrace.operators.rows import JSON_OPTIONS, json_to_members, row_json
+from millrace.operators.frames import broadcast_if_small, evaluate_once
+from millrace.operators.rows import JSON_OPTIONS, row_json
 
 ENTITY_KEY = ["namespace_id", "kind", "entity_name"]
 
@@ -36,8 +36,8 @@ _PROPERTY_TYPES = (
 )
 
 # Everything up to and including the next string value, and the same for the next number.
-_STRING_VALUE = rf'\G((?:[^"]++|{json_text.STRING}\s*+:)*+){json_text.STRING}'
-_NUMBER_VALUE = rf'\G((?:[^"\d-]++|{json_text.STRING})*+)-?\d++([.eE]?)[\deE+-]*+'
+_STRING_VALUE = rf'\G((?:[^"]+|{json_text.STRING}\s*+:)*+){json_text.STRING}'
+_NUMBER_VALUE = rf'\G((?:[^"\d-]+|{json_text.STRING})*+)-?\d++([.eE]?)[\deE+-]*+'
 _TOKEN = re.compile(rf'({json_text.STRING})\s*:|""|0[.eE]?|[a-z]+|[\[\]{{}}]')
 
 # The signature of each kind of scalar, by the token that stands for it in an outline.
@@ -85,22 +85,23 @@ def parse_entities(records: DataFrame) -> DataFrame:
     """Read the lines that ``read_documents`` makes into the key columns and ``body``."""
     key = json_values.member(F.col("json"), "key")
     namespace = json_values.member(key, "namespace")
+    has_properties = json_values.is_object(json_values.member(F.col("json"), "properties"))
     entities = evaluate_once(
-        json_to_members(records),
+        parse_objects(records),
         namespace_id=F.when(
             json_values.is_set(namespace), json_values.string(namespace)
         ).otherwise(""),
         kind=json_values.string(key, "kind"),
         entity_name=json_values.string(key, "name"),
-        body=F.col("members")["properties"],
+        body=F.when(has_properties, json_text.member(F.col("text"), "properties")),
     )
     has_key = (
         F.col("namespace_id").isNotNull() & (F.col("kind") != "") & (F.col("entity_name") != "")
     )
     reason = F.when(~is_true(has_key), "no complete key").when(
-        ~is_true(F.col("body").startswith("{")), "no properties"
+        F.col("body").isNull(), "no properties"
     )
-    return fail_when(entities, "validate", reason).drop("json", "members")
+    return fail_when(entities, "validate", reason).drop("json")
 
 
 def reject_duplicate_keys(records: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -110,7 +111,7 @@ def reject_duplicate_keys(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     into one task.
     """
     counts = split(records).good.groupBy(*columns(keys)).agg(F.count("*").alias("_copies"))
-    repeated = counts.where(F.col("_copies") > 1)
+    repeated = broadcast_if_small(counts.where(F.col("_copies") > 1))
     marked = tracked(records).join(repeated, list(keys), "left")
     return fail_when(
         marked, "duplicate_key", F.when(F.col("_copies") > 1, "the key is repeated")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from itertools import chain, islice
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -12,11 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from millrace import storage
 from millrace.functions.columns import column, columns
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 << 20
 MAX_NAMES = 200_000
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     nulls = [
@@ -61,12 +67,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow lookup now, and mark it for broadcast if it has few enough rows.
+    """Compute a narrow lookup now, and mark it for broadcast if it turns out to be small.
 
     A larger one is returned as it is, to be joined by a shuffle.
     """
     head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
+    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
         return lookup
     if head.num_rows == 0:
         return empty_frame(lookup.sparkSession, lookup.schema)
@@ -87,3 +93,15 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     tasks = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores), 4 * cores)
     return frame.repartition(tasks, *[column(key) for key in keys])
+
+
+def fill_cores(frame: DataFrame, location: str | None = None) -> DataFrame:
+    """Spread a scan that has too few row groups to occupy the cores, ahead of costly work per row.
+
+    Only such small inputs are ever shuffled. A stream must name the ``location`` that it reads.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    locations = [location] if location else map(unquote, frame.inputFiles())
+    sizes = islice(chain.from_iterable(map(storage.file_sizes, locations)), cores)
+    row_groups = sum(size // _ROW_GROUP_BYTES + 1 for size in sizes)
+    return frame.repartition(cores) if 0 < row_groups <= cores // 2 else frame

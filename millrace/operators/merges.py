@@ -82,9 +82,10 @@ def upsert(
     ``action_column`` records how a row got its values: 'inserted', 'replaced', or 'kept' if no
     merge has touched it.
     """
-    stored = union_inputs(_with_action(stored, action_column), rows.limit(0))
-    pairs = _pair_by_key(stored, union_inputs(rows, stored.limit(0)), keys)
-    return _choose(pairs, F.col("new").isNotNull(), action_column)
+    stored = _with_action(stored, action_column)
+    if set(stored.columns) != set(rows.columns):
+        stored, rows = union_inputs(stored, rows.limit(0)), union_inputs(rows, stored.limit(0))
+    return _choose(_pair_by_key(stored, rows, keys), F.col("new").isNotNull(), action_column)
 
 
 def merge_replica(

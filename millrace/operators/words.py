@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import full_match
 
-ASCII_WORD = r"[a-zA-Z']++"
-UNICODE_WORD = r"[\p{L}\p{N}_']++"
+ASCII_WORD = r"[a-zA-Z']+"
+UNICODE_WORD = r"[\p{L}\p{N}_']+"
 
 BLANK_LINE = ""
 

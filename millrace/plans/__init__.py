@@ -3,3 +3,32 @@
 Every plan is a function of ``(spark, data_dir)``. It sets a job up for those tables, runs it
 and returns what the job wrote, read back from its targets.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def all_plans() -> dict[str, Plan]:
+    """Every plan of this package by name."""
+    modules = [
+        import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
+
+
+def sql_of(plan: Plan) -> str | None:
+    """DuckDB SQL for the same result, if the plan has a constant ``NAME_SQL`` beside it."""
+    return getattr(inspect.getmodule(plan), f"{plan.__name__.upper()}_SQL", None)

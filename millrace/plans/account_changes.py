@@ -210,3 +210,97 @@ def normalize_change_avro(spark: SparkSession, data_dir: str) -> DataFrame:
         *[f"payload.{name}" for name in ("balance", "opened_on", "seen_at", "signed_at")],
         F.col("payload.call_micros").alias("call_time"),
     )
+
+
+def merge_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the accounts from a changelog that is trusted over the table, to repair it."""
+    work = Workspace(spark, data_dir)
+    accounts = work.input("accounts").select("account_id", "holder", "balance", "opened_on")
+    return merges.merge_changelog(accounts, _flat(work.input("account_changes")), ACCOUNT_ORDER)
+
+
+# The same results in DuckDB SQL, which the tests compare the plans with.
+
+_CHANGES_SQL = """
+SELECT *, payload.*, is_deleted IS TRUE AS deleted,
+    epoch(date_trunc('second', source_time))::BIGINT AS source_second,
+    coalesce(read_time::DATE, DATE '2024-03-01') AS partition_day
+FROM account_changes
+"""
+
+_IS_RETAINED_SQL = "partition_day >= DATE '2024-02-29' - deleted::INT"
+
+_IS_WINNER_SQL = """
+1 = row_number() OVER (
+    PARTITION BY account_id
+    ORDER BY source_second DESC, log_file DESC NULLS LAST, log_position DESC NULLS LAST,
+        deleted, change_uuid DESC)
+"""
+
+LATEST_CHANGE_PER_KEY_SQL = f"""
+SELECT account_id, change_uuid, source_second, deleted, holder, balance
+FROM ({_CHANGES_SQL}) QUALIFY {_IS_WINNER_SQL}
+"""
+
+CHANGELOG_RETENTION_SQL = f"""
+SELECT change_uuid, account_id, partition_day, deleted
+FROM ({_CHANGES_SQL}) WHERE {_IS_RETAINED_SQL}
+"""
+
+MERGE_INTO_REPLICA_SQL = f"""
+WITH winners AS (FROM ({_CHANGES_SQL}) WHERE {_IS_RETAINED_SQL} QUALIFY {_IS_WINNER_SQL}),
+replica AS (SELECT *, epoch(date_trunc('second', updated_at))::BIGINT AS version FROM accounts),
+applied AS (
+    SELECT winners.*, if(version IS NULL, 'inserted', 'replaced') AS origin
+    FROM winners LEFT JOIN replica USING (account_id)
+    WHERE version IS NULL OR version <= source_second)
+SELECT account_id, holder, balance, version AS version_second, 'kept' AS origin
+FROM replica ANTI JOIN applied USING (account_id)
+UNION ALL
+SELECT account_id, holder, balance, source_second, origin FROM applied WHERE NOT deleted
+"""
+
+FOLLOW_SNAPSHOT_WITH_CHANGES_SQL = f"""
+WITH winners AS (FROM ({_CHANGES_SQL}) QUALIFY {_IS_WINNER_SQL}),
+replica AS (SELECT *, epoch(date_trunc('second', updated_at))::BIGINT AS version FROM accounts),
+applied AS (
+    SELECT winners.* FROM winners LEFT JOIN replica USING (account_id)
+    WHERE version IS NULL OR version <= source_second)
+SELECT account_id, holder, balance, opened_on, version AS version_second
+FROM replica ANTI JOIN applied USING (account_id)
+UNION ALL
+SELECT account_id, holder, balance, opened_on, source_second FROM applied WHERE NOT deleted
+"""
+
+DROP_STALE_CHANGES_SQL = f"""
+WITH ranked AS (
+    SELECT *, dense_rank() OVER (
+        ORDER BY source_second, log_file NULLS FIRST, log_position NULLS FIRST) AS place
+    FROM ({_CHANGES_SQL}))
+SELECT change_uuid, account_id, source_second, log_file, log_position FROM ranked
+QUALIFY place > coalesce(max(place) OVER (
+    PARTITION BY account_id ORDER BY read_time NULLS LAST, change_uuid
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+"""
+
+REPLICA_DRIFT_AUDIT_SQL = f"""
+WITH state AS (FROM ({_CHANGES_SQL}) QUALIFY {_IS_WINNER_SQL} AND NOT deleted)
+SELECT account_id, 'only_in_table' AS finding, []::VARCHAR[] AS differing_columns
+FROM accounts ANTI JOIN state USING (account_id)
+UNION ALL
+SELECT account_id, 'only_in_changes', [] FROM state ANTI JOIN accounts USING (account_id)
+UNION ALL
+SELECT account_id, 'differs',
+    if(a.balance IS DISTINCT FROM b.balance, ['balance'], [])
+    || if(a.holder IS DISTINCT FROM b.holder, ['holder'], [])
+    || if(a.opened_on IS DISTINCT FROM b.opened_on, ['opened_on'], []) AS unequal
+FROM accounts a JOIN state b USING (account_id) WHERE len(unequal) > 0
+"""
+
+MERGE_CHANGELOG_SQL = f"""
+SELECT account_id, holder, balance, opened_on
+FROM accounts ANTI JOIN account_changes USING (account_id)
+UNION ALL
+SELECT account_id, holder, balance, opened_on
+FROM ({_CHANGES_SQL}) QUALIFY {_IS_WINNER_SQL} AND NOT deleted
+"""

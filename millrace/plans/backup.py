@@ -17,7 +17,7 @@ from millrace.plans.workspace import Workspace
 from millrace.schemas import TableSpec, load_schema
 from millrace.sources.formats import avro_reader
 from millrace.sources.listing import list_files
-from millrace.sources.patterns import FilePattern
+from millrace.sources.patterns import FilePattern, folder_of
 
 DEPOTS = "depot_id long, label string, opened_on date"
 BINS = "bin_id long, depot_id long, slots long, checked_at timestamp"
@@ -110,19 +110,33 @@ def database_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def database_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the sound ones among the stored backups of depots and bins, and list the rows."""
-    work = Workspace(spark, data_dir)
-    specs = [
+def _depot_specs() -> list[TableSpec]:
+    return [
         TableSpec("depots", load_schema(DEPOTS), ["depot_id"]),
         TableSpec("bins", load_schema(BINS), ["bin_id"], {"depots": ["depot_id"]}),
     ]
-    backup.import_database(spark, f"{work.stored_files('backup')}/backup/*", work.dataset(), specs)
+
+
+def _restore_depots(work: Workspace) -> DataFrame:
+    folders = f"{work.stored_files('backup')}/backup/*"
+    return backup.import_database(work.spark, folders, work.dataset(), _depot_specs())
+
+
+def refused_backups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the stored backups as a drill, and list those that fail it with the first reason."""
+    refusals = _restore_depots(Workspace(spark, data_dir))
+    return refusals.select(folder_of("backup").alias("backup_set"), "reason")
+
+
+def database_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the sound ones among the stored backups of depots and bins, and list the rows."""
+    work = Workspace(spark, data_dir)
+    _restore_depots(work)
     restored = [
         work.table(spec.name)
         .read(spark)
         .select(F.lit(spec.name).alias("table_name"), F.col(*spec.keys).alias("row_id"), "*")
-        for spec in specs
+        for spec in _depot_specs()
     ]
     return union_inputs(*restored).drop("bin_id")
 
@@ -177,3 +191,21 @@ def csv_manifest_import(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*IMPORT_COLUMNS, F.hex("avatar").alias("avatar_hex"))
         .drop("avatar")
     )
+
+
+# The same results in DuckDB SQL, which the tests compare the plans with.
+
+BUILD_FILE_MANIFEST_SQL = """
+SELECT split_part(file_path, '/', 1) AS folder, substr(file_path, length(folder) + 2) AS file_name,
+    row_number() OVER (PARTITION BY folder ORDER BY file_path) - 1 AS entry_no,
+    base64(unhex(md5(content))) AS md5
+FROM stored_files WHERE folder IN ('plain', 'packed')
+"""
+
+BACKUP_RESTORE_ROUND_TRIP_SQL = """
+SELECT 'region' AS table_name, r_regionkey::BIGINT AS row_id, r_name AS label, true AS matches
+FROM region
+UNION ALL SELECT 'nation', n_nationkey, n_name, true FROM nation
+UNION ALL SELECT 'customer', c_custkey, c_name, true FROM customer
+UNION ALL SELECT 'orders', o_orderkey, o_orderpriority, true FROM orders
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions import json_text, json_values
 from millrace.jobs import documents
+from millrace.operators import entities
 from millrace.operators.entities import ENTITY_KEY, Selection, parse_entities
 from millrace.operators.frames import evaluate_once, union_inputs
 from millrace.operators.transforms import dump_object, load_object
@@ -166,8 +167,8 @@ def entities_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     output = work.path("export")
     documents.entities_to_text(spark, work.input_path("entities"), Selection(namespace=""), output)
-    entities = parse_entities(work.written_files(output, "text", "text string"))
-    return entities.select("kind", "entity_name", _property_names(), F.col("text").alias("line"))
+    exported = parse_entities(work.written_files(output, "text", "text string"))
+    return exported.select("kind", "entity_name", _property_names(), F.col("text").alias("line"))
 
 
 def entities_bulk_delete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,3 +208,20 @@ def movie_documents_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, work.input_path("entities"), Selection("movie"), table
     )
     return table.read(spark).withColumnRenamed("entity_name", "movie_id")
+
+
+def reject_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which order lines a keyed load would reject, because their key is not unique."""
+    key = ["l_orderkey", "l_linenumber"]
+    lines = Workspace(spark, data_dir).input("lineitem").select(*key, "l_partkey")
+    checked = entities.reject_duplicate_keys(lines, key)
+    return checked.select(*lines.columns, F.col("failure").isNotNull().alias("rejected"))
+
+
+# The same results in DuckDB SQL, which the tests compare the plans with.
+
+REJECT_DUPLICATE_KEYS_SQL = """
+SELECT l_orderkey, l_linenumber, l_partkey,
+    count(l_linenumber) OVER (PARTITION BY l_orderkey, l_linenumber) > 1 AS rejected
+FROM lineitem
+"""

@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 
 from millrace import storage
 from millrace.functions.columns import is_true
+from millrace.functions.csv_text import Dialect
 from millrace.jobs import archiving, exports
 from millrace.operators.frames import union_inputs
+from millrace.operators.rows import rows_to_json
 from millrace.plans.workspace import Workspace
 from millrace.schemas import load_schema
 from millrace.session import run_concurrently
+from millrace.sinks import files as file_sinks
 from millrace.sinks.tables import Dispositions, LoadRefusedError, write_table
 from millrace.sinks.tfrecord import read_tfrecord
-from millrace.sources.patterns import FilePattern
+from millrace.sources import csv, formats
+from millrace.sources.patterns import FilePattern, folder_of
+from millrace.tables import Table
 
 _CSV_RECORD = r'\G((?:[^"\n]++|"[^"]*+")*+)\n'
 _ACCOUNT_FEATURES = (
@@ -109,16 +114,29 @@ def table_to_tfrecords(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def archive_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive and purge the ledger days last written by 20 February 2024, and list every day."""
-    work = Workspace(spark, data_dir)
-    ledger, archive = work.table("ledger_entries"), archiving.Archive(work.path("archive"))
+def _archive_ledger(work: Workspace, ledger: Table, archive: archiving.Archive) -> DataFrame:
     write_table(work.input("ledger_entries"), ledger, partition_by_day_of="booked_at")
     cutoff = datetime(2024, 2, 20, tzinfo=UTC)
-    report = archiving.archive_partitions(
-        spark, {"ledger_entries": ledger}, archive, cutoff, purge=True
+    return archiving.archive_partitions(
+        work.spark, {"ledger_entries": ledger}, archive, cutoff, purge=True
+    )
+
+
+def collect_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the cold days of the ledger, and list what the archive's catalog registered."""
+    work = Workspace(spark, data_dir)
+    archive = archiving.Archive(work.path("archive"), "avro")
+    _archive_ledger(work, work.table("ledger_entries"), archive)
+    return (
+        archive.catalog.read(spark).withColumn("folder", folder_of(F.col("files")[0])).drop("files")
     )
 
+
+def archive_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and purge the ledger days last written by 20 February 2024, and list every day."""
+    work = Workspace(spark, data_dir)
+    ledger, archive = work.table("ledger_entries"), archiving.Archive(work.path("archive"))
+    report = _archive_ledger(work, ledger, archive)
     files = work.written_files(
         storage.join(archive.location, "ledger_entries"), "parquet", "amount decimal(18,2)"
     )
@@ -137,3 +155,99 @@ def archive_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(remaining, "partition_id", "left")
         .fillna(0, ["archived_rows", "remaining_rows"])
     )
+
+
+def write_time_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the log records in hourly Avro folders, and count what each listed partition holds."""
+    work = Workspace(spark, data_dir)
+    lake = work.path("lake")
+    partitions = file_sinks.write_time_partitioned(
+        work.input("log_records"), lake, "append_time", "hourly", "avro"
+    )
+    location = F.concat(F.lit(f"{lake}/"), "folder").alias("location")
+    sizes = (
+        work.written_files(lake, "avro", "topic string")
+        .groupBy(location)
+        .agg(F.count("*").alias("record_count"))
+    )
+    return partitions.join(sizes, "location").drop("location", "file_count")
+
+
+def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a CSV export of the accounts again. Its records hold quotes, commas and line breaks."""
+    work = Workspace(spark, data_dir)
+    accounts = work.input("accounts").select(
+        "account_id", "balance", "active", "opened_on", "updated_at", "holder"
+    )
+    exports.table_to_csv(spark, accounts, work.path("export"))
+    return csv.read_csv(
+        spark, work.path("export/**/*.csv"), Dialect(header=False), accounts.schema, multiline=True
+    )
+
+
+def read_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the nested account changes as JSON lines, and load them again under their schema."""
+    work = Workspace(spark, data_dir)
+    changes = work.input("account_changes")
+    file_sinks.write_text(rows_to_json(changes), work.path("export"))
+    loaded = formats.read_json(spark, work.path("export"), changes.schema)
+    return loaded.select(
+        "change_uuid", "source_time", "payload.*", "payload.signed_at.*"
+    ).drop("signed_at")
+
+
+# The same results in DuckDB SQL, which the tests compare the plans with.
+
+_LEDGER_DAYS_SQL = """
+SELECT coalesce(strftime(booked_at::DATE, '%Y%m%d'), '__NULL__') AS partition_id,
+    max(modified_at) AS last_modified, count(*) AS row_count, sum(amount) AS total,
+    last_modified <= TIMESTAMPTZ '2024-02-20 00:00:00+00' AS exported
+FROM ledger_entries GROUP BY partition_id
+"""
+
+PARTITIONED_TABLE_COPY_SQL = """
+SELECT entry_id, account_id, booked_at, amount, currency, memo, booked_at::DATE AS partition_day
+FROM ledger_entries WHERE currency IN ('EUR', 'JPY')
+"""
+
+TABLE_LOAD_WITH_DISPOSITIONS_SQL = """
+SELECT
+    unnest(['append']
+        || if(is_online, [], ['truncate'])
+        || if(is_online OR NOT EXISTS (FROM device_states WHERE is_online), ['if_empty'], []))
+        AS disposition,
+    site, device_id, firmware, uptime
+FROM device_states
+"""
+
+TABLE_TO_PARQUET_SQL = """
+SELECT account_id, holder, balance, updated_at, hex(avatar) AS avatar_hex, tags FROM accounts
+"""
+
+ARCHIVE_PARTITIONS_SQL = f"""
+SELECT partition_id, last_modified, exported, if(exported, row_count, 0) AS archived_rows,
+    if(exported, total, NULL) AS archived_amount,
+    if(exported AND partition_id <> '__NULL__', 0, row_count) AS remaining_rows
+FROM ({_LEDGER_DAYS_SQL})
+"""
+
+COLLECT_PARTITIONS_SQL = f"""
+SELECT 'ledger_entries' AS table_name, partition_id, last_modified, row_count,
+    'ledger_entries/booked_at=' || partition_id AS folder
+FROM ({_LEDGER_DAYS_SQL}) WHERE exported
+"""
+
+WRITE_TIME_PARTITIONED_SQL = """
+SELECT year(append_time)::INT AS year, month(append_time)::INT AS month,
+    day(append_time)::INT AS day, hour(append_time)::INT AS hour, count(*) AS record_count
+FROM log_records GROUP BY ALL
+"""
+
+READ_CSV_SQL = """
+SELECT account_id, balance, active, opened_on, updated_at, holder FROM accounts
+"""
+
+READ_JSON_SQL = """
+SELECT change_uuid, source_time, payload.* EXCLUDE (signed_at), unnest(payload.signed_at)
+FROM account_changes
+"""

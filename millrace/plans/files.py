@@ -200,3 +200,33 @@ def deidentify_by_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("text_findings").alias("finding_count"),
         F.col("text_findings").alias("finding_kinds"),
     )
+
+
+# The same results in DuckDB SQL, which the tests compare the plans with.
+
+CHECK_CSV_HEADERS_SQL = """
+SELECT split_part(file_path, '/', 1) AS folder, header, count(*) AS file_count,
+    min(file_path) AS first_file, count(*) OVER (PARTITION BY folder) = 1 AS folder_ok
+FROM (SELECT file_path, min_by(line, line_no) AS header FROM file_lines GROUP BY file_path)
+WHERE folder IN ('csv', 'cards') GROUP BY folder, header
+"""
+
+COMBINE_JSON_LINES_SQL = """
+SELECT file_path, count(*) AS line_count, string_agg(line, ',' ORDER BY line_no) AS combined
+FROM file_lines WHERE file_path LIKE 'json/%' GROUP BY file_path
+"""
+
+WORD_COUNT_SQL = """
+SELECT word, count(*) AS word_count, word || ': ' || count(*) AS line
+FROM (SELECT unnest(regexp_extract_all(text, '[a-zA-Z'']+')) AS word FROM documents) GROUP BY word
+"""
+
+WORD_STATS_SQL = r"""
+WITH words AS (SELECT unnest(regexp_extract_all(text, '[\p{L}\p{N}_'']+')) AS word FROM documents)
+SELECT 'word' AS metric, word AS item, count(*) AS n FROM words GROUP BY word
+UNION ALL
+SELECT 'length', length(word)::VARCHAR, count(*) FROM words GROUP BY length(word)
+UNION ALL
+SELECT 'blank_lines', '', count(*) FROM (SELECT unnest(split(text, chr(10))) AS line FROM documents)
+WHERE regexp_full_match(line, '[ \t\r]*')
+"""

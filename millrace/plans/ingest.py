@@ -313,3 +313,18 @@ def read_notified_files(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, work.input_topic("file_events"), "landing", work.change_files(), table, work.run()
     )
     return table.read(spark)
+
+
+# The same results in DuckDB SQL, which the tests compare the plans with.
+
+INGEST_WITHOUT_REDELIVERIES_SQL = """
+SELECT DISTINCT topic, message_id, ordering_key, publish_time, hex(payload) AS payload_hex
+FROM messages
+"""
+
+READ_NOTIFIED_FILES_SQL = """
+SELECT message_id, file_path, line_no, line
+FROM messages JOIN change_lines ON attributes['objectId'] = file_path
+WHERE topic = 'file_events'
+    AND attributes['eventType'] = 'OBJECT_FINALIZE' AND attributes['bucketId'] = 'landing'
+"""

@@ -15,6 +15,7 @@ from millrace.operators.messages import attribute_pairs, wrap_message
 from millrace.plans.ingest import drop_heartbeats
 from millrace.plans.workspace import Workspace
 from millrace.session import run_concurrently
+from millrace.sources.messages import messages_to_parse
 
 # Each relay's filter: the attribute, and the pattern that its whole value must match.
 RELAYS = {
@@ -79,7 +80,7 @@ def text_file_stream_to_messages(spark: SparkSession, data_dir: str) -> DataFram
 def wrap_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wrap each log message in a JSON envelope, and describe what the envelope holds."""
     work = Workspace(spark, data_dir)
-    wrapped = wrap_message(work.published(work.input_topic("logs")))
+    wrapped = wrap_message(messages_to_parse(spark, work.input_topic("logs")))
     data, attributes = F.col("members")["data"], F.col("members")["attributes"]
     return evaluate_once(wrapped, members=json_text.members(F.col("text"))).select(
         "message_id",
@@ -100,3 +101,17 @@ def generate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     generation.generate(spark, template_file, work.input("messages").count(), table, seed=100)
     return table.read(spark).withColumn("score", F.col("score").cast("int"))
+
+
+# The same results in DuckDB SQL, which the tests compare the plans with.
+
+RELAY_MESSAGES_BY_ATTRIBUTE_SQL = """
+SELECT
+    unnest(['all']
+        || if(attributes['region'] IS NULL, ['no_region'], [])
+        || if(attributes['region'] IN ('eu-west', 'eu-north'), ['europe'], [])) AS relay,
+    message_id, hex(payload) AS payload_hex,
+    coalesce(list_sort([concat(e.key, '=', e.value) FOR e IN map_entries(attributes)]), [])
+        AS attribute_pairs
+FROM messages WHERE topic = 'purchases'
+"""

@@ -28,10 +28,24 @@ def _entries(spark: SparkSession, queue: DeadLetterQueue, route: str) -> DataFra
     return evaluate_once(queue.lines(spark, route), entry=json_text.members(F.col("line")))
 
 
+def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the purchases that are no object or have no order id, and show the dead-letter topic."""
+    work = Workspace(spark, data_dir)
+    dead = work.topic("dead")
+    recovery.dead_letter_table(
+        spark, work.input_topic("purchases"), _needs_order_id, work.table("errors"), dead
+    )
+    return work.published(dead).select(
+        "message_id",
+        F.hex("payload").alias("payload_hex"),
+        attribute_pairs(F.col("attributes")).alias("attribute_pairs"),
+    )
+
+
 def dead_letter_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the purchases that are no object or have no order id, and show the error table."""
     work = Workspace(spark, data_dir)
-    errors = work.table("purchase_errors")
+    errors = work.table("errors")
     recovery.dead_letter_table(
         spark, work.input_topic("purchases"), _needs_order_id, errors, work.topic("dead")
     )
@@ -112,3 +126,18 @@ def retry_until_parents_exist(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select(
         "account_id", "parent_id", "outcome", F.col(RETRY_COUNT).alias("retry_count")
     )
+
+
+# The same results in DuckDB SQL, which the tests compare the plans with.
+
+RETRY_UNTIL_PARENTS_EXIST_SQL = """
+WITH RECURSIVE loaded AS (
+    SELECT account_id, 0 AS attempt FROM accounts WHERE coalesce(parent_id = account_id, true)
+    UNION ALL
+    SELECT child.account_id, attempt + 1
+    FROM accounts child JOIN loaded ON child.parent_id = loaded.account_id
+    WHERE child.parent_id <> child.account_id AND attempt < 5)
+SELECT account_id, parent_id, if(attempt IS NULL, 'severe', 'loaded') AS outcome,
+    coalesce(attempt, 6) AS retry_count
+FROM accounts LEFT JOIN loaded USING (account_id)
+"""

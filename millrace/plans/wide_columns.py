@@ -13,6 +13,7 @@ from millrace.operators.frames import union_inputs
 from millrace.plans.workspace import Workspace
 from millrace.session import run_concurrently
 from millrace.sinks.files import write_avro
+from millrace.sources.formats import read_wide_rows
 from millrace.sources.tables import Query
 
 ACCOUNT_TOTALS = """
@@ -34,7 +35,7 @@ def cells_to_wide_row_files(spark: SparkSession, data_dir: str) -> DataFrame:
         wide_columns.cells_to_wide_row_files(
             spark, work.input_path("wide_cells"), output, file_format
         )
-        return wide_columns.read_wide_rows(spark, output, file_format).withColumn(
+        return read_wide_rows(spark, output, file_format).withColumn(
             "file_format", F.lit(file_format)
         )
 
@@ -100,3 +101,42 @@ def table_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     wide_columns.table_to_cells(spark, query, "account_id", "profile", table)
     return table.read(spark).select(*_readable_address(), F.col("cell_value").cast("string"))
+
+
+def split_wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back the cells up with long rows split at 250 cells, and count each row's parts."""
+    work = Workspace(spark, data_dir)
+    wide_columns.cells_to_wide_row_files(
+        spark, work.input_path("wide_cells"), work.path("backup"), split_above=250
+    )
+    records = read_wide_rows(spark, work.path("backup"), "avro")
+    return records.groupBy(F.hex("key").alias("row_key_hex")).agg(
+        F.count("*").alias("record_count"), F.sum(F.size("cells")).alias("cell_count")
+    )
+
+
+# The same results in DuckDB SQL, which the tests compare the plans with.
+
+CELLS_TO_WIDE_ROW_FILES_SQL = """
+SELECT unnest(['avro', 'parquet']) AS file_format, * FROM (
+    SELECT hex(row_key) AS row_key_hex,
+        row_number() OVER (PARTITION BY row_key ORDER BY family, qualifier, ts_micros DESC)::INT - 1
+            AS cell_no,
+        count(*) OVER (PARTITION BY row_key)::INT AS cell_count,
+        family, hex(qualifier) AS qualifier_hex, ts_micros, hex(cell_value) AS value_hex
+    FROM wide_cells)
+"""
+
+SPLIT_WIDE_ROWS_SQL = """
+SELECT hex(row_key) AS row_key_hex, ceil(count(*) / 250)::BIGINT AS record_count,
+    count(*) AS cell_count
+FROM wide_cells GROUP BY row_key
+"""
+
+TABLE_TO_CELLS_SQL = """
+SELECT account_id::VARCHAR AS row_key, 'profile' AS family,
+    unnest(['holder', 'active', 'entry_count', 'total']) AS qualifier,
+    unnest([concat(holder), concat(active), concat(count(entry_id)), concat(sum(amount))])
+        AS cell_value
+FROM accounts LEFT JOIN ledger_entries USING (account_id) GROUP BY account_id, holder, active
+"""

@@ -72,3 +72,44 @@ def replay_log_from_time(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_keyed_log(spark, Workspace(spark, data_dir).input_log())
     replayed = replay_from(records, datetime(2024, 3, 1, tzinfo=UTC))
     return replayed.select(*LOG_POSITION, "start_offset", "record_key", "record_value")
+
+
+# The same results in DuckDB SQL, which the tests compare the plans with.
+
+_FOLDER_SQL = """
+strftime(time_bucket(INTERVAL 5 MINUTE, moment) + INTERVAL 5 MINUTE, '%Y/%m/%d/%H/%M') AS folder
+"""
+
+MESSAGES_TO_WINDOWED_AVRO_SQL = f"""
+SELECT {_FOLDER_SQL}, hex(payload) AS message_hex,
+    coalesce(list_sort([concat(e.key, '=', e.value) FOR e IN map_entries(attributes)]), [])
+        AS attribute_pairs,
+    floor(epoch_us(moment) / 1000)::BIGINT AS timestamp_ms
+FROM (SELECT *, publish_time AS moment FROM messages)
+"""
+
+KEYED_LOG_TO_WINDOWED_FILES_SQL = f"""
+SELECT {_FOLDER_SQL}, record_value AS message,
+    if(record_value IS NULL, NULL, coalesce(record_key, '')) AS attribute_key,
+    record_value AS attribute_value, floor(epoch_us(moment) / 1000)::BIGINT AS timestamp_ms
+FROM (SELECT *, append_time AS moment FROM log_records)
+WHERE topic IN ('meters_north', 'meters_south')
+"""
+
+ASSIGN_EVENT_TIME_SQL = """
+SELECT *, coalesce(event_time < watermark, false) AS is_late FROM (
+    SELECT topic, partition_id, log_offset, least(create_time, append_time) AS event_time,
+        max(least(create_time, append_time)) OVER (
+            PARTITION BY topic, partition_id ORDER BY log_offset
+            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 MINUTE AS watermark
+    FROM log_records)
+"""
+
+REPLAY_LOG_FROM_TIME_SQL = """
+SELECT topic, partition_id, log_offset,
+    min(log_offset) FILTER (append_time >= TIMESTAMPTZ '2024-03-01 00:00:00+00')
+        OVER (PARTITION BY topic, partition_id) AS start_offset,
+    record_key, record_value
+FROM log_records WHERE topic IN ('meters_north', 'meters_south')
+QUALIFY log_offset >= start_offset
+"""

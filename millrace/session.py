@@ -28,15 +28,21 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Settings that only affect speed and must be made before a session starts. Streams build the same
+# large expressions for every batch, so call sites are not traced and more compiled code is kept.
+TUNING = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 MAX_CONCURRENT_ACTIONS = 30
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _prepared: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or join a session that is ready for the jobs."""
-    builder = SparkSession.builder.appName("millrace").config(map=settings or {})
+    builder = SparkSession.builder.appName("millrace").config(map=TUNING | (settings or {}))
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
@@ -47,9 +53,15 @@ def configure(spark: SparkSession) -> SparkSession:
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     context = spark.sparkContext
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        # Spark would start one task per path, which costs more than reading a small file.
-        spark.conf.set(_LISTING_TASKS, context.defaultParallelism)
+    preferred = {
+        # Split a hot join key over many tasks even if that costs another shuffle.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Spark would start one task per listed path, which costs more than reading a small file.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": context.defaultParallelism,
+    }
+    for name, value in preferred.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     if context not in _prepared:
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(shared_folder(spark))

@@ -14,7 +14,7 @@ from millrace.sinks.delivery import deliver
 from millrace.sources.patterns import FilePattern
 from millrace.streaming.runs import Batch
 
-_REQUEST = r'(\{"delete":[^\n]*+|[^\n]*+\n[^\n]*+)\n'
+_REQUEST = r'(\{"delete":[^\n]*|[^\n]*\n[^\n]*)\n'
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ def bulk_action(
     def action_line(name: str) -> Column:
         return F.to_json(F.struct(F.struct(*address).alias(name)))
 
-    body = F.regexp_replace(document, r"[\r\n]", " ")
+    body = F.replace(F.replace(document, F.lit("\n")), F.lit("\r"))
     if partial_update:
         body = json_text.object_of({"doc": body, "doc_as_upsert": F.lit("true")})
     write = F.concat(action_line("update" if partial_update else "create"), F.lit("\n"), body)

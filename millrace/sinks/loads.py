@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from millrace.operators.dead_letters import ERROR_TABLE_SUFFIX, dead_letter_rows
+from millrace.operators.dead_letters import ERROR_TABLE_SUFFIX, dead_letter_columns
 from millrace.operators.failures import refuse_failures, split_once
 from millrace.sinks.tables import Dispositions, write_table
 from millrace.streaming.runs import Batch
@@ -34,19 +35,23 @@ class Load:
 
     def prepare(self, records: DataFrame) -> Load:
         """Create both tables, so that they can be queried before a stream brings anything."""
-        self.dispositions.prepare(self.table, self._rows(records).schema)
-        error_table(self.table).create(self._dead_letters(records).schema)
+        outputs = self._outputs(records).schema
+        self.dispositions.prepare(self.table, outputs["loaded"].dataType)
+        error_table(self.table).create(outputs["dead"].dataType)
         return self
 
     def __call__(self, records: DataFrame, batch: Batch | None = None) -> None:
-        with split_once(records) as (good, bad):
+        with split_once(self._outputs(records)) as (good, bad):
             if self.strict:
                 refuse_failures(bad)
-            write_table(self._rows(good), self.table, self.dispositions, batch=batch)
-            error_table(self.table).append(self._dead_letters(bad), batch)
-
-    def _rows(self, good: DataFrame) -> DataFrame:
-        return good.select(*self.carry, "row.*")
-
-    def _dead_letters(self, bad: DataFrame) -> DataFrame:
-        return dead_letter_rows(bad, self.original, self.time, self.carry)
+            write_table(good.select("loaded.*"), self.table, self.dispositions, batch=batch)
+            error_table(self.table).append(bad.select("dead.*"), batch)
+
+    def _outputs(self, records: DataFrame) -> DataFrame:
+        """Just what will be written, so that the originals of good records are never cached."""
+        dead = F.struct(*dead_letter_columns(records, self.original, self.time), *self.carry)
+        return records.select(
+            "failure",
+            F.struct(*self.carry, "row.*").alias("loaded"),
+            F.when(F.col("failure").isNotNull(), dead).alias("dead"),
+        )

@@ -141,7 +141,7 @@ class RoutedTables:
         fitting, misfits = split(fail_when(records, "validate", first_text(checks)))
         values = [_typed(new).alias(new.name, metadata=new.metadata) for new in fields]
         rows = fitting.select(*values, *self.carried)
-        table.append(rows, batch, self.partition_column)
+        table.append(rows, batch, self.partition_column, clustered=True)
         if then:
             then(name, rows)
         return misfits if checks else None

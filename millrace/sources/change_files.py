@@ -54,7 +54,9 @@ class ChangeFiles:
             )
         if self.start_time:
             live = live.where(F.col("file_time") >= self.start_time)
-        return union_inputs(tracked(live), *([retries.replay(spark, run)] if retries else []))
+        if retries is None:
+            return tracked(live)
+        return union_inputs(live, retries.replay(spark, run).select(*live.columns, "failure"))
 
     def envelopes(self, arrivals: DataFrame) -> DataFrame:
         """Each change as JSON in ``text`` and ``original``, with its file and ``position``."""

@@ -41,6 +41,8 @@ def read_csv(
         encoding=dialect.encoding,
         multiLine=multiline,
         mode="FAILFAST",
+        # By default a quoted empty cell would be null too. No cell holds this noncharacter.
+        nullValue="\uffff",
     )
     return FilePattern.parse(pattern).scan(reader.schema(schema) if schema else reader)
 

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from millrace import storage
 from millrace.codecs.avro import AVRO_FORMAT, avro_type, inspect_container
+from millrace.operators.cells import WIDE_ROW_CELLS
 from millrace.operators.failures import Outcome, decode_text, fail_when, split, stop_on_failure
 from millrace.operators.frames import empty_frame, local_frame, spread, union_inputs
 from millrace.operators.rows import json_to_rows
@@ -55,6 +56,12 @@ def read_avro(spark: SparkSession, pattern: str, schema: AvroSchema | None = Non
     return FilePattern.parse(pattern).scan(avro_reader(spark, schema))
 
 
+def read_wide_rows(spark: SparkSession, pattern: str, file_format: str) -> DataFrame:
+    """A wide-column backup in Avro or Parquet: a ``key`` and its ``cells`` per record."""
+    reader = avro_reader(spark) if file_format == "avro" else spark.read.format(file_format)
+    return FilePattern.parse(pattern).scan(reader.schema(f"key binary, cells {WIDE_ROW_CELLS}"))
+
+
 def inspect_avro_files(files: DataFrame, root: str) -> DataFrame:
     """Add each file's ``writer_schema`` and ``record_count``, failing those that are not whole."""
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 from collections import deque
 from collections.abc import Iterator, Sequence
 from itertools import batched, groupby
@@ -21,9 +22,12 @@ _LISTING = "file_path string, size_bytes long"
 _MAX_DIRECT_FILES = 20_000
 
 
-def list_files(spark: SparkSession, pattern: FilePattern, direct_folders: int = 128) -> DataFrame:
-    """The ``file_path`` and ``size_bytes`` of all matching files, empty and hidden ones included.
+def list_files(
+    spark: SparkSession, pattern: FilePattern, hidden: bool = False, direct_folders: int = 128
+) -> DataFrame:
+    """The ``file_path`` and ``size_bytes`` of all matching files, empty ones included.
 
+    Like Spark, it skips names that start with a dot or an underscore, unless ``hidden`` is set.
     The top of the tree is listed directly, up to ``direct_folders`` folders. The subtrees that
     are left then are listed by tasks.
     """
@@ -56,7 +60,9 @@ def list_files(spark: SparkSession, pattern: FilePattern, direct_folders: int =
     if folders:
         subtrees = local_frame(spark, [(folder,) for folder in folders], "folder string")
         listing = listing.union(spread(subtrees).mapInArrow(list_subtrees, _LISTING)).checkpoint()
-    return listing.where(pattern.matches(F.col("file_path")))
+    skipped = re.escape(storage.DRAFT_PREFIX) if hidden else r"\.|_[^/=]*(?:/|\z)"
+    path = F.col("file_path")
+    return listing.where(pattern.matches(path) & ~path.rlike(rf"(?:\A|/)(?:{skipped})"))
 
 
 def file_exists(root: str, path: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from millrace import storage
-from millrace.operators.frames import broadcast_if_small
+from millrace.operators.frames import broadcast_if_small, fill_cores
 from millrace.sources.patterns import FilePattern
 from millrace.streaming.runs import StreamRun
 
@@ -66,6 +66,17 @@ def read_keyed_log(spark: SparkSession, log: KeyedLog, run: StreamRun | None = N
     return _stored(reader, log.location, LOG_RECORD).where(wanted)
 
 
+def messages_to_parse(spark: SparkSession, topic: Topic, run: StreamRun | None = None) -> DataFrame:
+    """Like ``read_messages``, with even a small topic spread over all cores."""
+    return fill_cores(read_messages(spark, topic, run), topic.location)
+
+
+def records_to_parse(spark: SparkSession, log: KeyedLog, run: StreamRun | None = None) -> DataFrame:
+    """Like ``read_keyed_log``, with even a small stored log spread over all cores."""
+    records = read_keyed_log(spark, log, run)
+    return records if log.location.startswith(_KAFKA) else fill_cores(records, log.location)
+
+
 def _stored(reader: DataFrameReader | DataStreamReader, location: str, schema: str) -> DataFrame:
     """Read a location, which is empty until the first records are published to it."""
     files = FilePattern.parse(location)

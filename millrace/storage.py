@@ -15,6 +15,7 @@ from typing import Any, BinaryIO
 from pyarrow import fs
 
 CHUNK_BYTES = 1 << 20
+DRAFT_PREFIX = ".draft-"
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+]*):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 
@@ -76,6 +77,17 @@ def list_folder(folder: str, recursive: bool = False) -> dict[str, fs.FileInfo]:
     return {entry.path[len(path) + 1 :]: entry for entry in entries}
 
 
+def file_sizes(location: str) -> Iterator[int]:
+    """The size of a file, or of the data files below a folder, listing only as far as is asked."""
+    system, path = _resolve(location)
+    if is_file(location):
+        yield system.get_file_info(path).size
+        return
+    for name, entry in list_folder(location).items():
+        if not _is_hidden(name):
+            yield from [entry.size] if entry.is_file else file_sizes(join(location, name))
+
+
 def data_files(folder: str) -> dict[str, fs.FileInfo]:
     """The files below a folder that Spark would read: no markers, checksums or unfinished work."""
     return {
@@ -118,7 +130,7 @@ def create_file(location: str) -> Iterator[BinaryIO]:
     system, path = _resolve(location)
     folder = posixpath.dirname(path)
     system.create_dir(folder)
-    draft = posixpath.join(folder, f".draft-{unique_name()}")
+    draft = posixpath.join(folder, DRAFT_PREFIX + unique_name())
     target = system.open_output_stream(draft, compression=None)
     try:
         with target:

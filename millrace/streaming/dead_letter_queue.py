@@ -39,16 +39,18 @@ class DeadLetterQueue:
     def lines(
         self, spark: SparkSession, route: str = "retry", run: StreamRun | None = None
     ) -> DataFrame:
-        """The lines of all finished files of a route, as a stream if ``run`` is given."""
+        """The lines of a route's finished, unconsumed files, as a stream if ``run`` is given."""
         folder = storage.make_folder(storage.join(self.location, route))
         lines = watch_files(spark, folder, run) if run else read_text(spark, folder)
+        if route == "retry" and self.consumed.exists():
+            lines = lines.join(self.consumed.read(spark), "file_path", "left_anti")
         return lines.where(~F.concat(F.lit("/"), "file_path").contains("/tmp/.temp"))
 
     def replay(self, spark: SparkSession, run: StreamRun | None = None) -> DataFrame:
-        """The waiting records as ``text``. Those that may not be retried come back as failed."""
+        """The waiting lines with their record as ``text``, failed if it may not be retried."""
         routed = dlq_triage(dlq_replay(self.lines(spark, run=run)), self.max_retries)
         failed = fail_when(routed, "replay", F.when(F.col("route") == "severe", GIVEN_UP))
-        return failed.withColumnRenamed("record", "text").drop("line", "route", "retry_count")
+        return failed.withColumnRenamed("record", "text").drop("route")
 
     def add(
         self,
@@ -61,10 +63,10 @@ class DeadLetterQueue:
     ) -> None:
         """Queue failed records. Those that are ``permanent`` or were given up go to ``severe/``.
 
-        The ``origin`` texts become further members of each line.
+        The ``origin`` values become further members of each line.
         """
         is_severe = (F.col("failure.step") == "replay") | permanent
-        notes = {name: json_text.quote(text) for name, text in origin.items()}
+        notes = {name: json_text.encode(value) for name, value in origin.items()}
         line = dlq_line(
             embedded(utf8_repaired(original)), embedded(F.col("failure.error")), **notes
         )

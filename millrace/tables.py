@@ -83,18 +83,27 @@ class Table:
             self._publish(Version().successor(schema, None, partition_column=partition_column))
 
     def append(
-        self, rows: DataFrame, batch: Batch | None = None, partition_column: str | None = None
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        partition_column: str | None = None,
+        clustered: bool = False,
     ) -> None:
-        """Add rows. Unseen columns widen the table, and earlier rows are null in them."""
+        """Add rows. Unseen columns widen the table, and earlier rows are null in them.
+
+        ``clustered`` says that each task holds rows of few partitions, which saves a shuffle.
+        """
         current = self.version()
         if current.holds(batch):
             return
+        if current.buckets > 1:
+            raise ValueError(f"{self.location} is bucketed by key and takes only updates")
         if current.number == 0:
             current = replace(current, partition_column=partition_column)
         elif partition_column not in (None, current.partition_column):
             raise ValueError(f"{self.location} is not partitioned by {partition_column}")
         schema = _widened(current.schema, rows.schema)
-        folder = self._write(rows, current.partition_column)
+        folder = self._write(rows, current.partition_column, clustered)
         self._publish(current.successor(schema, batch, folders=[folder]))
 
     def replace(
@@ -179,14 +188,12 @@ class Table:
         reader = spark.read.schema(version.schema).option("basePath", self._data)
         return reader.parquet(*paths).select(columns(version.schema.names))
 
-    def _write(self, rows: DataFrame, partition_column: str | None) -> str:
-        folder = f"_load=x{storage.unique_name()}"
-        writer = rows.write
-        if partition_column:
+    def _write(self, rows: DataFrame, partition_column: str | None, clustered: bool = False) -> str:
+        if partition_column and not clustered:
             # A rebalance gives a small partition one file and splits a hot one over many tasks.
-            balanced = rows.hint("rebalance", column(partition_column))
-            writer = balanced.write.partitionBy(partition_column)
-        writer.parquet(storage.join(self._data, folder))
+            rows = rows.hint("rebalance", column(partition_column))
+        folder = f"_load=x{storage.unique_name()}"
+        rows.write.parquet(storage.join(self._data, folder), partitionBy=partition_column)
         return folder
 
 
@@ -209,11 +216,6 @@ class KeyedTable(Table):
         touched, _ = self._split_by_keys(current, changes)
         return self._scan(changes.sparkSession, current, touched)
 
-    def append(
-        self, rows: DataFrame, batch: Batch | None = None, partition_column: str | None = None
-    ) -> None:
-        raise TypeError("a keyed table takes upserts, not appends")
-
     def upsert(self, rows: DataFrame, action_column: str | None = None) -> None:
         """Insert or replace rows by key. ``rows`` must not repeat a key."""
         self.update(rows, lambda stored: upsert(stored, rows, self.keys, action_column))

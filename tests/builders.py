@@ -16,7 +16,7 @@ def minutes(amount):
 
 
 def as_text(content):
-    return content if isinstance(content, str | None) else json.dumps(content)
+    return content if isinstance(content, str | None) else json.dumps(content, ensure_ascii=False)
 
 
 def as_bytes(content):

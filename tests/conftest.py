@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from millrace import build_session
+from tests.helpers import Scratch
 from tests.odd_rows import write_with_odd_rows
 
 
@@ -31,3 +32,8 @@ def data_dir(sample_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("tables")
     write_with_odd_rows(sample_dir, folder)
     return str(folder)
+
+
+@pytest.fixture
+def scratch(spark, tmp_path) -> Scratch:
+    return Scratch(spark, tmp_path)

@@ -447,7 +447,7 @@ def typed_values(change, converters, keys):
     )
     try:
         values = {
-            name: (converters[name], None if value is None else converters[name](value))[1]
+            name: None if value is None else converters[name](value)
             for name, value in given.items()
         }
     except (KeyError, ValueError, ArithmeticError):
@@ -455,25 +455,48 @@ def typed_values(change, converters, keys):
     is_valid = (
         change.kind in (*UPSERTS, "DELETE") and all(values.get(key) is not None for key in keys)
     )
-    return values if is_valid else None
+    return values if is_valid and values.keys() <= converters.keys() else None
+
+
+MEMBER_COLUMNS = dict(
+    member_id=whole,
+    points=whole,
+    balance=nine_places,
+    active=truth,
+    seen_at=in_millis,
+    born_on=day,
+    note=as_text,
+)
 
 
 @model_of(replication)
-def changes_to_mutations(data):
-    converters = dict(
-        member_id=whole,
-        points=whole,
-        balance=nine_places,
-        active=truth,
-        seen_at=in_millis,
-        born_on=day,
-        note=as_text,
+def change_counters(data):
+    counts, passed = Counter(), {}
+    for change in envelopes(data):
+        if change.table == "members":
+            key = (typed_values(change, MEMBER_COLUMNS, ["member_id"]) or {}).get("member_id")
+            log_file, log_position, *_ = positions(change)
+            place = change.second, log_file or "", -1 if log_position is None else log_position
+            counts[
+                "refused"
+                if key is None
+                else "applied"
+                if place > passed.get(key, ())
+                else "skipped"
+            ] += 1
+            passed[key] = max(place, passed.get(key, ()))
+    return [("members", counts["applied"], counts["skipped"], counts["refused"], 0)] * bool(
+        data.change_lines
     )
+
+
+@model_of(replication)
+def changes_to_mutations(data):
     for change in envelopes(data):
         if change.table == "members":
-            values = typed_values(change, converters, ["member_id"]) or {}
+            values = typed_values(change, MEMBER_COLUMNS, ["member_id"]) or {}
             action = "error" if not values else "delete" if change.kind == "DELETE" else "upsert"
-            yield change.file_path, change.line_no, action, *map(values.get, converters)
+            yield change.file_path, change.line_no, action, *map(values.get, MEMBER_COLUMNS)
 
 
 @model_of(replication)

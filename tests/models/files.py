@@ -340,18 +340,31 @@ def restored_rows(table, content):
             yield table, row.bin_id, row.depot_id, None, None, row.slots, checked
 
 
-@model_of(backup)
-def database_import(data):
-    stored, accepted = data.files("backup/"), {}
+def restore(data):
+    """The rows of each file of the sound backups, and the names of the other backups."""
+    stored, accepted, refused = data.files("backup/"), {}, []
     for summary in filter(re.compile(r"backup/[^/]*/export\.json").fullmatch, stored):
         folder, contents = summary.removesuffix("export.json"), {}
-        with suppress(ValueError, LookupError, zlib.error):
+        try:
             for table, manifest in listed(stored[summary], "tables", "name", "manifestFile"):
                 for name, checksum in listed(stored[folder + manifest], "files", "name", "md5"):
                     if md5(stored[folder + name]) != checksum:
                         raise Misfit(name)
                     contents[folder + name] = list(restored_rows(table, stored[folder + name]))
             accepted |= contents
+        except (ValueError, LookupError, zlib.error):
+            refused.append(folder.split("/")[1])
+    return accepted, refused
+
+
+@model_of(backup, free=["reason"])
+def refused_backups(data):
+    return [(name,) for name in restore(data)[1]]
+
+
+@model_of(backup)
+def database_import(data):
+    accepted, _ = restore(data)
     return {row[:2]: row for path in sorted(accepted) for row in accepted[path]}.values()
 
 

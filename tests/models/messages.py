@@ -464,3 +464,16 @@ def messages_to_search_index(data):
                 only(entry.get("severity"), str),
                 names,
             )
+
+
+@model_of(recovery)
+def dead_letter_messages(data):
+    for message in data.topic("purchases"):
+        order = parse_object(message.payload)
+        if order is None or order.get("order_id") is None:
+            error = "not a JSON object" if order is None else "missing order_id"
+            yield (
+                message.message_id,
+                hexed(message.payload),
+                sorted([*pairs(message), f"error={error}"]),
+            )

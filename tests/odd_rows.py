@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 from millrace.plans.files import DEPOT
 from tests.builders import (
     START,
+    as_bytes,
     as_text,
     avro_bytes,
     avro_file,
@@ -315,7 +316,7 @@ STORED_FILES = {
     "packed/odd/no checksum.deflate": zlib.compress(TICKET)[:-2],
     "backup/odd-manifest/a-manifest.json": b'{"files":[{"name":1,"md5":"x"}]}',
     "backup/odd-manifest/b-manifest.json": b'{"files":[]}',
-    "backup/odd-manifest/c-manifest.json": b'{"files":[{"name":"../x","md5":""},{"name":"../x","md5":""}]}',
+    "backup/odd-manifest/c-manifest.json": as_bytes({"files": [{"name": "../x", "md5": ""}] * 2}),
     "backup/odd-manifest/export.json": b"{",
     **backup_files(
         "backup/odd-good", "depots", avro_file(DEPOT, [depot(1)], [depot(1)[:1] + b"\0\0"])
