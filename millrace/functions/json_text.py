@@ -41,13 +41,12 @@ def members(text: Column) -> Column:
 
     def assemble(parts: Column) -> Column:
         parsed = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
-        return F.when(
-            F.size(parts[0]) == F.size(parts[1]), F.map_from_arrays(parts[0], parts[1])
-        ).otherwise(F.transform_values(parsed, lambda _, value: F.to_json(value)))
+        respelled = F.transform_values(parsed, lambda _, value: F.to_json(value))
+        is_complete = F.size(parts[0]) == F.size(parts[1])
+        return F.when(is_complete, F.map_from_arrays(parts[0], parts[1])).otherwise(respelled)
 
-    return bind(
-        F.array(F.json_object_keys(text), F.regexp_extract_all(text, F.lit(_MEMBER))), assemble
-    )
+    names, values = F.json_object_keys(text), F.regexp_extract_all(text, F.lit(_MEMBER))
+    return bind(F.array(names, values), assemble)
 
 
 def member(text: Column, name: str) -> Column:
@@ -69,9 +68,8 @@ def object_text(pairs: Column) -> Column:
 
     def pair_text(name: Column, value: Column) -> Column:
         plain = F.concat(F.lit('"'), name, F.lit('":'), value)
-        return F.when(
-            name.rlike(r'["\\\x00-\x1f]'), F.concat_ws(":", quote(name), value)
-        ).otherwise(plain)
+        needs_escapes = name.rlike(r'["\\\x00-\x1f]')
+        return F.when(needs_escapes, F.concat_ws(":", quote(name), value)).otherwise(plain)
 
     texts = F.transform(F.map_entries(pairs), lambda pair: pair_text(pair["key"], pair["value"]))
     return F.concat(F.lit("{"), F.array_join(texts, ","), F.lit("}"))

@@ -33,7 +33,7 @@ from millrace.sinks.delivery import deliver
 from millrace.sinks.files import write_avro
 from millrace.sources.formats import avro_reader, fail_short_reads, inspect_avro_files
 from millrace.sources.listing import list_files, scan_files, scan_groups
-from millrace.sources.patterns import FilePattern
+from millrace.sources.patterns import FilePattern, beside, folder_of
 from millrace.sources.tables import Source, read_table
 from millrace.sources.text import read_position
 from millrace.tables import Dataset
@@ -50,10 +50,6 @@ _SUMMARY_ENTRY = (
 _SUMMARY = T.StructType().add("tables", T.ArrayType(_SUMMARY_ENTRY, False), False)
 
 
-def _folder_of(path: str) -> Column:
-    return F.regexp_replace(path, r"[^/]*\z", "")
-
-
 def build_file_manifests(spark: SparkSession, root: str, output: str) -> None:
     """Write ``FOLDER-manifest.json`` for each folder in ``root``, to verify a copy of it later."""
     folder = F.substring_index("file_path", "/", 1)
@@ -74,7 +70,7 @@ def verify_backups(spark: SparkSession, pattern: str) -> DataFrame:
     listing = list_files(spark, FilePattern(manifests.root, "**"), hidden=True)
     entries = read_manifests(listing.where(manifests.matches(F.col("file_path"))), manifests.root)
     checked = verify_checksums(entries, listing, manifests.root)
-    findings = checked.withColumn("backup", _folder_of("manifest")).checkpoint()
+    findings = checked.withColumn("backup", folder_of("manifest")).checkpoint()
     verdicts = findings.groupBy("backup").agg(F.every(F.col("status") == "ok").alias("backup_ok"))
     return findings.join(verdicts, "backup", "left")
 
@@ -132,9 +128,7 @@ def import_database(
     summaries = FilePattern.parse(storage.join(folders, SUMMARY_FILE))
     root = summaries.root
     listing = list_files(spark, FilePattern(root, "**"))
-    tables = _listed_tables(
-        listing.where(summaries.matches(F.col("file_path"))), listing, root
-    ).checkpoint()
+    tables = _listed_tables(summaries, listing).checkpoint()
 
     described = [
         TableSpec.from_json(json.loads(text)) for (text,) in distinct_values(tables, "spec") if text
@@ -160,18 +154,18 @@ def import_database(
     return refusals
 
 
-def _listed_tables(summaries: DataFrame, listing: DataFrame, root: str) -> DataFrame:
+def _listed_tables(summaries: FilePattern, listing: DataFrame) -> DataFrame:
     """One row per backup and table, with the manifest as ``file_path``."""
-    parsed = read_json_files(summaries, root, _SUMMARY).withColumn(
-        "backup", _folder_of("file_path")
-    )
+    path = F.col("file_path")
+    found = listing.where(summaries.matches(path)).withColumn("backup", folder_of(path))
+    parsed = read_json_files(found, summaries.root, _SUMMARY)
     entries = parsed.select("*", F.explode_outer("row.tables").alias("entry"))
     tables = entries.where(F.col("entry").isNotNull() | F.col("failure").isNotNull()).select(
         "backup",
         "failure",
         "entry.spec",
         F.col("entry.name").alias("table_name"),
-        F.coalesce(F.concat("backup", "entry.manifestFile"), "file_path").alias("file_path"),
+        F.coalesce(beside(path, F.col("entry.manifestFile")), path).alias("file_path"),
     )
     located = tables.join(listing, "file_path", "left")
     return fail_when(located, "manifest", F.when(F.col("size_bytes").isNull(), "missing"))

@@ -71,16 +71,11 @@ def _file_columns(entry: Mapping, specs: Mapping[str, TableSpec]) -> list[T.Stru
 def _ordered_lines(
     spark: SparkSession, patterns: Sequence[str], text_format: TextFormat
 ) -> DataFrame:
-    scans = [
-        read_csv_lines(spark, pattern, text_format.dialect).select(
-            "file_path",
-            "line",
-            F.struct(
-                F.lit(number).alias("pattern"), "file_path", read_position().alias("position")
-            ).alias(SEQUENCE),
-        )
-        for number, pattern in enumerate(patterns)
-    ]
+    scans = []
+    for number, pattern in enumerate(patterns):
+        lines = read_csv_lines(spark, pattern, text_format.dialect)
+        sequence = F.struct(F.lit(number), "file_path", read_position())
+        scans.append(lines.select("file_path", "line", sequence.alias(SEQUENCE)))
     return union_inputs(*scans)
 
 

@@ -16,7 +16,7 @@ from millrace.codecs.protobuf import MessageType
 from millrace.jobs.compression import decompress_files
 from millrace.operators.dead_letters import dead_letter_messages
 from millrace.operators.failures import count_outcomes, decode_text, split_once
-from millrace.operators.frames import broadcast_if_small, cached, distinct_values, local_frame
+from millrace.operators.frames import broadcast_if_small, cached, local_frame
 from millrace.operators.messages import decode_avro_messages, decode_proto_messages
 from millrace.operators.rows import json_to_rows
 from millrace.operators.transforms import Transform, apply_failsafe_udf
@@ -227,15 +227,17 @@ def ingest_without_redeliveries(
     """Land every message once, however often and however late it is delivered again.
 
     The table itself is the memory of what was seen. A redelivery keeps its publish time, so a batch
-    is checked only against the ids in the day partitions that it falls into.
+    is checked only against the ids in its own days and span of time.
     """
     identity, day = ["topic", "message_id"], day_column("publish_time")
     messages = read_messages(spark, topic, run).withColumn(day, F.to_date("publish_time"))
     table.create(messages.schema, day)
 
     def append_unseen(rows: DataFrame, batch: Batch) -> None:
-        days = [value for (value,) in distinct_values(rows, day)]
-        seen = table.read(rows.sparkSession).where(F.col(day).isin(days))
+        micros = F.unix_micros("publish_time")
+        days, *span = rows.agg(F.collect_set(day), F.min(micros), F.max(micros)).first()
+        in_span = F.col("publish_time").between(*[F.timestamp_micros(F.lit(end)) for end in span])
+        seen = table.read(rows.sparkSession).where(F.col(day).isin(days) & in_span)
         unseen = rows.dropDuplicates(identity).join(seen, identity, "left_anti")
         table.append(unseen, batch, clustered=len(days) <= _FEW_DAYS)
 

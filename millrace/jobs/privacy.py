@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.columns import column
+from millrace.functions.columns import column, is_true
 from millrace.functions.csv_text import Dialect, split_cells
 from millrace.functions.privacy import Inspection, Rule
-from millrace.operators.csv_records import split_lines
-from millrace.operators.failures import split_once
-from millrace.operators.frames import distinct_values, evaluate_once, fill_cores, union_inputs
+from millrace.operators.failures import fail_when, split_once
+from millrace.operators.frames import distinct_values, evaluate_once, fill_cores
 from millrace.session import run_concurrently
 from millrace.sources.tables import Source, read_table
 from millrace.sources.text import number_lines, watch_files
@@ -62,32 +61,37 @@ def deidentify_csv_stream(
         table.append(own.toDF(*names), batch)
 
     def load(arrived: DataFrame, batch: Batch) -> None:
-        lines = number_lines(arrived.where(F.col("table_name") != ""))
-        first_headers = (
-            lines.where(F.col("line_no") == 1)
-            .groupBy("table_name")
-            .agg(split_cells(F.min_by("line", "file_path"), dialect).alias("header"))
-        )
-        cleaned = [rule(F.get("cells", at)).alias(f"cell_{at}") for at, rule in enumerate(rules)]
-        records = split_lines(
-            lines.where(F.col("line_no") > 1), dialect, len(rules), len(rules)
-        ).select("table_name", "file_path", "line_no", "failure", F.struct(*cleaned).alias("row"))
-        with split_once(records) as (good, bad):
+        with split_once(_deidentified(number_lines(arrived), rules, dialect)) as (good, bad):
+            headers = good.where(F.col("line_no") == 1).groupBy("table_name")
+            first_headers = headers.agg(F.min_by("header", "file_path").alias("header"))
             tables = distinct_values(first_headers, "table_name", "header")
-            run_concurrently(
-                spark, [partial(append, good, name, header, batch) for name, header in tables]
-            )
-            refused = arrived.where(F.col("table_name") == "").select("file_path").distinct()
-            problems = union_inputs(
-                bad.select("file_path", "line_no", "failure.error"),
-                refused.withColumn("error", F.lit("the file name is not TABLE.csv")),
-            )
-            report.append(problems, batch)
-
-    named = watch_files(spark, pattern, run).withColumn(
-        "table_name", F.regexp_extract("file_path", _TABLE_FILE, 1)
+            records = good.where(F.col("line_no") > 1)
+            run_concurrently(spark, [partial(append, records, *table, batch) for table in tables])
+            report.append(bad.select("file_path", "line_no", "failure.error"), batch)
+
+    return run.start(watch_files(spark, pattern, run), load, poll_interval)
+
+
+def _deidentified(lines: DataFrame, rules: Sequence[Rule], dialect: Dialect) -> DataFrame:
+    """Each file's ``header`` and cleaned ``row`` structs. Of a refused file one failure is left."""
+    is_header, is_refused = F.col("line_no") == 1, F.col("table_name") == ""
+    named = lines.withColumn("table_name", F.regexp_extract("file_path", _TABLE_FILE, 1))
+    records = evaluate_once(
+        named.where(is_header | ~is_refused), cells=split_cells(F.col("line"), dialect)
+    )
+    is_whole = is_header | is_true(F.size("cells") == len(rules))
+    reason = F.when(is_refused, "the file name is not TABLE.csv").when(
+        ~is_whole, f"a quote is not closed, or there are not {len(rules)} cells"
+    )
+    cleaned = [rule(F.get("cells", at)).alias(f"cell_{at}") for at, rule in enumerate(rules)]
+    return fail_when(records, "parse", reason).select(
+        "table_name",
+        "file_path",
+        F.when(~is_refused, F.col("line_no")).alias("line_no"),
+        F.when(is_header, F.col("cells")).alias("header"),
+        F.struct(*cleaned).alias("row"),
+        "failure",
     )
-    return run.start(named, load, poll_interval)
 
 
 def deidentify_by_inspection(

@@ -84,13 +84,11 @@ def read_documents(entities: DataFrame, selection: Selection = Selection()) -> D
 def parse_entities(records: DataFrame) -> DataFrame:
     """Read the lines that ``read_documents`` makes into the key columns and ``body``."""
     key = json_values.member(F.col("json"), "key")
-    namespace = json_values.member(key, "namespace")
+    has_namespace = json_values.is_set(json_values.member(key, "namespace"))
     has_properties = json_values.is_object(json_values.member(F.col("json"), "properties"))
     entities = evaluate_once(
         parse_objects(records),
-        namespace_id=F.when(
-            json_values.is_set(namespace), json_values.string(namespace)
-        ).otherwise(""),
+        namespace_id=F.when(has_namespace, json_values.string(key, "namespace")).otherwise(""),
         kind=json_values.string(key, "kind"),
         entity_name=json_values.string(key, "name"),
         body=F.when(has_properties, json_text.member(F.col("text"), "properties")),
@@ -113,9 +111,8 @@ def reject_duplicate_keys(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = split(records).good.groupBy(*columns(keys)).agg(F.count("*").alias("_copies"))
     repeated = broadcast_if_small(counts.where(F.col("_copies") > 1))
     marked = tracked(records).join(repeated, list(keys), "left")
-    return fail_when(
-        marked, "duplicate_key", F.when(F.col("_copies") > 1, "the key is repeated")
-    ).drop("_copies")
+    reason = F.when(F.col("_copies") > 1, "the key is repeated")
+    return fail_when(marked, "duplicate_key", reason).drop("_copies")
 
 
 def rows_to_entities(rows: DataFrame, key_column: str, kind: str, namespace: str = "") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from itertools import chain, islice
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from millrace import storage
-from millrace.functions.columns import column, columns
+from millrace.functions.columns import columns
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
@@ -66,19 +66,22 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow lookup now, and mark it for broadcast if it turns out to be small.
-
-    A larger one is returned as it is, to be joined by a shuffle.
-    """
+def small_copy(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """Compute a narrow lookup now. If it is small, return a copy that is marked for broadcast."""
     head = lookup.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return lookup
+        return None
     if head.num_rows == 0:
         return empty_frame(lookup.sparkSession, lookup.schema)
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
 
 
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A ``small_copy`` of a lookup, or else the lookup itself, to be joined by a shuffle."""
+    copy = small_copy(lookup, max_rows)
+    return lookup if copy is None else copy
+
+
 def distinct_values(frame: DataFrame, *names: str) -> list[Row]:
     """Fetch the names of things that a job handles one by one, such as tables, columns or days."""
     values = frame.select(*columns(names)).distinct().take(MAX_NAMES + 1)
@@ -87,18 +90,31 @@ def distinct_values(frame: DataFrame, *names: str) -> list[Row]:
     return values
 
 
+def for_each_task(frame: DataFrame, consume: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
+    """Like ``foreachPartition``, with the rows in Arrow batches."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        consume(batches)
+        return iter(())
+
+    frame.mapInArrow(run, "nothing int").write.format("noop").mode("append").save()
+
+
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to occupy all cores and even out their work, and no more."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores), 4 * cores)
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal rows that each stand for much work, such as file names, out to all cores."""
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores), 4 * cores)
-    return frame.repartition(tasks, *[column(key) for key in keys])
+    return frame.repartition(task_count(frame.sparkSession), *columns(keys))
 
 
 def fill_cores(frame: DataFrame, location: str | None = None) -> DataFrame:
     """Spread a scan that has too few row groups to occupy the cores, ahead of costly work per row.
 
-    Only such small inputs are ever shuffled. A stream must name the ``location`` that it reads.
+    Larger inputs are not shuffled. A stream is judged by what its ``location`` holds at the start.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     locations = [location] if location else map(unquote, frame.inputFiles())

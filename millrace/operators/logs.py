@@ -39,12 +39,11 @@ def to_log_event(records: DataFrame) -> DataFrame:
     def override(name: str) -> Column:
         return F.nullif(json_values.string(metadata, name), F.lit(""))
 
-    is_envelope = json_values.member(payload, "data", "timestamp").isNotNull() & json_values.member(
-        payload, "attributes"
-    ).isNotNull()
+    wrapped_time = json_values.member(payload, "data", "timestamp")
+    is_envelope = wrapped_time.isNotNull() & json_values.member(payload, "attributes").isNotNull()
     time = (
         F.when(metadata.isNotNull(), override("time"))
-        .when(is_envelope, json_values.string(payload, "data", "timestamp"))
+        .when(is_envelope, json_values.string(wrapped_time))
         .otherwise(json_values.string(payload, "timestamp"))
     )
     fields = json_text.compact(json_text.members(F.col("_members")["_metadata"])["fields"])

@@ -12,9 +12,11 @@ from pyspark.sql import types as T
 
 from millrace import storage
 from millrace.operators.failures import decode_text
-from millrace.operators.frames import spread
+from millrace.operators.frames import spread, task_count
+from millrace.operators.ordering import concat_in_order
 from millrace.operators.rows import json_to_rows
 from millrace.sinks.files import write_named_files
+from millrace.sources.patterns import beside
 
 _ENTRY = T.StructType().add("name", "string", False).add("md5", "string", False)
 MANIFEST = T.StructType().add("files", T.ArrayType(_ENTRY, False), False)
@@ -46,13 +48,17 @@ def read_json_files(files: DataFrame, root: str, schema: T.StructType) -> DataFr
 
 
 def write_manifests(files: DataFrame, root: str, target: str) -> None:
-    """Write each file's ``name`` and checksum into its ``manifest`` below ``target``."""
-    summed = spread(files).withColumn("md5", file_md5(root, F.col("file_path")))
-    entries = summed.select(
-        F.col("manifest").alias("file_path"),
-        F.col("name").alias("part"),
-        F.to_json(F.struct("name", "md5")).alias("content"),
+    """Write each file's ``name`` and checksum into its ``manifest`` below ``target``.
+
+    Tasks sum and format ranges of names, so the writer of a manifest only joins their blocks.
+    """
+    ranges = files.repartitionByRange(task_count(files.sparkSession), "manifest", "name")
+    entry = F.struct("name", file_md5(root, F.col("file_path")).alias("md5"))
+    listed = ranges.select(
+        "manifest", "name", F.to_json(entry).alias("entry"), F.spark_partition_id().alias("part")
     )
+    blocks = listed.groupBy(F.col("manifest").alias("file_path"), "part")
+    entries = blocks.agg(concat_in_order("name", "entry", ",").alias("content"))
     write_named_files(entries, target, head='{"files":[', separator=",", tail="]}")
 
 
@@ -69,7 +75,7 @@ def read_manifests(manifests: DataFrame, root: str) -> DataFrame:
         F.col("file_path").alias("manifest"),
         F.posexplode(entries).alias("entry_no", "entry"),
     )
-    path = F.concat(F.regexp_replace("manifest", r"[^/]*\z", ""), "entry.name")
+    path = beside(F.col("manifest"), F.col("entry.name"))
     return listed.select(*kept, "manifest", "entry_no", "entry.*", path.alias("file_path"))
 
 

@@ -145,10 +145,8 @@ def drop_stale_changes(
     for ``block``.
     """
     scanned = max_before(changes, keys, arrival, SEQUENCE, block, passed)
-    newest_so_far = F.col("max_before")
-    return scanned.where(
-        newest_so_far.isNull() | (F.col(SEQUENCE) > newest_so_far)
-    ).drop("max_before")
+    is_stale = is_true(F.col(SEQUENCE) <= F.col("max_before"))
+    return scanned.where(~is_stale).drop("max_before")
 
 
 def fold_mutations(mutations: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:

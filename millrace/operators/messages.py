@@ -14,7 +14,7 @@ from millrace.functions import json_text
 from millrace.functions.binary import utf8_repaired
 from millrace.functions.columns import full_match
 from millrace.operators.failures import decode_text, parse_objects
-from millrace.operators.frames import evaluate_once
+from millrace.operators.frames import evaluate_once, local_frame
 from millrace.operators.rows import json_to_members
 from millrace.operators.transforms import apply_guarded
 
@@ -38,10 +38,9 @@ def filter_by_attribute(
     value = F.col("attributes")[key]
     if pattern is None:
         return messages.where(value.isNull())
+    trial = local_frame(messages.sparkSession, [("",)], "text string")
     try:
-        messages.sparkSession.sql(
-            "SELECT text RLIKE ? FROM VALUES ('') AS t(text)", [pattern]
-        ).first()
+        trial.where(F.col("text").rlike(pattern)).first()
     except PySparkException as error:
         raise ValueError(f"{pattern!r} is not a regular expression") from error
     return messages.where(full_match(value, pattern))

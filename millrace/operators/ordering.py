@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import column, columns, floor_div
-from millrace.operators.frames import broadcast_if_small
+from millrace.operators.frames import local_frame
 
 LINES_PER_BLOCK = 4096
 
@@ -71,22 +72,26 @@ def max_before(
     )
 
 
-def _earlier(keys: Sequence[str], order: Sequence[Column]):
+def _earlier(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     window = Window.partitionBy(*columns(keys)).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def number_rows(rows: DataFrame) -> DataFrame:
-    """Add ``row_no``, counting from 0 without gaps, and without moving the rows."""
-    marked = rows.withColumns(
-        {"_task": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    ).checkpoint()
-    sizes = marked.groupBy("_task").agg(F.min("_id").alias("_first"), F.count("*").alias("_size"))
-    before = F.sum("_size").over(Window.orderBy("_task")) - F.col("_size")
-    shifts = sizes.select("_task", (before - F.col("_first")).alias("_shift"))
-    return marked.join(broadcast_if_small(shifts), "_task").select(
-        *columns(rows.columns), (F.col("_id") + F.col("_shift")).alias("row_no")
-    )
+    """Add ``row_no``, counting from 0 without gaps, and without moving the rows.
+
+    One count per task is fetched and sent back as that task's first number.
+    """
+    marks = {"_task": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    marked = rows.withColumns(marks).checkpoint()
+    per_task = sorted(marked.groupBy("_task").agg(F.min("_id"), F.count("*")).collect())
+    starts = accumulate((size for _, _, size in per_task), initial=0)
+    shifts = [
+        (task, start - first) for (task, first, _), start in zip(per_task, starts, strict=False)
+    ]
+    lookup = F.broadcast(local_frame(rows.sparkSession, shifts, "_task int, _shift long"))
+    row_no = F.col("_id") + F.col("_shift")
+    return marked.join(lookup, "_task").select(*columns(rows.columns), row_no.alias("row_no"))
 
 
 def concat_in_order(order: str, text: str, separator: str) -> Column:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import column
+from millrace.functions.columns import any_of, column
 from millrace.operators.failures import fail_when
 from millrace.operators.frames import union_inputs
+from millrace.operators.merges import DELETED
 
 MISSING_PARENT = "missing_parent"
 
@@ -54,7 +55,7 @@ def require_parents(
     """Fail each ``mutation`` whose ``referring`` columns name a key that ``parents`` lacks."""
     layout = changes.schema["mutation"].dataType
 
-    def value_of(name: str):
+    def value_of(name: str) -> Column:
         is_wrapped = layout[name].dataType.typeName() == "struct"
         return F.col("mutation")[name]["value"] if is_wrapped else F.col("mutation")[name]
 
@@ -63,8 +64,7 @@ def require_parents(
     same_key = [
         value == F.col("_parent")[key] for value, key in zip(values, parent_keys, strict=True)
     ]
-    is_orphan = F.col("_parent").isNull() & ~F.col("mutation._deleted")
-    for value in values:
-        is_orphan &= value.isNotNull()
+    refers = ~any_of(value.isNull() for value in values) & ~F.col("mutation")[DELETED]
+    is_orphan = refers & F.col("_parent").isNull()
     reason = F.when(is_orphan, f"no parent row for {', '.join(referring)}")
     return fail_when(changes.join(known, same_key, "left"), MISSING_PARENT, reason).drop("_parent")

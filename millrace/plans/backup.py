@@ -17,7 +17,7 @@ from millrace.plans.workspace import Workspace
 from millrace.schemas import TableSpec, load_schema
 from millrace.sources.formats import avro_reader
 from millrace.sources.listing import list_files
-from millrace.sources.patterns import FilePattern, folder_of
+from millrace.sources.patterns import FilePattern
 
 DEPOTS = "depot_id long, label string, opened_on date"
 BINS = "bin_id long, depot_id long, slots long, checked_at timestamp"
@@ -72,7 +72,7 @@ def verify_backup_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, f"{work.stored_files('backup')}/backup/*/*{backup.MANIFEST_SUFFIX}"
     )
     return findings.select(
-        F.substring_index("backup", "/", 1).alias("backup_set"),
+        F.col("backup").alias("backup_set"),
         _manifest_subject().alias("table_name"),
         F.col("name").alias("file_name"),
         "status",
@@ -125,7 +125,7 @@ def _restore_depots(work: Workspace) -> DataFrame:
 def refused_backups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the stored backups as a drill, and list those that fail it with the first reason."""
     refusals = _restore_depots(Workspace(spark, data_dir))
-    return refusals.select(folder_of("backup").alias("backup_set"), "reason")
+    return refusals.select(F.col("backup").alias("backup_set"), "reason")
 
 
 def database_import(spark: SparkSession, data_dir: str) -> DataFrame:

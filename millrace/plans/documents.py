@@ -152,9 +152,8 @@ def entities_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents.entities_to_messages(
         spark, work.input_path("entities"), Selection("profile", "north"), topic, only_public
     )
-    return parse_entities(
-        work.published(topic).select(F.col("payload").cast("string").alias("text"))
-    ).select(
+    payloads = work.published(topic).select(F.col("payload").cast("string").alias("text"))
+    return parse_entities(payloads).select(
         "entity_name",
         json_values.string(F.parse_json("body"), "handle").alias("handle"),
         _property_names(),

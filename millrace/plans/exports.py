@@ -191,9 +191,8 @@ def read_json(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = work.input("account_changes")
     file_sinks.write_text(rows_to_json(changes), work.path("export"))
     loaded = formats.read_json(spark, work.path("export"), changes.schema)
-    return loaded.select(
-        "change_uuid", "source_time", "payload.*", "payload.signed_at.*"
-    ).drop("signed_at")
+    flat = loaded.select("change_uuid", "source_time", "payload.*", "payload.signed_at.*")
+    return flat.drop("signed_at")
 
 
 # The same results in DuckDB SQL, which the tests compare the plans with.

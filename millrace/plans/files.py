@@ -21,6 +21,9 @@ from millrace.session import run_concurrently
 from millrace.sinks.files import write_text
 from millrace.sources import csv
 
+# Card tokens are comparable between runs only if the session has this setting.
+TOKEN_SECRET_SETTING = "spark.millrace.tokenSecret"
+
 STOCK_ITEM = {
     "type": "record",
     "name": "StockItem",
@@ -117,19 +120,18 @@ def compress_files(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     packed, unpacked = work.path("packed"), work.path("unpacked")
     plain = storage.join(work.stored_files("plain"), "plain")
-    outputs = compression.compress_files(spark, plain, packed, work.path("failures.csv")).select(
-        F.concat(F.lit("plain/"), "file_path").alias("file_path"),
-        "out_name",
-        F.col("out_bytes").alias("packed_bytes"),
-    )
-    contents = compression.decompress_files(
-        spark, packed, unpacked, work.path("unreadable.csv")
-    ).select(
+    outputs = compression.compress_files(spark, plain, packed, work.path("failures.csv"))
+    restored = compression.decompress_files(spark, packed, unpacked, work.path("unreadable.csv"))
+    contents = restored.select(
         F.col("file_path").alias("out_name"),
         F.col("out_bytes").alias("original_bytes"),
         _hex_md5(unpacked, "out_name").alias("original_md5"),
     )
-    return outputs.join(contents, "out_name").select("file_path", *contents.columns, "packed_bytes")
+    return outputs.join(contents, "out_name").select(
+        F.concat(F.lit("plain/"), "file_path").alias("file_path"),
+        *contents.columns,
+        F.col("out_bytes").alias("packed_bytes"),
+    )
 
 
 def decompress_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +171,8 @@ def deidentify_csv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the card files with names masked, numbers tokenised and expiry dates redacted."""
     work = Workspace(spark, data_dir)
     target = work.dataset("cards")
-    rules = [mask(), tokenize(secrets.token_bytes(32), digits_only=True), redact(), keep]
+    secret = spark.conf.get(TOKEN_SECRET_SETTING, None) or secrets.token_hex()
+    rules = [mask(), tokenize(secret.encode(), digits_only=True), redact(), keep]
     privacy.deidentify_csv_stream(
         spark, work.text_files("cards"), rules, target, work.table("report"), work.run()
     )

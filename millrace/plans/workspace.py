@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace import storage
 from millrace.database import Database
+from millrace.functions.columns import any_of
 from millrace.schemas import Schema
 from millrace.session import configure, work_folder
 from millrace.sinks.files import FORMATS, write_line_files, write_named_files
@@ -121,7 +122,4 @@ class Workspace:
 
 
 def _below(folders: tuple[str, ...]) -> Column:
-    condition = F.lit(False)
-    for folder in folders:
-        condition |= F.col("file_path").startswith(f"{folder}/")
-    return condition
+    return any_of(F.col("file_path").startswith(f"{folder}/") for folder in folders)

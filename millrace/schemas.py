@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -31,7 +32,18 @@ TYPE_NAMES = {
     "TIMESTAMP": T.TimestampType(),
 }
 
+# The column types of source databases, by what they become in a replica. Others become text.
+SOURCE_TYPES = {
+    T.LongType(): ("BIT", "TINYINT", "SMALLINT", "MEDIUMINT", "INT", "INTEGER", "BIGINT"),
+    T.DoubleType(): ("FLOAT", "REAL", "DOUBLE", "BINARY_FLOAT", "BINARY_DOUBLE"),
+    T.DecimalType(38, 9): ("DECIMAL", "NUMERIC", "NUMBER"),
+    T.BinaryType(): ("BINARY", "VARBINARY", "RAW", "LONG_RAW"),
+    T.DateType(): ("DATE",),
+    T.TimestampType(): ("DATETIME", "TIMESTAMP"),
+}
+
 Schema = T.StructType | str
+KnownTypes = Schema | Mapping[str, str] | None
 
 
 def load_schema(schema: Schema) -> T.StructType:
@@ -50,8 +62,15 @@ def load_schema(schema: Schema) -> T.StructType:
     return T.StructType([_schema_field(entry) for entry in fields])
 
 
-def column_types(schema: Schema | None) -> dict[str, T.DataType]:
-    return {column.name: column.dataType for column in load_schema(schema)} if schema else {}
+def column_types(known: KnownTypes) -> dict[str, T.DataType]:
+    """Types by column name, from a schema or from a source catalog like ``{"id": "INT(11)"}``."""
+    if not isinstance(known, Mapping):
+        return {column.name: column.dataType for column in load_schema(known)} if known else {}
+    by_name = {name: kind for kind, names in SOURCE_TYPES.items() for name in names}
+    first_words = {column: re.match(r"\w*", declared)[0] for column, declared in known.items()}
+    return {
+        column: by_name.get(word.upper(), T.StringType()) for column, word in first_words.items()
+    }
 
 
 def named_type(name: str) -> T.DataType:

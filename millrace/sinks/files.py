@@ -18,6 +18,7 @@ from millrace.codecs.avro import AVRO_FORMAT
 from millrace.functions.columns import column
 from millrace.functions.csv_text import cell_text, join_cells
 from millrace.functions.times import MINUTE_FOLDERS, dated_folder, window_end, window_seconds
+from millrace.operators.frames import for_each_task
 from millrace.operators.ordering import join_line_blocks
 from millrace.sinks.delivery import deliver, partition_value
 from millrace.sources.listing import list_files
@@ -119,6 +120,7 @@ class WindowedFiles:
     window: str = "5m"
     template: str = MINUTE_FOLDERS
     shards: int | None = None
+    prefix: str = ""
 
     @property
     def interval(self) -> str:
@@ -129,7 +131,7 @@ class WindowedFiles:
         return dated_folder(window_end(time, self.window), self.template).alias("folder")
 
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        write_to_folders(rows, self.location, self.file_format, self.shards, batch)
+        write_to_folders(rows, self.location, self.file_format, self.shards, batch, self.prefix)
 
 
 def write_to_folders(
@@ -138,6 +140,7 @@ def write_to_folders(
     file_format: str,
     shards: int | None = None,
     batch: Batch | None = None,
+    prefix: str = "",
 ) -> None:
     """Add each row to a file in the folder that its column ``folder`` names.
 
@@ -155,7 +158,7 @@ def write_to_folders(
         root,
         file_writer(arranged, file_format).partitionBy("folder").save,
         batch,
-        lambda name: posixpath.join(partition_value(name), posixpath.basename(name)),
+        lambda name: posixpath.join(partition_value(name), prefix + posixpath.basename(name)),
     )
 
 
@@ -168,7 +171,7 @@ def write_named_files(
     column ``modified_at`` becomes the file's modification time.
     """
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> None:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
         for path, pieces in groupby(rows, lambda row: row[0]):
             location, modified = storage.join(root, path), None
@@ -179,14 +182,12 @@ def write_named_files(
                 target.write(tail.encode())
             if modified is not None:
                 storage.set_modified(location, modified)
-        yield from ()
 
     micros = F.unix_micros("modified_at") if "modified_at" in parts.columns else F.lit(None)
     ordered = parts.repartition("file_path").sortWithinPartitions("file_path", "part")
     storage.make_folder(root)
-    ordered.select("file_path", F.col("content").cast("binary"), micros.cast("long")).mapInArrow(
-        write, "file_path string"
-    ).write.format("noop").mode("append").save()
+    contents = ordered.select("file_path", F.col("content").cast("binary"), micros.cast("long"))
+    for_each_task(contents, write)
 
 
 def write_line_files(lines: DataFrame, root: str) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from millrace import storage
 from millrace.codecs import tfrecord
-from millrace.operators.frames import spread
+from millrace.operators.frames import for_each_task, spread
 from millrace.sinks.delivery import deliver
 from millrace.sources.listing import list_files
 from millrace.sources.patterns import FilePattern
@@ -40,7 +40,7 @@ def write_tfrecord(examples: DataFrame, root: str, suffix: str = ".tfrecord") ->
         raise FileExistsError(f"{root} is not empty")
 
     def write(folder: str) -> None:
-        def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def write_shards(batches: Iterator[pa.RecordBatch]) -> None:
             name, shards = f"part-{TaskContext.get().partitionId():05d}{suffix}", {}
             with ExitStack() as open_files:
                 for batch in batches:
@@ -51,10 +51,8 @@ def write_tfrecord(examples: DataFrame, root: str, suffix: str = ".tfrecord") ->
                         rows = batch["features"].filter(pc.equal(batch["split"], split))
                         records = [tfrecord.encode_example(row, kinds) for row in rows.to_pylist()]
                         shards[split].write(tfrecord.frame_records(records))
-            yield from ()
 
-        written = examples.select("split", "features").mapInArrow(write_shards, "split string")
-        written.write.format("noop").mode("append").save()
+        for_each_task(examples.select("split", "features"), write_shards)
 
     deliver(root, write)
 

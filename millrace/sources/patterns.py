@@ -37,6 +37,11 @@ def folder_of(path: Column | str) -> Column:
     return F.regexp_extract(path, r"(?s)\A(.*)/", 1)
 
 
+def beside(path: Column, name: Column) -> Column:
+    """The path of ``name`` in the folder that ``path`` lies in."""
+    return F.concat(F.regexp_extract(path, r"(?s)\A.*/", 0), name)
+
+
 def file_columns(root: str) -> list[Column]:
     """Where a scanned row comes from: its ``file_path``, ``file_time`` and ``split_start``."""
     return [

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from millrace import storage
 from millrace.functions.columns import column, columns, is_true
-from millrace.operators.frames import empty_frame
+from millrace.operators.frames import empty_frame, small_copy, union_inputs
 from millrace.operators.merges import upsert
 from millrace.sources.patterns import escape_glob
 from millrace.streaming.runs import Batch
@@ -226,8 +226,11 @@ class KeyedTable(Table):
         merge: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
     ) -> None:
-        """Replace the stored rows that ``changes`` may touch by ``merge`` of those rows."""
-        current = self.version()
+        """Replace the stored rows that ``changes`` may touch by ``merge`` of those rows.
+
+        ``changes`` may be read several times, and must give the same keys each time.
+        """
+        spark, current = changes.sparkSession, self.version()
         if current.holds(batch):
             return
         buckets = self._buckets_needed(current)
@@ -235,19 +238,40 @@ class KeyedTable(Table):
             touched, untouched = self._split_by_keys(current, changes)
         else:
             touched, untouched = self._live_folders(current), []
-        if current.number:
-            rows = merge(self._scan(changes.sparkSession, current, touched))
-        else:
-            rows = merge(empty_frame(changes.sparkSession, changes.schema))
+        stored = (
+            self._scan(spark, current, touched)
+            if current.number
+            else empty_frame(spark, changes.schema)
+        )
         if buckets == 1:
-            folder = self._write(rows, None)
+            rows = merge(stored)
         else:
-            folder = self._write(
-                rows.withColumn(_BUCKET, self._bucket(rows.schema, buckets)), _BUCKET
-            )
-        schema = _widened(current.schema, rows.schema)
+            rows = self._merge_buckets(stored, changes, merge, buckets, buckets == current.buckets)
+        schema = _widened(current.schema, rows.drop(_BUCKET).schema)
+        folder = self._write(rows, _BUCKET if buckets > 1 else None, clustered=True)
         self._restart(current, schema, [*untouched, folder], batch, buckets=buckets)
 
+    def _merge_buckets(
+        self,
+        stored: DataFrame,
+        changes: DataFrame,
+        merge: Callable[[DataFrame], DataFrame],
+        buckets: int,
+        same_buckets: bool,
+    ) -> DataFrame:
+        """The merged rows, grouped by bucket. If few keys change, the others are not shuffled."""
+
+        def bucketed(rows: DataFrame) -> DataFrame:
+            return rows.withColumn(_BUCKET, self._bucket(rows.schema, buckets))
+
+        keys = small_copy(changes.select(columns(self.keys)).distinct()) if same_buckets else None
+        if keys is None:
+            return bucketed(merge(stored)).hint("rebalance", _BUCKET)
+        same_key = [stored[name].eqNullSafe(keys[name]) for name in self.keys]
+        merged = bucketed(merge(stored.join(keys, same_key, "left_semi")))
+        unchanged = bucketed(stored.join(keys, same_key, "left_anti"))
+        return union_inputs(merged.hint("rebalance", _BUCKET), unchanged)
+
     def _publish(self, version: Version) -> None:
         super()._publish(replace(version, tombstone=self.tombstone or version.tombstone))
 

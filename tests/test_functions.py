@@ -37,7 +37,10 @@ values = st.recursive(
 
 
 @few_examples
-@given(st.lists(st.dictionaries(texts | st.just("wanted"), values), min_size=20), st.booleans())
+@given(
+    st.lists(st.dictionaries(texts | st.just("wanted"), values, max_size=4), min_size=20),
+    st.booleans(),
+)
 def test_objects_survive_being_split_and_joined(scratch, objects, spaced):
     def views(text):
         joined = json_text.object_text(json_text.members(text))

@@ -249,3 +249,26 @@ def test_generated_records_depend_only_on_seed_and_number(spark):
     )
     with pytest.raises(ValueError, match="unknown field kind"):
         generate_records(spark, '{"a": {{planet()}}}', 1, 1)
+
+
+def test_shadowed_rows_take_only_newer_and_only_named_values(scratch):
+    state = scratch.frame(
+        "id long, a long, b long, _sequence long, _deleted boolean",
+        (1, 1, 1, 2, False),
+        (2, None, None, 9, True),
+    )
+    arrivals = [
+        (1, (4,), None, 4),
+        (1, (3,), (3,), 3),
+        (1, (0,), (0,), 4),
+        (2, (8,), (8,), 8),
+        (3, None, (1,), 1),
+    ]
+    mutations = scratch.frame(
+        "at long, id long, a struct<value long>, b struct<value long>, _sequence long",
+        *[(at, *mutation) for at, mutation in enumerate(arrivals)],
+    )
+    applied = merges.apply_with_shadow(
+        state, mutations.withColumn("_deleted", F.lit(False)), ["id"], [F.col("at")]
+    )
+    assert rows(applied) == [(1, 4, 1, 4, False), (2, None, None, 9, True), (3, None, 1, 1, False)]

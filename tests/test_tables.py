@@ -1,10 +1,19 @@
+from functools import partial
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from millrace.jobs.exports import copy_table
-from millrace.operators.merges import ChangeOrder
-from millrace.schemas import TableSpec, evolve_schema, load_schema, member_name, parents_first
+from millrace.operators.merges import ChangeOrder, delete_by_key
+from millrace.schemas import (
+    TableSpec,
+    column_types,
+    evolve_schema,
+    load_schema,
+    member_name,
+    parents_first,
+)
 from millrace.sinks.tables import Dispositions, LoadRefusedError, merge_newest, write_table
 from millrace.streaming.runs import Batch
 from millrace.tables import KeyedTable
@@ -159,3 +168,22 @@ def test_tables_come_after_their_parents_even_with_cycles(spark):
 
     specs = [spec("c", "b"), spec("b", "a", "b"), spec("a"), spec("other")]
     assert [table.name for table in parents_first(specs, ["c"])] == ["a", "b", "c"]
+
+
+def test_source_catalog_types_become_column_types():
+    types = column_types(
+        {"a": "int(11) unsigned", "b": "TIMESTAMP(6) WITH TIME ZONE", "c": "XMLTYPE"}
+    )
+    assert [kind.simpleString() for kind in types.values()] == ["bigint", "timestamp", "string"]
+
+
+def test_a_bucketed_table_takes_deletes_and_new_columns(spark, scratch):
+    table = KeyedTable(scratch.table().location, ["id"], bucket_bytes=1000)
+    table.replace(spark.range(1000, numPartitions=1))
+    for doomed in (spark.range(500), spark.range(499, 998)):
+        table.update(doomed, partial(delete_by_key, selected=doomed, keys=["id"]))
+    table.upsert(scratch.frame("id long, name string", (999, "last")))
+    assert table.version().buckets > 1
+    assert scratch.stored() == [(998, None), (999, "last")]
+    with pytest.raises(ValueError, match="only updates"):
+        table.append(spark.range(1))
