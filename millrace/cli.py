@@ -60,6 +60,8 @@ def _from_json(value: Any, hint: Any) -> Any:
                 return pkgutil.resolve_name(value)
             case str() if kind is T.StructType:
                 return load_schema(value)
+            case str() if kind is bytes:
+                return storage.read_bytes(value)
             case str() if kind is datetime:
                 return datetime.fromisoformat(value)
             case str() if is_dataclass(kind):

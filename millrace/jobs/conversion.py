@@ -54,11 +54,7 @@ def convert_files(
     fail the job before anything is written.
     """
     check_choice("the input format", input_format, ["csv", *OUTPUT_FORMATS])
-    check_choice(
-        "the output format",
-        output_format,
-        [name for name in OUTPUT_FORMATS if name != input_format],
-    )
+    check_choice("the output format", output_format, sorted({*OUTPUT_FORMATS} - {input_format}))
     avro_schema = load_avro_schema(schema)
     columns = avro_type(avro_schema).spark_type
 
@@ -100,33 +96,28 @@ def convert_tree(
     """
     check_choice("the output format", output_format, OUTPUT_FORMATS)
     check_choice("the policy for existing outputs", existing, EXISTING_POLICIES)
-    inputs = list_files(spark, FilePattern(source, include)).where(
-        F.col("file_path").rlike(_TREE_EXTENSION)
-    )
+    files = _planned_outputs(spark, FilePattern(source, include), target, output_format, existing)
+    pending = _with_layouts(files.where("action = 'converted'"), source, csv_columns, dialect)
+    for (input_format, layout), paths in scan_groups(pending, "input_format", "layout"):
+        rows = _read_alike(spark, source, paths, input_format, layout, csv_columns, dialect)
+        _write_one_file_each(rows, paths, target, output_format, codec)
+    return files
+
+
+def _planned_outputs(
+    spark: SparkSession, source: FilePattern, target: str, output_format: str, existing: str
+) -> DataFrame:
+    inputs = list_files(spark, source).where(F.col("file_path").rlike(_TREE_EXTENSION))
     outputs = list_files(spark, FilePattern(target, "**")).toDF("out_path", "out_bytes")
+    out_path = F.regexp_replace("file_path", _TREE_EXTENSION, f".{output_format}")
+    paired = inputs.withColumn("out_path", out_path).join(outputs, "out_path", "left").checkpoint()
     exists = F.col("out_bytes").isNotNull()
-    plan = (
-        inputs.withColumn(
-            "out_path", F.regexp_replace("file_path", _TREE_EXTENSION, f".{output_format}")
-        )
-        .join(outputs, "out_path", "left")
-        .withColumn(
-            "action", F.when(exists & (existing == "skip"), "skipped").otherwise("converted")
-        )
-        .checkpoint()
-    )
-    if existing == "fail" and (found := plan.where(exists).first()):
+    if existing == "fail" and (found := paired.where(exists).first()):
         raise FileExistsError(f"the output {found.out_path} exists")
-    if shared := plan.groupBy("out_path").count().where(F.col("count") > 1).first():
+    if shared := paired.groupBy("out_path").count().where(F.col("count") > 1).first():
         raise ValueError(f"several inputs would become {shared.out_path}")
-
-    pending = _with_layouts(
-        plan.where(F.col("action") == "converted"), source, csv_columns, dialect
-    )
-    for (input_format, layout), paths in scan_groups(pending, "input_format", "layout"):
-        rows = _read_alike(spark, source, paths, input_format, layout, csv_columns, dialect)
-        _write_one_file_each(rows, paths, target, output_format, codec)
-    return plan.select("file_path", "out_path", "action")
+    action = F.when(exists & (existing == "skip"), "skipped").otherwise("converted")
+    return paired.select("file_path", "out_path", action.alias("action"))
 
 
 def _with_layouts(

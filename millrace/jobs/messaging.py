@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,14 @@ from millrace.operators.failures import decode_text, split_once
 from millrace.operators.messages import filter_by_attribute
 from millrace.operators.transforms import Transform, apply_failsafe_udf
 from millrace.sinks.messages import publish_messages
-from millrace.sources.messages import KeyedLog, Topic, read_messages, records_to_parse
+from millrace.sources.messages import (
+    KeyedLog,
+    Topic,
+    read_keyed_log,
+    read_messages,
+    records_to_parse,
+    replay_from,
+)
 from millrace.sources.text import read_text, watch_files
 from millrace.streaming.runs import FILE_POLL_INTERVAL, Batch, StreamRun
 
@@ -55,6 +64,13 @@ def keyed_log_to_messages(
     return run.start(records, publish)
 
 
+def replay_log(
+    spark: SparkSession, log: KeyedLog, start: datetime, max_records: int | None = None
+) -> DataFrame:
+    """Read log topics again from a point in time, as after an outage or for a backfill."""
+    return replay_from(read_keyed_log(spark, log), start, max_records)
+
+
 def _line_messages(lines: DataFrame) -> DataFrame:
     return lines.select(utf8_repaired(F.col("line")).alias("payload"))
 

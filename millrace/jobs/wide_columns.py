@@ -22,6 +22,7 @@ from millrace.operators.cells import (
     rows_to_cells,
     wide_rows_to_mutations,
 )
+from millrace.operators.frames import fill_cores
 from millrace.sinks.files import write_avro, write_parquet
 from millrace.sources.formats import read_wide_rows
 from millrace.sources.tables import Source, read_table
@@ -81,9 +82,8 @@ def collection_table_to_cells(
     ts_micros: int | None = None,
 ) -> None:
     """Migrate a table with lists and maps. ``keys`` is its primary key, partition columns first."""
-    cells = flatten_to_cells(
-        read_table(spark, source), keys, family, _version(ts_micros), separator
-    )
+    rows = fill_cores(read_table(spark, source))
+    cells = flatten_to_cells(rows, keys, family, _version(ts_micros), separator)
     KeyedTable(target.location, CELL_KEY).upsert(cells)
 
 

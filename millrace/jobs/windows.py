@@ -16,6 +16,7 @@ from millrace.arguments import check_choice
 from millrace.functions.binary import utf8_repaired
 from millrace.operators.frames import cached, union_inputs
 from millrace.operators.messages import log_record_attributes, to_archive_record
+from millrace.session import configure
 from millrace.sinks.files import WindowedFiles
 from millrace.sources.messages import KeyedLog, Topic, read_keyed_log, read_messages
 from millrace.streaming.event_time import count_per_window
@@ -69,9 +70,15 @@ def count_log_windows(
     policy: str = "record",
     window: str = "5 minutes",
     max_delay: str = "10 minutes",
+    state_partitions: int = 4,
 ) -> StreamingQuery:
-    """Keep the latest record count of each topic and event-time window in a table."""
-    counts = count_per_window(read_keyed_log(spark, log, run), policy, window, max_delay)
+    """Keep the latest record count of each topic and event-time window in a table.
+
+    Tasks count before they shuffle, so a few state partitions are enough for any number of records.
+    """
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    counts = count_per_window(read_keyed_log(session, log, run), policy, window, max_delay)
     target = KeyedTable(table.location, ["topic", "window_end"])
     target.create(counts.schema)
 

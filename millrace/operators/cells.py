@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from millrace.functions.binary import big_endian, ieee_bytes, to_base64
 from millrace.functions.columns import column, columns
+from millrace.operators.frames import broadcast_if_small
 from millrace.operators.ordering import latest_per_key
 
 CELL_KEY = ["row_key", "family", "qualifier", "ts_micros"]
@@ -50,21 +51,24 @@ def cells_to_wide_rows(cells: DataFrame, split_above: int | None = None) -> Data
     A record has to fit in one task. With ``split_above``, larger rows are therefore dealt out to
     several records of about that many cells, which restore to the same table.
     """
-    groups = [F.col("row_key").alias("key")]
+    groups = ["row_key"]
     if split_above:
+        groups.append("_record")
         sizes = cells.groupBy("row_key").agg(F.ceil(F.count("*") / split_above).alias("_records"))
-        cells = cells.join(sizes.where(F.col("_records") > 1), "row_key", "left")
-        groups.append(F.pmod(F.xxhash64(*CELL_KEY), "_records"))
+        sized = cells.join(
+            broadcast_if_small(sizes.where(F.col("_records") > 1)), "row_key", "left"
+        )
+        # Without the explicit shuffle, the records of a row would stay where the join put them.
+        cells = sized.withColumn(
+            "_record", F.pmod(F.xxhash64(*CELL_KEY), "_records")
+        ).repartition(*groups)
     sortable = F.struct(
         "family", "qualifier", F.bitwise_not("ts_micros").alias("age"), "cell_value"
     )
     ordered = F.sort_array(F.collect_list(sortable))
     restored = F.transform(ordered, lambda cell: cell.withField("age", F.bitwise_not(cell["age"])))
-    return (
-        cells.groupBy(groups)
-        .agg(restored.cast(WIDE_ROW_CELLS).alias("cells"))
-        .select("key", "cells")
-    )
+    records = cells.groupBy(groups).agg(restored.cast(WIDE_ROW_CELLS).alias("cells"))
+    return records.select(F.col("row_key").alias("key"), "cells")
 
 
 def wide_rows_to_mutations(rows: DataFrame, max_cells: int | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace import storage
 from millrace.functions.columns import is_true
-from millrace.jobs import replication, search, transactional
+from millrace.jobs import audits, replication, search, transactional
 from millrace.operators import changes, merges
 from millrace.operators.merges import ChangeOrder
 from millrace.plans.workspace import Workspace
@@ -160,14 +160,8 @@ def merge_live_and_replayed(spark: SparkSession, data_dir: str) -> DataFrame:
 def replica_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the accounts on which the table and the state given by its changelog disagree."""
     work = Workspace(spark, data_dir)
-    compared = ["account_id", "balance", "holder", "opened_on"]
-    current = ACCOUNT_ORDER.winners(_flat(work.input("account_changes"))).where(~F.col("deleted"))
-    drift = merges.diff_tables(
-        work.input("accounts").select(compared), current.select(compared), ["account_id"]
-    )
-    return drift.replace(
-        {"only_left": "only_in_table", "only_right": "only_in_changes"}, subset="finding"
-    )
+    log, fields = _flat(work.input("account_changes")), ["balance", "holder", "opened_on"]
+    return audits.audit_replica(spark, work.input_path("accounts"), log, ACCOUNT_ORDER, fields)
 
 
 def changes_to_search_actions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millrace import storage
 from millrace.codecs.avro import avro_type
 from millrace.functions.privacy import keep, mask, redact, tokenize
-from millrace.jobs import compression, conversion, privacy, words
+from millrace.jobs import audits, compression, conversion, privacy, words
 from millrace.operators import ordering
 from millrace.operators.frames import local_frame, union_inputs
 from millrace.operators.manifests import file_md5
@@ -19,7 +19,6 @@ from millrace.plans.search import STOCK_COLUMNS
 from millrace.plans.workspace import Workspace
 from millrace.session import run_concurrently
 from millrace.sinks.files import write_text
-from millrace.sources import csv
 
 # Card tokens are comparable between runs only if the session has this setting.
 TOKEN_SECRET_SETTING = "spark.millrace.tokenSecret"
@@ -48,8 +47,7 @@ DEPOT = {
 
 def check_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the different headers among the stock files and among the card files."""
-    landing = Workspace(spark, data_dir).text_files("csv", "cards")
-    return csv.check_csv_headers(csv.read_headers(spark, landing))
+    return audits.check_csv_headers(spark, Workspace(spark, data_dir).text_files("csv", "cards"))
 
 
 def combine_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,11 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.jobs import windows
+from millrace.jobs import audits, messaging, windows
 from millrace.operators.messages import attribute_pairs
 from millrace.plans.workspace import Workspace
 from millrace.sinks.files import WindowedFiles
-from millrace.sources.messages import LOG_POSITION, read_keyed_log, replay_from
-from millrace.streaming import event_time
+from millrace.sources.messages import LOG_POSITION
 
 _ARCHIVED = "attributes map<string,string>, timestamp long"
 
@@ -62,15 +61,14 @@ def watermarked_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which log records arrive over ten minutes behind the rest of their partition."""
-    records = Workspace(spark, data_dir).input("log_records")
-    timed = event_time.assign_event_time(records, "record", timedelta(minutes=10))
-    return timed.select(*LOG_POSITION, "event_time", "watermark", "is_late")
+    log = Workspace(spark, data_dir).input_log(topic_prefix="")
+    return audits.audit_lateness(spark, log, timedelta(minutes=10))
 
 
 def replay_log_from_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the meter topics again from where each partition stood at the start of 1 March 2024."""
-    records = read_keyed_log(spark, Workspace(spark, data_dir).input_log())
-    replayed = replay_from(records, datetime(2024, 3, 1, tzinfo=UTC))
+    log = Workspace(spark, data_dir).input_log()
+    replayed = messaging.replay_log(spark, log, datetime(2024, 3, 1, tzinfo=UTC))
     return replayed.select(*LOG_POSITION, "start_offset", "record_key", "record_value")
 
 

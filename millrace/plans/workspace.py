@@ -85,7 +85,7 @@ class Workspace:
         return table
 
     def topic(self, name: str) -> Topic:
-        return Topic(self.path(f"topics/{name}"), name)
+        return Topic(storage.make_folder(self.path(f"topics/{name}")), name)
 
     def queue(self) -> DeadLetterQueue:
         return DeadLetterQueue(self.path("dead_letters"))

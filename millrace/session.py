@@ -56,6 +56,8 @@ def configure(spark: SparkSession) -> SparkSession:
     preferred = {
         # Split a hot join key over many tasks even if that costs another shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Let cached results be rebalanced like any others.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # Spark would start one task per listed path, which costs more than reading a small file.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": context.defaultParallelism,
     }

@@ -97,8 +97,8 @@ def _read_first_line(location: str) -> bytes:
     return line
 
 
-def check_csv_headers(headers: DataFrame, strict: bool = False) -> DataFrame:
-    """The distinct headers of each top-level folder. With ``strict``, a second one is an error."""
+def header_variants(headers: DataFrame) -> DataFrame:
+    """The distinct headers of each top-level folder, and whether it has just one."""
     folder = F.regexp_extract("file_path", r"\A([^/]*)/", 1).alias("folder")
     variants = (
         headers.groupBy(folder, "header")
@@ -106,6 +106,4 @@ def check_csv_headers(headers: DataFrame, strict: bool = False) -> DataFrame:
         .checkpoint()
     )
     verdicts = variants.groupBy("folder").agg((F.count("*") == 1).alias("folder_ok"))
-    if strict and (mixed := verdicts.where(~F.col("folder_ok")).first()):
-        raise ValueError(f"the files of folder {mixed.folder!r} have different headers")
     return variants.join(verdicts, "folder")

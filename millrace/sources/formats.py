@@ -67,7 +67,10 @@ def inspect_avro_files(files: DataFrame, root: str) -> DataFrame:
 
     def inspect(path: str) -> tuple[str, int]:
         with storage.open_file(storage.join(root, path)) as source:
-            return inspect_container(source)
+            schema, records = inspect_container(source)
+        if json.loads(schema)["type"] != "record":
+            raise ValueError("the file holds no records")
+        return schema, records
 
     inspected = apply_guarded(files, "read", inspect, "file_path", _CONTAINER, fatal=(OSError,))
     return inspected.select("*", "result.*").drop("result")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from millrace import storage
 from millrace.operators.frames import broadcast_if_small, fill_cores
 from millrace.sources.patterns import FilePattern
 from millrace.streaming.runs import StreamRun
@@ -78,11 +77,7 @@ def records_to_parse(spark: SparkSession, log: KeyedLog, run: StreamRun | None =
 
 
 def _stored(reader: DataFrameReader | DataStreamReader, location: str, schema: str) -> DataFrame:
-    """Read a location, which is empty until the first records are published to it."""
-    files = FilePattern.parse(location)
-    if not storage.exists(files.root):
-        storage.make_folder(files.root)
-    return files.scan(reader.format("parquet").schema(schema))
+    return FilePattern.parse(location).scan(reader.format("parquet").schema(schema))
 
 
 def kafka_options(log: KeyedLog) -> dict[str, str]:

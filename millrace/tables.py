@@ -117,6 +117,8 @@ class Table:
 
     def drop_partitions(self, values: Collection[str], version: Version) -> None:
         """Take partitions out of the table, failing if it has changed since ``version``."""
+        if version.partition_column is None:
+            raise ValueError(f"{self.location} is not partitioned")
         _, others = self._split_folders(version, values)
         self._restart(version, version.schema, others)
 

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from millrace import storage
 from millrace.functions.csv_text import Dialect
 from millrace.jobs import compression, conversion, exports, generation, words
+from millrace.jobs.audits import check_csv_headers
 from millrace.operators.failures import BadRecordError
 from millrace.plans.files import DEPOT, STOCK_ITEM
 from millrace.sinks.bulk_index import BulkFiles, bulk_action, read_bulk_index, write_bulk_index
 from millrace.sinks.delivery import deliver
 from millrace.sinks.files import WindowedFiles, write_time_partitioned
-from millrace.sources.csv import check_csv_headers, read_csv, read_csv_lines, read_headers
-from millrace.sources.formats import read_avro, read_json
+from millrace.sources.csv import read_csv, read_csv_lines
+from millrace.sources.formats import read_avro, read_intact_avro, read_json
 from millrace.sources.listing import list_files
 from millrace.sources.patterns import FilePattern
 from millrace.sources.text import number_lines, read_text
@@ -80,12 +81,10 @@ def test_csv_is_read_in_its_encoding_and_dialect(spark, scratch):
 def test_differing_headers_fail_on_request(spark, scratch):
     scratch.file("in/day/1.csv", "a,b\r\n1,2")
     scratch.file("in/day/2.csv.gz", gzip.compress(b"a,b\n"))
-    assert rows(
-        check_csv_headers(read_headers(spark, scratch.path("in")), strict=True), "file_count"
-    ) == [2]
+    assert rows(check_csv_headers(spark, scratch.path("in"), strict=True), "file_count") == [2]
     scratch.file("in/day/3.csv", "a,B")
     with pytest.raises(ValueError, match="different headers"):
-        check_csv_headers(read_headers(spark, scratch.path("in")), strict=True)
+        check_csv_headers(spark, scratch.path("in"), strict=True)
 
 
 def test_json_files_must_have_their_required_fields(spark, scratch):
@@ -251,3 +250,26 @@ def test_words_and_blank_lines_are_counted(spark, scratch):
     assert rows(read_text(spark, scratch.path("out")), "line") == ["hello: 2", "world: 1"]
     with pytest.raises(ValueError, match="output format"):
         words.word_stats(spark, path, scratch.path("stats"), "xml")
+
+
+@pytest.mark.usefixtures("tiny_splits")
+def test_a_converted_file_keeps_the_order_of_its_records(spark, scratch):
+    numbers = [str(number) for number in range(2000)]
+    scratch.lines("in/long.csv", "n", *numbers)
+    conversion.convert_tree(spark, scratch.path("in"), scratch.path("out"))
+    assert pq.read_table(scratch.path("out/long.parquet")).to_pydict() == {"n": numbers}
+
+
+def test_avro_files_that_are_damaged_in_any_way_give_no_records(spark, scratch):
+    contents = {
+        "good": avro_file(DEPOT, [depot(1)], [depot(2)]),
+        "cut": avro_file(DEPOT, [depot(3)], [depot(4)])[:-17],
+        "short": avro_file(DEPOT, [depot(5), depot(6)[:1]]),
+        "surplus": avro_file(DEPOT, [depot(7) + depot(8)]),
+        "other": avro_file({"type": "record", "name": "depots", "fields": []}, [b""]),
+    }
+    for name, content in contents.items():
+        scratch.file(f"in/{name}", content)
+    records, damaged = read_intact_avro(spark, scratch.path("in"), DEPOT)
+    assert rows(damaged, "file_path") == sorted(contents.keys() - {"good"})
+    assert rows(records, "depot_id") == [1, 2]

@@ -3,6 +3,7 @@
 import json
 import time
 from dataclasses import replace
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -38,8 +39,8 @@ from millrace.sources.messages import (
     read_keyed_log,
     replay_from,
 )
-from tests.builders import change, log_record, message, minutes
-from tests.helpers import rows
+from tests.builders import avro_bytes, avro_long, change, log_record, message, minutes
+from tests.helpers import CrashingRun, rows
 
 
 @pytest.fixture
@@ -407,3 +408,85 @@ def test_raw_values_reach_neither_tables_nor_the_report(spark, scratch):
         ("people.txt", None),
     ]
     assert "Example" not in repr(scratch.stored("report"))
+
+
+def test_avro_messages_of_every_type_reach_the_table(spark, scratch):
+    fields = {
+        "day": ({"type": "int", "logicalType": "date"}, avro_long(-1)),
+        "price": (
+            {"type": "bytes", "logicalType": "decimal", "precision": 4, "scale": 2},
+            avro_bytes(b"\x01"),
+        ),
+        "sizes": ({"type": "map", "values": ["null", "int"]}, b"\2" + avro_bytes("a") + b"\0\0"),
+        "inner": (
+            {"type": "record", "name": "Inner", "fields": [{"name": "x", "type": "float"}]},
+            bytes(4),
+        ),
+        "again": ("Inner", bytes(4)),
+    }
+    schema = {
+        "type": "record",
+        "name": "All",
+        "fields": [{"name": name, "type": kind} for name, (kind, _) in fields.items()],
+    }
+    topic = scratch.publish(message(b"".join(content for _, content in fields.values())))
+    ingest.avro_messages_to_table(
+        spark, topic, schema, scratch.table(), scratch.topic("dead"), scratch.run
+    )
+    assert scratch.stored("target", *fields) == [
+        (date(1969, 12, 31), Decimal("0.01"), {"a": None}, (0.0,), (0.0,))
+    ]
+
+
+@pytest.mark.parametrize("transform", [None, str])
+def test_protobuf_values_survive_with_or_without_a_transform(spark, scratch, transform):
+    descriptors = compile_descriptors(
+        """file { name: "a" message_type { name: "A"
+            field { name: "big" number: 1 type: TYPE_UINT64 label: LABEL_REQUIRED }
+            field { name: "raw" number: 2 type: TYPE_BYTES }
+            field { name: "flags" number: 3 type: TYPE_BOOL label: LABEL_REPEATED } } }"""
+    )
+    topic = scratch.publish(
+        message(b"\x08" + b"\xff" * 9 + b"\x01\x12\x01\xff\x18\x00"), message("")
+    )
+    ingest.proto_messages_to_table(
+        spark,
+        topic,
+        MessageType(descriptors, "A"),
+        scratch.table(),
+        scratch.topic("dead"),
+        scratch.run,
+        transform,
+    )
+    assert scratch.stored("target", "big", "raw", "flags") == [(2**64 - 1, b"\xff", [False])]
+
+
+def test_staged_inserts_survive_restarts_and_repeated_tasks(
+    spark, scratch, new_database, monkeypatch
+):
+    database, append, copies = new_database(t='"id" BIGINT'), Database.append, [1, 2]
+
+    def append_twice_at_first(*arguments):
+        for _ in range(copies.pop()):
+            append(*arguments)
+
+    monkeypatch.setattr(Database, "append", append_twice_at_first)
+    topic, run = scratch.publish(message({"id": 1})), CrashingRun(scratch.run.checkpoint, once=True)
+    databases.messages_to_database(
+        spark, topic, database, "t", ["id"], scratch.topic("dead"), run, exactly_once=True
+    )
+    assert rows(database.read(spark, 'SELECT * FROM "t"')) == [1]
+
+
+def test_keyless_changes_are_never_stale(spark, scratch):
+    log = scratch.log(
+        *[
+            log_record("same", key=key, offset=offset)
+            for offset, key in enumerate(["a", "a", None, None])
+        ]
+    )
+    stream = read_keyed_log(spark, log, scratch.run)
+    transactional.drop_stale_changes(
+        stream, ["record_key"], ["record_value"], ["log_offset"], scratch.table(), scratch.run
+    )
+    assert scratch.stored("target", "log_offset") == [0, 2, 3]
