@@ -50,12 +50,13 @@ def members(text: Column) -> Column:
 
 
 def member(text: Column, name: str) -> Column:
-    """The JSON text of one member of an object. This is much cheaper than ``members``."""
-    either = rf'"{re.escape(name)}"\s*:\s*({_VALUE})|"[^"\\]*"\s*:\s*{_VALUE}'
-    found = F.regexp_extract_all(text, F.lit(rf"\A(?:\s*[{{,]\s*(?:{either}))*+\s*\}}"))
-    # Nothing is found if the text nests too deeply or escapes a name; it is empty if absent.
-    exact = F.coalesce(F.get(found, 0), members(text)[name])
-    return F.regexp_substr(exact, F.lit("(?s).+"))
+    """The JSON text of one member of an object.
+
+    Envelopes tend to end with their content, which is then found without going through the rest.
+    """
+    quoted = re.escape(json.dumps(name))
+    ending = rf"{quoted}(?<!\\{quoted})\s*:\s*({_VALUE})\s*\}}\s*\z"
+    return F.coalesce(F.get(F.regexp_extract_all(text, F.lit(ending)), 0), members(text)[name])
 
 
 def member_names(text: Column) -> Column:
@@ -81,6 +82,21 @@ def object_of(values: Mapping[str, Column]) -> Column:
     return F.concat(F.lit("{"), F.concat_ws(",", *texts), F.lit("}"))
 
 
+def splice_objects(*texts: Column) -> Column:
+    """One JSON object with the members of several that have no name in common."""
+    insides = [F.get(F.regexp_extract_all(text, F.lit(r'(?s)(".*)\}')), 0) for text in texts]
+    return F.concat(F.lit("{"), F.concat_ws(",", *insides), F.lit("}"))
+
+
+def merge_objects(base: Column, added: Column) -> Column:
+    """One JSON object of two, in which the members of ``added`` win."""
+    spliced = splice_objects(base, added)
+    overlap = F.arrays_overlap(F.json_object_keys(base), F.json_object_keys(added))
+    return F.when(
+        overlap, bind(spliced, lambda both: object_text(members(both)))
+    ).otherwise(spliced)
+
+
 def with_members(pairs: Column, values: Mapping[str, Column]) -> Column:
     """Set members to the given JSON texts, replacing those of the same name."""
     if not values:

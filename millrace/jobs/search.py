@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions import json_text
 from millrace.functions.binary import utf8_repaired
 from millrace.functions.columns import columns
 from millrace.functions.csv_text import Dialect
@@ -25,7 +24,7 @@ from millrace.operators.frames import broadcast_if_small, union_inputs
 from millrace.operators.logs import batch_events, enrich_log_metadata, log_index_name, to_log_event
 from millrace.operators.merges import ChangeOrder
 from millrace.operators.messages import message_to_document, wrap_message
-from millrace.operators.rows import json_to_members, row_json
+from millrace.operators.rows import row_json
 from millrace.operators.transforms import Transform, apply_failsafe_udf, apply_text_udf
 from millrace.schemas import Schema, load_schema
 from millrace.sinks.bulk_index import BulkFiles, bulk_action, write_bulk_index
@@ -92,11 +91,12 @@ def messages_to_search_index(
     """Index log messages with their attributes. Undated ones get ``clock``, or the present."""
     documents = message_to_document(messages_to_parse(spark, topic, run))
     if transform is not None:
-        texts = documents.withColumn("text", json_text.object_text(F.col("members")))
-        documents = json_to_members(apply_failsafe_udf(texts, transform))
+        documents = parse_objects(apply_failsafe_udf(documents, transform))
     now = F.lit(clock) if clock else iso_time(F.current_timestamp())
-    enriched = enrich_log_metadata(F.col("members"), dataset, namespace, now)
-    action = bulk_action(enriched, F.lit(log_index_name(dataset, namespace)), F.col("message_id"))
+    enriched = enrich_log_metadata(documents, dataset, namespace, now)
+    action = bulk_action(
+        F.col("text"), F.lit(log_index_name(dataset, namespace)), F.col("message_id")
+    )
 
     def index(rows: DataFrame, batch: Batch) -> None:
         with split_once(rows) as (good, bad):
@@ -105,7 +105,7 @@ def messages_to_search_index(
                 dead_letter_messages(bad, F.col("payload"), wrap=True), dead_letters, batch
             )
 
-    return run.start(documents.withColumn("text", action).drop("members", "json"), index)
+    return run.start(enriched.withColumn("text", action), index)
 
 
 def csv_to_search_index(

@@ -87,18 +87,18 @@ def dlq_replay(lines: DataFrame) -> DataFrame:
     attempts = F.coalesce(json_values.integer(message, RETRY_COUNT), F.lit(0))
     retry_count = F.when(json_values.is_object(message), F.try_add(attempts, F.lit(1)))
     error = F.to_json(json_values.member(F.col("json"), "error_message"))
-    marked = json_text.with_members(
-        json_text.members(json_text.member(F.col("line"), "message")),
-        {
-            LAST_ERROR: F.coalesce(error, F.lit("null")),
-            RETRY_COUNT: F.col("retry_count").cast("string"),
-        },
+    marks = json_text.object_of(
+        {LAST_ERROR: F.coalesce(error, F.lit("null")), RETRY_COUNT: retry_count.cast("string")}
     )
-    record = F.when(F.col("retry_count").isNull(), F.col("line")).otherwise(
-        json_text.object_text(marked)
+    unwrapped = evaluate_once(
+        entries,
+        retry_count=retry_count,
+        _marks=marks,
+        _message=F.when(json_values.is_object(message), json_text.member(F.col("line"), "message")),
     )
-    counted = evaluate_once(entries, retry_count=retry_count)
-    return counted.select(*lines.columns, "retry_count", record.alias("record"))
+    marked = json_text.merge_objects(F.col("_message"), F.col("_marks"))
+    record = F.when(F.col("retry_count").isNull(), F.col("line")).otherwise(marked)
+    return unwrapped.select(*lines.columns, "retry_count", record.alias("record"))
 
 
 def dlq_triage(replayed: DataFrame, max_retries: int) -> DataFrame:

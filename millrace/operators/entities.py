@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-import re
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -38,20 +38,18 @@ _PROPERTY_TYPES = (
 # Everything up to and including the next string value, and the same for the next number.
 _STRING_VALUE = rf'\G((?:[^"]+|{json_text.STRING}\s*+:)*+){json_text.STRING}'
 _NUMBER_VALUE = rf'\G((?:[^"\d-]+|{json_text.STRING})*+)-?\d++([.eE]?)[\deE+-]*+'
-_TOKEN = re.compile(rf'({json_text.STRING})\s*:|""|0[.eE]?|[a-z]+|[\[\]{{}}]')
 
-# The signature of each kind of scalar, by the token that stands for it in an outline.
 _SCALAR_SIGNATURES = {
-    "null": '"NULL_VALUE"',
-    "true": '"BOOLEAN_VALUE"',
-    "false": '"BOOLEAN_VALUE"',
-    '""': '"STRING_VALUE"',
-    "0": '"INTEGER_VALUE"',
-    "0.": '"DOUBLE_VALUE"',
-    "0e": '"DOUBLE_VALUE"',
-    "0E": '"DOUBLE_VALUE"',
+    type(None): "NULL_VALUE",
+    bool: "BOOLEAN_VALUE",
+    str: "STRING_VALUE",
+    int: "INTEGER_VALUE",
+    float: "DOUBLE_VALUE",
 }
 
+# Spark parses up to 1000 levels of JSON, and a signature takes a few Python frames per level.
+_RECURSION_NEEDED = 5000
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -120,11 +118,10 @@ def rows_to_entities(rows: DataFrame, key_column: str, kind: str, namespace: str
 
     ``unindexed`` names the strings that are too long to index, and ``original`` is the row as JSON.
     """
-    if unfit := [
-        field.name for field in rows.schema if not isinstance(field.dataType, _PROPERTY_TYPES)
-    ]:
+    unfit = [field.name for field in rows.schema if not isinstance(field.dataType, _PROPERTY_TYPES)]
+    if unfit:
         raise ValueError(f"entities cannot hold the columns {', '.join(unfit)}")
-    properties = [(name, kind) for name, kind in rows.dtypes if name != key_column]
+    properties = rows.drop(key_column).dtypes
     in_millis = {**JSON_OPTIONS, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
     too_long = [
         F.when(F.octet_length(column(name)) > MAX_INDEXED_BYTES, name)
@@ -155,34 +152,25 @@ def schema_census(documents: DataFrame) -> DataFrame:
     """
 
     def signatures(outlines: pa.Array) -> pa.Array:
-        return pa.array(map(_signature, outlines.to_pylist()), pa.string())
+        sys.setrecursionlimit(max(sys.getrecursionlimit(), _RECURSION_NEEDED))
+        texts = (_signature(json.loads(outline)) for outline in outlines.to_pylist())
+        return pa.array([text.encode(errors="replace") for text in texts], pa.string())
 
-    outline = F.regexp_replace(
-        F.regexp_replace("text", _STRING_VALUE, '$1""'), _NUMBER_VALUE, r"$1\0$2"
-    )
+    # Strings become empty, and numbers become 10, 1.0 or 1e0.
+    without_strings = F.regexp_replace("text", _STRING_VALUE, '$1""')
+    outline = F.regexp_replace(without_strings, _NUMBER_VALUE, r"$1\1$2\0")
     outlines = documents.groupBy("kind", outline.alias("outline")).count()
     signed = outlines.withColumn("signature", F.arrow_udf(signatures, "string")("outline"))
     return signed.groupBy("kind", "signature").agg(F.sum("count").alias("entity_count"))
 
 
-def _signature(outline: str) -> str:
+def _signature(value: object) -> str:
     """Objects keep their sorted names; arrays keep their elements' distinct signatures."""
-    enclosing, parts, name = [], {}, None
-    for token in _TOKEN.finditer(outline):
-        if token[1]:
-            name = json.loads(token[1]).encode(errors="replace").decode()
-        elif token[0] in "[{":
-            enclosing.append((parts, name))
-            parts, name = {}, None
-        else:
-            if token[0] == "}":
-                pairs = (
-                    f"{json.dumps(key, ensure_ascii=False)}:{parts[key]}" for key in sorted(parts)
-                )
-                signature, (parts, name) = "{" + ",".join(pairs) + "}", enclosing.pop()
-            elif token[0] == "]":
-                signature, (parts, name) = "[" + ",".join(sorted(parts)) + "]", enclosing.pop()
-            else:
-                signature = _SCALAR_SIGNATURES[token[0]]
-            parts[signature if name is None else name] = signature
-    return next(iter(parts))
+    if isinstance(value, dict):
+        quoted = {name: json.dumps(name, ensure_ascii=False) for name in sorted(value)}
+        return (
+            "{" + ",".join([f"{quoted[name]}:{_signature(value[name])}" for name in quoted]) + "}"
+        )
+    if isinstance(value, list):
+        return "[" + ",".join(sorted({_signature(item) for item in value})) + "]"
+    return json.dumps(_SCALAR_SIGNATURES[type(value)])

@@ -18,7 +18,7 @@ from millrace.functions.columns import uniform
 from millrace.functions.json_text import STRING
 
 _FIELD = re.compile(r"\{\{\s*(\w+)\((.*?)\)\s*\}\}")
-_MARK = ""
+_MARK = "\ue000"
 
 # The vocabulary of made-up names and places.
 _SYLLABLES = ("ba", "del", "fen", "gor", "hu", "ka", "lom", "mi", "nar", "os", "pel", "tev", "vo")

@@ -89,9 +89,10 @@ def log_index_name(dataset: str, namespace: str) -> str:
     return f"logs-{dataset}-{namespace}"
 
 
-def enrich_log_metadata(members: Column, dataset: str, namespace: str, now: Column) -> Column:
-    """A log entry as a search document, with its time, its origin and itself as ``message``."""
-    nested_time = json_text.members(members["protoPayload"])["timestamp"]
+def enrich_log_metadata(entries: DataFrame, dataset: str, namespace: str, now: Column) -> DataFrame:
+    """Make the JSON object in ``text`` a search document with time, origin and ``message``."""
+    text, members = F.col("text"), F.col("members")
+    nested_time = json_text.member(members["protoPayload"], "timestamp")
     times = [F.when(time.startswith('"'), time) for time in (members["timestamp"], nested_time)]
     origin = {
         "agent": {"type": "millrace", "name": "", "version": __version__, "id": ""},
@@ -103,8 +104,11 @@ def enrich_log_metadata(members: Column, dataset: str, namespace: str, now: Colu
     added = {
         "@timestamp": F.coalesce(*times, json_text.quote(now)),
         **{name: F.lit(json.dumps(value, separators=(",", ":"))) for name, value in origin.items()},
-        "message": json_text.quote(json_text.object_text(members)),
+        "message": json_text.quote(text),
     }
-    return json_text.object_text(
-        json_text.with_members(json_text.without_members(members, ["timestamp"]), added)
+    kept = json_text.object_text(json_text.without_members(members, ["timestamp", *added]))
+    document = json_text.splice_objects(kept, json_text.object_of(added))
+    split = evaluate_once(
+        entries, members=F.when(F.col("failure").isNull(), json_text.members(text))
     )
+    return split.withColumn("text", document).drop("members", "json")

@@ -14,8 +14,7 @@ from millrace.functions import json_text
 from millrace.functions.binary import utf8_repaired
 from millrace.functions.columns import full_match
 from millrace.operators.failures import decode_text, parse_objects
-from millrace.operators.frames import evaluate_once, local_frame
-from millrace.operators.rows import json_to_members
+from millrace.operators.frames import local_frame
 from millrace.operators.transforms import apply_guarded
 
 
@@ -47,17 +46,18 @@ def filter_by_attribute(
 
 
 def message_to_document(messages: DataFrame) -> DataFrame:
-    """Set ``members`` to the JSON payload with the attributes merged in. The attributes win.
+    """Set ``text`` to the JSON payload with the attributes merged in. The attributes win.
 
     An empty payload counts as an empty object.
     """
     payload = F.when(F.length("payload") > 0, F.col("payload")).otherwise(F.lit(b"{}"))
-    given = F.map_filter(
-        json_text.or_empty(F.col("attributes")), lambda _, value: value.isNotNull()
+    attributes = json_text.or_empty(F.col("attributes"))
+    given = F.to_json(F.map_filter(attributes, lambda _, value: value.isNotNull()))
+    parsed = parse_objects(decode_text(messages, payload)).withColumn("_given", given)
+    merged = F.when(
+        F.col("failure").isNull(), json_text.merge_objects(F.col("text"), F.col("_given"))
     )
-    attributes = F.transform_values(given, lambda _, value: json_text.quote(value))
-    documents = json_to_members(decode_text(messages, payload)).drop("json")
-    return evaluate_once(documents, members=F.map_concat("members", attributes))
+    return parsed.withColumn("text", merged).drop("json", "_given")
 
 
 def wrap_message(messages: DataFrame) -> DataFrame:

@@ -30,6 +30,19 @@ def _kinds(features: T.StructType) -> dict[str, str]:
     return {field.name: _LIST_KINDS[field.dataType.simpleString()] for field in features}
 
 
+def _as_dicts(features: pa.StructArray) -> list[dict]:
+    """Like ``to_pylist``, which is several times slower on nested lists."""
+    lists = [
+        [
+            None if values is None else values.tolist()
+            for values in column.to_numpy(zero_copy_only=False)
+        ]
+        for column in features.flatten()
+    ]
+    names = [field.name for field in features.type]
+    return [dict(zip(names, row, strict=True)) for row in zip(*lists, strict=True)]
+
+
 def write_tfrecord(examples: DataFrame, root: str, suffix: str = ".tfrecord") -> None:
     """Write the struct ``features`` of each row into the folder that its ``split`` names.
 
@@ -49,7 +62,7 @@ def write_tfrecord(examples: DataFrame, root: str, suffix: str = ".tfrecord") ->
                             shard = storage.create_file(storage.join(folder, split, name))
                             shards[split] = open_files.enter_context(shard)
                         rows = batch["features"].filter(pc.equal(batch["split"], split))
-                        records = [tfrecord.encode_example(row, kinds) for row in rows.to_pylist()]
+                        records = [tfrecord.encode_example(row, kinds) for row in _as_dicts(rows)]
                         shards[split].write(tfrecord.frame_records(records))
 
         for_each_task(examples.select("split", "features"), write_shards)

@@ -75,7 +75,7 @@ def read_headers(spark: SparkSession, pattern: str, encoding: str = "UTF-8") ->
 def first_line(root: str, path: Column, encoding: str) -> Column:
     def first_lines(paths: pa.Array) -> pa.Array:
         lines = [_read_first_line(storage.join(root, name)) for name in paths.to_pylist()]
-        texts = [line.decode(encoding, "replace").removeprefix("﻿") for line in lines]
+        texts = [line.decode(encoding, "replace").removeprefix("\ufeff") for line in lines]
         return pa.array(texts, pa.string())
 
     return F.arrow_udf(first_lines, "string").asNondeterministic()(path)

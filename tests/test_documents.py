@@ -68,3 +68,13 @@ def test_columns_may_be_named_like_the_working_columns_of_a_load(spark, scratch)
         spark, path, ", ".join(f"`{name}` long" for name in names), scratch.table()
     )
     assert scratch.stored() == [(1,) * len(names)]
+
+
+def test_signatures_reach_as_deep_as_spark_parses(spark, scratch):
+    def nested(innermost):
+        return '{"a":[' * 490 + innermost + "]}" * 490
+
+    documents.count_entity_schemas(
+        spark, scratch.frame(ENTITY, ("", "a", "x", nested("-1E+2"))), scratch.path("out")
+    )
+    assert rows(spark.read.json(scratch.path("out")), "schema") == [nested('"DOUBLE_VALUE"')]

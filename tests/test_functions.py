@@ -234,3 +234,23 @@ def test_inspection_replaces_only_the_findings(scratch):
     inspection = privacy.Inspection(rules={"CARD_NUMBER": privacy.mask(4)})
     expected = [cleaned or text for text, cleaned in cases.items()]
     assert scratch.evaluate(inspection, *cases, None) == [*expected, None]
+
+
+def test_a_member_is_not_mistaken_for_a_nested_or_longer_name(scratch):
+    texts = ['{"a":1,"x\\"a":2}', '{"a":1,"b":{"a":2}}', '{"b":{"a":2}}', '{"a":2,"\\u0061":1}']
+    assert scratch.evaluate(lambda text: json_text.member(text, "a"), *texts) == [
+        "1",
+        "1",
+        None,
+        "1",
+    ]
+
+
+def test_merged_objects_name_each_member_once(scratch):
+    merged = scratch.evaluate(
+        lambda text: json_text.merge_objects(text, F.lit('{"a":2}')),
+        " { } ",
+        '{"b":{}}',
+        '{"a":1.0,"b":1.0}',
+    )
+    assert merged == ['{"a":2}', '{"b":{},"a":2}', '{"a":2,"b":1.0}']
