@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import bz2
 import gzip
+import shutil
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from typing import BinaryIO
 
@@ -14,18 +15,28 @@ from millrace.storage import CHUNK_BYTES, read_chunks
 
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 
-# The codecs that can be written, with their file extension and a maker of compressors.
-COMPRESSORS = {
-    "gzip": (".gz", partial(zlib.compressobj, wbits=_GZIP_FRAMING)),
-    "bzip2": (".bz2", bz2.BZ2Compressor),
-    "deflate": (".deflate", zlib.compressobj),
+# The codecs that can be written, with their file extension.
+EXTENSIONS = {"gzip": ".gz", "bzip2": ".bz2", "deflate": ".deflate", "zip": ".zip"}
+
+_COMPRESSORS = {
+    "gzip": partial(zlib.compressobj, wbits=_GZIP_FRAMING),
+    "bzip2": bz2.BZ2Compressor,
+    "deflate": zlib.compressobj,
 }
 
 
-def compress(chunks: Iterable[bytes], codec: str) -> Iterator[bytes]:
-    compressor = COMPRESSORS[codec][1]()
-    yield from map(compressor.compress, chunks)
-    yield compressor.flush()
+def compress(source: BinaryIO, target: BinaryIO, codec: str, name: str) -> None:
+    """Copy a file, compressing it. A zip archive gets one entry with the given name."""
+    if codec == "zip":
+        with (
+            zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive,
+            archive.open(name, "w", force_zip64=True) as entry,
+        ):
+            shutil.copyfileobj(source, entry, CHUNK_BYTES)
+        return
+    compressor = _COMPRESSORS[codec]()
+    target.writelines(map(compressor.compress, read_chunks(source)))
+    target.write(compressor.flush())
 
 
 def _inflate(source: BinaryIO) -> Iterator[bytes]:

@@ -44,6 +44,7 @@ class Archive:
     location: str
     file_format: str = "parquet"
     existing: str = "skip"
+    codec: str = "snappy"
     rows_per_file: int = 5_000_000
 
     def __post_init__(self) -> None:
@@ -199,7 +200,7 @@ class _Source:
             F.concat_ws(" ", "partition_id", shard).alias("_file"), "record.*"
         )
         writer = file_writer(spread(rows, "_file"), self.archive.file_format)
-        writer.partitionBy("_file").save(folder)
+        writer.option("compression", self.archive.codec).partitionBy("_file").save(folder)
 
     def verified(self, partitions: list[_Partition]) -> set[_Partition]:
         """The partitions whose files hold the same rows as the table, by count and checksum."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from millrace import storage
 from millrace.arguments import check_choice
-from millrace.codecs.compression import COMPRESSORS, DECOMPRESSORS, compress, decompress
+from millrace.codecs.compression import DECOMPRESSORS, EXTENSIONS, compress, decompress
 from millrace.operators.failures import fail_when, split
 from millrace.operators.frames import spread
 from millrace.operators.transforms import apply_guarded
@@ -27,12 +27,12 @@ def compress_files(
 
     Returns each ``file_path`` with its ``out_name`` and ``out_bytes``, or its ``failure``.
     """
-    check_choice("the codec", codec, COMPRESSORS)
+    check_choice("the codec", codec, EXTENSIONS)
     files = FilePattern.parse(pattern)
-    out_name = F.concat("file_path", F.lit(COMPRESSORS[codec][0]))
+    out_name = F.concat("file_path", F.lit(EXTENSIONS[codec]))
     return _rewrite(
         list_files(spark, files, hidden=True).withColumn("out_name", out_name),
-        lambda source, _: compress(storage.read_chunks(source), codec),
+        lambda source, target, path: compress(source, target, codec, path.rpartition("/")[2]),
         "unreadable",
         files.root,
         output,
@@ -59,7 +59,9 @@ def decompress_files(
         fail_when(list_files(spark, files, hidden=True), "unknown_extension", reason).withColumn(
             "out_name", out_name
         ),
-        lambda source, path: decompress(source, path[path.rindex(".") :]),
+        lambda source, target, path: target.writelines(
+            decompress(source, path[path.rindex(".") :])
+        ),
         "malformed",
         files.root,
         output,
@@ -69,7 +71,7 @@ def decompress_files(
 
 def _rewrite(
     files: DataFrame,
-    recode: Callable[[BinaryIO, str], Iterator[bytes]],
+    recode: Callable[[BinaryIO, BinaryIO, str], None],
     step: str,
     root: str,
     output: str,
@@ -80,7 +82,8 @@ def _rewrite(
             storage.open_file(storage.join(root, names["file_path"])) as source,
             storage.create_file(storage.join(output, names["out_name"])) as target,
         ):
-            return sum(map(target.write, recode(source, names["file_path"])))
+            recode(source, target, names["file_path"])
+            return target.tell()
 
     storage.make_folder(output)
     tasks = spread(files).withColumn("names", F.struct("file_path", "out_name"))

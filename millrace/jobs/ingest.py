@@ -16,7 +16,7 @@ from millrace.codecs.protobuf import MessageType
 from millrace.jobs.compression import decompress_files
 from millrace.operators.dead_letters import dead_letter_messages
 from millrace.operators.failures import count_outcomes, decode_text, split_once
-from millrace.operators.frames import broadcast_if_small, cached, local_frame
+from millrace.operators.frames import broadcast_if_small, cached, local_frame, spread
 from millrace.operators.messages import decode_avro_messages, decode_proto_messages
 from millrace.operators.rows import json_to_rows
 from millrace.operators.transforms import Transform, apply_failsafe_udf
@@ -30,6 +30,7 @@ from millrace.sources.listing import file_exists
 from millrace.sources.messages import (
     LOG_POSITION,
     KeyedLog,
+    Notifications,
     Topic,
     messages_to_parse,
     read_messages,
@@ -245,29 +246,20 @@ def ingest_without_redeliveries(
 
 
 def notified_files_to_table(
-    spark: SparkSession,
-    notifications: Topic,
-    bucket: str,
-    folder: str,
-    table: Table,
-    run: StreamRun,
+    spark: SparkSession, notifications: Notifications, folder: str, table: Table, run: StreamRun
 ) -> StreamingQuery:
-    """Append the lines of each file announced for ``bucket``, whose files lie in ``folder``.
+    """Append the lines of each announced file. ``folder`` is where the bucket's files lie.
 
     No folder is ever listed. Announcements of missing files go to the error table.
     """
-    attributes = F.col("attributes")
-    announced = read_messages(spark, notifications, run).where(
-        (attributes["eventType"] == "OBJECT_FINALIZE")
-        & (attributes["bucketId"] == bucket)
-        & ~attributes["objectId"].endswith("/")
-    )
-    files = announced.select("message_id", attributes["objectId"].alias("file_path"))
+    files = notifications.announced_files(spark, run).drop("publish_time")
     table.create(files.schema.toNullable().add("line_no", "long").add("line", "string"))
     error_table(table).create(files.schema)
 
     def read_files(rows: DataFrame, batch: Batch) -> None:
-        checked = rows.withColumn("found", file_exists(folder, F.col("file_path"))).checkpoint()
+        checked = (
+            spread(rows).withColumn("found", file_exists(folder, F.col("file_path"))).checkpoint()
+        )
         found = checked.where("found").drop("found")
         with cached(read_listed_text(found, folder)) as lines:
             numbered = number_lines(lines).select("file_path", "line_no", "line")

@@ -118,7 +118,9 @@ def apply_guarded(
     """
     pending = F.when(F.col("failure").isNull(), F.col(source))
     udf = _guarded(function, result_type, fatal)
-    attempted = tracked(records).withColumn("result", udf(pending))
+    # Spark fails to plan a Python call into whose argument it has inlined certain expressions.
+    inputs = evaluate_once(tracked(records), **{name: F.col(name) for name in (source, "failure")})
+    attempted = inputs.withColumn("result", udf(pending))
     checked = fail_when(attempted, step, F.col("result.error"), F.col("result.trace"))
     return checked.withColumn("result", F.col("result.result"))
 

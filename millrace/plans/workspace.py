@@ -11,7 +11,7 @@ from millrace.functions.columns import any_of
 from millrace.schemas import Schema
 from millrace.session import configure, work_folder
 from millrace.sinks.files import FORMATS, write_line_files, write_named_files
-from millrace.sources.messages import KeyedLog, Topic, read_messages
+from millrace.sources.messages import KeyedLog, Notifications, Topic, read_messages
 from millrace.sources.patterns import FilePattern, folder_of, relative_path
 from millrace.streaming.dead_letter_queue import DeadLetterQueue
 from millrace.streaming.runs import StreamRun
@@ -45,6 +45,9 @@ class Workspace:
     def input_topic(self, name: str | None = None) -> Topic:
         return Topic(self.input_path("messages"), name)
 
+    def input_notifications(self) -> Notifications:
+        return Notifications(self.input_topic("file_events"), "landing")
+
     def input_log(self, topic_prefix: str | None = None) -> KeyedLog:
         """The log topics with a prefix, or without one the meter readings."""
         topics = METER_TOPICS if topic_prefix is None else ()

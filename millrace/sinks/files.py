@@ -18,11 +18,10 @@ from millrace.codecs.avro import AVRO_FORMAT
 from millrace.functions.columns import column
 from millrace.functions.csv_text import cell_text, join_cells
 from millrace.functions.times import MINUTE_FOLDERS, dated_folder, window_end, window_seconds
-from millrace.operators.frames import for_each_task
+from millrace.operators.frames import for_each_task, local_frame
 from millrace.operators.ordering import join_line_blocks
 from millrace.sinks.delivery import deliver, partition_value
-from millrace.sources.listing import list_files
-from millrace.sources.patterns import FilePattern, folder_of
+from millrace.sources.patterns import folder_of
 from millrace.streaming.runs import Batch
 
 FORMATS = {"text": "text", "json": "json", "avro": AVRO_FORMAT, "parquet": "parquet"}
@@ -69,8 +68,7 @@ def export_csv(
     """Write headerless CSV that keeps null apart from empty text, and then ``schema.json``."""
     cells = [cell_text(column(field.name), field.dataType) for field in rows.schema]
     writer = file_writer(rows.select(join_cells(cells)), "text", shards)
-    if storage.data_files(folder):
-        raise FileExistsError(f"{folder} is not empty")
+    storage.require_empty(folder)
     deliver(
         folder,
         writer.option("maxRecordsPerFile", records_per_file).save,
@@ -86,7 +84,7 @@ def write_time_partitioned(
     grain: str = "daily",
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Write rows into folders like ``year=2024/month=2/day=9``, and list those partitions.
+    """Add rows to folders like ``year=2024/month=2/day=9``, and list the partitions written.
 
     A partition gets one file, unless it is so large that it is worth splitting over tasks.
     """
@@ -97,9 +95,8 @@ def write_time_partitioned(
     dated = rows.withColumns(
         {level: F.extract(F.lit(level), column(time_column)) for level in levels}
     )
-    file_writer(dated.hint("rebalance", *levels), file_format).partitionBy(*levels).save(folder)
-
-    files = list_files(rows.sparkSession, FilePattern(folder, "year=*/**/part-*"))
+    writer = file_writer(dated.hint("rebalance", *levels), file_format).partitionBy(*levels)
+    files = local_frame(rows.sparkSession, zip(deliver(folder, writer.save)), "file_path string")
     partitions = files.groupBy(folder_of("file_path").alias("folder"))
     return partitions.agg(F.count("*").alias("file_count")).select(
         F.concat(F.lit(storage.join(folder, "")), "folder").alias("location"),

@@ -49,8 +49,7 @@ def write_tfrecord(examples: DataFrame, root: str, suffix: str = ".tfrecord") ->
     Each task writes one shard per split, so nothing is shuffled.
     """
     kinds = _kinds(examples.schema["features"].dataType)
-    if storage.data_files(root):
-        raise FileExistsError(f"{root} is not empty")
+    storage.require_empty(root)
 
     def write(folder: str) -> None:
         def write_shards(batches: Iterator[pa.RecordBatch]) -> None:

@@ -12,25 +12,31 @@ from pyspark.sql import functions as F
 from millrace.arguments import check_choice
 from millrace.functions.binary import utf8_repaired
 from millrace.operators.changes import ENVELOPE, envelope_json
-from millrace.operators.failures import split, tracked
-from millrace.operators.frames import union_inputs
+from millrace.operators.failures import fail_when, split, tracked
+from millrace.operators.frames import spread, union_inputs
 from millrace.sources.formats import avro_reader, inspect_avro_files
-from millrace.sources.listing import scan_files, scan_groups
+from millrace.sources.listing import file_exists, scan_files, scan_groups
+from millrace.sources.messages import Notifications
 from millrace.sources.patterns import FilePattern, file_columns
-from millrace.sources.text import read_position, watch_files
+from millrace.sources.text import read_listed_text, read_position, watch_files
 from millrace.streaming.dead_letter_queue import DeadLetterQueue
 from millrace.streaming.runs import StreamRun
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_LINE = ["file_path", "file_time", "split_start", "text"]
 
 
 @dataclass(frozen=True)
 class ChangeFiles:
-    """A tree of ``json`` or ``avro`` change files. Those before ``start_time`` are skipped."""
+    """A tree of ``json`` or ``avro`` change files. Those before ``start_time`` are skipped.
+
+    New files are found by listing the tree, or from ``notifications`` if it is too large to list.
+    """
 
     folder: str
     file_format: str = "json"
     start_time: datetime | None = None
+    notifications: Notifications | None = None
 
     def __post_init__(self) -> None:
         check_choice("the change file format", self.file_format, ["json", "avro"])
@@ -39,43 +45,69 @@ class ChangeFiles:
         self, spark: SparkSession, run: StreamRun, retries: DeadLetterQueue | None = None
     ) -> DataFrame:
         """The stream to start a job on. Pass each of its micro-batches to ``envelopes``."""
-        if self.file_format == "json":
-            lines = watch_files(spark, self.folder, run)
-            live = lines.withColumn("text", utf8_repaired(F.col("line"))).drop("line")
+        if self._streams_lines:
+            live = _as_text(self._since_start(watch_files(spark, self.folder, run)))
         else:
-            # Each table has a schema of its own, so the stream brings only the names of the files.
-            files = FilePattern.parse(self.folder)
-            found = files.scan(
-                run.reader(spark).format("binaryFile").schema(_BINARY_FILE),
-                *file_columns(files.root),
-            )
-            live = found.select(
-                "file_path", "file_time", "split_start", F.lit(None).cast("string").alias("text")
+            live = self._file_names(spark, run).withColumns(
+                {"split_start": F.lit(0).cast("long"), "text": F.lit(None).cast("string")}
             )
-        if self.start_time:
-            live = live.where(F.col("file_time") >= self.start_time)
         if retries is None:
-            return tracked(live)
-        return union_inputs(live, retries.replay(spark, run).select(*live.columns, "failure"))
+            return tracked(live.select(_LINE))
+        return union_inputs(
+            live.select(_LINE), retries.replay(spark, run).select(*_LINE, "failure")
+        )
 
     def envelopes(self, arrivals: DataFrame) -> DataFrame:
         """Each change as JSON in ``text`` and ``original``, with its file and ``position``."""
         records = arrivals.withColumn("position", read_position())
-        if self.file_format == "avro":
-            is_file = F.col("text").isNull()
-            records = union_inputs(
-                records.where(~is_file), *self._read_avro(records.where(is_file))
-            )
+        if not self._streams_lines:
+            is_name = F.col("text").isNull()
+            records = union_inputs(records.where(~is_name), *self._read(arrivals.where(is_name)))
         return records.withColumn("original", F.col("text"))
 
-    def _read_avro(self, files: DataFrame) -> list[DataFrame]:
+    @property
+    def _streams_lines(self) -> bool:
+        """Otherwise the stream brings only file names. Avro files differ in schema by table."""
+        return self.file_format == "json" and self.notifications is None
+
+    def _since_start(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("file_time") >= self.start_time) if self.start_time else rows
+
+    def _file_names(self, spark: SparkSession, run: StreamRun) -> DataFrame:
+        if self.notifications:
+            announced = self.notifications.announced_files(spark, run)
+            return announced.withColumnRenamed("publish_time", "file_time")
+        files = FilePattern.parse(self.folder)
+        reader = run.reader(spark).format("binaryFile").schema(_BINARY_FILE)
+        return self._since_start(files.scan(reader, *file_columns(files.root)))
+
+    def _read(self, names: DataFrame) -> list[DataFrame]:
+        """The changes in the named files, and one failed record per missing or damaged file."""
         root = FilePattern.parse(self.folder).root
-        whole, damaged = split(inspect_avro_files(files, root).checkpoint())
-        parts = [damaged.select(*files.columns).withColumn("text", F.col("file_path"))]
-        for (writer_schema,), paths in scan_groups(whole, "writer_schema"):
-            schema = json.loads(writer_schema)
-            schema["fields"] = [field for field in schema["fields"] if field["name"] in ENVELOPE]
-            scanned = scan_files(avro_reader(files.sparkSession, schema), root, paths)
-            records = scanned.select("*", "record.*", read_position().alias("position"))
-            parts.append(envelope_json(records.drop("record")))
-        return parts
+        looked_up = spread(names).withColumn("found", file_exists(root, F.col("file_path")))
+        files = fail_when(looked_up, "read", F.when(~F.col("found"), "there is no such file"))
+        if self.file_format == "avro":
+            readable, unreadable = split(inspect_avro_files(files, root).checkpoint())
+            scans = _avro_envelopes(readable, root)
+        else:
+            readable, unreadable = split(files.checkpoint())
+            scans = [_as_text(read_listed_text(readable, root))]
+        failures = unreadable.select(names.columns).withColumn("text", F.col("file_path"))
+        return [
+            failures,
+            *[self._since_start(scan).withColumn("position", read_position()) for scan in scans],
+        ]
+
+
+def _as_text(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("text", utf8_repaired(F.col("line"))).drop("line")
+
+
+def _avro_envelopes(files: DataFrame, root: str) -> list[DataFrame]:
+    scans = []
+    for (writer_schema,), paths in scan_groups(files, "writer_schema"):
+        schema = json.loads(writer_schema)
+        schema["fields"] = [field for field in schema["fields"] if field["name"] in ENVELOPE]
+        scanned = scan_files(avro_reader(files.sparkSession, schema), root, paths)
+        scans.append(envelope_json(scanned.select("*", "record.*").drop("record")))
+    return scans

@@ -49,6 +49,24 @@ class KeyedLog:
             raise ValueError("name either a non-empty list of topics or a topic prefix")
 
 
+@dataclass(frozen=True)
+class Notifications:
+    """A topic on which storage reports what happens to the objects of a bucket."""
+
+    topic: Topic
+    bucket: str
+
+    def announced_files(self, spark: SparkSession, run: StreamRun) -> DataFrame:
+        """The ``file_path`` of each finished file, with the message that announced it."""
+        about = F.col("attributes")
+        finished = read_messages(spark, self.topic, run).where(
+            (about["eventType"] == "OBJECT_FINALIZE")
+            & (about["bucketId"] == self.bucket)
+            & ~about["objectId"].endswith("/")
+        )
+        return finished.select("message_id", "publish_time", about["objectId"].alias("file_path"))
+
+
 def read_messages(spark: SparkSession, topic: Topic, run: StreamRun | None = None) -> DataFrame:
     """The messages of a topic: as a stream if ``run`` is given, else those stored so far."""
     messages = _stored(run.reader(spark) if run else spark.read, topic.location, MESSAGE)

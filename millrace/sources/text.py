@@ -15,6 +15,8 @@ from millrace.sources.listing import scan_files, scan_groups
 from millrace.sources.patterns import FilePattern, file_columns
 from millrace.streaming.runs import StreamRun
 
+_LINE = "file_path string, file_time timestamp, split_start long, line string"
+
 
 def read_text(spark: SparkSession, pattern: str, line_feeds_only: bool = False) -> DataFrame:
     """Each ``line`` with its ``file_path``, ``file_time`` and the ``split_start`` it was read from.
@@ -38,14 +40,10 @@ def _lines(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFram
 def read_listed_text(files: DataFrame, root: str) -> DataFrame:
     """The lines of the files that ``files`` names in ``file_path``."""
     spark = files.sparkSession
-    scans = [
-        scan_files(spark.read.format("text"), root, paths).select(
-            "file_path", "split_start", F.col("record.value").alias("line")
-        )
-        for _, paths in scan_groups(files)
-    ]
+    scans = [scan_files(spark.read.format("text"), root, paths) for _, paths in scan_groups(files)]
+    nothing = local_frame(spark, [], _LINE)
     return union_inputs(
-        local_frame(spark, [], "file_path string, split_start long, line string"), *scans
+        nothing, *[scan.withColumn("line", F.col("record.value")).drop("record") for scan in scans]
     )
 
 

@@ -97,6 +97,11 @@ def data_files(folder: str) -> dict[str, fs.FileInfo]:
     }
 
 
+def require_empty(folder: str) -> None:
+    if next(file_sizes(folder), None) is not None:
+        raise FileExistsError(f"{folder} is not empty")
+
+
 def _is_hidden(name: str) -> bool:
     return name.startswith(".") or (name.startswith("_") and "=" not in name)
 

@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime, timedelta, timezone
 from decimal import ROUND_HALF_UP, Context, Decimal
 
 from millrace.plans import account_changes, databases, recovery, replication
+from tests.models.messages import read_notified_files
 from tests.models.support import (
     EPOCH,
     Misfit,
@@ -329,6 +330,18 @@ def row_id_keys(data):
 
 @model_of(replication)
 def change_files_to_replica(data):
+    return replicas(envelopes(data, with_payload=False))
+
+
+@model_of(replication)
+def notified_changes_to_replica(data):
+    announced = {path for _, path, _, _ in read_notified_files(data)}
+    return replicas(
+        row for row in envelopes(data, with_payload=False) if row.file_path in announced
+    )
+
+
+def replicas(changes):
     def key(change):
         names = change.source.get("primary_keys")
         parts = (
@@ -350,11 +363,7 @@ def change_files_to_replica(data):
             change.line_no,
         )
 
-    usable = [
-        change
-        for change in envelopes(data, with_payload=False)
-        if change.payload is not None or change.deleted
-    ]
+    usable = [change for change in changes if change.payload is not None or change.deleted]
     for identity, change in winners(usable, key, rank).items():
         if None not in identity and not change.deleted:
             yield *identity, change.second, change.event.get("uuid"), note(change.payload)

@@ -1,10 +1,12 @@
 import io
 import json
 import struct
+import zipfile
 from decimal import Decimal
 
 import pytest
 
+from millrace import storage
 from millrace.codecs import compression, tfrecord
 from millrace.codecs.avro import avro_type, inspect_container
 from millrace.codecs.protobuf import MessageType, compile_descriptors
@@ -89,15 +91,14 @@ def test_recursive_protobuf_messages_are_refused():
         MessageType(descriptors, "A").schema()
 
 
-@pytest.mark.parametrize("codec", compression.COMPRESSORS)
+@pytest.mark.parametrize("codec, extension", compression.EXTENSIONS.items())
 @pytest.mark.parametrize("size", [0, 3_000_000])
-def test_compression_round_trip_notices_a_missing_end(codec, size):
-    packed, extension = (
-        b"".join(compression.compress([bytes(size)], codec)),
-        compression.COMPRESSORS[codec][0],
-    )
+def test_compression_round_trip_notices_a_missing_end(tmp_path, codec, extension, size):
+    with storage.create_file(str(tmp_path / "packed")) as target:
+        compression.compress(io.BytesIO(bytes(size)), target, codec, "zeros")
+    packed = (tmp_path / "packed").read_bytes()
     assert b"".join(compression.decompress(io.BytesIO(packed), extension)) == bytes(size)
-    with pytest.raises(EOFError):
+    with pytest.raises(zipfile.BadZipFile if codec == "zip" else EOFError):
         list(compression.decompress(io.BytesIO(packed[:-1]), extension))
 
 

@@ -17,6 +17,7 @@ from tests.models.support import Data, comparable
 
 EXACTLY_ONCE = [
     "change_files_to_replica",
+    "notified_changes_to_replica",
     "change_files_to_shadowed_table",
     "change_files_to_database",
     "change_files_to_documents",

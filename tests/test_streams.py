@@ -490,3 +490,32 @@ def test_keyless_changes_are_never_stale(spark, scratch):
         stream, ["record_key"], ["record_value"], ["log_offset"], scratch.table(), scratch.run
     )
     assert scratch.stored("target", "log_offset") == [0, 2, 3]
+
+
+def test_equally_named_tables_of_two_databases_stay_apart(spark, scratch):
+    scratch.lines(
+        "in/1.jsonl", *[change("t", {"id": 1}, database=name) for name in ("east", "west")]
+    )
+    replication.change_files_to_replica(
+        spark,
+        ChangeFiles(scratch.path("in")),
+        scratch.dataset,
+        scratch.dataset,
+        scratch.queue,
+        scratch.run,
+        dataset_template="{_metadata_schema}",
+        ignore=["_metadata_schema"],
+    )
+    assert scratch.dataset.table_names() == ["east.t", "east.t_log", "west.t", "west.t_log"]
+    assert "_metadata_schema" not in scratch.table("east.t_log").read(spark).columns
+
+
+def test_a_lake_folder_takes_more_rows_only_on_request(spark, scratch, new_database):
+    database, lake = new_database(), scratch.path("lake")
+    database.append(scratch.frame("at timestamp", minutes(0), None), '"t"')
+    arguments = spark, database, 'SELECT * FROM "t"', "at", lake, scratch.table()
+    databases.database_to_partitioned_files(*arguments)
+    with pytest.raises(FileExistsError):
+        databases.database_to_partitioned_files(*arguments)
+    databases.database_to_partitioned_files(*arguments, append=True)
+    assert (spark.read.parquet(lake).count(), scratch.stored()) == (2, [None, None])
