@@ -12,7 +12,7 @@ from millrace import storage
 from millrace.operators.csv_records import TextFormat, parse_typed_text
 from millrace.operators.failures import refuse_failures, split_once
 from millrace.operators.frames import union_inputs
-from millrace.operators.merges import DELETED, SEQUENCE, apply_mutations, fold_mutations
+from millrace.operators.mutations import DELETED, SEQUENCE, apply_mutations, fold_mutations
 from millrace.schemas import TableSpec, named_type, parents_first
 from millrace.sinks.files import append_files
 from millrace.sources.csv import read_csv_lines

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import json_text
-from millrace.operators.changes import METADATA, changes_to_mutations, normalize_change_json
+from millrace.operators.changes import METADATA, normalize_change_json
 from millrace.operators.frames import fill_cores
+from millrace.operators.mutations import changes_to_mutations
 from millrace.schemas import TableSpec
 from millrace.sinks.loads import Load
 from millrace.sources.tables import Source, read_table

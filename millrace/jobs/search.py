@@ -19,13 +19,13 @@ from millrace.functions.csv_text import Dialect
 from millrace.functions.times import iso_time
 from millrace.operators.csv_records import csv_to_json, header_names
 from millrace.operators.dead_letters import dead_letter_messages, dead_letter_rows
-from millrace.operators.failures import fail_when, parse_objects, split_once
+from millrace.operators.failures import fail_when, parse_objects, split_once, stop_on_failure
 from millrace.operators.frames import broadcast_if_small, union_inputs
 from millrace.operators.logs import batch_events, enrich_log_metadata, log_index_name, to_log_event
 from millrace.operators.merges import ChangeOrder
 from millrace.operators.messages import message_to_document, wrap_message
 from millrace.operators.rows import row_json
-from millrace.operators.transforms import Transform, apply_failsafe_udf, apply_text_udf
+from millrace.operators.transforms import Transform, apply_failsafe_udf
 from millrace.schemas import Schema, load_schema
 from millrace.sinks.bulk_index import BulkFiles, bulk_action, write_bulk_index
 from millrace.sinks.messages import publish_messages
@@ -164,7 +164,9 @@ def table_to_search_index(
         F.expr(id_rule or "NULL").cast("string").alias("id"),
     )
     action = bulk_action(F.col("text"), F.col("index"), F.col("id"))
-    write_bulk_index(apply_text_udf(documents, transform).select(action), target)
+    if transform is not None:
+        documents = stop_on_failure(parse_objects(apply_failsafe_udf(documents, transform)))
+    write_bulk_index(documents.select(action), target)
 
 
 def changes_to_search_actions(

@@ -6,22 +6,19 @@ tables of unknown shape are mixed, or as the struct ``payload`` when the source
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions import json_text, json_values
-from millrace.functions.coercion import coerce
-from millrace.functions.columns import first_text, floor_div, is_true
+from millrace.functions.columns import floor_div, is_true
 from millrace.functions.keys import row_id_key
 from millrace.functions.times import UTC_TIME, iso_duration, iso_time, parse_instant
 from millrace.operators.failures import fail_when, parse_objects, split
 from millrace.operators.frames import evaluate_once
-from millrace.operators.merges import DELETED
 from millrace.operators.rows import json_to_members, json_to_rows, row_json
-from millrace.schemas import TableSpec
 
 METADATA = T.StructType(
     [
@@ -60,8 +57,7 @@ SOURCE_SEQUENCE = [
 _TIMES = ("source_timestamp", "read_timestamp")
 ENVELOPE = ("uuid", "stream_name", *_TIMES, "read_method", "source_metadata", "payload")
 
-# The change types that write a row, and the names of the operation codes of nested changes.
-UPSERT_TYPES = ("", "INSERT", "UPDATE", "UPDATE-INSERT")
+# The names of the operation codes of nested changes.
 OPERATIONS = {"c": "INSERT", "u": "UPDATE", "d": "DELETE", "r": "READ"}
 
 # The fields of an envelope that are simply copied. One typed parse reads them all.
@@ -293,67 +289,3 @@ def table_schemas(nested_changes: DataFrame) -> DataFrame:
         F.concat_ws(",", json_text.member_names(F.col("full_record"))).alias("row_columns"),
     )
     return signatures.distinct()
-
-
-def coerce_columns(
-    changes: DataFrame,
-    fields: Sequence[T.StructField],
-    keys: Sequence[str],
-    deleted: Column,
-    convert: Callable[[Column, T.DataType], Column] = coerce,
-    check: Callable[[Column], Column] | None = None,
-) -> DataFrame:
-    """Type ``members`` into the struct ``mutation``, in the form that ``fold_mutations`` takes.
-
-    A change fails if a key is missing, a value cannot be converted, or ``check`` gives a reason for
-    the struct of typed values. A delete needs only its key.
-    """
-    given = {field.name: F.col("members")[field.name] for field in fields}
-    values = [convert(given[field.name], field.dataType).alias(field.name) for field in fields]
-    typed = evaluate_once(changes, row=F.struct(*values), **{DELETED: deleted})
-    deleted = F.col(DELETED)
-    parts, problems = [deleted], []
-    for field in fields:
-        name, value = field.name, F.col("row")[field.name]
-        if name in keys:
-            parts.append(value.alias(name))
-            problems.append(F.when(value.isNull(), f"bad or missing key {name}"))
-            continue
-        setting = F.struct(F.when(~deleted, value).alias("value"))
-        parts.append(F.when(deleted | given[name].isNotNull(), setting).alias(name))
-        needs_value = given[name] != "null" if field.nullable else given[name].isNotNull()
-        problems.append(F.when(~deleted & needs_value & value.isNull(), f"bad {name}"))
-    if check:
-        problems.append(F.when(~deleted, check(F.col("row"))))
-    checked = fail_when(typed, "validate", first_text(problems))
-    return checked.withColumn("mutation", F.struct(*parts)).drop("row", DELETED)
-
-
-def changes_to_mutations(changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """Like ``coerce_columns``, going by the change type and failing unknown types and columns."""
-    change_type = F.upper(F.coalesce("_metadata_change_type", F.lit("")))
-    is_delete = change_type == "DELETE"
-    unknown = F.array_except(F.map_keys("members"), F.lit(spec.schema.names))
-    reason = (
-        F.when(is_delete, None)
-        .when(
-            ~change_type.isin(*UPSERT_TYPES), F.concat(F.lit("unknown change type "), change_type)
-        )
-        .otherwise(F.concat(F.lit("unknown column "), F.array_min(unknown)))
-    )
-    checked = fail_when(require_payload(changes), "validate", reason)
-    return coerce_columns(checked, spec.stored_fields, spec.keys, is_delete)
-
-
-def source_sequence(source_type: str) -> Column:
-    """The struct that orders the changes of a row for a ``mysql`` or an ``oracle`` source."""
-    positions = {"mysql": {"log_file": "", "log_position": -1}, "oracle": {"scn": -1}}
-    if source_type not in positions:
-        raise ValueError(f"the source type must be mysql or oracle, not {source_type!r}")
-    return F.struct(
-        F.col("_metadata_timestamp").alias("source_second"),
-        *[
-            F.coalesce(f"_metadata_{name}", F.lit(lowest)).alias(name)
-            for name, lowest in positions[source_type].items()
-        ],
-    )

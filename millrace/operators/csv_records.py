@@ -143,7 +143,7 @@ def parse_typed_text(
 ) -> DataFrame:
     """Turn lines into the struct ``mutation``, which sets only the columns a line has cells for.
 
-    Key columns hold their value, the others a struct around it; see ``fold_mutations``. Cells other
+    Key columns hold their value, the others a struct around it; see ``mutations``. Cells other
     than strings are trimmed, and are null if empty.
     """
     records = split_lines(lines, text_format.dialect)

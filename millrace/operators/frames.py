@@ -22,6 +22,7 @@ MAX_BROADCAST_BYTES = 32 << 20
 MAX_NAMES = 200_000
 
 _ROW_GROUP_BYTES = 128 << 20
+_BYTES_WORTH_A_TASK = 128 << 10
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -114,10 +115,11 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 def fill_cores(frame: DataFrame, location: str | None = None) -> DataFrame:
     """Spread a scan that has too few row groups to occupy the cores, ahead of costly work per row.
 
-    Larger inputs are not shuffled. A stream is judged by what its ``location`` holds at the start.
+    Larger inputs are not shuffled, nor are tiny ones. A stream must name its ``location``.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     locations = [location] if location else map(unquote, frame.inputFiles())
-    sizes = islice(chain.from_iterable(map(storage.file_sizes, locations)), cores)
+    sizes = list(islice(chain.from_iterable(map(storage.file_sizes, locations)), cores))
     row_groups = sum(size // _ROW_GROUP_BYTES + 1 for size in sizes)
-    return frame.repartition(cores) if 0 < row_groups <= cores // 2 else frame
+    tasks = min(cores, sum(sizes) // _BYTES_WORTH_A_TASK)
+    return frame.repartition(tasks) if tasks >= 2 * row_groups > 0 else frame

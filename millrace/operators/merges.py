@@ -4,7 +4,9 @@ There are three rules, and they differ in what may overwrite what:
 
 * ``merge_replica`` lets only the first order column guard a stored row, and forgets deletes.
 * ``keep_newest`` compares the whole order and keeps deletes, so arrival order never matters.
-* ``apply_with_shadow`` applies partial updates in arrival order, each only if it is newer.
+* ``merge_changelog`` trusts the log over whatever is stored.
+
+All three replace whole rows. For partial updates see ``mutations``.
 """
 
 from __future__ import annotations
@@ -18,10 +20,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import column, columns, is_true
 from millrace.operators.frames import union_inputs
-from millrace.operators.ordering import latest_per_key, max_before
-
-SEQUENCE = "_sequence"
-DELETED = "_deleted"
+from millrace.operators.ordering import latest_per_key
 
 
 @dataclass(frozen=True)
@@ -45,7 +44,7 @@ class ChangeOrder:
         return latest_per_key(changes, self.keys, rank)
 
 
-def _pair_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+def pair_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key with the structs ``old`` and ``new``, null where a side lacks the key."""
     left = old.select(F.struct("*").alias("old"))
     right = new.select(F.struct("*").alias("new"))
@@ -85,7 +84,7 @@ def upsert(
     stored = _with_action(stored, action_column)
     if set(stored.columns) != set(rows.columns):
         stored, rows = union_inputs(stored, rows.limit(0)), union_inputs(rows, stored.limit(0))
-    return _choose(_pair_by_key(stored, rows, keys), F.col("new").isNotNull(), action_column)
+    return _choose(pair_by_key(stored, rows, keys), F.col("new").isNotNull(), action_column)
 
 
 def merge_replica(
@@ -96,11 +95,11 @@ def merge_replica(
     Only the first sequence column is compared with the replica, and equality goes to the log. The
     replica forgets deletes, so ``log`` must be the whole retained changelog.
     """
-    winners = order.winners(log).withColumn(DELETED, order.is_delete())
-    pairs = _pair_by_key(_with_action(replica, action_column), winners, order.keys)
+    winners = order.winners(log).withColumn("_is_delete", order.is_delete())
+    pairs = pair_by_key(_with_action(replica, action_column), winners, order.keys)
     old, new, guard = F.col("old"), F.col("new"), order.sequence[0]
     applies = new.isNotNull() & (old[guard].isNull() | is_true(old[guard] <= new[guard]))
-    return _choose(pairs.where(~(applies & new[DELETED])), applies, action_column)
+    return _choose(pairs.where(~(applies & new["_is_delete"])), applies, action_column)
 
 
 def keep_newest(stored: DataFrame, changes: DataFrame, order: ChangeOrder) -> DataFrame:
@@ -132,65 +131,6 @@ def changelog_retention(
     return recent.where(day.isNull() | (day >= oldest) | deleted)
 
 
-def drop_stale_changes(
-    changes: DataFrame,
-    keys: Sequence[str],
-    arrival: Sequence[Column],
-    block: Column | None = None,
-    passed: DataFrame | None = None,
-) -> DataFrame:
-    """Keep the changes whose ``_sequence`` exceeds that of every earlier arrival of their key.
-
-    ``passed`` holds the last ``_sequence`` of each key from earlier batches. See ``max_before``
-    for ``block``.
-    """
-    scanned = max_before(changes, keys, arrival, SEQUENCE, block, passed)
-    is_stale = is_true(F.col(SEQUENCE) <= F.col("max_before"))
-    return scanned.where(~is_stale).drop("max_before")
-
-
-def fold_mutations(mutations: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Combine the mutations of each key, in ``_sequence`` order, into one.
-
-    In a mutation each of the columns ``names`` is a struct around the ``value`` to set, or null
-    to leave the column alone. A delete sets all of them to null.
-    """
-    last_set = [
-        F.max_by(column(name), F.when(column(name).isNotNull(), F.col(SEQUENCE))).alias(name)
-        for name in names
-    ]
-    return mutations.groupBy(*columns(keys)).agg(
-        *last_set, F.max_by(DELETED, SEQUENCE).alias(DELETED), F.max(SEQUENCE).alias(SEQUENCE)
-    )
-
-
-def apply_mutations(
-    stored: DataFrame, folded: DataFrame, keys: Sequence[str], names: Sequence[str]
-) -> DataFrame:
-    """Set the columns that each key's one mutation names. New rows start with nulls."""
-    old, new = F.col("old"), F.col("new")
-
-    def merged(name: str) -> Column:
-        if name in names:
-            return F.when(new[name].isNotNull(), new[name]["value"]).otherwise(old[name])
-        return F.coalesce(new[name], old[name]) if name in folded.columns else old[name]
-
-    pairs = _pair_by_key(stored, folded, keys)
-    return pairs.select([merged(name).alias(name) for name in stored.columns])
-
-
-def apply_with_shadow(
-    state: DataFrame, mutations: DataFrame, keys: Sequence[str], arrival: Sequence[Column]
-) -> DataFrame:
-    """Apply mutations in arrival order, each only if its sequence exceeds its key's stored one.
-
-    Deleted rows stay in the state with their sequence, so a late insert cannot revive them.
-    """
-    names = [name for name in state.columns if name not in (*keys, SEQUENCE, DELETED)]
-    fresh = drop_stale_changes(mutations, keys, arrival, passed=state)
-    return apply_mutations(state, fold_mutations(fresh, keys, names), keys, names)
-
-
 def compare_tables(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key with the structs ``left`` and ``right``, a ``finding`` and what differs.
 
@@ -207,7 +147,7 @@ def compare_tables(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
 
     names = F.array(*[name_if_unequal(name) for name in sorted({*left_types, *right_types})])
     on_both_sides = old.isNotNull() & new.isNotNull()
-    compared = _pair_by_key(left, right, keys).withColumn(
+    compared = pair_by_key(left, right, keys).withColumn(
         "differing_columns", F.when(on_both_sides, F.array_compact(names)).otherwise(F.array())
     )
     finding = (

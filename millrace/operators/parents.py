@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import any_of, column
 from millrace.operators.failures import fail_when
 from millrace.operators.frames import union_inputs
-from millrace.operators.merges import DELETED
+from millrace.operators.mutations import DELETED
 
 MISSING_PARENT = "missing_parent"
 

@@ -12,7 +12,6 @@ from millrace.operators.entities import ENTITY_KEY, Selection, parse_entities
 from millrace.operators.frames import evaluate_once, union_inputs
 from millrace.operators.transforms import dump_object, load_object
 from millrace.plans.workspace import Workspace
-from millrace.sinks.loads import error_table
 
 PROFILE = "entity_name string not null, handle string, age long, is_public boolean, city string"
 MOVIE = "title string, year long, cast array<string>, rating struct<stars double, votes long>"
@@ -68,7 +67,7 @@ def messages_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return union_inputs(
         stored,
-        error_table(collection).read(spark).select("message_id", F.lit(False).alias("stored")),
+        work.errors(collection).select("message_id", F.lit(False).alias("stored")),
     )
 
 

@@ -13,7 +13,7 @@ from millrace.codecs.avro import avro_type
 from millrace.functions.privacy import keep, mask, redact, tokenize
 from millrace.jobs import audits, compression, conversion, privacy, words
 from millrace.operators import ordering
-from millrace.operators.frames import local_frame, union_inputs
+from millrace.operators.frames import union_inputs
 from millrace.operators.manifests import file_md5
 from millrace.plans.search import STOCK_COLUMNS
 from millrace.plans.workspace import Workspace
@@ -63,10 +63,9 @@ def _converted(
     conversion.convert_files(
         work.spark, pattern, input_format, output, output_format, schema, f"{output}_quarantine"
     )
-    rows = work.written_files(output, output_format, avro_type(schema).spark_type).drop(
-        "file_path", "folder"
-    )
-    return rows.select(F.lit(output_format).alias("file_format"), "*")
+    columns = avro_type(schema).spark_type
+    rows = work.written_files(output, output_format, columns)
+    return rows.select(F.lit(output_format).alias("file_format"), *columns.names)
 
 
 def convert_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,18 +173,12 @@ def deidentify_csv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     privacy.deidentify_csv_stream(
         spark, work.text_files("cards"), rules, target, work.table("report"), work.run()
     )
-    shown = ["file_path", "line_no", "table_name", "holder", "card_token", "expiry", "credit_limit"]
-    stored = [name for name in shown if name != "table_name"]
-    nothing = local_frame(
-        spark,
-        [],
-        ", ".join(f"{name} {'long' if name == 'line_no' else 'string'}" for name in shown),
+    return work.all_tables(
+        target,
+        "file_path string, line_no long, table_name string, "
+        "holder string, card_token string, expiry string, credit_limit string",
+        lambda name, rows: rows.select(*privacy.ORIGIN, F.lit(name), *rows.columns[-len(rules) :]),
     )
-    tables = [
-        target.table(name).read(spark).toDF(*stored).withColumn("table_name", F.lit(name))
-        for name in target.table_names()
-    ]
-    return union_inputs(nothing, *tables)
 
 
 def deidentify_by_inspection(spark: SparkSession, data_dir: str) -> DataFrame:

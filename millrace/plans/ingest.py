@@ -14,7 +14,6 @@ from millrace.jobs import ingest
 from millrace.operators.frames import union_inputs
 from millrace.operators.transforms import Expression, FlatMap, dump_object, load_object
 from millrace.plans.workspace import Workspace
-from millrace.sinks.loads import error_table
 from millrace.sources.messages import LOG_POSITION
 
 PURCHASE = "order_id long not null, account_id long, amount double, currency string"
@@ -150,16 +149,12 @@ def message_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.message_stream_to_table(
         spark, work.input_topic("purchases"), PURCHASE, table, work.run(), clean_purchase
     )
-    failures = (
-        error_table(table)
-        .read(spark)
-        .select(
-            "message_id",
-            F.when(F.col("failedStep") == "validate", "rejected")
-            .otherwise("transform_failed")
-            .alias("outcome"),
-            F.hex("payloadBytes").alias("dead_payload_hex"),
-        )
+    failures = work.errors(table).select(
+        "message_id",
+        F.when(F.col("failedStep") == "validate", "rejected")
+        .otherwise("transform_failed")
+        .alias("outcome"),
+        F.hex("payloadBytes").alias("dead_payload_hex"),
     )
     loaded = table.read(spark).select(
         "message_id",
@@ -179,7 +174,7 @@ def flatmap_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.messages_to_table(
         spark, work.input_topic("purchases"), BASKET_ITEM, table, FlatMap(basket_items)
     )
-    failures = error_table(table).read(spark).select("message_id", F.lit(True).alias("failed"))
+    failures = work.errors(table).select("message_id", F.lit(True).alias("failed"))
     return union_inputs(failures, table.read(spark).withColumn("failed", F.lit(False)))
 
 
@@ -193,14 +188,8 @@ def keyed_log_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = table.read(spark).select(
         *LOG_POSITION, F.lit(True).alias("loaded"), "meter_id", "kwh", "status"
     )
-    failures = (
-        error_table(table)
-        .read(spark)
-        .select(
-            *LOG_POSITION,
-            F.lit(False).alias("loaded"),
-            F.col("payloadString").alias("dead_payload"),
-        )
+    failures = work.errors(table).select(
+        *LOG_POSITION, F.lit(False).alias("loaded"), F.col("payloadString").alias("dead_payload")
     )
     return union_inputs(loaded, failures)
 
@@ -238,10 +227,8 @@ def text_file_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("owner.team").alias("owner_team"),
         "labels",
     )
-    failures = (
-        error_table(table)
-        .read(spark)
-        .select(F.lit(False).alias("loaded"), F.col("payloadString").alias("dead_line"))
+    failures = work.errors(table).select(
+        F.lit(False).alias("loaded"), F.col("payloadString").alias("dead_line")
     )
     return union_inputs(loaded, failures)
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import storage
 from millrace.database import Database
 from millrace.functions.columns import any_of
+from millrace.operators.frames import local_frame, union_inputs
 from millrace.schemas import Schema
 from millrace.session import configure, work_folder
 from millrace.sinks.files import FORMATS, write_line_files, write_named_files
+from millrace.sinks.loads import error_table
 from millrace.sources.messages import KeyedLog, Notifications, Topic, read_messages
 from millrace.sources.patterns import FilePattern, folder_of, relative_path
 from millrace.streaming.dead_letter_queue import DeadLetterQueue
@@ -93,9 +97,20 @@ class Workspace:
     def queue(self) -> DeadLetterQueue:
         return DeadLetterQueue(self.path("dead_letters"))
 
+    def errors(self, table: Table) -> DataFrame:
+        return error_table(table).read(self.spark)
+
     def published(self, topic: Topic) -> DataFrame:
         return read_messages(self.spark, topic)
 
+    def all_tables(
+        self, dataset: Dataset, schema: str, view: Callable[[str, DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The union of a ``view`` of each table's name and rows, with the columns of ``schema``."""
+        nothing = local_frame(self.spark, [], schema)
+        views = [view(name, dataset.table(name).read(self.spark)) for name in dataset.table_names()]
+        return union_inputs(nothing, *[rows.toDF(*nothing.columns) for rows in views])
+
     def written_files(self, location: str, file_format: str, schema: Schema) -> DataFrame:
         """The rows of all files below a location, each with its ``file_path`` and ``folder``."""
         path = relative_path(location)

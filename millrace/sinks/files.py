@@ -20,6 +20,7 @@ from millrace.functions.csv_text import cell_text, join_cells
 from millrace.functions.times import MINUTE_FOLDERS, dated_folder, window_end, window_seconds
 from millrace.operators.frames import for_each_task, local_frame
 from millrace.operators.ordering import join_line_blocks
+from millrace.session import temporary_settings
 from millrace.sinks.delivery import deliver, partition_value
 from millrace.sources.patterns import folder_of
 from millrace.streaming.runs import Batch
@@ -33,6 +34,8 @@ GRAINS = {
     "hourly": ("year", "month", "day", "hour"),
 }
 
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
+
 
 def file_writer(rows: DataFrame, file_format: str, shards: int | None = None) -> DataFrameWriter:
     """A writer of ``shards`` files, or without a number one file per task and no shuffle."""
@@ -96,7 +99,8 @@ def write_time_partitioned(
         {level: F.extract(F.lit(level), column(time_column)) for level in levels}
     )
     writer = file_writer(dated.hint("rebalance", *levels), file_format).partitionBy(*levels)
-    files = local_frame(rows.sparkSession, zip(deliver(folder, writer.save)), "file_path string")
+    written = [(path,) for path in deliver(folder, writer.save)]
+    files = local_frame(rows.sparkSession, written, "file_path string")
     partitions = files.groupBy(folder_of("file_path").alias("folder"))
     return partitions.agg(F.count("*").alias("file_count")).select(
         F.concat(F.lit(storage.join(folder, "")), "folder").alias("location"),
@@ -151,12 +155,14 @@ def write_to_folders(
         arranged = numbered.repartition("folder", "_shard").drop("_shard")
     else:
         arranged = rows.hint("rebalance", "folder")
-    deliver(
-        root,
-        file_writer(arranged, file_format).partitionBy("folder").save,
-        batch,
-        lambda name: posixpath.join(partition_value(name), prefix + posixpath.basename(name)),
-    )
+
+    def place(name: str) -> str:
+        return posixpath.join(partition_value(name), prefix + posixpath.basename(name))
+
+    # A micro-batch is often few bytes for many folders, and Spark would give them all to one task.
+    # A stream has a session of its own, so the setting reaches nothing else.
+    with temporary_settings(rows.sparkSession, _SMALL_TASKS if batch else {}):
+        deliver(root, file_writer(arranged, file_format).partitionBy("folder").save, batch, place)
 
 
 def write_named_files(

@@ -84,14 +84,19 @@ def read_keyed_log(spark: SparkSession, log: KeyedLog, run: StreamRun | None = N
 
 
 def messages_to_parse(spark: SparkSession, topic: Topic, run: StreamRun | None = None) -> DataFrame:
-    """Like ``read_messages``, with even a small topic spread over all cores."""
-    return fill_cores(read_messages(spark, topic, run), topic.location)
+    """Like ``read_messages``, with a backlog of few files spread over the cores."""
+    return _spread_backlog(read_messages(spark, topic, run), topic.location, run)
 
 
 def records_to_parse(spark: SparkSession, log: KeyedLog, run: StreamRun | None = None) -> DataFrame:
-    """Like ``read_keyed_log``, with even a small stored log spread over all cores."""
-    records = read_keyed_log(spark, log, run)
-    return records if log.location.startswith(_KAFKA) else fill_cores(records, log.location)
+    """Like ``read_keyed_log``, with a backlog of few files spread over the cores."""
+    return _spread_backlog(read_keyed_log(spark, log, run), log.location, run)
+
+
+def _spread_backlog(rows: DataFrame, location: str, run: StreamRun | None) -> DataFrame:
+    """The small batches of a running stream are left alone, or each would write many tiny files."""
+    is_backlog = (run is None or run.once) and not location.startswith(_KAFKA)
+    return fill_cores(rows, location) if is_backlog else rows
 
 
 def _stored(reader: DataFrameReader | DataStreamReader, location: str, schema: str) -> DataFrame:

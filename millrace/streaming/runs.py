@@ -14,8 +14,6 @@ from millrace import storage
 FILE_POLL_INTERVAL = "10 seconds"
 MERGE_INTERVAL = "5 minutes"
 
-_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -65,9 +63,6 @@ class StreamRun:
         """Call ``handle`` for each micro-batch, at most once per ``interval``."""
 
         def handle_numbered(rows: DataFrame, number: int) -> None:
-            # A batch is often few bytes but many files, so its work is not merged into one task.
-            # The setting stays within the stream, which has a session of its own.
-            rows.sparkSession.conf.set(_SMALLEST_TASK, "8KB")
             query_id = storage.read_json(storage.join(self.checkpoint, "metadata"))["id"]
             handle(rows, Batch(query_id, number))
 

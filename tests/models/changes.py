@@ -253,12 +253,30 @@ def seconds(value):
         return 0
 
 
+def typed_source(source):
+    """Text fields take any value. The others are null unless they have their own type."""
+    kinds = {
+        "table": str,
+        "is_deleted": bool,
+        "log_position": int,
+        "scn": int,
+        "primary_keys": list,
+    }
+    typed = {
+        name: only(value, kinds[name]) if name in kinds else as_text(value)
+        for name, value in source.items()
+    }
+    keys = typed.get("primary_keys")
+    return typed | {"primary_keys": keys and list(map(as_text, keys))}
+
+
 def envelopes(data, with_payload=True):
     for row in sorted(data.change_lines, key=lambda row: row.pick("file_time file_path line_no")):
         event = parse_object(row.line) or {}
         payload = only(event.get("payload"), dict)
         if event and (payload is not None or not with_payload):
-            source = part(event, "source_metadata")
+            event |= {name: as_text(event.get(name)) for name in ("uuid", "read_method")}
+            source = typed_source(part(event, "source_metadata"))
             yield Row(
                 row,
                 event=event,
@@ -268,7 +286,7 @@ def envelopes(data, with_payload=True):
                 table=only(source.get("table"), str),
                 second=seconds(event.get("source_timestamp")),
                 deleted=source.get("is_deleted") is True,
-                is_mysql=event.get("read_method", "").startswith("mysql"),
+                is_mysql=(event["read_method"] or "").startswith("mysql"),
                 kind=(source.get("change_type") or "").upper(),
             )
 
@@ -321,8 +339,8 @@ def normalize_change_json(data):
 def row_id_keys(data):
     digits = "+/" + string.digits + string.ascii_letters
     for change in envelopes(data, with_payload=False):
-        if change.event.get("read_method", "").startswith("oracle"):
-            row_id, key = only(change.source.get("row_id"), str), -1
+        if (change.event["read_method"] or "").startswith("oracle"):
+            row_id, key = only(part(change.event, "source_metadata").get("row_id"), str), -1
             if row_id and len(row_id) == 18 and set(row_id) <= set(digits):
                 key = sum(digits.index(digit) * 64**power for power, digit in enumerate(row_id[8:]))
             yield change.file_path, change.line_no, row_id, key
@@ -366,7 +384,8 @@ def replicas(changes):
     usable = [change for change in changes if change.payload is not None or change.deleted]
     for identity, change in winners(usable, key, rank).items():
         if None not in identity and not change.deleted:
-            yield *identity, change.second, change.event.get("uuid"), note(change.payload)
+            texts = {name: as_text(value) for name, value in change.payload.items()}
+            yield *identity, change.second, change.event.get("uuid"), note(texts)
 
 
 @model_of(replication)

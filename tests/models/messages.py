@@ -205,7 +205,8 @@ def avro_messages_to_table(data):
             yield message.message_id, False, *[None] * 5
 
 
-def wire_fields(content):
+def wire_fields(content, *expected):
+    """Values by field number. ``expected`` lists the wire types of fields 1, 2 and so on."""
     cursor, fields = Cursor(content), defaultdict(list)
     readers = {
         0: cursor.varint,
@@ -217,7 +218,9 @@ def wire_fields(content):
         field, wire_type = divmod(cursor.varint(), 8)
         if field == 0 or wire_type not in readers:
             raise Misfit(wire_type)
-        fields[field].append(readers[wire_type]())
+        value = readers[wire_type]()
+        if field <= len(expected) and str(wire_type) in expected[field - 1]:
+            fields[field].append(value)
     return fields
 
 
@@ -234,8 +237,8 @@ def proto_messages_to_table(data):
     stages = {0: None, 1: "PACKED", 2: "SENT", 3: "DELIVERED"}
     for message in data.topic("shipments_proto"):
         try:
-            fields, parcels = wire_fields(message.payload), []
-            address = wire_fields(b"".join(fields[5]))
+            fields, parcels = wire_fields(message.payload, "0", "2", "0", "1", "2", "02", "2"), []
+            address = wire_fields(b"".join(fields[5]), "2", "0")
             for value in fields[6]:
                 cursor = Cursor(b"" if isinstance(value, int) else value)
                 parcels += [signed(value)] if isinstance(value, int) else []
@@ -243,7 +246,7 @@ def proto_messages_to_table(data):
                     parcels.append(signed(cursor.varint()))
             labels = {
                 last(entry[1], bytes.decode): last(entry[2], bytes.decode)
-                for entry in map(wire_fields, fields[7])
+                for entry in [wire_fields(content, "2", "2") for content in fields[7]]
             }
             yield (
                 message.message_id,

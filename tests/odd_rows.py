@@ -204,6 +204,14 @@ EARLY_CHANGES = [
     change("AUDIT$LOG", None, 2, [], "DELETE", "oracle-cdc", row_id="AAAAAAAAZZZZZZZZZZ"),
     change("AUDIT_LOG", {}, 1, [], method="oracle-cdc", row_id="AAAAAAAAZZZZZZZZZé"),
     change(None, {"id": 1}),
+    change(
+        "members",
+        {"member_id": 8, "note": 1.5},
+        keys="member_id",
+        kind=5,
+        log_position="1",
+        log_file=["a"],
+    ),
 ]
 LATE_CHANGES = [
     change("members", {"member_id": 2, "note": "too late"}, 4, MEMBER, "INSERT"),

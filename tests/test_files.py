@@ -16,6 +16,7 @@ from millrace.jobs import compression, conversion, exports, generation, words
 from millrace.jobs.audits import check_csv_headers
 from millrace.operators.failures import BadRecordError
 from millrace.plans.files import DEPOT, STOCK_ITEM
+from millrace.session import temporary_settings
 from millrace.sinks.bulk_index import BulkFiles, bulk_action, read_bulk_index, write_bulk_index
 from millrace.sinks.delivery import deliver
 from millrace.sinks.files import WindowedFiles, write_time_partitioned
@@ -32,9 +33,8 @@ from tests.odd_rows import depot
 
 @pytest.fixture
 def tiny_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        yield
 
 
 @pytest.mark.parametrize(

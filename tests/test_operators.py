@@ -5,10 +5,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from millrace.operators import cells, merges
+from millrace.operators import cells, merges, mutations
 from millrace.operators.dead_letters import dlq_triage
 from millrace.operators.features import split_dataset
-from millrace.operators.frames import broadcast_if_small
+from millrace.operators.frames import broadcast_if_small, fill_cores
 from millrace.operators.generate import generate_records
 from millrace.operators.logs import batch_events
 from millrace.operators.messages import filter_by_attribute
@@ -264,11 +264,21 @@ def test_shadowed_rows_take_only_newer_and_only_named_values(scratch):
         (2, (8,), (8,), 8),
         (3, None, (1,), 1),
     ]
-    mutations = scratch.frame(
+    changes = scratch.frame(
         "at long, id long, a struct<value long>, b struct<value long>, _sequence long",
         *[(at, *mutation) for at, mutation in enumerate(arrivals)],
     )
-    applied = merges.apply_with_shadow(
-        state, mutations.withColumn("_deleted", F.lit(False)), ["id"], [F.col("at")]
+    applied = mutations.apply_with_shadow(
+        state, changes.withColumn("_deleted", F.lit(False)), ["id"], [F.col("at")]
     )
     assert rows(applied) == [(1, 4, 1, 4, False), (2, None, None, 9, True), (3, None, 1, 1, False)]
+
+
+def test_only_a_sizeable_scan_of_few_files_is_spread(spark, scratch):
+    cores = spark.sparkContext.defaultParallelism
+    for name, row_count, files in [("tiny", 10, 1), ("narrow", 50_000, 1), ("wide", 50_000, cores)]:
+        spark.range(row_count, numPartitions=files).selectExpr("md5(string(id))").write.parquet(
+            scratch.path(name)
+        )
+        scan = spark.read.parquet(scratch.path(name))
+        assert (fill_cores(scan) is not scan) == (name == "narrow" and cores > 1)
