@@ -39,12 +39,17 @@ _CATALOG = f"{_PARTITION}, files array<string>"
 
 @dataclass(frozen=True)
 class Archive:
-    """A folder of ``TABLE/COLUMN=ID/`` folders, with a catalog of the partitions in them."""
+    """A folder of ``TABLE/COLUMN=ID/`` folders, with a catalog of the partitions in them.
+
+    Readers would mix the folder's key up with the time column, so one of them is renamed: the
+    column gets ``_pkey``, or with ``rename_folders`` the folder key gets ``_pid``.
+    """
 
     location: str
     file_format: str = "parquet"
     existing: str = "skip"
     codec: str = "snappy"
+    rename_folders: bool = False
     rows_per_file: int = 5_000_000
 
     def __post_init__(self) -> None:
@@ -137,7 +142,8 @@ class _Source:
         return [_Partition(self.name, *values) for values in distinct_values(sizes, *sizes.columns)]
 
     def folder(self, partition_id: str) -> str:
-        return f"{self.name}/{self.time_column}={partition_id}" if self.time_column else self.name
+        key = f"{self.time_column}_pid" if self.archive.rename_folders else self.time_column
+        return f"{self.name}/{key}={partition_id}" if self.time_column else self.name
 
     def files(self, partition: _Partition) -> list[str]:
         count = math.ceil(partition.row_count / self.archive.rows_per_file)
@@ -150,9 +156,9 @@ class _Source:
         """The partitions' rows as they are archived, in the struct ``record``."""
         wanted = self.partition_id().isin([partition.partition_id for partition in partitions])
         rows = self.table.read_version(self.spark, self.version).where(wanted)
-        # The folder name takes the time column's name, so the data needs another one.
+        renamed = None if self.archive.rename_folders else self.time_column
         kept = [
-            column(name).alias(f"{name}_pkey" if name == self.time_column else name)
+            column(name).alias(f"{name}_pkey" if name == renamed else name)
             for name in rows.columns
             if name != self.version.partition_column
         ]

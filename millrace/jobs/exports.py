@@ -1,14 +1,14 @@
-"""Copying tables, and exporting them as files."""
+"""Copying and compacting tables, and exporting them as files."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from millrace.functions.columns import column
 from millrace.operators.features import rows_to_features, split_dataset
-from millrace.operators.frames import fill_cores
+from millrace.operators.frames import fill_cores, local_frame
 from millrace.operators.rows import project_fields
 from millrace.sinks.files import export_csv, write_parquet
 from millrace.sinks.tables import Dispositions, write_table
@@ -72,3 +72,9 @@ def table_to_tfrecords(
         output,
         suffix,
     )
+
+
+def compact_table(spark: SparkSession, table: Table) -> DataFrame:
+    """Rewrite a table's many small loads as one, and list the folders that it no longer needs."""
+    table.compact(spark)
+    return local_frame(spark, [(folder,) for folder in table.obsolete_folders()], "folder string")

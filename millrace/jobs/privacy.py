@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from millrace.functions.csv_text import Dialect, split_cells
 from millrace.functions.privacy import Inspection, Rule
 from millrace.operators.failures import fail_when, split_once
 from millrace.operators.frames import distinct_values, evaluate_once, fill_cores
+from millrace.operators.rows import project_fields
 from millrace.session import run_concurrently
 from millrace.sources.tables import Source, read_table
 from millrace.sources.text import number_lines, watch_files
@@ -94,6 +95,14 @@ def _deidentified(lines: DataFrame, rules: Sequence[Rule], dialect: Dialect) ->
     )
 
 
+def deidentify_table(
+    spark: SparkSession, source: Source, rules: Mapping[str, Rule], target: Table
+) -> None:
+    """Append a copy of the columns that have a rule, so that a new column cannot leak unnoticed."""
+    rows = project_fields(read_table(spark, source), list(rules))
+    target.append(rows.select([rule(column(name)).alias(name) for name, rule in rules.items()]))
+
+
 def deidentify_by_inspection(
     spark: SparkSession,
     source: Source,

@@ -109,12 +109,15 @@ def normalize_change_json(
     lowercase: bool = False,
     copy_columns: Mapping[str, str] | None = None,
     hash_row_id: bool = False,
+    stream: str | None = None,
+    keep_source: bool = False,
 ) -> DataFrame:
     """Normalise the change envelopes in ``text``.
 
     An envelope needs a payload, unless it deletes a row that is known by its row id; ``members`` is
     then null. ``copy_columns`` copies members or metadata columns to new members. ``hash_row_id``
-    replaces the row id by its 64-bit key.
+    replaces the row id by its 64-bit key, and ``stream`` the name in the envelopes. ``keep_source``
+    adds all that the source says about a change as the JSON text ``_metadata_source``.
     """
     event = F.col("json")
     has_payload = json_values.is_object(json_values.member(event, "payload"))
@@ -133,6 +136,11 @@ def normalize_change_json(
     )
     reason = F.when(F.col("_payload").isNull() & ~deletes_by_row_id, "no payload")
     changes = fail_when(unpacked, "normalize", reason).withColumns(metadata)
+    if stream:
+        changes = changes.withColumn("_metadata_stream", F.lit(stream))
+    if keep_source:
+        source = F.to_json(json_values.member(event, "source_metadata"))
+        changes = changes.withColumn("_metadata_source", source)
     if hash_row_id:
         changes = changes.withColumn("_metadata_row_id", row_id_key(F.col("_metadata_row_id")))
 

@@ -1,8 +1,7 @@
-"""Files checked, converted, compressed, counted and de-identified."""
+"""Files checked, converted, compressed and counted."""
 
 from __future__ import annotations
 
-import secrets
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace import storage
 from millrace.codecs.avro import avro_type
-from millrace.functions.privacy import keep, mask, redact, tokenize
-from millrace.jobs import audits, compression, conversion, privacy, words
+from millrace.jobs import audits, compression, conversion, words
 from millrace.operators import ordering
 from millrace.operators.frames import union_inputs
 from millrace.operators.manifests import file_md5
@@ -20,9 +18,6 @@ from millrace.plans.workspace import Workspace
 from millrace.session import run_concurrently
 from millrace.sinks.files import write_text
 
-# Card tokens are comparable between runs only if the session has this setting.
-TOKEN_SECRET_SETTING = "spark.millrace.tokenSecret"
-
 STOCK_ITEM = {
     "type": "record",
     "name": "StockItem",
@@ -164,38 +159,6 @@ def word_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_stats(spark, _document_files(work), work.path("counts"), "parquet")
 
 
-def deidentify_csv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the card files with names masked, numbers tokenised and expiry dates redacted."""
-    work = Workspace(spark, data_dir)
-    target = work.dataset("cards")
-    secret = spark.conf.get(TOKEN_SECRET_SETTING, None) or secrets.token_hex()
-    rules = [mask(), tokenize(secret.encode(), digits_only=True), redact(), keep]
-    privacy.deidentify_csv_stream(
-        spark, work.text_files("cards"), rules, target, work.table("report"), work.run()
-    )
-    return work.all_tables(
-        target,
-        "file_path string, line_no long, table_name string, "
-        "holder string, card_token string, expiry string, credit_limit string",
-        lambda name, rows: rows.select(*privacy.ORIGIN, F.lit(name), *rows.columns[-len(rules) :]),
-    )
-
-
-def deidentify_by_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the documents with the addresses, numbers and credentials in their text replaced."""
-    work = Workspace(spark, data_dir)
-    table = work.table("documents")
-    privacy.deidentify_by_inspection(
-        spark, work.input("documents").select("doc_id", "text"), ["text"], table
-    )
-    return table.read(spark).select(
-        "doc_id",
-        "text",
-        F.size("text_findings").alias("finding_count"),
-        F.col("text_findings").alias("finding_kinds"),
-    )
-
-
 # The same results in DuckDB SQL, which the tests compare the plans with.
 
 CHECK_CSV_HEADERS_SQL = """

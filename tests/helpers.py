@@ -83,12 +83,8 @@ class Scratch:
 
     def evaluate(self, function, *values, kind="string"):
         """The results of a column function for some values, in their order."""
-        return [
-            row[0]
-            for row in self.frame(f"value {kind}", *values)
-            .select(function(F.col("value")))
-            .collect()
-        ]
+        frame = local_frame(self.spark, [(value,) for value in values], f"value {kind}")
+        return [result for (result,) in frame.select(function(F.col("value"))).collect()]
 
     def table(self, name="target", frame=None):
         if frame is not None:

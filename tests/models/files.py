@@ -13,7 +13,7 @@ from contextlib import suppress
 from datetime import date, datetime, timedelta
 from itertools import groupby
 
-from millrace.plans import backup, files, ingest, messaging, search
+from millrace.plans import backup, files, ingest, messaging, privacy, search
 from tests.models.messages import Cursor
 from tests.models.support import (
     EPOCH,
@@ -209,7 +209,7 @@ def csv_to_search_index(data):
             yield (True, *record[:5], None) if len(record) >= 5 else (False, *[None] * 5, line)
 
 
-@model_of(files, free=["card_token"])
+@model_of(privacy, free=["card_token"])
 def deidentify_csv_stream(data):
     for row in data.lines("cards/"):
         name = re.fullmatch(r".*/(\w+)\.csv", row.file_path, re.ASCII)
@@ -224,7 +224,7 @@ def deidentify_csv_stream(data):
             )
 
 
-@model_of(files, free=["text", "finding_count", "finding_kinds"])
+@model_of(privacy, free=["text", "finding_count", "finding_kinds"])
 def deidentify_by_inspection(data):
     return [(row.doc_id,) for row in data.documents]
 

@@ -5,7 +5,7 @@ import struct
 from collections import defaultdict
 from datetime import UTC, datetime
 
-from millrace.plans import backup, databases, exports, search, wide_columns
+from millrace.plans import backup, databases, exports, privacy, search, wide_columns
 from tests.models.support import dump, hexed, model_of, units
 
 
@@ -244,3 +244,9 @@ def wide_row_files_to_cells(data):
                 restored[identity] = cell["cell_value"], "replaced" if identity in live else "added"
     for (key, family, qualifier, version), (value, origin) in (live | restored).items():
         yield hexed(key), family, hexed(qualifier), version, hexed(value), origin
+
+
+@model_of(privacy, free=["email", "notes"])
+def deidentify_table(data):
+    for row in data.accounts:
+        yield row.account_id, row.holder and row.holder[0].ljust(len(row.holder), "*"), row.balance

@@ -176,3 +176,18 @@ def test_equal_rows_are_archived_in_several_files(spark, scratch):
     archive = Archive(scratch.path("archive"), rows_per_file=10)
     archive_partitions(spark, tables, archive, minutes(0), purge=True)
     assert (scratch.stored(), read_parquet(spark, archive.location).count()) == ([], 30)
+
+
+def test_archives_can_rename_folders_pick_partitions_and_take_plain_tables(spark, scratch):
+    tables = add_entries(scratch, (1, minutes(0), minutes(0)), (2, minutes(-DAY), minutes(0)))
+    tables["plain"] = scratch.table("plain", scratch.frame("modified_at timestamp", minutes(0)))
+    archive = Archive(scratch.path("archive"), rename_folders=True)
+    archive_partitions(
+        spark, tables, archive, minutes(0), partition_pattern=".*29|__.*", purge=True
+    )
+    assert rows(archive.catalog.read(spark), "files") == [
+        ["ledger/at_pid=20240229/part-00000.parquet"],
+        ["plain/part-00000.parquet"],
+    ]
+    assert "at" in read_parquet(spark, scratch.path("archive/ledger")).columns
+    assert (scratch.stored("target", "id"), len(scratch.stored("plain"))) == ([2], 1)

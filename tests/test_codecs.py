@@ -1,3 +1,5 @@
+"""The binary formats. Damaged content is made up for the tests."""
+
 import io
 import json
 import struct

@@ -1,3 +1,4 @@
+import json
 import random
 from datetime import date
 
@@ -5,7 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from millrace.codecs.avro import avro_type
 from millrace.operators import cells, merges, mutations
+from millrace.operators.changes import normalize_change_json, standard_values
 from millrace.operators.dead_letters import dlq_triage
 from millrace.operators.features import split_dataset
 from millrace.operators.frames import broadcast_if_small, fill_cores
@@ -18,6 +21,7 @@ from millrace.operators.rows import json_to_rows
 from millrace.operators.transforms import apply_failsafe_udf, apply_flatmap_udf, apply_text_udf
 from millrace.schemas import load_schema
 from millrace.sources.tables import read_partitions
+from tests.builders import change
 from tests.helpers import rows
 
 CHANGE = "id long, second long, position long, gone boolean, value string"
@@ -282,3 +286,44 @@ def test_only_a_sizeable_scan_of_few_files_is_spread(spark, scratch):
         )
         scan = spark.read.parquet(scratch.path(name))
         assert (fill_cores(scan) is not scan) == (name == "narrow" and cores > 1)
+
+
+def test_changes_take_a_stream_name_copied_columns_and_their_source(scratch):
+    line = change(
+        "T", {"ID": 1.0}, "2021-12-25 05:42:04.408", method="oracle-backfill", row_id="r", extra=1
+    )
+    changes = normalize_change_json(
+        scratch.frame("text string", line),
+        lowercase=True,
+        copy_columns={"id": "old_id", "_metadata_row_id": "rowid", "absent": "nothing"},
+        stream="main",
+        keep_source=True,
+    )
+    (row,) = changes.collect()
+    assert row.members == {"id": "1.0", "old_id": "1.0", "rowid": '"r"'}
+    assert (row["_metadata_stream"], row["_metadata_timestamp"]) == ("main", 1640410924)
+    assert json.loads(row["_metadata_source"])["extra"] == 1
+
+
+def test_wrapped_avro_values_are_unwrapped(scratch):
+    def record(name, **fields):
+        return {
+            "type": "record",
+            "name": name,
+            "fields": [{"name": field, "type": kind} for field, kind in fields.items()],
+        }
+
+    schema = record(
+        "Row",
+        text=record("varchar", value="string", length="int"),
+        day=record("calendarDate", year="int", month="int", day="int"),
+        time={"type": "int", "logicalType": "time-millis"},
+        skipped={"type": "array", "items": "int"},
+    )
+    kind = avro_type(schema).spark_type
+    found = scratch.evaluate(
+        lambda row: standard_values(row, kind),
+        (("a", 1), (2024, 2, 9), 61_500, []),
+        kind=kind.simpleString(),
+    )
+    assert found == [("a", "2024-02-09", "PT1M1.5S")]

@@ -110,6 +110,15 @@ def test_card_tokens_follow_the_digits_without_showing_them(result, data_dir):
     assert not any(digits in token for digits, (token,) in tokens.items())
 
 
+def test_account_emails_become_tokens_that_still_join(result, data_dir):
+    emails = {row.account_id: row.email or None for row in Data(data_dir).accounts}
+    pairs = {
+        (emails[row["account_id"]], row["email"]) for row in result("deidentify_table").to_pylist()
+    }
+    assert len(pairs) == len(set(emails.values())) == len({token for _, token in pairs})
+    assert all(re.fullmatch("[0-9a-f]{64}", token) for email, token in pairs if email)
+
+
 def test_search_documents_keep_the_entry_and_carry_it_as_message(result, data_dir):
     entries = {
         message.message_id: with_attributes(message) for message in Data(data_dir).topic("logs")

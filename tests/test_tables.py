@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from millrace.jobs.exports import copy_table
+from millrace.jobs.exports import compact_table, copy_table
 from millrace.operators.merges import ChangeOrder, delete_by_key
 from millrace.schemas import (
     TableSpec,
@@ -70,7 +70,7 @@ def test_compaction_keeps_rows_and_batch_marks(spark, scratch):
     table = scratch.table()
     for number in range(3):
         table.append(scratch.frame("id long", number), Batch("a", number))
-    table.compact(spark)
+    assert compact_table(spark, table).count() == 3
     table.append(scratch.frame("id long", 2), Batch("a", 2))
     assert scratch.stored() == [0, 1, 2]
     assert len(table.read(spark).inputFiles()) == 1
