@@ -20,6 +20,7 @@ FILES_PER_SCAN = 50_000
 
 _LISTING = "file_path string, size_bytes long"
 _MAX_DIRECT_FILES = 20_000
+_LONGEST_PATH, _LONGEST_NAME = 1024, 255
 
 
 def list_files(
@@ -68,11 +69,11 @@ def list_files(
 def file_exists(root: str, path: Column) -> Column:
     """Whether a path, which may be any text at all, names exactly one file below ``root``."""
 
-    def exists(name: str | None) -> bool:
-        try:
-            return name == posixpath.normpath(name) and storage.is_file(storage.join(root, name))
-        except (TypeError, ValueError):
+    def exists(name: str) -> bool:
+        segments = name.encode().split(b"/")
+        if len(name) > _LONGEST_PATH or max(map(len, segments)) > _LONGEST_NAME or "\0" in name:
             return False
+        return not {b"", b".", b".."} & set(segments) and storage.is_file(storage.join(root, name))
 
     def check(paths: pa.Array) -> pa.Array:
         return pa.array(map(exists, paths.to_pylist()), pa.bool_())

@@ -155,8 +155,7 @@ ANNOUNCED = [
     "changes/odd one+%41/1.jsonl",
     "changes/odd one+%41//1.jsonl",
     "../x",
-    "/etc/hostname",
-    "changes",
+    "/absolute", "changes", "long" * 99, "a\0b",
     "",
     None,
 ]

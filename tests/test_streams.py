@@ -519,3 +519,18 @@ def test_a_lake_folder_takes_more_rows_only_on_request(spark, scratch, new_datab
         databases.database_to_partitioned_files(*arguments)
     databases.database_to_partitioned_files(*arguments, append=True)
     assert (spark.read.parquet(lake).count(), scratch.stored()) == (2, [None, None])
+
+
+def test_impossible_table_names_stop_no_job(spark, scratch, new_database):
+    scratch.lines(
+        "in/1", *[change(name, {"id": 1}) for name in ("t", "long" * 99, "a\0b", "%", "")]
+    )
+    source, database = ChangeFiles(scratch.path("in")), new_database(t='"id" BIGINT')
+    transactional.change_files_to_database(
+        spark, source, database, scratch.dataset, scratch.queue, scratch.run
+    )
+    assert rows(database.read(spark, 'SELECT * FROM "t"')) == [1]
+    run = replace(scratch.run, checkpoint=scratch.path("second"))
+    replication.append_changelog(spark, source, scratch.dataset, scratch.queue, run)
+    assert scratch.dataset.table_names() == ["%_log", "_log", "a\0b_log", "t_log"]
+    assert len(scratch.queued("severe")) == 1
