@@ -65,7 +65,10 @@ def messages_to_documents(
 def _upsert_unique(
     entities: DataFrame, store: Table, error_path: str, action_column: str | None
 ) -> None:
-    with cached(entities), split_once(reject_duplicate_keys(entities, ENTITY_KEY)) as (good, bad):
+    with (
+        cached(entities) as parsed,
+        split_once(reject_duplicate_keys(parsed, ENTITY_KEY)) as (good, bad),
+    ):
         KeyedTable(store.location, ENTITY_KEY).upsert(good.drop("original"), action_column)
         rejected = bad.select("original", F.col("failure.step").alias("reason"), "failure.error")
         append_files(rejected, error_path, "json")
@@ -193,9 +196,8 @@ def count_entity_schemas(
 
 
 def _replace_with_documents(records: DataFrame, table: Table) -> None:
-    Load(
-        table, F.col("text"), F.current_timestamp(), ["namespace_id", "entity_name"], _REPLACE
-    )(records)
+    carry = ["namespace_id", "entity_name"]
+    Load(table, F.col("text"), F.current_timestamp(), carry, _REPLACE)(records)
 
 
 def documents_to_table(

@@ -82,8 +82,8 @@ def count_log_windows(
     target = KeyedTable(table.location, ["topic", "window_end"])
     target.create(counts.schema)
 
-    def store(changed: DataFrame, _: Batch) -> None:
-        with cached(changed):
+    def store(rows: DataFrame, _: Batch) -> None:
+        with cached(rows) as changed:
             target.upsert(changed)
 
     return run.start(counts, store, output_mode="update")

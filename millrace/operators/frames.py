@@ -59,12 +59,14 @@ def evaluate_once(frame: DataFrame, **values: Column) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame while several actions use it. Lost blocks are computed again."""
-    frame.persist()
+    """Yield a cached copy of a frame for several actions. Lost blocks are computed again."""
+    # Spark gives equal plans one cache entry, which the first of two concurrent jobs to finish
+    # would drop under the other. This filter keeps all rows and makes the plan unique.
+    copy = frame.where(F.lit(storage.unique_name()).isNotNull()).persist()
     try:
-        yield frame
+        yield copy
     finally:
-        frame.unpersist()
+        copy.unpersist()
 
 
 def small_copy(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:

@@ -19,6 +19,7 @@ from millrace.functions.json_text import STRING
 
 _FIELD = re.compile(r"\{\{\s*(\w+)\((.*?)\)\s*\}\}")
 _MARK = "\ue000"
+_RECORDS_PER_TASK = 5_000_000
 
 # The vocabulary of made-up names and places.
 _SYLLABLES = ("ba", "del", "fen", "gor", "hu", "ka", "lom", "mi", "nar", "os", "pel", "tev", "vo")
@@ -119,4 +120,6 @@ def generate_records(spark: SparkSession, template: str, count: int, seed: int)
         lambda found: found[1] or f'{{"{_MARK}":{found[2]}}}',
         _FIELD.sub(mark, template),
     )
-    return spark.range(count).toDF("record_no").withColumn("record", build(json.loads(marked)))
+    tasks = max(spark.sparkContext.defaultParallelism, count // _RECORDS_PER_TASK)
+    numbers = spark.range(count, numPartitions=tasks).toDF("record_no")
+    return numbers.withColumn("record", build(json.loads(marked)))

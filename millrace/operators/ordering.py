@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import column, columns, floor_div
 from millrace.operators.frames import local_frame
 
-LINES_PER_BLOCK = 4096
+_BLOCK_BITS = 12
+LINES_PER_BLOCK = 1 << _BLOCK_BITS
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
@@ -45,12 +46,14 @@ def max_before(
 
     The rows of a key are cut into consecutive blocks. A window runs over each block, and a second
     one over just the blocks' maxima. ``block`` numbers the blocks and must not fall along
-    ``order``; without it they are found by range partitioning. ``initial`` holds, per key, a
+    ``order``; without it they are cut from a parallel sort. ``initial`` holds, per key, a
     value that counts as earlier than all rows. Keys must not be null.
     """
     if block is None:
-        ranged = rows.repartitionByRange(*columns(keys), *order)
-        blocked = ranged.withColumn("_block", F.spark_partition_id()).checkpoint()
+        places = [*columns(keys), *order]
+        ordered = rows.repartitionByRange(*places).sortWithinPartitions(*places)
+        block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
+        blocked = ordered.withColumn("_block", block).checkpoint()
     else:
         blocked = rows.withColumn("_block", block)
 

@@ -122,7 +122,8 @@ class RoutedTables:
             partial(self._load, records.where(F.col("table_name") == name), name, seen, batch, then)
             for name, seen in members.items()
         ]
-        misfits = [found for found in run_concurrently(records.sparkSession, loads) if found]
+        results = run_concurrently(records.sparkSession, loads)
+        misfits = [found for found in results if found is not None]
         return union_inputs(tracked(records).limit(0), *misfits)
 
     def _load(

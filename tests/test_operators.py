@@ -11,7 +11,7 @@ from millrace.operators import cells, merges, mutations
 from millrace.operators.changes import normalize_change_json, standard_values
 from millrace.operators.dead_letters import dlq_triage
 from millrace.operators.features import split_dataset
-from millrace.operators.frames import broadcast_if_small, fill_cores
+from millrace.operators.frames import broadcast_if_small, cached, fill_cores
 from millrace.operators.generate import generate_records
 from millrace.operators.logs import batch_events
 from millrace.operators.messages import filter_by_attribute
@@ -327,3 +327,10 @@ def test_wrapped_avro_values_are_unwrapped(scratch):
         kind=kind.simpleString(),
     )
     assert found == [("a", "2024-02-09", "PT1M1.5S")]
+
+
+def test_equal_frames_are_cached_independently(spark, plan_of):
+    with cached(spark.range(3)) as outer:
+        with cached(spark.range(3)) as inner:
+            assert inner.count() == 3
+        assert "InMemoryRelation" in plan_of(outer.groupBy().count())

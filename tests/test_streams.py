@@ -7,6 +7,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from millrace.codecs.protobuf import MessageType, compile_descriptors
@@ -39,6 +40,7 @@ from millrace.sources.messages import (
     read_keyed_log,
     replay_from,
 )
+from millrace.tables import Table
 from tests.builders import avro_bytes, avro_long, change, log_record, message, minutes
 from tests.helpers import CrashingRun, rows
 
@@ -534,3 +536,20 @@ def test_impossible_table_names_stop_no_job(spark, scratch, new_database):
     replication.append_changelog(spark, source, scratch.dataset, scratch.queue, run)
     assert scratch.dataset.table_names() == ["%_log", "_log", "a\0b_log", "t_log"]
     assert len(scratch.queued("severe")) == 1
+
+
+def test_a_crash_between_two_outputs_doubles_neither(spark, scratch, monkeypatch):
+    topic, append = scratch.publish(message({"id": 1}), message("bad")), Table.append
+
+    def crash_at_error_table(table, *arguments):
+        if table.location.endswith("_error_records"):
+            raise RuntimeError("planned crash")
+        append(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "append", crash_at_error_table)
+        ingest.message_stream_to_table(spark, topic, "id long", scratch.table(), scratch.run)
+    assert (scratch.stored("target", "id"), scratch.stored("target_error_records")) == ([1], [])
+    ingest.message_stream_to_table(spark, topic, "id long", scratch.table(), scratch.run)
+    assert scratch.stored("target", "id") == [1]
+    assert scratch.stored("target_error_records", "payloadString") == ["bad"]
