@@ -98,8 +98,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage."""
-    name = f"millrace-{storage.unique_name()}"
-    return storage.make_folder(storage.join(shared_folder(spark), name))
+    return storage.OwnFolder(shared_folder(spark)).location
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -70,6 +70,18 @@ def make_folder(location: str) -> str:
     return location
 
 
+class OwnFolder:
+    """A new folder below ``parent``. All it holds was put there by this run, so may be removed."""
+
+    def __init__(self, parent: str) -> None:
+        self.location = make_folder(join(parent, f"millrace-{unique_name()}"))
+
+    def remove(self, *names: str) -> None:
+        """Remove a folder inside this one, or without a name this one itself."""
+        system, path = _resolve(join(self.location, *names))
+        system.delete_dir(path)
+
+
 def list_folder(folder: str, recursive: bool = False) -> dict[str, fs.FileInfo]:
     """The entries of a folder by relative path. A missing folder has none."""
     system, path = _resolve(folder)
