@@ -13,10 +13,9 @@ from millrace.llm.scratch import Scratch
 from millrace.llm.simhash import bit_distance, pigeonhole_buckets, simhash
 from millrace.operators.frames import evaluate_once
 
-# Words are what lies between ASCII and Unicode white space and punctuation.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\xBF -⁯　-〃]+"
+# A word is a run of letters and digits of any script.
+_WORD = r"\p{LD}+"
 _PLACE = [*KEY, "line_no"]
-_FEW_EDITS = 16
 
 
 @dataclass(frozen=True)
@@ -36,7 +35,7 @@ class LineDedup:
 
     max_distance: int = 3
     min_similarity: float = 0.8
-    max_bucket: int = 256
+    max_bucket: int = 512
     id_col: str = "doc_id"
     text_col: str = "text"
 
@@ -75,33 +74,51 @@ class LineDedup:
         texts = keyed(docs, self.id_col, self.text_col)
         with Scratch(docs.sparkSession) as scratch:
             places = scratch.write(_fingerprinted_lines(texts))
-            lines = places.groupBy("fingerprint", "line").agg(
-                F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("uses")
+            classes = places.groupBy("fingerprint").agg(
+                (F.count("*") > 1).alias("recurs"), (F.min("line") != F.max("line")).alias("varies")
             )
+            classes = scratch.write(classes)
+            near = scratch.write(self._near_fingerprints(classes, scratch))
+
+            # Most lines have nothing like them anywhere, and take no further part.
+            involved = classes.where("recurs").select("fingerprint").union(near.select("fingerprint"))
+            places = scratch.write(places.join(involved, "fingerprint", "left_semi"))
+            first = F.min(F.struct(*_PLACE)).alias("first")
+            lines = places.groupBy("fingerprint", "line").agg(first, F.count("*").alias("uses"))
             lines = scratch.write(lines)
-            labels = self._labels(lines, texts, scratch).toDF("line", "label")
-
-            grouped = lines.join(labels, "line", "left")
-            recurring = grouped.where((F.col("uses") > 1) | F.col("label").isNotNull())
-            recurring = scratch.write(recurring.withColumn("label", F.coalesce("label", "line")))
-            keepers = recurring.groupBy("label").agg(F.min("first").alias("keeper"))
-            keepers = recurring.join(keepers, "label").select("fingerprint", "line", "keeper")
-            later = places.join(keepers, ["fingerprint", "line"])
+
+            labelled = lines.join(self._labels(lines, near, texts, scratch), "line", "left")
+            labelled = scratch.write(labelled.withColumn("label", F.coalesce("label", "line")))
+            keepers = labelled.groupBy("label").agg(F.min("first").alias("keeper"))
+            later = places.join(labelled.select("line", "label").join(keepers, "label"), "line")
             later = later.where(F.struct(*_PLACE) != F.col("keeper"))
             removed = F.sort_array(F.collect_list("line_no")).alias("removed")
             return scratch.keep(scratch.write(later.groupBy(KEY).agg(removed)))
 
-    def _labels(self, lines: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
-        """The components of the distinct lines.
+    def _near_fingerprints(self, classes: DataFrame, scratch: Scratch) -> DataFrame:
+        """Pairs ``(fingerprint, other)`` within the distance, both ways round.
+
+        Fingerprints that have a neighbour or several lines are also paired with themselves.
+        """
+        own, other = F.col("fingerprint"), F.col("other")
+        buckets = pigeonhole_buckets(classes, self.max_distance, self.max_bucket, scratch)
+        buckets = buckets.select("bucket", own)
+        pairs = buckets.join(buckets.toDF("bucket", "other"), "bucket")
+        close = pairs.where((bit_distance(own, other) <= self.max_distance) & (own < other))
+        both_ways = F.stack(F.lit(4), own, other, other, own, own, own, other, other)
+        close = close.select(both_ways.alias("fingerprint", "other"))
+        return close.union(classes.where("varies").select(own, own)).distinct()
+
+    def _labels(
+        self, lines: DataFrame, near: DataFrame, texts: DataFrame, scratch: Scratch
+    ) -> DataFrame:
+        """The component ``label`` of each distinct ``line`` that has a close fingerprint.
 
         Each line is first compared with just one: the most used line with a close fingerprint,
         which is likely its original. That joins a crowd of variants at linear cost. Then the close
         pairs that still lie in different components are compared, so no link is missed.
         """
-        classes = lines.groupBy("fingerprint").agg(F.count("*").alias("lines"))
-        near = scratch.write(self._near_fingerprints(scratch.write(classes), scratch))
-        suspects = scratch.write(_with_wording(lines.join(near, "fingerprint", "left_semi"), texts))
-
+        suspects = scratch.write(_with_words(lines.join(near, "fingerprint", "left_semi"), texts))
         leaders = suspects.groupBy("fingerprint").agg(F.max(F.struct("uses", "line")).alias("best"))
         leaders = near.join(leaders.withColumnRenamed("fingerprint", "other"), "other")
         leaders = leaders.groupBy("fingerprint").agg(F.max("best")["line"].alias("b"))
@@ -114,30 +131,40 @@ class LineDedup:
         merged = connected_components(bridges.select("label", "other_label").toDF("a", "b"), scratch)
         return relabel(members, merged, "label").select("line", "label")
 
-    def _near_fingerprints(self, classes: DataFrame, scratch: Scratch) -> DataFrame:
-        """Pairs ``(fingerprint, other)`` within the distance, both ways round.
-
-        Fingerprints that have a neighbour or several lines are also paired with themselves.
-        """
-        own, other = F.col("fingerprint"), F.col("other")
-        buckets = pigeonhole_buckets(classes, self.max_distance, self.max_bucket, scratch)
-        buckets = buckets.groupBy("bucket").agg(F.collect_list(own).alias("members"))
-        members = buckets.select("members", F.explode("members").alias("fingerprint"))
-        pairs = members.select(own, F.explode("members").alias("other"))
-        close = pairs.where((bit_distance(own, other) <= self.max_distance) & (own != other))
-        close = close.select(F.stack(F.lit(2), own, other, own, own).alias("fingerprint", "other"))
-        return close.union(classes.where(F.col("lines") > 1).select(own, own)).distinct()
-
     def _similar(self, pairs: DataFrame, suspects: DataFrame) -> DataFrame:
         """The pairs of different lines ``(a, b)`` that are similar enough."""
-        wordings = suspects.select("line", "wording")
+        words = suspects.select("line", "words")
         pairs = pairs.where(F.col("a") != F.col("b"))
-        pairs = pairs.join(wordings.toDF("b", "right"), "b").join(wordings.toDF("a", "left"), "a")
-        longer = "greatest(length(left), length(right))"
-        allowed = f"cast(floor({longer} * (1 - {self.min_similarity:f}BD)) as int)"
-        # A comparison costs length times threshold, and most pairs pass a small threshold.
-        few = F.expr(f"levenshtein(left, right, least({allowed}, {_FEW_EDITS})) >= 0")
-        return pairs.where(few | F.expr(f"levenshtein(left, right, {allowed}) >= 0"))
+        pairs = pairs.join(words.toDF("b", "b_words"), "b").join(words.toDF("a", "a_words"), "a")
+        longer = "greatest(length(array_join(a_words, ' ')), length(array_join(b_words, ' ')))"
+        allowed = F.expr(f"cast(floor({longer} * (1 - {self.min_similarity:f}BD)) as int)")
+        similar = _within_edits(F.col("a_words"), F.col("b_words"), allowed)
+        return evaluate_once(pairs, similar=similar).where("similar")
+
+
+def _within_edits(left: Column, right: Column, allowed: Column) -> Column:
+    """Whether two lists of words, joined by spaces, have an edit distance of ``allowed`` or less.
+
+    The full comparison takes quadratic time. It is not needed if retyping the words that differ
+    is cheap enough, and else only between the common beginning and the common end.
+    """
+
+    def retyping(one: Column, other: Column) -> Column:
+        return F.when(one == other, 0).otherwise(F.greatest(F.length(one), F.length(other)) + 1)
+
+    def common_words(one: Column, other: Column) -> Column:
+        same = F.array_append(F.zip_with(one, other, lambda x, y: x.eqNullSafe(y)), False)
+        return (F.array_position(same, False) - 1).cast("int")
+
+    head = common_words(left, right)
+    shorter = F.least(F.size(left), F.size(right))
+    tail = F.least(common_words(F.reverse(left), F.reverse(right)), shorter - head)
+    middles = [
+        F.array_join(F.array_append(F.slice(words, head + 1, F.size(words) - head - tail), ""), " ")
+        for words in (left, right)
+    ]
+    upper_bound = F.aggregate(F.zip_with(left, right, retyping), F.lit(0), lambda x, y: x + y)
+    return (upper_bound <= allowed) | (F.call_function("levenshtein", *middles, allowed) >= 0)
 
 
 def _words(line: Column) -> Column:
@@ -154,14 +181,13 @@ def _fingerprinted_lines(texts: DataFrame) -> DataFrame:
     return simhash(features, [*_PLACE, "line"])
 
 
-def _with_wording(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the normalised ``wording`` of lines, fetched from where they first occur."""
+def _with_words(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``words`` of lines, fetched from where they first occur."""
     wanted = F.collect_list(F.struct("first.line_no", "fingerprint", "line", "uses"))
     wanted = lines.groupBy("first.doc", "first.variant").agg(wanted.alias("wanted"))
     sources = evaluate_once(texts.join(wanted.hint("shuffle_hash"), KEY), raw=F.split("text", "\n"))
-    wording = F.array_join(_words(F.col("raw")[F.col("line_no")]), " ")
-    found = sources.select("raw", F.inline("wanted"))
-    return found.select("fingerprint", "line", "uses", wording.alias("wording"))
+    words = _words(F.col("raw")[F.col("line_no")]).alias("words")
+    return sources.select("raw", F.inline("wanted")).select("fingerprint", "line", "uses", words)
 
 
 def _pairs_across_components(members: DataFrame, near: DataFrame) -> DataFrame:

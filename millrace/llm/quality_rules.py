@@ -22,12 +22,12 @@ _WINDOW_WORDS = 5
 # Each statistic, transformed to be roughly symmetric, with the least standard deviation that it is
 # taken to have. Differences below that say nothing about quality, however uniform a source is.
 _FEATURES = {
-    "ln(word_chars / n_words)": 0.08,
-    "sqrt(n_symbols / word_chars)": 0.04,
-    "sqrt(n_capitals / word_chars)": 0.06,
+    "ln(word_chars / n_words)": 0.05,
+    "sqrt(n_symbols / word_chars)": 0.03,
+    "sqrt(n_capitals / word_chars)": 0.04,
     "sqrt(n_dup_lines / n_lines)": 0.15,
     "sqrt(n_repeat_words / n_words)": 0.10,
-    "sqrt(n_stutters / n_words)": 0.08,
+    "sqrt(n_stutters / n_words)": 0.05,
 }
 
 

@@ -14,12 +14,14 @@ from millrace.llm.chat import ChatTemplate, format_conversations, loss_text
 from millrace.llm.decontamination import Decontamination
 from millrace.llm.line_dedup import LineDedup
 from millrace.llm.near_dedup import NearDedup
+from millrace.llm.perplexity_filter import PerplexityFilter
 from millrace.llm.quality_rules import QualityRules
 from millrace.llm.scratch import configure
+from millrace.llm.substring_dedup import SubstringDedup
 from millrace.llm.tokenization import Tokenizer
 from millrace.llm.url_filter import Rule, UrlFilter
 from millrace.llm.warc import WarcWriter, read_warc
-from millrace.operators.frames import evaluate_once
+from millrace.operators.frames import MAX_BROADCAST_BYTES, broadcast_if_small, evaluate_once
 from millrace.session import work_folder
 
 URL_RULES = (
@@ -64,6 +66,14 @@ def chat_round_trip(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -
     )
 
 
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a model of those that are labelled as good and not toxic."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    good = labels.where("quality = 1 and toxic = 0").select("doc_id")
+    trusted = docs.join(broadcast_if_small(good, MAX_BROADCAST_BYTES // 16), "doc_id", "left_semi")
+    return PerplexityFilter().report(docs, trusted)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode all documents."""
     tokens = Tokenizer(spark).round_trip(read_table(spark, data_dir, "documents"))
@@ -91,6 +101,18 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("doc_id", "n_lines", _count(F.size("removed_lines"), "n_removed"), "text")
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur more than once."""
+    report = SubstringDedup().report(read_table(spark, data_dir, "documents"))
+    return evaluate_once(report, kept=F.col("kept")).select(
+        "doc_id",
+        "n_bytes",
+        _count(F.col("n_bytes") - F.length("kept"), "n_removed"),
+        _count(F.size("spans"), "n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of each document, and whether they are usual enough to keep it."""
     report = QualityRules().report(read_table(spark, data_dir, "documents"))

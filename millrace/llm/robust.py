@@ -19,7 +19,8 @@ from millrace.llm.scratch import Scratch
 from millrace.operators.frames import MAX_BROADCAST_BYTES
 
 # Rows are ranked by histograms whose bins are this fine, which needs no sort and merges exactly.
-_BINS_PER_UNIT = 32
+_BINS_PER_UNIT = 16
+# The steps end when none lowers a log determinant by more than this per dimension.
 _CONVERGED = 0.01
 _REWEIGHTING_LEVEL = 0.975
 
@@ -45,21 +46,23 @@ class MinimumCovariance:
 
     def distances(self, vectors: DataFrame, training: DataFrame, scratch: Scratch) -> DataFrame:
         """Add the squared Mahalanobis ``distance``. It is null for cohorts without training rows."""
-        fit = scratch.write(self._around_medians(training))
+        size = len(self.floors)
+        # The bin on the border counts in part, so that the subset always has exactly its share.
+        closest = f"greatest(0, least(1, ({self.support} - below) / share))"
+        fit = scratch.write(self._around_medians(training).withColumn("log_det", F.lit(math.inf)))
         for _ in range(self.max_steps):
             bins = self._histogram(self._measured(training, fit, scratch))
-            earlier, fit = fit, scratch.write(self._estimate(bins, f"below < {self.support}"))
-            change = F.abs(fit["log_det"] - earlier["log_det"])
-            settled = fit.join(earlier, "cohort").where(change > _CONVERGED).isEmpty()
+            earlier, fit = fit, scratch.write(self._estimate(bins, closest))
+            gain = earlier["log_det"] - fit["log_det"]
+            settled = fit.join(earlier, "cohort").where(gain > size * _CONVERGED).isEmpty()
             scratch.drop(earlier)
             if settled:
                 break
 
         # The tightest subset understates the scatter. Estimate it again from all rows that are
         # regular once distances are scaled to have the median that normal data would have.
-        size = len(self.floors)
         scale = f"greatest(1, median / {chi_square_quantile(0.5, size)})"
-        regular = f"nearest <= {scale} * {chi_square_quantile(_REWEIGHTING_LEVEL, size)}"
+        regular = f"int(nearest <= {scale} * {chi_square_quantile(_REWEIGHTING_LEVEL, size)})"
         bins = self._histogram(self._measured(training, fit, scratch))
         return self._measured(vectors, scratch.write(self._estimate(bins, regular)), scratch)
 
@@ -82,19 +85,26 @@ class MinimumCovariance:
         """Moments by cohort and bin of distance, the share of rows ``below`` each, and the median."""
         sums = [f"sum(x[{i}]) as sum_{i}" for i in range(len(self.floors))]
         sums += [f"sum(x[{i}] * x[{j}]) as sum_{i}_{j}" for i, j in self._pairs()]
-        bins = measured.groupBy("cohort", F.floor(F.log1p("distance") * _BINS_PER_UNIT).alias("bin"))
-        bins = bins.agg(*map(F.expr, ["count(*) as size", "min(distance) as nearest", *sums]))
+        rank = F.floor(F.log(F.col("distance") + 0.01) * _BINS_PER_UNIT).alias("bin")
+        sums += ["count(*) as size", "min(distance) as nearest"]
         cohort = Window.partitionBy("cohort")
-        below = (F.sum("size").over(cohort.orderBy("bin")) - F.col("size")) / F.sum("size").over(cohort)
-        median = F.max(F.when(F.col("below") <= 0.5, F.col("nearest"))).over(cohort)
-        return bins.withColumn("below", below).withColumn("median", median)
-
-    def _estimate(self, bins: DataFrame, chosen: str) -> DataFrame:
-        moments = [f"sum(sum_{i}) / sum(size) as mean_{i}" for i in range(len(self.floors))]
-        moments += [f"sum(sum_{i}_{j}) / sum(size) as raw_{i}_{j}" for i, j in self._pairs()]
+        return (
+            measured.groupBy("cohort", rank)
+            .agg(*map(F.expr, sums))
+            .withColumn("share", F.col("size") / F.sum("size").over(cohort))
+            .withColumn("below", F.sum("share").over(cohort.orderBy("bin")) - F.col("share"))
+            .withColumn("median", F.max(F.expr("if(below <= 0.5, nearest, null)")).over(cohort))
+        )
+
+    def _estimate(self, bins: DataFrame, weight: str) -> DataFrame:
+        def mean(name: str) -> str:
+            return f"sum(weight * {name}) / sum(weight * size)"
+
+        moments = [f"{mean(f'sum_{i}')} as mean_{i}" for i in range(len(self.floors))]
+        moments += [f"{mean(f'sum_{i}_{j}')} as raw_{i}_{j}" for i, j in self._pairs()]
         centred = [f"raw_{i}_{j} - mean_{i} * mean_{j} as cov_{i}_{j}" for i, j in self._pairs()]
-        subsets = bins.where(chosen).groupBy("cohort").agg(*map(F.expr, moments))
-        return self._factored(subsets.selectExpr("*", *centred))
+        subsets = bins.withColumn("weight", F.expr(weight)).groupBy("cohort")
+        return self._factored(subsets.agg(*map(F.expr, moments)).selectExpr("*", *centred))
 
     def _factored(self, moments: DataFrame) -> DataFrame:
         """The means, the Cholesky factor of covariance plus floors, and its log determinant."""
