@@ -138,11 +138,11 @@ class LineDedup:
         pairs = pairs.join(words.toDF("b", "b_words"), "b").join(words.toDF("a", "a_words"), "a")
         longer = "greatest(length(array_join(a_words, ' ')), length(array_join(b_words, ' ')))"
         allowed = F.expr(f"cast(floor({longer} * (1 - {self.min_similarity:f}BD)) as int)")
-        similar = _within_edits(F.col("a_words"), F.col("b_words"), allowed)
+        similar = within_edits(F.col("a_words"), F.col("b_words"), allowed)
         return evaluate_once(pairs, similar=similar).where("similar")
 
 
-def _within_edits(left: Column, right: Column, allowed: Column) -> Column:
+def within_edits(left: Column, right: Column, allowed: Column) -> Column:
     """Whether two lists of words, joined by spaces, have an edit distance of ``allowed`` or less.
 
     The full comparison takes quadratic time. It is not needed if retyping the words that differ
