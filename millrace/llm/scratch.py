@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from itertools import accumulate
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,10 @@ from millrace import session, storage
 # Python workers get texts a few megabytes at a time, however long the documents are.
 _ARROW_BATCH_BYTES = "4m"
 
+# A table of at most this size is read by one task, so that work on it alone needs no shuffle.
+# The late steps of an iteration have only a few rows left, however large the input was.
+_ONE_TASK_BYTES = 1 << 20
+
 _WHILE_WRITING = {
     # Once a table is written, the shuffle files that led to it only take up disk.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -50,6 +55,8 @@ class Scratch:
         with session.temporary_settings(self._spark, _WHILE_WRITING):
             frame.write.parquet(location, compression=compression)
         table = self._spark.read.schema(frame.schema).parquet(location)
+        if all(size <= _ONE_TASK_BYTES for size in accumulate(storage.file_sizes(location))):
+            table = table.coalesce(1)
         self._tables[table] = location
         return table
 
