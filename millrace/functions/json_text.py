@@ -21,13 +21,15 @@ from millrace.functions.columns import bind
 # A JSON string. The first alternative is a much faster way through those without escaped quotes.
 STRING = r'(?>"(?>[^"]*)(?<!\\)"|"[^"\\]*(?:\\.[^"\\]*)*+")'
 
-# Objects nested deeper than this are split by the parser instead, which respells their numbers.
-_VERBATIM_DEPTH = 12
+_TOKEN = rf'{STRING}|[^"\[\]{{}},:]+|.'
+
+# Values up to this depth are cut out by one pattern. Deeper ones need a slower walk over tokens.
+_PATTERN_DEPTH = 12
 
 
 def _value_pattern() -> str:
     nested = "(?!)"
-    for _ in range(_VERBATIM_DEPTH):
+    for _ in range(_PATTERN_DEPTH):
         nested = rf'[\[{{](?:{STRING}|[^"\[\]{{}}]+|{nested})*+[\]}}]'
     return rf"(?>{STRING}|[\w.+-]+|{nested})"
 
@@ -40,15 +42,39 @@ def members(text: Column) -> Column:
     """The members of a JSON object, or null for any other JSON value."""
 
     def assemble(parts: Column) -> Column:
-        parsed = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
-        respelled = F.transform_values(parsed, lambda _, value: F.to_json(value))
         is_complete = F.size(parts[0]) == F.size(parts[1])
-        return F.when(is_complete, F.map_from_arrays(parts[0], parts[1])).otherwise(respelled)
+        return F.when(is_complete, F.map_from_arrays(parts[0], parts[1])).when(
+            parts[0].isNotNull(), F.map_from_arrays(parts[0], _values_at_any_depth(text))
+        )
 
     names, values = F.json_object_keys(text), F.regexp_extract_all(text, F.lit(_MEMBER))
     return bind(F.array(names, values), assemble)
 
 
+def _values_at_any_depth(text: Column) -> Column:
+    """The texts of an object's values: what lies between its own colons, commas and last brace."""
+
+    def between_marks(tokens: Column) -> Column:
+        def step(state: Column, token: Column) -> Column:
+            depth, passed, marks = state["depth"], state["passed"] + 1, state["marks"]
+            is_mark = (depth == 1) & token.isin(":", ",", "}")
+            deeper = token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+            marks = F.when(is_mark, F.array_append(marks, passed)).otherwise(marks)
+            return F.struct((depth + deeper).alias("depth"), passed.alias("passed"), marks.alias("marks"))
+
+        def values(state: Column) -> Column:
+            def value(colon: Column, index: Column) -> Column:
+                own = F.slice(tokens, colon + 1, F.get(state["marks"], 2 * index + 1) - colon - 1)
+                return F.btrim(F.array_join(own, ""), F.lit(" \t\r\n"))
+
+            return F.transform(F.filter(state["marks"], lambda _, index: index % 2 == 0), value)
+
+        start = F.expr("struct(0 as depth, 0 as passed, cast(array() as array<int>) as marks)")
+        return F.aggregate(tokens, start, step, values)
+
+    return bind(F.regexp_extract_all(text, F.lit(_TOKEN), 0), between_marks)
+
+
 def member(text: Column, name: str) -> Column:
     """The JSON text of one member of an object.
 

@@ -86,7 +86,7 @@ def dlq_replay(lines: DataFrame) -> DataFrame:
     message = json_values.member(F.col("json"), "message")
     attempts = F.coalesce(json_values.integer(message, RETRY_COUNT), F.lit(0))
     retry_count = F.when(json_values.is_object(message), F.try_add(attempts, F.lit(1)))
-    error = F.to_json(json_values.member(F.col("json"), "error_message"))
+    error = F.when(json_values.is_object(message), json_text.member(F.col("line"), "error_message"))
     marks = json_text.object_of(
         {LAST_ERROR: F.coalesce(error, F.lit("null")), RETRY_COUNT: retry_count.cast("string")}
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.codecs.json_signature import object_signature
 from millrace.functions import json_text, json_values
+from millrace.functions.binary import utf8_repaired
 from millrace.functions.columns import column, columns, first_text, is_true
 from millrace.operators.failures import fail_when, parse_objects, split, tracked
 from millrace.operators.frames import broadcast_if_small, evaluate_once
@@ -39,17 +39,6 @@ _PROPERTY_TYPES = (
 _STRING_VALUE = rf'\G((?:[^"]+|{json_text.STRING}\s*+:)*+){json_text.STRING}'
 _NUMBER_VALUE = rf'\G((?:[^"\d-]+|{json_text.STRING})*+)-?\d++([.eE]?)[\deE+-]*+'
 
-_SCALAR_SIGNATURES = {
-    type(None): "NULL_VALUE",
-    bool: "BOOLEAN_VALUE",
-    str: "STRING_VALUE",
-    int: "INTEGER_VALUE",
-    float: "DOUBLE_VALUE",
-}
-
-# Spark parses up to 1000 levels of JSON, and a signature takes a few Python frames per level.
-_RECURSION_NEEDED = 5000
-
 
 @dataclass(frozen=True)
 class Selection:
@@ -145,32 +134,23 @@ def rows_to_entities(rows: DataFrame, key_column: str, kind: str, namespace: str
 
 
 def schema_census(documents: DataFrame) -> DataFrame:
-    """Count valid JSON documents in ``text`` by ``kind`` and recursive type ``signature``.
+    """Count the JSON objects in ``text`` by ``kind`` and recursive type ``signature``.
 
     Documents are first reduced to outlines without values, and counted. Only the far fewer
-    distinct outlines go to Python to be put into canonical order.
+    distinct outlines go to Python to be put into canonical order. Texts that Spark's parser has
+    refused go there whole, since they may be valid and merely too deep or too large for it.
     """
 
     def signatures(outlines: pa.Array) -> pa.Array:
-        sys.setrecursionlimit(max(sys.getrecursionlimit(), _RECURSION_NEEDED))
-        texts = (_signature(json.loads(outline)) for outline in outlines.to_pylist())
-        return pa.array([text.encode(errors="replace") for text in texts], pa.string())
+        texts = map(object_signature, outlines.to_pylist())
+        return pa.array([text and text.encode(errors="replace") for text in texts], pa.string())
 
     # Strings become empty, and numbers become 10, 1.0 or 1e0.
     without_strings = F.regexp_replace("text", _STRING_VALUE, '$1""')
     outline = F.regexp_replace(without_strings, _NUMBER_VALUE, r"$1\1$2\0")
-    outlines = documents.groupBy("kind", outline.alias("outline")).count()
-    signed = outlines.withColumn("signature", F.arrow_udf(signatures, "string")("outline"))
-    return signed.groupBy("kind", "signature").agg(F.sum("count").alias("entity_count"))
-
-
-def _signature(value: object) -> str:
-    """Objects keep their sorted names; arrays keep their elements' distinct signatures."""
-    if isinstance(value, dict):
-        quoted = {name: json.dumps(name, ensure_ascii=False) for name in sorted(value)}
-        return (
-            "{" + ",".join([f"{quoted[name]}:{_signature(value[name])}" for name in quoted]) + "}"
-        )
-    if isinstance(value, list):
-        return "[" + ",".join(sorted({_signature(item) for item in value})) + "]"
-    return json.dumps(_SCALAR_SIGNATURES[type(value)])
+    outline = F.when(F.col("failure").isNull(), outline).otherwise(utf8_repaired(F.col("text")))
+    outlines = tracked(documents).groupBy("kind", outline.alias("outline")).count()
+    signature = F.arrow_udf(signatures, "string").asNondeterministic()("outline")
+    signed = outlines.dropna(subset="outline").withColumn("signature", signature)
+    counted = signed.dropna(subset="signature").groupBy("kind", "signature")
+    return counted.agg(F.sum("count").alias("entity_count"))

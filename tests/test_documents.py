@@ -70,11 +70,12 @@ def test_columns_may_be_named_like_the_working_columns_of_a_load(spark, scratch)
     assert scratch.stored() == [(1,) * len(names)]
 
 
-def test_signatures_reach_as_deep_as_spark_parses(spark, scratch):
+@pytest.mark.parametrize("pairs", [490, 2500])
+def test_signatures_reach_any_depth(spark, scratch, pairs):
     def nested(innermost):
-        return '{"a":[' * 490 + innermost + "]}" * 490
+        return '{"a":[' * pairs + innermost + "]}" * pairs
 
-    documents.count_entity_schemas(
-        spark, scratch.frame(ENTITY, ("", "a", "x", nested("-1E+2"))), scratch.path("out")
-    )
+    bodies = [nested("-1E+2"), nested("01"), nested("1,"), nested("1") + "}", f"[{nested('1')}]"]
+    entities = scratch.frame(ENTITY, *[("", "a", str(at), body) for at, body in enumerate(bodies)])
+    documents.count_entity_schemas(spark, entities, scratch.path("out"))
     assert rows(spark.read.json(scratch.path("out")), "schema") == [nested('"DOUBLE_VALUE"')]
