@@ -9,7 +9,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from functools import partial
-from typing import BinaryIO
+from typing import Any, BinaryIO
 
 from millrace.storage import CHUNK_BYTES, read_chunks
 
@@ -47,6 +47,21 @@ def _inflate(source: BinaryIO) -> Iterator[bytes]:
         if not pending and not content and not inflater.eof:
             raise EOFError("the compressed data ends early")
         yield content
+    if inflater.unused_data or source.read(1):
+        raise ValueError("other bytes follow the compressed data")
+
+
+def _bunzip(source: BinaryIO) -> Iterator[bytes]:
+    """All streams of a file. Python's own reader would ignore a later one that is damaged."""
+    pending = source.read(CHUNK_BYTES)
+    while pending:
+        stream = bz2.BZ2Decompressor()
+        while not stream.eof:
+            if stream.needs_input and not (pending := pending or source.read(CHUNK_BYTES)):
+                raise EOFError("the compressed data ends early")
+            yield stream.decompress(pending, CHUNK_BYTES)
+            pending = b""
+        pending = stream.unused_data or source.read(CHUNK_BYTES)
 
 
 def _unzip(source: BinaryIO) -> Iterator[bytes]:
@@ -58,15 +73,47 @@ def _unzip(source: BinaryIO) -> Iterator[bytes]:
 # The codecs that can be read, by file extension.
 DECOMPRESSORS = {
     ".gz": lambda source: read_chunks(gzip.GzipFile(fileobj=source, mode="rb")),
-    ".bz2": lambda source: read_chunks(bz2.BZ2File(source)),
+    ".bz2": _bunzip,
     ".deflate": _inflate,
     ".zip": _unzip,
 }
 
 
+class MalformedError(ValueError):
+    """A file is not complete, valid data of its codec."""
+
+
+class _WatchedFile:
+    """Remembers a failure of the storage, since codecs raise ``OSError`` for bad data too."""
+
+    def __init__(self, source: BinaryIO) -> None:
+        self._source = source
+        self.error: OSError | None = None
+
+    def read(self, size: int | None = None) -> bytes:
+        try:
+            return self._source.read(size)
+        except OSError as error:
+            self.error = error
+            raise
+
+    def __getattr__(self, name: str) -> Any:
+        return getattr(self._source, name)
+
+
 def decompress(source: BinaryIO, extension: str) -> Iterator[bytes]:
-    """The content of a compressed file. Raises, possibly midway, unless all of it is valid."""
+    """The content of a compressed file.
+
+    Raises ``MalformedError``, possibly midway, unless all of it is valid. Errors of the storage
+    pass unchanged, because another attempt may succeed.
+    """
     if not source.read(1):
-        raise EOFError("the file is empty")
+        raise MalformedError("the file is empty")
     source.seek(0)
-    return DECOMPRESSORS[extension](source)
+    watched = _WatchedFile(source)
+    try:
+        yield from DECOMPRESSORS[extension](watched)
+    except MemoryError:
+        raise
+    except Exception as error:
+        raise watched.error or MalformedError(str(error)) from None

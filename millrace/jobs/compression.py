@@ -2,23 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from millrace import storage
 from millrace.arguments import check_choice
-from millrace.codecs.compression import DECOMPRESSORS, EXTENSIONS, compress, decompress
+from millrace.codecs.compression import (
+    DECOMPRESSORS,
+    EXTENSIONS,
+    MalformedError,
+    compress,
+    decompress,
+)
 from millrace.operators.failures import fail_when, split
-from millrace.operators.frames import spread
-from millrace.operators.transforms import apply_guarded
+from millrace.operators.frames import spread, union_inputs
 from millrace.sinks.files import write_failure_list
 from millrace.sources.listing import list_files
 from millrace.sources.patterns import FilePattern
 
+Recode = Callable[[BinaryIO, BinaryIO, str], None]
+
+_OUTCOME = pa.schema(
+    {
+        "file_path": pa.string(),
+        "out_name": pa.string(),
+        "out_bytes": pa.int64(),
+        "step": pa.string(),
+        "error": pa.string(),
+    }
+)
+
 
 def compress_files(
     spark: SparkSession, pattern: str, output: str, failure_file: str, codec: str = "gzip"
@@ -30,14 +51,12 @@ def compress_files(
     check_choice("the codec", codec, EXTENSIONS)
     files = FilePattern.parse(pattern)
     out_name = F.concat("file_path", F.lit(EXTENSIONS[codec]))
-    return _rewrite(
-        list_files(spark, files, hidden=True).withColumn("out_name", out_name),
-        lambda source, target, path: compress(source, target, codec, path.rpartition("/")[2]),
-        "unreadable",
-        files.root,
-        output,
-        failure_file,
-    )
+    planned = list_files(spark, files, markers=True).withColumn("out_name", out_name)
+
+    def recode(source: BinaryIO, target: BinaryIO, path: str) -> None:
+        compress(source, target, codec, path.rpartition("/")[2])
+
+    return _reported(_rewrite(planned, recode, files.root, output), failure_file)
 
 
 def decompress_files(
@@ -45,54 +64,70 @@ def decompress_files(
 ) -> DataFrame:
     """Decompress each file by its extension, which the output loses unless it gets a ``suffix``.
 
-    Returns what ``compress_files`` does. A file fails as 'unknown_extension' or as 'malformed'.
+    Returns what ``compress_files`` does. A file fails as 'unknown_extension', as 'malformed', or as
+    'name_clash' if a valid file with a lesser path has the same output. Errors of the storage fail
+    the task, which Spark retries.
     """
     files = FilePattern.parse(pattern)
-    last_extension = r"\.[^./]*\z"
+    last_extension = r"\.[^./]*\z" if suffix else r"(?<=[^/])\.[^./]*\z"
     is_known = F.regexp_extract("file_path", last_extension, 0).isin(*DECOMPRESSORS)
     if suffix:
         out_name = F.concat("file_path", F.lit(suffix))
     else:
         out_name = F.regexp_replace("file_path", last_extension, "")
     reason = F.when(~is_known, f"the name ends in none of {', '.join(DECOMPRESSORS)}")
-    return _rewrite(
-        fail_when(list_files(spark, files, hidden=True), "unknown_extension", reason).withColumn(
-            "out_name", out_name
-        ),
-        lambda source, target, path: target.writelines(
-            decompress(source, path[path.rindex(".") :])
-        ),
-        "malformed",
-        files.root,
-        output,
-        failure_file,
-    )
-
-
-def _rewrite(
-    files: DataFrame,
-    recode: Callable[[BinaryIO, BinaryIO, str], None],
-    step: str,
-    root: str,
-    output: str,
-    failure_file: str,
-) -> DataFrame:
-    def rewrite_file(names: dict[str, str]) -> int:
-        with (
-            storage.open_file(storage.join(root, names["file_path"])) as source,
-            storage.create_file(storage.join(output, names["out_name"])) as target,
-        ):
-            recode(source, target, names["file_path"])
-            return target.tell()
-
-    storage.make_folder(output)
-    tasks = spread(files).withColumn("names", F.struct("file_path", "out_name"))
-    results = apply_guarded(tasks, step, rewrite_file, "names", T.LongType())
-    outcome = results.select(
-        "file_path",
-        F.when(F.col("failure").isNull(), F.col("out_name")).alias("out_name"),
-        F.col("result").alias("out_bytes"),
-        "failure",
-    ).checkpoint()
+    listing = list_files(spark, files, markers=True).select("file_path")
+    known, unknown = split(fail_when(listing, "unknown_extension", reason))
+
+    def recode(source: BinaryIO, target: BinaryIO, path: str) -> None:
+        target.writelines(decompress(source, path[path.rindex(".") :]))
+
+    rewritten = _rewrite(known.withColumn("out_name", out_name), recode, files.root, output)
+    return _reported(union_inputs(rewritten, unknown), failure_file)
+
+
+def _reported(outcome: DataFrame, failure_file: str) -> DataFrame:
+    outcome = outcome.checkpoint()
     write_failure_list(split(outcome).bad, failure_file)
     return outcome
+
+
+def _rewrite(files: DataFrame, recode: Recode, root: str, output: str) -> DataFrame:
+    """Files with the same ``out_name`` go to one task, in the order of their paths."""
+    write_first = partial(_write_first_valid, recode, root, storage.make_folder(output))
+
+    def rewrite_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for out_name, rivals in groupby(rows, itemgetter("out_name")):
+            outcomes = write_first(out_name, map(itemgetter("file_path"), rivals))
+            yield pa.RecordBatch.from_pylist(list(outcomes), _OUTCOME)
+
+    tasks = spread(files, "out_name").sortWithinPartitions("out_name", "file_path")
+    results = tasks.mapInArrow(rewrite_files, from_arrow_schema(_OUTCOME))
+    return fail_when(results, F.col("step"), F.col("error")).drop("step", "error")
+
+
+def _write_first_valid(
+    recode: Recode, root: str, output: str, out_name: str, paths: Iterable[str]
+) -> Iterator[dict]:
+    winner = None
+    for path in paths:
+        try:
+            source = storage.open_file(storage.join(root, path))
+        except (FileNotFoundError, PermissionError) as error:
+            yield {"file_path": path, "step": "unreadable", "error": str(error)}
+            continue
+        # Once the name is taken, a file is only checked.
+        sink = pa.MockOutputStream() if winner else storage.create_file(storage.join(output, out_name))
+        try:
+            with source, sink as target:
+                recode(source, target, path)
+                size = target.tell()
+        except MalformedError as error:
+            yield {"file_path": path, "step": "malformed", "error": str(error)}
+            continue
+        if winner:
+            yield {"file_path": path, "step": "name_clash", "error": f"{winner} has the same output"}
+        else:
+            winner = path
+            yield {"file_path": path, "out_name": out_name, "out_bytes": size}

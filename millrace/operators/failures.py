@@ -39,7 +39,7 @@ def tracked(records: DataFrame) -> DataFrame:
 
 
 def fail_when(
-    records: DataFrame, step: str, reason: Column, trace: Column | None = None
+    records: DataFrame, step: str | Column, reason: Column, trace: Column | None = None
 ) -> DataFrame:
     """Fail the records for which ``reason`` is not null."""
     details = F.struct(F.lit(step), reason, F.lit(None) if trace is None else trace).cast(_FAILURE)

@@ -104,11 +104,19 @@ def unzip(content):
     return b"".join(map(archive.read, archive.infolist()))
 
 
+def streams(decompressor, content, several=True):
+    stream = decompressor()
+    first = stream.decompress(content)
+    if not stream.eof or (stream.unused_data and not several):
+        raise EOFError
+    return first + (stream.unused_data and streams(decompressor, stream.unused_data))
+
+
 def unpacked(data):
     codecs = {
         "gz": gzip.decompress,
-        "bz2": bz2.decompress,
-        "deflate": zlib.decompress,
+        "bz2": lambda content: streams(bz2.BZ2Decompressor, content),
+        "deflate": lambda content: streams(zlib.decompressobj, content, several=False),
         "zip": unzip,
     }
     for path, content in data.files("packed/").items():
@@ -125,12 +133,12 @@ def unpacked(data):
 
 @model_of(files)
 def decompress_files(data):
-    for path, outcome, content in unpacked(data):
-        output = (
-            path.removeprefix("packed/").rpartition(".")[0],
-            len(content),
-            hashlib.md5(content).hexdigest(),
-        )
+    owners = {}
+    for path, outcome, content in sorted(unpacked(data)):
+        target = path.removeprefix("packed/").rpartition(".")[0]
+        if outcome == "ok" and owners.setdefault(target, path) != path:
+            outcome = "name_clash"
+        output = target, len(content), hashlib.md5(content).hexdigest()
         yield path, outcome, *(output if outcome == "ok" else [None] * 3)
 
 
