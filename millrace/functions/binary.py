@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import matching
 
 _BASE64 = r"(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}(?:==)?|[A-Za-z0-9+/]{3}=?)?"
-_SHA256_BLOCK = 64
 
 
 def utf8_or_null(content: Column) -> Column:
@@ -42,12 +39,3 @@ def ieee_bytes(number: Column, width: int) -> Column:
     owner, method = ("Float", "floatToIntBits") if width == 4 else ("Double", "doubleToLongBits")
     bits = F.java_method(F.lit(f"java.lang.{owner}"), F.lit(method), number)
     return F.when(number.isNotNull(), big_endian(bits, width))
-
-
-def hmac_sha256(text: Column, secret: bytes) -> Column:
-    """The keyed digest of RFC 2104, in lower-case hex."""
-    key = hashlib.sha256(secret).digest() if len(secret) > _SHA256_BLOCK else secret
-    key = key.ljust(_SHA256_BLOCK, b"\0")
-    inner_key, outer_key = (F.lit(bytes(byte ^ pad for byte in key)) for pad in (0x36, 0x5C))
-    inner = F.sha2(F.concat(inner_key, text.cast("binary")), 256)
-    return F.sha2(F.concat(outer_key, F.unhex(inner)), 256)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hmac
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.functions.binary import hmac_sha256
 from millrace.functions.columns import bind, first_text, full_match
 
 Rule = Callable[[Column], Column]
@@ -50,13 +51,32 @@ def tokenize(secret: bytes, digits_only: bool = False) -> Rule:
     """
     if not secret:
         raise ValueError("tokens need a secret")
+    return _Tokens(secret, digits_only)
 
-    def rule(text: Column) -> Column:
-        if digits_only:
-            text = F.regexp_replace(text, "[^0-9]+", "")
-        return hmac_sha256(F.nullif(text, F.lit("")), secret)
 
-    return rule
+@dataclass(frozen=True)
+class _Tokens:
+    """HMAC-SHA-256 in hex. Python computes it, as a secret in an expression would show in plans."""
+
+    secret: bytes = field(repr=False)
+    digits_only: bool
+
+    def __call__(self, text: Column) -> Column:
+        return self.each(F.array(text))[0]
+
+    def each(self, texts: Column) -> Column:
+        """The tokens of an array of texts, for which Spark cannot call Python one by one."""
+
+        def token(content: bytes | None) -> str | None:
+            return hmac.digest(self.secret, content, "sha256").hex() if content else None
+
+        def tokens(lists: pa.Array) -> pa.Array:
+            digests = [list(map(token, contents or [])) for contents in lists.to_pylist()]
+            return pa.array(digests, pa.list_(pa.string()))
+
+        if self.digits_only:
+            texts = F.transform(texts, lambda text: F.regexp_replace(text, "[^0-9]+", ""))
+        return F.arrow_udf(tokens, "array<string>")(texts.cast("array<binary>"))
 
 
 @dataclass(frozen=True)
@@ -92,15 +112,28 @@ class Inspection:
 
     def replace(self, text: Column, findings: Column) -> Column:
         """The text with its ``findings`` replaced."""
-
-        def followed_by_replacement(before: Column, finding: Column) -> Column:
-            kind, span = finding["kind"], finding["span"]
-            ruled = [F.when(kind == name, rule(span)) for name, rule in self.rules.items()]
+        kinds, spans = findings["kind"], findings["span"]
+        ruled = [
+            rule.each(spans) if isinstance(rule, _Tokens) else F.transform(spans, _one_argument(rule))
+            for rule in self.rules.values()
+        ]
+        options = F.arrays_zip(*[part.alias(str(at)) for at, part in enumerate([kinds, *ruled])])
+
+        def followed_by_replacement(before: Column, option: Column) -> Column:
+            kind = option["0"]
+            chosen = [F.when(kind == name, option[str(at)]) for at, name in enumerate(self.rules, 1)]
             label = F.concat(F.lit("["), kind, F.lit("]"))
-            return F.concat_ws("", before, F.coalesce(*ruled, label))
+            return F.concat_ws("", before, F.coalesce(*chosen, label))
 
-        pieces = F.zip_with(F.split(text, self._pattern), findings, followed_by_replacement)
+        pieces = F.zip_with(F.split(text, self._pattern), options, followed_by_replacement)
         return F.when(F.size(findings) > 0, F.array_join(pieces, "")).otherwise(text)
 
     def __call__(self, text: Column) -> Column:
+        if any(isinstance(rule, _Tokens) for rule in self.rules.values()):
+            return self.replace(text, self.findings(text))
         return bind(self.findings(text), lambda findings: self.replace(text, findings))
+
+
+def _one_argument(rule: Rule) -> Rule:
+    """Spark would pass an index too to a function that can take a second argument."""
+    return lambda text: rule(text)

@@ -3,6 +3,7 @@ import csv
 import hmac
 import io
 import json
+import re
 import struct
 from datetime import date
 from decimal import Decimal
@@ -223,6 +224,27 @@ def test_tokens_are_standard_keyed_digests(scratch, secret):
     ) == [token, None]
 
 
+def test_no_plan_depends_on_the_token_secret(spark, capsys):
+    def plan(secret):
+        spark.range(1).select(privacy.tokenize(secret)(F.col("id").cast("string"))).explain(True)
+        return re.sub(r"#\d+", "", capsys.readouterr().out)
+
+    assert plan(b"one made-up secret") == plan(b"another")
+
+
+def test_findings_can_become_tokens(scratch):
+    inspection = privacy.Inspection(rules={"IP_ADDRESS": privacy.tokenize(b"made up")})
+    token = hmac.new(b"made up", b"192.0.2.1", "sha256").hexdigest()
+    cleaned = scratch.evaluate(inspection, "192.0.2.1, a@example.org", "none", None)
+    assert cleaned == [f"{token}, [EMAIL_ADDRESS]", "none", None]
+
+
+def test_members_keep_their_text_at_any_depth(scratch):
+    values = {"a": "2.0", "b}": "[ " * 300 + '"]\\",:"' + "]" * 300, "c": '{"z":1, "a":1E2}'}
+    text = " { " + " , ".join(f'"{name}" : {value}' for name, value in values.items()) + " } "
+    assert scratch.evaluate(json_text.members, text) == [values]
+
+
 def test_inspection_replaces_only_the_findings(scratch):
     cases = {
         "Write to zoë.a@mail.example.com.": "Write to [EMAIL_ADDRESS].",
