@@ -24,7 +24,7 @@ from millrace.operators.entities import (
     rows_to_entities,
     schema_census,
 )
-from millrace.operators.failures import decode_text, parse_objects, split, split_once
+from millrace.operators.failures import decode_text, parse_objects, split_once
 from millrace.operators.frames import cached
 from millrace.operators.merges import ChangeOrder, delete_by_key
 from millrace.operators.messages import message_to_document
@@ -39,7 +39,7 @@ from millrace.sources.messages import Topic, messages_to_parse
 from millrace.sources.tables import Source, read_table
 from millrace.sources.text import read_text
 from millrace.streaming.runs import Batch, StreamRun
-from millrace.tables import KeyedTable, Table
+from millrace.tables import Table
 
 UNKNOWN_YEAR = 1900
 
@@ -69,7 +69,7 @@ def _upsert_unique(
         cached(entities) as parsed,
         split_once(reject_duplicate_keys(parsed, ENTITY_KEY)) as (good, bad),
     ):
-        KeyedTable(store.location, ENTITY_KEY).upsert(good.drop("original"), action_column)
+        store.keyed(ENTITY_KEY).upsert(good.drop("original"), action_column)
         rejected = bad.select("original", F.col("failure.step").alias("reason"), "failure.error")
         append_files(rejected, error_path, "json")
 
@@ -179,7 +179,7 @@ def delete_entities(
 ) -> None:
     """Delete the selected entities, sparing those for which the filter returns nothing."""
     with cached(_selected(spark, store, selection, user_filter).select(ENTITY_KEY)) as doomed:
-        KeyedTable(store.location, ENTITY_KEY).update(
+        store.keyed(ENTITY_KEY).update(
             doomed, lambda stored: delete_by_key(stored, doomed, ENTITY_KEY)
         )
 
@@ -188,7 +188,7 @@ def count_entity_schemas(
     spark: SparkSession, store: Source, output: str, selection: Selection = Selection()
 ) -> None:
     """Write one JSON line of ``kind``, ``schema`` and ``count`` per type signature."""
-    census = schema_census(split(selection.of(read_table(spark, store))).good)
+    census = schema_census(selection.of(read_table(spark, store)))
     line = F.struct(
         "kind", F.col("signature").alias("schema"), F.col("entity_count").alias("count")
     )

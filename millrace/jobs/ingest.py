@@ -16,7 +16,7 @@ from millrace.codecs.protobuf import MessageType
 from millrace.jobs.compression import decompress_files
 from millrace.operators.dead_letters import dead_letter_messages
 from millrace.operators.failures import count_outcomes, decode_text, split_once
-from millrace.operators.frames import broadcast_if_small, cached, local_frame, spread
+from millrace.operators.frames import broadcast_if_small, cached, frozen, local_frame, spread
 from millrace.operators.messages import decode_avro_messages, decode_proto_messages
 from millrace.operators.rows import json_to_rows
 from millrace.operators.transforms import Transform, apply_failsafe_udf
@@ -257,9 +257,7 @@ def notified_files_to_table(
     error_table(table).create(files.schema)
 
     def read_files(rows: DataFrame, batch: Batch) -> None:
-        checked = (
-            spread(rows).withColumn("found", file_exists(folder, F.col("file_path"))).checkpoint()
-        )
+        checked = frozen(spread(rows).withColumn("found", file_exists(folder, F.col("file_path"))))
         found = checked.where("found").drop("found")
         with cached(read_listed_text(found, folder)) as lines:
             numbered = number_lines(lines).select("file_path", "line_no", "line")

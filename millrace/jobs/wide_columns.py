@@ -10,8 +10,10 @@ import time
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from millrace.arguments import check_choice
+from millrace.functions.columns import column
 from millrace.operators.cells import (
     CELL_KEY,
     MAX_CELLS_PER_WRITE,
@@ -22,11 +24,14 @@ from millrace.operators.cells import (
     rows_to_cells,
     wide_rows_to_mutations,
 )
+from millrace.operators.entities import reject_duplicate_keys
+from millrace.operators.failures import split
 from millrace.operators.frames import fill_cores
 from millrace.sinks.files import write_avro, write_parquet
+from millrace.sinks.loads import error_table
 from millrace.sources.formats import read_wide_rows
 from millrace.sources.tables import Source, read_table
-from millrace.tables import KeyedTable, Table
+from millrace.tables import Table
 
 _BACKUP_FORMATS = ("avro", "parquet")
 
@@ -69,7 +74,7 @@ def wide_row_files_to_cells(
         writes = wide_rows_to_mutations(rows, MAX_CELLS_PER_WRITE).repartition("key", "first")
     else:
         writes = wide_rows_to_mutations(rows)
-    KeyedTable(target.location, CELL_KEY).upsert(mutations_to_cells(writes), action_column)
+    target.keyed(CELL_KEY).upsert(mutations_to_cells(writes), action_column)
 
 
 def collection_table_to_cells(
@@ -84,7 +89,7 @@ def collection_table_to_cells(
     """Migrate a table with lists and maps. ``keys`` is its primary key, partition columns first."""
     rows = fill_cores(read_table(spark, source))
     cells = flatten_to_cells(rows, keys, family, _version(ts_micros), separator)
-    KeyedTable(target.location, CELL_KEY).upsert(cells)
+    target.keyed(CELL_KEY).upsert(cells)
 
 
 def table_to_cells(
@@ -95,8 +100,12 @@ def table_to_cells(
     target: Table,
     ts_micros: int | None = None,
 ) -> None:
-    """Load rows for lookup by key, one text cell per column. Of rows with one key, one is kept."""
-    rows = read_table(spark, source).dropDuplicates([key_column])
-    KeyedTable(target.location, CELL_KEY).upsert(
-        rows_to_cells(rows, key_column, family, _version(ts_micros))
-    )
+    """Load rows for lookup by key, one text cell per column.
+
+    Rows whose key is not unique are left out, and appended to the target's error table.
+    """
+    rows = read_table(spark, source).select(column(key_column).alias("key"), F.struct("*").alias("row"))
+    unique, repeated = split(reject_duplicate_keys(rows, ["key"]))
+    cells = rows_to_cells(unique.select("row.*"), key_column, family, _version(ts_micros))
+    target.keyed(CELL_KEY).upsert(cells)
+    error_table(target).append(repeated.select("row.*"))

@@ -21,7 +21,7 @@ from millrace.sinks.files import WindowedFiles
 from millrace.sources.messages import KeyedLog, Topic, read_keyed_log, read_messages
 from millrace.streaming.event_time import count_per_window
 from millrace.streaming.runs import Batch, StreamRun
-from millrace.tables import KeyedTable, Table
+from millrace.tables import Table
 
 
 def _archive(
@@ -79,7 +79,7 @@ def count_log_windows(
     session = configure(spark.newSession())
     session.conf.set("spark.sql.shuffle.partitions", state_partitions)
     counts = count_per_window(read_keyed_log(session, log, run), policy, window, max_delay)
-    target = KeyedTable(table.location, ["topic", "window_end"])
+    target = table.keyed(["topic", "window_end"])
     target.create(counts.schema)
 
     def store(rows: DataFrame, _: Batch) -> None:

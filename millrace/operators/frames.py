@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import hashlib
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from itertools import chain, islice
@@ -16,11 +17,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from millrace import storage
 from millrace.functions.columns import columns
+from millrace.session import intermediate_location
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_NAMES = 200_000
 
+_FEW_PASSES = 8
 _ROW_GROUP_BYTES = 128 << 20
 _BYTES_WORTH_A_TASK = 128 << 10
 
@@ -69,6 +72,25 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         copy.unpersist()
 
 
+def frozen(frame: DataFrame) -> DataFrame:
+    """Compute a frame now and store it. Unlike a checkpoint, it does not outlast its micro-batch."""
+    location = intermediate_location(frame.sparkSession)
+    frame.write.parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+
+
+def split_by(frame: DataFrame, name: str, values: Collection[str]) -> dict[str, DataFrame]:
+    """The rows for each value of a text column, at the cost of few passes however many there are."""
+    if len(values) <= _FEW_PASSES:
+        return {value: frame.where(F.col(name) == value) for value in values}
+    location = intermediate_location(frame.sparkSession)
+    parts = frame.withColumn("_part", F.sha2(name, 256)).hint("rebalance", "_part")
+    parts.write.parquet(location, partitionBy="_part")
+    reader = frame.sparkSession.read.schema(frame.schema)
+    folders = {value: f"_part={hashlib.sha256(value.encode()).hexdigest()}" for value in values}
+    return {value: reader.parquet(storage.join(location, folders[value])) for value in values}
+
+
 def small_copy(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
     """Compute a narrow lookup now. If it is small, return a copy that is marked for broadcast."""
     head = lookup.limit(max_rows + 1).toArrow()

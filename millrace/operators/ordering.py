@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import column, columns, floor_div
-from millrace.operators.frames import local_frame
+from millrace.operators.frames import frozen, local_frame
 
 _BLOCK_BITS = 12
 LINES_PER_BLOCK = 1 << _BLOCK_BITS
@@ -53,7 +53,7 @@ def max_before(
         places = [*columns(keys), *order]
         ordered = rows.repartitionByRange(*places).sortWithinPartitions(*places)
         block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
-        blocked = ordered.withColumn("_block", block).checkpoint()
+        blocked = frozen(ordered.withColumn("_block", block))
     else:
         blocked = rows.withColumn("_block", block)
 
@@ -86,7 +86,7 @@ def number_rows(rows: DataFrame) -> DataFrame:
     One count per task is fetched and sent back as that task's first number.
     """
     marks = {"_task": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    marked = rows.withColumns(marks).checkpoint()
+    marked = frozen(rows.withColumns(marks))
     per_task = sorted(marked.groupBy("_task").agg(F.min("_id"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in per_task), initial=0)
     shifts = [

@@ -105,7 +105,4 @@ def derive_routes(
         F.when(text_of(placeholder).isNull(), f"no {placeholder} to name a table by")
         for placeholder in placeholders(f"{dataset_template} {table_template}")
     ]
-    too_long = F.when(F.length(F.url_encode("table_name")) > 200, "the table name is too long")
-    return fail_when(
-        records.withColumn("table_name", name), "route", first_text([*unfilled, too_long])
-    )
+    return fail_when(records.withColumn("table_name", name), "route", first_text(unfilled))

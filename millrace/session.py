@@ -38,6 +38,8 @@ TUNING = {
 
 MAX_CONCURRENT_ACTIONS = 30
 
+_PASSING_FOLDER = "millrace.passingFolder"
+
 _prepared: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -101,6 +103,25 @@ def work_folder(spark: SparkSession) -> str:
     return storage.OwnFolder(shared_folder(spark)).location
 
 
+@contextmanager
+def passing_results(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block, such as one micro-batch, when it ends."""
+    context, folder = spark.sparkContext, storage.OwnFolder(shared_folder(spark))
+    outer = context.getLocalProperty(_PASSING_FOLDER)
+    context.setLocalProperty(_PASSING_FOLDER, folder.location)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_PASSING_FOLDER, outer)
+        folder.remove()
+
+
+def intermediate_location(spark: SparkSession) -> str:
+    """An unused location on shared storage, which lasts until the end of ``passing_results``."""
+    parent = spark.sparkContext.getLocalProperty(_PASSING_FOLDER) or shared_folder(spark)
+    return storage.join(parent, f"millrace-{storage.unique_name()}")
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

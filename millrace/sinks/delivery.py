@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
+import pyarrow as pa
+from pyspark.sql import SparkSession
+
 from millrace import storage
+from millrace.operators.frames import for_each_task, local_frame, spread
 from millrace.streaming.runs import Batch
 
 _MOVING_THREADS = 16
 
+# More files than this are moved by tasks. On an object store every move is a copy.
+MAX_DIRECT_MOVES = 500
+
 
 def deliver(
     root: str,
@@ -34,13 +41,24 @@ def deliver(
         if receipt:
             storage.write_json(receipt, attempt)
 
-    def move(name: str) -> str:
-        storage.move(storage.join(staging, attempt, name), storage.join(root, place(name)))
-        return place(name)
+    def move(names: Iterable[str]) -> None:
+        def move_one(name: str) -> None:
+            storage.move(storage.join(staging, attempt, name), storage.join(root, place(name)))
+
+        with ThreadPoolExecutor(_MOVING_THREADS) as pool:
+            list(pool.map(move_one, names))
 
-    written = storage.data_files(storage.join(staging, attempt))
-    with ThreadPoolExecutor(_MOVING_THREADS) as pool:
-        return list(pool.map(move, [name for name, entry in written.items() if entry.size]))
+    def move_in_task(parts: Iterator[pa.RecordBatch]) -> None:
+        move(name for part in parts for name in part["name"].to_pylist())
+
+    entries = storage.data_files(storage.join(staging, attempt))
+    written = [name for name, entry in entries.items() if entry.size]
+    if len(written) <= MAX_DIRECT_MOVES:
+        move(written)
+    else:
+        names = local_frame(SparkSession.active(), zip(written), "name string")
+        for_each_task(spread(names), move_in_task)
+    return list(map(place, written))
 
 
 def partition_value(name: str) -> str:

@@ -18,7 +18,7 @@ from millrace.codecs.avro import AVRO_FORMAT
 from millrace.functions.columns import column
 from millrace.functions.csv_text import cell_text, join_cells
 from millrace.functions.times import MINUTE_FOLDERS, dated_folder, window_end, window_seconds
-from millrace.operators.frames import for_each_task, local_frame
+from millrace.operators.frames import for_each_task, frozen, local_frame
 from millrace.operators.ordering import join_line_blocks
 from millrace.session import temporary_settings
 from millrace.sinks.delivery import deliver, partition_value
@@ -151,7 +151,7 @@ def write_to_folders(
     if shards:
         shard = F.pmod(F.monotonically_increasing_id(), F.lit(shards))
         # The shard numbers are frozen, since a retried task could draw different ones.
-        numbered = rows.withColumn("_shard", shard).checkpoint()
+        numbered = frozen(rows.withColumn("_shard", shard))
         arranged = numbered.repartition("folder", "_shard").drop("_shard")
     else:
         arranged = rows.hint("rebalance", "folder")

@@ -8,17 +8,19 @@ from dataclasses import dataclass, field
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.arguments import check_choice
 from millrace.functions.coercion import clean_for_type
 from millrace.functions.columns import column, first_text
+from millrace.operators.changes import METADATA
 from millrace.operators.failures import fail_when, split, tracked
-from millrace.operators.frames import distinct_values, union_inputs
+from millrace.operators.frames import distinct_values, empty_frame, split_by, union_inputs
 from millrace.operators.merges import ChangeOrder, keep_newest
-from millrace.schemas import evolve_schema, member_name
+from millrace.operators.mutations import DELETED, SEQUENCE
+from millrace.schemas import TableSpec, evolve_schema, member_name
 from millrace.session import run_concurrently
 from millrace.streaming.runs import Batch
 from millrace.tables import Dataset, KeyedTable, Table
@@ -82,10 +84,21 @@ def merge_newest(
     table: Table, changes: DataFrame, order: ChangeOrder, batch: Batch | None = None
 ) -> None:
     """Merge changes into a replica, which is created or widened as they require."""
-    replica = KeyedTable(table.location, order.keys, order.deleted)
+    replica = table.keyed(order.keys, order.deleted)
     replica.update(changes, lambda stored: keep_newest(stored, changes, order), batch)
 
 
+def shadowed_table(
+    spark: SparkSession, target: Dataset, spec: TableSpec, sequence: Column
+) -> KeyedTable:
+    """A table that stores each row, deleted ones too, together with its last ``sequence``."""
+    sequence_type = empty_frame(spark, METADATA).select(sequence).schema[0].dataType
+    table = target.keyed(spec.name, spec.keys, DELETED)
+    stored = T.StructType(spec.stored_fields)
+    table.create(stored.add(SEQUENCE, sequence_type).add(DELETED, "boolean"))
+    return table
+
+
 def member_census(records: DataFrame) -> DataFrame:
     """For each ``table_name``, how many records hold each ``member``, as ``count``."""
     names = records.select("table_name", F.explode_outer(F.map_keys("members")).alias("member"))
@@ -119,8 +132,8 @@ class RoutedTables:
         for table_name, member in distinct_values(member_census(records), "table_name", "member"):
             members[table_name] |= {member} - {None}
         loads = [
-            partial(self._load, records.where(F.col("table_name") == name), name, seen, batch, then)
-            for name, seen in members.items()
+            partial(self._load, own, name, members[name], batch, then)
+            for name, own in split_by(records, "table_name", members).items()
         ]
         results = run_concurrently(records.sparkSession, loads)
         misfits = [found for found in results if found is not None]

@@ -7,8 +7,10 @@ import os
 import posixpath
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import cache
 from typing import Any, BinaryIO
 
@@ -168,6 +170,37 @@ def write_json(location: str, value: Any) -> str:
     return write_bytes(location, json.dumps(value).encode())
 
 
+@dataclass(frozen=True)
+class Journal:
+    """A folder of small JSON entries, numbered from 1 without gaps. It has one writer at a time."""
+
+    location: str
+
+    def last(self) -> int:
+        """The number of entries. It is found by probing, since listing would cost more with each."""
+        beyond = 1
+        while exists(self._file(beyond)):
+            beyond *= 2
+        numbers = range(1, beyond)
+        return bisect_left(numbers, True, beyond // 2, key=lambda n: not exists(self._file(n)))
+
+    def read(self, number: int) -> Any:
+        return read_json(self._file(number))
+
+    def write(self, number: int, entry: Any) -> None:
+        if exists(self._file(number)):
+            raise RuntimeError(f"another writer changed {self.location}")
+        write_json(self._file(number), entry)
+
+    def _file(self, number: int) -> str:
+        return join(self.location, f"{number:010d}.json")
+
+
+def modified_millis(location: str) -> int:
+    system, path = _resolve(location)
+    return system.get_file_info(path).mtime_ns // 1_000_000
+
+
 def move(source: str, target: str) -> None:
     system, source_path = _resolve(source)
     _, target_path = _resolve(target)

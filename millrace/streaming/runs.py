@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
+from threading import Thread
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from millrace import storage
+from millrace.session import passing_results
 
 FILE_POLL_INTERVAL = "10 seconds"
 MERGE_INTERVAL = "5 minutes"
 
+Handler = Callable[[DataFrame, "Batch"], object]
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -47,6 +52,13 @@ class StreamRun:
     checkpoint: str
     once: bool = False
     max_files: int | None = None
+    chore_seconds: float = 10
+    _chores: list[Callable[[], object]] = field(default_factory=list, init=False, compare=False)
+
+    def repeat(self, chore: Callable[[], object]) -> None:
+        """Do something now, and every ``chore_seconds`` beside the stream that is started next."""
+        chore()
+        self._chores.append(chore)
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         # Files copied in with an old modification time are still new to the job.
@@ -56,7 +68,7 @@ class StreamRun:
     def start(
         self,
         stream: DataFrame,
-        handle: Callable[[DataFrame, Batch], object],
+        handle: Handler,
         interval: str = "0 seconds",
         output_mode: str = "append",
     ) -> StreamingQuery:
@@ -64,15 +76,32 @@ class StreamRun:
 
         def handle_numbered(rows: DataFrame, number: int) -> None:
             query_id = storage.read_json(storage.join(self.checkpoint, "metadata"))["id"]
-            handle(rows, Batch(query_id, number))
+            with passing_results(rows.sparkSession):
+                handle(rows, Batch(query_id, number))
 
+        chores = self._chores.copy()
+        self._chores.clear()
         writer = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(handle_numbered)
         )
-        if not self.once:
-            return writer.trigger(processingTime=interval).start()
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
+        if self.once:
+            query = writer.trigger(availableNow=True).start()
+            query.awaitTermination()
+            return query
+        query = writer.trigger(processingTime=interval).start()
+        if chores:
+            work = partial(self._do_chores, stream.sparkSession, query, chores)
+            Thread(target=work, daemon=True).start()
         return query
+
+    def _do_chores(self, spark: SparkSession, query: StreamingQuery, chores: list[Callable]) -> None:
+        """A chore that fails stops the stream, which would otherwise miss input unnoticed."""
+        try:
+            while not query.awaitTermination(self.chore_seconds):
+                with passing_results(spark):
+                    for chore in chores:
+                        chore()
+        finally:
+            query.stop()

@@ -7,8 +7,10 @@ A table has one writer at a time. No file is ever deleted; see ``Table.obsolete_
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,17 +19,30 @@ from pyspark.sql import types as T
 
 from millrace import storage
 from millrace.functions.columns import column, columns, is_true
-from millrace.operators.frames import empty_frame, small_copy, union_inputs
+from millrace.operators.frames import MAX_BROADCAST_BYTES, broadcast_if_small, empty_frame
 from millrace.operators.merges import upsert
+from millrace.operators.ordering import latest_per_key
 from millrace.sources.patterns import escape_glob
 from millrace.streaming.runs import Batch
 
 _BUCKET = "_bucket"
 
+# In a delta of version n, rank 2n erases a key and rank 2n + 1 gives it a row. The highest wins.
+_RANK = "_rank"
+
+_MAX_CHAIN = 16
+_MAX_DELTAS = 8
+_LONGEST_FOLDER_NAME = 200
+_DIGEST_PREFIX = "+"
+
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. Its data are the ``folders`` of versions ``since`` to ``number``."""
+    """One state of a table.
+
+    Its data are the ``folders`` of versions ``since`` to ``number``, except for the keys that its
+    ``deltas`` have changed since. Deltas are listed with their sizes in bytes, oldest first.
+    """
 
     number: int = 0
     since: int = 1
@@ -37,6 +52,10 @@ class Version:
     batches: dict[str, int] = field(default_factory=dict)
     buckets: int = 1
     tombstone: str | None = None
+    keys: Sequence[str] = ()
+    deltas: dict[str, int] = field(default_factory=dict)
+    base_bytes: int | None = None
+    name: str | None = None
 
     @property
     def schema(self) -> T.StructType:
@@ -56,26 +75,31 @@ class Table:
     """A table at a storage location, optionally partitioned by one column."""
 
     location: str
+    name: str | None = field(default=None, kw_only=True, compare=False)
 
-    def version(self) -> Version:
-        names = storage.data_files(storage.join(self.location, "_versions"))
-        return self._load(int(max(names).removesuffix(".json"))) if names else Version()
+    def version(self, number: int | None = None) -> Version:
+        """The current version, or an earlier one."""
+        number = self._versions.last() if number is None else number
+        return Version(**self._versions.read(number)) if number else Version()
 
     def exists(self) -> bool:
         return self.version().number > 0
 
     def sibling(self, suffix: str) -> Table:
         """The table beside this one whose name ends in ``suffix``."""
-        return Table(self.location.rstrip("/") + suffix)
+        return Table(self.location.rstrip("/") + suffix, name=self.name and self.name + suffix)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        current = self.version()
-        rows = self.read_version(spark, current)
-        return rows.where(~is_true(column(current.tombstone))) if current.tombstone else rows
+    def keyed(self, keys: Sequence[str], tombstone: str | None = None) -> KeyedTable:
+        return KeyedTable(self.location, keys, tombstone, name=self.name)
+
+    def read(self, spark: SparkSession, version: Version | None = None) -> DataFrame:
+        version = version or self.version()
+        rows = self.read_version(spark, version)
+        return rows.where(~is_true(column(version.tombstone))) if version.tombstone else rows
 
     def read_version(self, spark: SparkSession, version: Version) -> DataFrame:
         """All rows of a version, including those that only remember a delete."""
-        return self._scan(spark, version, self._live_folders(version))
+        return self._with_deltas(self._scan(spark, version, self._live_folders(version)), version)
 
     def create(self, schema: T.StructType, partition_column: str | None = None) -> None:
         """Create the table without rows, unless it exists."""
@@ -96,15 +120,19 @@ class Table:
         current = self.version()
         if current.holds(batch):
             return
-        if current.buckets > 1:
-            raise ValueError(f"{self.location} is bucketed by key and takes only updates")
+        if current.buckets > 1 or current.deltas:
+            raise ValueError(f"{self.location} is organised by key and takes only updates")
         if current.number == 0:
             current = replace(current, partition_column=partition_column)
         elif partition_column not in (None, current.partition_column):
             raise ValueError(f"{self.location} is not partitioned by {partition_column}")
         schema = _widened(current.schema, rows.schema)
         folder = self._write(rows, current.partition_column, clustered)
-        self._publish(current.successor(schema, batch, folders=[folder]))
+        if current.number - current.since < _MAX_CHAIN:
+            self._publish(current.successor(schema, batch, folders=[folder], base_bytes=None))
+        else:
+            # List all folders again, so that readers never have to open many version files.
+            self._restart(current, schema, [*self._live_folders(current), folder], batch)
 
     def replace(
         self, rows: DataFrame, batch: Batch | None = None, partition_column: str | None = None
@@ -115,9 +143,13 @@ class Table:
         layout = {"partition_column": partition_column, "buckets": 1}
         self._restart(current, rows.schema, [folder], batch, **layout)
 
+    def partition_values(self) -> set[str]:
+        folders = self._live_folders(self.version())
+        return {_value_of(part) for folder in folders for part in self._partitions_of(folder)}
+
     def drop_partitions(self, values: Collection[str], version: Version) -> None:
         """Take partitions out of the table, failing if it has changed since ``version``."""
-        if version.partition_column is None:
+        if version.partition_column is None or version.deltas:
             raise ValueError(f"{self.location} is not partitioned")
         _, others = self._split_folders(version, values)
         self._restart(version, version.schema, others)
@@ -129,9 +161,16 @@ class Table:
         folder = self._write(rows, current.partition_column)
         self._restart(current, current.schema, [folder], buckets=1)
 
+    def restore(self, version: Version) -> None:
+        """Make the content of an earlier version current again."""
+        number = self.version().number + 1
+        folders = self._live_folders(version)
+        self._publish(replace(version, number=number, since=number, folders=folders))
+
     def obsolete_folders(self) -> list[str]:
         """Folders that the table no longer uses. Its owner may delete them while it is idle."""
-        live = set(self._live_folders(self.version()))
+        current = self.version()
+        live = {*self._live_folders(current), *current.deltas}
         found = {name.rpartition("/")[0] for name in storage.data_files(self._data)}
         unused = [name for name in found if not {name, name.partition("/")[0]} & live]
         return [storage.join(self._data, name) for name in sorted(unused)]
@@ -140,16 +179,13 @@ class Table:
     def _data(self) -> str:
         return storage.join(self.location, "data")
 
-    def _version_file(self, number: int) -> str:
-        return storage.join(self.location, "_versions", f"{number:010d}.json")
-
-    def _load(self, number: int) -> Version:
-        return Version(**storage.read_json(self._version_file(number)))
+    @property
+    def _versions(self) -> storage.Journal:
+        return storage.Journal(storage.join(self.location, "_versions"))
 
     def _publish(self, version: Version) -> None:
-        if storage.exists(self._version_file(version.number)):
-            raise RuntimeError(f"another writer changed {self.location}")
-        storage.write_json(self._version_file(version.number), asdict(version))
+        named = replace(version, name=self.name or version.name)
+        self._versions.write(version.number, asdict(named))
 
     def _restart(
         self,
@@ -159,20 +195,19 @@ class Table:
         batch: Batch | None = None,
         **changes,
     ) -> None:
-        since = current.number + 1
-        self._publish(current.successor(schema, batch, folders=folders, since=since, **changes))
+        changes |= {"folders": folders, "since": current.number + 1, "deltas": {}, "base_bytes": None}
+        self._publish(current.successor(schema, batch, **changes))
 
     def _live_folders(self, version: Version) -> list[str]:
         numbers = range(version.since, version.number + 1)
-        return [folder for number in numbers for folder in self._load(number).folders]
+        return [folder for number in numbers for folder in self.version(number).folders]
 
     def _split_folders(self, version: Version, values: Collection[str]) -> tuple[list, list]:
         """The partition folders that hold one of the values, and all the others."""
         chosen, others = [], []
         for folder in self._live_folders(version):
             for partition in self._partitions_of(folder):
-                value = unquote(partition.rpartition("=")[2])
-                (chosen if value in values else others).append(partition)
+                (chosen if _value_of(partition) in values else others).append(partition)
         return chosen, others
 
     def _partitions_of(self, folder: str) -> list[str]:
@@ -186,9 +221,34 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.location}")
         if not folders:
             return empty_frame(spark, version.schema)
+        return self._read_folders(spark, version.schema, folders)
+
+    def _read_folders(
+        self, spark: SparkSession, schema: T.StructType, folders: Collection[str]
+    ) -> DataFrame:
         paths = [escape_glob(storage.join(self._data, folder)) for folder in folders]
-        reader = spark.read.schema(version.schema).option("basePath", self._data)
-        return reader.parquet(*paths).select(columns(version.schema.names))
+        reader = spark.read.schema(schema).option("basePath", self._data)
+        return reader.parquet(*paths).select(columns(schema.names))
+
+    def _with_deltas(
+        self, base: DataFrame, version: Version, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """Bring rows of the base up to date, optionally only those with certain ``keys``."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else _by_key(rows, keys, version.keys, "left_semi")
+
+        if not version.deltas:
+            return wanted(base)
+        deltas = self._read_folders(base.sparkSession, _ranked(version.schema), version.deltas)
+        newest = latest_per_key(wanted(deltas), version.keys, F.col(_RANK))
+        is_small = sum(version.deltas.values()) <= MAX_BROADCAST_BYTES // 8
+        changed = F.broadcast(deltas) if is_small else deltas
+        unchanged = _by_key(wanted(base), changed, version.keys, "left_anti")
+        return unchanged.unionByName(newest.where(F.col(_RANK) % 2 == 1).drop(_RANK))
+
+    def _size(self, folders: Collection[str]) -> int:
+        return sum(sum(storage.file_sizes(storage.join(self._data, name))) for name in folders)
 
     def _write(self, rows: DataFrame, partition_column: str | None, clustered: bool = False) -> str:
         if partition_column and not clustered:
@@ -201,105 +261,133 @@ class Table:
 
 @dataclass(frozen=True)
 class KeyedTable(Table):
-    """A table with one row per key.
+    """A table with one row per key, in which an update costs about as much as its changes.
+
+    An update reads the stored rows of its keys and writes only their new state, as a delta. The
+    base is rewritten when the deltas have reached a quarter of its size, or while it is so small
+    that this is the cheaper way. It is kept in hash buckets of up to ``bucket_bytes``, so that few
+    keys need few files.
 
-    As it grows it is split into hash buckets of about ``bucket_bytes``, and an update reads and
-    rewrites only the buckets that its keys fall into. Rows whose ``tombstone`` column is true
-    remember a delete: merges see them and readers don't.
+    Rows whose ``tombstone`` column is true remember a delete: merges see them and readers don't.
     """
 
     keys: Sequence[str]
     tombstone: str | None = None
-    bucket_bytes: int = 512 << 20
+    bucket_bytes: int = 256 << 20
 
     def candidates(self, changes: DataFrame) -> DataFrame:
-        """The stored rows, tombstones too, of all buckets that the keys of ``changes`` touch."""
-        current = self.version()
-        touched, _ = self._split_by_keys(current, changes)
-        return self._scan(changes.sparkSession, current, touched)
+        """The stored rows, tombstones too, that have a key of ``changes``."""
+        current = self._measured_version()
+        return self._stored(current, self._keys_of(changes, current))
 
     def upsert(self, rows: DataFrame, action_column: str | None = None) -> None:
         """Insert or replace rows by key. ``rows`` must not repeat a key."""
-        self.update(rows, lambda stored: upsert(stored, rows, self.keys, action_column))
+        merge = partial(upsert, rows=rows, keys=self.keys, action_column=action_column)
+        self.update(rows, merge, marks_rows=action_column)
 
     def update(
         self,
         changes: DataFrame,
         merge: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
+        candidates: DataFrame | None = None,
+        marks_rows: str | None = None,
     ) -> None:
         """Replace the stored rows that ``changes`` may touch by ``merge`` of those rows.
 
-        ``changes`` may be read several times, and must give the same keys each time.
+        ``changes`` may be read several times, and must give the same keys each time. A caller that
+        has its ``candidates`` at hand saves reading them again. ``marks_rows`` names a column that
+        ``merge`` fills in for untouched rows too, if the table lacks it.
         """
-        spark, current = changes.sparkSession, self.version()
+        spark, current = changes.sparkSession, self._measured_version()
         if current.holds(batch):
             return
-        buckets = self._buckets_needed(current)
-        if buckets == current.buckets:
-            touched, untouched = self._split_by_keys(current, changes)
-        else:
-            touched, untouched = self._live_folders(current), []
-        stored = (
-            self._scan(spark, current, touched)
-            if current.number
-            else empty_frame(spark, changes.schema)
-        )
-        if buckets == 1:
-            rows = merge(stored)
+        if current.number == 0:
+            self._rewrite(current, merge(empty_frame(spark, changes.schema)), batch)
+        elif (
+            self._is_tiny(current)
+            or self._buckets_needed(current) > current.buckets
+            or 4 * sum(current.deltas.values()) > current.base_bytes
+            or marks_rows not in (None, *current.schema.names)
+        ):
+            self._rewrite(current, merge(self.read_version(spark, current)), batch)
         else:
-            rows = self._merge_buckets(stored, changes, merge, buckets, buckets == current.buckets)
-        schema = _widened(current.schema, rows.drop(_BUCKET).schema)
-        folder = self._write(rows, _BUCKET if buckets > 1 else None, clustered=True)
-        self._restart(current, schema, [*untouched, folder], batch, buckets=buckets)
+            keys = self._keys_of(changes, current)
+            stored = self._stored(current, keys) if candidates is None else candidates
+            self._add_delta(current, keys, merge(stored), batch)
+
+    def _rewrite(self, current: Version, rows: DataFrame, batch: Batch | None) -> None:
+        schema, buckets = _widened(current.schema, rows.schema), self._buckets_needed(current)
+        if buckets > 1:
+            rows = rows.withColumn(_BUCKET, self._bucket(schema, buckets))
+        folder = self._write(rows, _BUCKET if buckets > 1 else None)
+        self._restart(current, schema, [folder], batch, buckets=buckets)
+        # The size of a first load is known only now. Later batches should not have to split it.
+        written = self._measured_version()
+        if buckets == 1 and self._buckets_needed(written) > 1:
+            self._rewrite(written, self.read_version(rows.sparkSession, written), None)
+
+    def _add_delta(
+        self, current: Version, keys: DataFrame, rows: DataFrame, batch: Batch | None
+    ) -> None:
+        schema = _widened(current.schema, rows.schema)
+        rank = F.lit(2 * (current.number + 1)).cast("long")
+        erased, written = keys.withColumn(_RANK, rank), rows.withColumn(_RANK, rank + 1)
+        delta = written.unionByName(erased, allowMissingColumns=True)
+        folder = self._write(delta.hint("rebalance"), None)
+        deltas = self._few_deltas(rows.sparkSession, schema, {**current.deltas, folder: self._size([folder])})
+        folders, since = self._live_folders(current), current.number + 1
+        self._publish(current.successor(schema, batch, folders=folders, since=since, deltas=deltas))
+
+    def _few_deltas(
+        self, spark: SparkSession, schema: T.StructType, deltas: dict[str, int]
+    ) -> dict[str, int]:
+        """Merge the newest deltas when there are too many, stopping at one that outweighs them."""
+        if len(deltas) <= _MAX_DELTAS:
+            return deltas
+        merged = dict([deltas.popitem(), deltas.popitem()])
+        while deltas and [*deltas.values()][-1] <= sum(merged.values()):
+            merged.update([deltas.popitem()])
+        entries = self._read_folders(spark, _ranked(schema), merged)
+        folder = self._write(latest_per_key(entries, self.keys, F.col(_RANK)), None)
+        return {**deltas, folder: self._size([folder])}
 
-    def _merge_buckets(
-        self,
-        stored: DataFrame,
-        changes: DataFrame,
-        merge: Callable[[DataFrame], DataFrame],
-        buckets: int,
-        same_buckets: bool,
-    ) -> DataFrame:
-        """The merged rows, grouped by bucket. If few keys change, the others are not shuffled."""
+    def _publish(self, version: Version) -> None:
+        super()._publish(replace(version, tombstone=self.tombstone or version.tombstone))
 
-        def bucketed(rows: DataFrame) -> DataFrame:
-            return rows.withColumn(_BUCKET, self._bucket(rows.schema, buckets))
+    def _measured_version(self) -> Version:
+        current = self.version()
+        if current.deltas and list(current.keys) != list(self.keys):
+            raise ValueError(f"{self.location} is keyed by {', '.join(current.keys)}")
+        size = current.base_bytes or self._size(self._live_folders(current))
+        return replace(current, keys=self.keys, base_bytes=size)
 
-        keys = small_copy(changes.select(columns(self.keys)).distinct()) if same_buckets else None
-        if keys is None:
-            return bucketed(merge(stored)).hint("rebalance", _BUCKET)
-        same_key = [stored[name].eqNullSafe(keys[name]) for name in self.keys]
-        merged = bucketed(merge(stored.join(keys, same_key, "left_semi")))
-        unchanged = bucketed(stored.join(keys, same_key, "left_anti"))
-        return union_inputs(merged.hint("rebalance", _BUCKET), unchanged)
+    def _is_tiny(self, version: Version) -> bool:
+        return version.base_bytes <= self.bucket_bytes // 256
 
-    def _publish(self, version: Version) -> None:
-        super()._publish(replace(version, tombstone=self.tombstone or version.tombstone))
+    def _buckets_needed(self, version: Version) -> int:
+        return max(version.buckets, 1 << (version.base_bytes // self.bucket_bytes).bit_length())
 
     def _bucket(self, schema: T.StructType, buckets: int) -> Column:
         keys = [column(name).cast(schema[name].dataType) for name in self.keys]
         return F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
-    def _split_by_keys(self, version: Version, changes: DataFrame) -> tuple[list, list]:
-        if version.buckets == 1:
-            return self._live_folders(version), []
-        touched = changes.select(self._bucket(version.schema, version.buckets)).distinct().collect()
-        return self._split_folders(version, {str(bucket) for (bucket,) in touched})
+    def _keys_of(self, changes: DataFrame, version: Version) -> DataFrame:
+        typed = [column(name).cast(version.schema[name].dataType).alias(name) for name in self.keys]
+        keys = changes.select(typed)
+        return keys if self._is_tiny(version) else broadcast_if_small(keys.distinct())
 
-    def _buckets_needed(self, version: Version) -> int:
-        """Double the bucket count until the buckets written last would fit."""
-        if not version.folders:
-            return version.buckets
-        files = storage.data_files(storage.join(self._data, version.folders[-1]))
-        written = {name.rpartition("/")[0] for name in files}
-        size = sum(entry.size for entry in files.values()) // max(len(written), 1)
-        return version.buckets << (size // self.bucket_bytes).bit_length()
+    def _stored(self, version: Version, keys: DataFrame) -> DataFrame:
+        folders = self._live_folders(version)
+        if version.buckets > 1:
+            touched = keys.select(self._bucket(version.schema, version.buckets)).distinct().collect()
+            folders, _ = self._split_folders(version, {str(bucket) for (bucket,) in touched})
+        return self._with_deltas(self._scan(keys.sparkSession, version, folders), version, keys)
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder of tables. Their names may come from data, so they are escaped."""
+    """A folder of tables. Their names may come from data, so they are escaped, or if long hashed."""
 
     location: str
 
@@ -307,17 +395,38 @@ class Dataset:
         folder = quote(name, safe="") or "%"
         if folder[0] in "._":
             folder = f"%{ord(folder[0]):02X}{folder[1:]}"
-        return Table(storage.join(self.location, folder))
+        if len(folder) > _LONGEST_FOLDER_NAME:
+            folder = _DIGEST_PREFIX + hashlib.sha256(name.encode()).hexdigest()
+        return Table(storage.join(self.location, folder), name=name)
 
     def keyed(self, name: str, keys: Sequence[str], tombstone: str | None = None) -> KeyedTable:
-        return KeyedTable(self.table(name).location, keys, tombstone)
+        return self.table(name).keyed(keys, tombstone)
 
     def table_names(self) -> list[str]:
-        folders = storage.list_folder(self.location)
-        names = ["" if folder == "%" else unquote(folder) for folder in folders]
+        def name_of(folder: str) -> str:
+            if folder.startswith(_DIGEST_PREFIX):
+                return Table(storage.join(self.location, folder)).version().name or folder
+            return "" if folder == "%" else unquote(folder)
+
+        names = map(name_of, storage.list_folder(self.location))
         return sorted(name for name in names if self.table(name).exists())
 
 
+def _value_of(partition: str) -> str:
+    return unquote(partition.rpartition("=")[2])
+
+
+def _by_key(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null keys are equal."""
+    renamed = {name: f"_other_key_{position}" for position, name in enumerate(keys)}
+    same_key = [column(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    return rows.join(others.select(columns(keys)).toDF(*renamed.values()), same_key, how)
+
+
+def _ranked(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema, T.StructField(_RANK, T.LongType())])
+
+
 def _widened(stored: T.StructType, incoming: T.StructType) -> T.StructType:
     known = {old.name.lower(): old for old in stored}
     for new in incoming:

@@ -1,10 +1,16 @@
+import random
+from collections import Counter
+from datetime import timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from millrace import storage
+from millrace.jobs.backup import export_database_as_of
 from millrace.jobs.exports import compact_table, copy_table
+from millrace.jobs.wide_columns import table_to_cells
 from millrace.operators.merges import ChangeOrder, delete_by_key
 from millrace.schemas import (
     TableSpec,
@@ -14,9 +20,16 @@ from millrace.schemas import (
     member_name,
     parents_first,
 )
-from millrace.sinks.tables import Dispositions, LoadRefusedError, merge_newest, write_table
+from millrace.sinks.tables import (
+    Dispositions,
+    LoadRefusedError,
+    RoutedTables,
+    merge_newest,
+    write_table,
+)
+from millrace.snapshots import StoredDatabase
 from millrace.streaming.runs import Batch
-from millrace.tables import KeyedTable
+from millrace.tables import KeyedTable, Table
 from tests.helpers import rows
 
 
@@ -76,19 +89,104 @@ def test_compaction_keeps_rows_and_batch_marks(spark, scratch):
     assert len(table.read(spark).inputFiles()) == 1
 
 
-def test_a_growing_keyed_table_rewrites_only_touched_buckets(spark, scratch):
-    table = KeyedTable(scratch.table().location, ["id"], bucket_bytes=4000)
-    table.upsert(
-        spark.range(1000, numPartitions=1).withColumn("value", F.md5(F.col("id").cast("string")))
-    )
-    for _ in range(3):
-        table.upsert(scratch.frame("id long, value string", (None, "null key")))
-    before = set(table.read(spark).inputFiles())
-    table.upsert(scratch.frame("id int, value string", (7, "new")))
-    assert table.version().buckets > 4
-    assert len(before - set(table.read(spark).inputFiles())) == 1
-    values = dict(table.read(spark).collect())
-    assert (table.read(spark).count(), values[7], values[None]) == (1001, "new", "null key")
+def test_small_updates_cost_far_less_than_the_table(spark, scratch):
+    def stored_bytes():
+        return sum(storage.file_sizes(f"{table.location}/data"))
+
+    table = KeyedTable(scratch.table().location, ["id"], bucket_bytes=200_000)
+    table.upsert(spark.range(60_000).withColumn("value", F.md5(F.col("id").cast("string"))))
+    assert table.version().buckets >= 16
+    expected, base_files = dict(table.read(spark).collect()), table.read(spark).inputFiles()
+    table_bytes, before = sum(sum(storage.file_sizes(name)) for name in base_files), stored_bytes()
+
+    rng = random.Random(1)
+    for number in range(10):
+        changed = dict.fromkeys([None, 7, *rng.sample(range(61_000), 100)], f"batch {number}")
+        table.upsert(scratch.frame("id int, value string", *changed.items()))
+        expected |= changed
+    doomed = scratch.frame("id long", 7, 8)
+    table.update(doomed, partial(delete_by_key, selected=doomed, keys=["id"]))
+    del expected[7], expected[8]
+
+    assert stored_bytes() - before < table_bytes / 20
+    assert len(table.version().deltas) <= 8
+    assert Counter(map(tuple, table.read(spark).collect())) == Counter(expected.items())
+    found = table.candidates(scratch.frame("id long", 7, 9, None))
+    assert dict(found.collect()) == {key: expected[key] for key in (9, None)}
+    assert len(set(found.inputFiles()) & set(base_files)) <= 3
+
+
+def test_grown_deltas_are_merged_into_the_base(spark, scratch):
+    table = KeyedTable(scratch.table().location, ["id"], bucket_bytes=100_000)
+    deltas = []
+    for number, keys in enumerate([2000, 1000, 10]):
+        table.upsert(spark.range(keys).withColumn("value", F.xxhash64("id") % 10**9 * 10 + number))
+        deltas.append(len(table.version().deltas))
+    assert deltas == [0, 1, 0]
+    assert rows(table.read(spark).groupBy(F.pmod("value", 10)).count()) == [(0, 1000), (1, 990), (2, 10)]
+
+
+def test_reading_opens_few_version_files_however_many_appends(spark, scratch, monkeypatch):
+    table, frame = scratch.table(), scratch.frame("id long", 1)
+    table.append(frame)
+    (folder,) = table.version().folders
+    monkeypatch.setattr(Table, "_write", lambda *_: folder)
+    for _ in range(999):
+        table.append(frame)
+
+    opened, read_json = [], storage.read_json
+    monkeypatch.setattr(storage, "read_json", lambda name: opened.append(name) or read_json(name))
+    assert table.partition_values() == set()
+    assert len(opened) <= 20
+    assert table.version().number == 1000
+
+
+def test_snapshots_show_whole_transactions_only(spark, scratch):
+    database, layout = StoredDatabase(scratch.path("database")), load_schema("id long")
+
+    def add(number, *names):
+        with database.transaction() as tables:
+            for name in names:
+                tables.table(name).append(scratch.frame("id long", number))
+            assert number != 2, "a failure made up for the test"
+
+    def contents(time=None):
+        return [rows(database.snapshot(time).read(spark, name, layout)) for name in "abc"]
+
+    add(1, "a", "b")
+    first = database.snapshot().time
+    with pytest.raises(AssertionError):
+        add(2, "a", "c")
+    assert contents() == [[1], [1], []]
+    add(3, "a", "b")
+    assert contents() == [[1, 3], [1, 3], []]
+    assert contents(first) == [[1], [1], []]
+    assert contents(first - timedelta(microseconds=1)) == [[], [], []]
+    for time in ("yesterday", "2999-01-01T00:00:00Z"):
+        with pytest.raises(ValueError, match=time):
+            export_database_as_of(spark, database, [], scratch.path("backup"), time)
+
+
+def test_many_tables_are_routed_in_a_fixed_number_of_passes(spark, scratch):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        return batches
+
+    names = spark.range(40, numPartitions=1).selectExpr("concat('t/', id % 20) AS table_name", "id")
+    records = names.mapInArrow(counted, names.schema).selectExpr("*", "map('n', string(id)) AS members")
+    RoutedTables(scratch.dataset).append(records)
+    assert passes.value == 2
+    assert len(scratch.dataset.table_names()) == 20
+    assert scratch.stored("t/3") == ["23", "3"]
+
+
+def test_rows_with_a_repeated_key_are_reported_instead_of_becoming_cells(spark, scratch):
+    source = scratch.frame("id string, failure string", ("a", "1"), ("a", "2"), ("b", "3"))
+    table_to_cells(spark, source, "id", "f", scratch.table())
+    assert scratch.stored("target", "cell_value") == [b"3"]
+    assert scratch.stored("target_error_records") == [("a", "1"), ("a", "2")]
 
 
 def test_a_tombstone_is_hidden_and_outlasts_late_inserts(scratch):
@@ -101,7 +199,7 @@ def test_a_tombstone_is_hidden_and_outlasts_late_inserts(scratch):
 
 
 def test_any_text_can_name_a_table(scratch):
-    names = ["", "..", "_hidden", "a/b", "A$ *{x}", "é%"]
+    names = ["", "..", "_hidden", "a/b", "A$ *{x}", "é%", "+a", "表" * 300]
     for name in names:
         scratch.table(name, scratch.frame("name string", name))
     assert scratch.dataset.table_names() == sorted(names)
