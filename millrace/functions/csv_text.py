@@ -6,43 +6,71 @@ they are split by pattern here.
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.arguments import check_choice
 from millrace.functions.binary import to_base64
 from millrace.functions.columns import full_match
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a CSV file is written. Quotes inside quotes are doubled, or follow ``escape``."""
+    """How a CSV file is written. Quotes inside quotes are doubled, or follow ``escape``.
+
+    With ``multiline``, quoted cells may hold line breaks, and each file is read by one task. A cell
+    that is just ``null_text``, without quotes, is null; where there is none, empty cells are.
+    """
 
     delimiter: str = ","
     quote: str = '"'
     escape: str | None = None
     header: bool = True
     encoding: str = "UTF-8"
+    multiline: bool = False
+    null_text: str | None = None
 
     def __post_init__(self) -> None:
         marks = [self.delimiter, self.quote, *([self.escape] if self.escape else [])]
         if any(len(mark) != 1 for mark in marks) or len(set(marks)) < len(marks):
             raise ValueError("delimiter, quote and escape must be different single characters")
+        try:
+            codecs.lookup(self.encoding)
+        except LookupError:
+            raise ValueError(f"there is no encoding {self.encoding!r}") from None
+
+    @classmethod
+    def named(cls, name: str, delimiter: str | None = None, encoding: str = "UTF-8") -> Dialect:
+        """One of the ``DIALECTS``. A delimiter overrides its own."""
+        check_choice("the CSV dialect", name, DIALECTS)
+        known = DIALECTS[name]
+        return replace(known, delimiter=delimiter or known.delimiter, encoding=encoding)
 
+    @classmethod
+    def of(cls, dialect: Dialect | str) -> Dialect:
+        return cls.named(dialect) if isinstance(dialect, str) else dialect
 
+
+# How other systems write CSV.
 DIALECTS = {
-    "Default": Dialect(),
-    "Excel": Dialect(),
-    "RFC4180": Dialect(),
-    "TDF": Dialect(delimiter="\t"),
-    "MySQL": Dialect(delimiter="\t", quote="\0", escape="\\"),
-    "Oracle": Dialect(escape="\\"),
-    "InformixUnload": Dialect(delimiter="|", escape="\\"),
+    "Default": Dialect(multiline=True),
+    "Excel": Dialect(multiline=True),
+    "RFC4180": Dialect(multiline=True),
+    "TDF": Dialect(delimiter="\t", multiline=True),
+    "MySQL": Dialect(delimiter="\t", quote="\uffff", escape="\\", null_text=r"\N"),
+    "PostgreSQLCsv": Dialect(multiline=True, null_text=""),
+    "Oracle": Dialect(escape="\\", multiline=True, null_text=r"\N"),
+    "InformixUnload": Dialect(delimiter="|", escape="\\", multiline=True),
 }
 
+# What a letter stands for after the escape character. Any other character stands for itself.
+_ESCAPED = {"0": "\0", "b": "\b", "f": "\f", "n": "\n", "r": "\r", "t": "\t"}
+
 
 def _literal(character: str) -> str:
     return f"\\x{{{ord(character):x}}}"
@@ -56,15 +84,32 @@ def split_cells(line: Column, dialect: Dialect) -> Column:
     quoted = f"{quote}(?:[^{quote}{escape}]++|{quote}{quote}{escaped})*+{quote}"
     cell = f"(?:{quoted}|(?!{quote})(?:[^{delimiter}{escape}]++{escaped})*+)"
 
+    def unescaped(text: Column, marks: str) -> Column:
+        if not escape:
+            return F.regexp_replace(text, f"(?s)[{marks}](.)", "$1") if marks else text
+
+        def meaning(piece: Column) -> Column:
+            letters = F.create_map(*[F.lit(part) for pair in _ESCAPED.items() for part in pair])
+            meant = F.coalesce(letters[piece.substr(2, 1)], piece.substr(2, 1))
+            return F.when(piece.rlike(f"^[{marks}]"), meant).otherwise(piece)
+
+        pieces = F.regexp_extract_all(text, F.lit(f"(?s)[^{marks}]+|.."), 0)
+        return F.array_join(F.transform(pieces, meaning), "")
+
+    def or_null(raw: Column, value: Column) -> Column:
+        return value if dialect.null_text is None else F.when(raw != dialect.null_text, value)
+
     def content(raw: Column) -> Column:
-        inside = raw.substr(F.lit(2), F.length(raw) - 2)
-        unquoted = F.regexp_replace(inside, f"(?s)[{quote}{escape}](.)", "$1")
-        bare = F.regexp_replace(raw, f"(?s){escape}(.)", "$1") if escape else raw
-        return F.when(raw.startswith(dialect.quote), unquoted).otherwise(bare)
+        inside = unescaped(raw.substr(F.lit(2), F.length(raw) - 2), quote + escape)
+        bare = or_null(raw, unescaped(raw, escape))
+        return F.when(raw.startswith(dialect.quote), inside).otherwise(bare)
 
+    plain = F.split(line, delimiter)
+    if dialect.null_text is not None:
+        plain = F.transform(plain, lambda raw: or_null(raw, raw))
     ended = F.concat(line, F.lit(dialect.delimiter))
     raw_cells = F.regexp_extract_all(ended, F.lit(rf"\G({cell}){delimiter}"))
-    return F.when(~line.rlike(f"[{quote}{escape}]"), F.split(line, delimiter)).when(
+    return F.when(~line.rlike(f"[{quote}{escape}]"), plain).when(
         full_match(ended, f"(?:{cell}{delimiter})*+"), F.transform(raw_cells, content)
     )
 

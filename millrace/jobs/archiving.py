@@ -24,7 +24,7 @@ from millrace.session import run_concurrently
 from millrace.sinks.delivery import deliver, partition_value
 from millrace.sinks.files import FORMATS, file_writer
 from millrace.sinks.tables import day_column
-from millrace.sources.listing import scan_files
+from millrace.sources.inputs import scan_files
 from millrace.sources.patterns import folder_of
 from millrace.streaming.runs import Batch
 from millrace.tables import KeyedTable, Table, Version
@@ -216,9 +216,8 @@ class _Source:
         stored = self.records(whole)
         reader = self.spark.read.format(FORMATS[self.archive.file_format])
         files = [file for partition in whole for file in self.files(partition)]
-        archived = scan_files(
-            reader.schema(stored.schema["record"].dataType), self.archive.location, files
-        )
+        reader = reader.schema(stored.schema["record"].dataType)
+        archived = scan_files(self.spark, reader, self.archive.location, files)
         in_table = _totals(stored, F.col("partition_id"))
         in_files = _totals(archived, folder_of("file_path"))
         return {

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,8 +32,10 @@ from millrace.schemas import TableSpec, parents_first
 from millrace.session import run_concurrently
 from millrace.sinks.delivery import deliver
 from millrace.sinks.files import write_avro
+from millrace.snapshots import Snapshot, StoredDatabase
 from millrace.sources.formats import avro_reader, fail_short_reads, inspect_avro_files
-from millrace.sources.listing import list_files, scan_files, scan_groups
+from millrace.sources.inputs import scan_files
+from millrace.sources.listing import list_files, scan_groups
 from millrace.sources.patterns import FilePattern, beside, folder_of
 from millrace.sources.tables import Source, read_table
 from millrace.sources.text import read_position
@@ -53,7 +56,7 @@ _SUMMARY = T.StructType().add("tables", T.ArrayType(_SUMMARY_ENTRY, False), Fals
 def build_file_manifests(spark: SparkSession, root: str, output: str) -> None:
     """Write ``FOLDER-manifest.json`` for each folder in ``root``, to verify a copy of it later."""
     folder = F.substring_index("file_path", "/", 1)
-    files = list_files(spark, FilePattern(root, "*/**"), hidden=True).select(
+    files = list_files(spark, FilePattern(root, "*/**"), markers=True).select(
         "file_path",
         F.concat(folder, F.lit(MANIFEST_SUFFIX)).alias("manifest"),
         F.substr("file_path", F.length(folder) + 2).alias("name"),
@@ -67,7 +70,7 @@ def verify_backups(spark: SparkSession, pattern: str) -> DataFrame:
     ``backup`` is the manifest's folder, and ``backup_ok`` the verdict on all its entries.
     """
     manifests = FilePattern.parse(pattern)
-    listing = list_files(spark, FilePattern(manifests.root, "**"), hidden=True)
+    listing = list_files(spark, FilePattern(manifests.root, "**"), markers=True)
     entries = read_manifests(listing.where(manifests.matches(F.col("file_path"))), manifests.root)
     checked = verify_checksums(entries, listing, manifests.root)
     findings = checked.withColumn("backup", folder_of("manifest")).checkpoint()
@@ -93,10 +96,11 @@ def export_database(
     if storage.exists(storage.join(output, SUMMARY_FILE)):
         raise FileExistsError(f"{output} already holds a backup")
 
+    # Reading a table fixes its version, so all are opened before the first is copied.
+    opened = {spec.name: read_table(spark, sources[spec.name]) for spec in chosen}
+
     def export_table(spec: TableSpec) -> list[tuple[str, str, str]]:
-        rows = read_table(spark, sources[spec.name]).select(
-            [column(field.name) for field in spec.stored_fields]
-        )
+        rows = opened[spec.name].select([column(field.name) for field in spec.stored_fields])
         names = deliver(output, partial(write_avro, rows), place=lambda name: f"{spec.name}-{name}")
         return [(spec.name + MANIFEST_SUFFIX, name, name) for name in names]
 
@@ -116,6 +120,34 @@ def export_database(
     storage.write_json(storage.join(output, SUMMARY_FILE), {"tables": tables})
 
 
+def export_database_as_of(
+    spark: SparkSession,
+    database: StoredDatabase,
+    specs: Sequence[TableSpec],
+    output: str,
+    snapshot_time: str | None = None,
+    on_start: Callable[[Snapshot], object] | None = None,
+) -> None:
+    """Back up tables as one commit left them: the last, or the last up to an ISO ``snapshot_time``.
+
+    Writers go on meanwhile. ``on_start`` is told the commit before any table is read, for example
+    to start following the changes that the backup will lack.
+    """
+    snapshot = database.snapshot(None if snapshot_time is None else _past_time(snapshot_time))
+    if on_start:
+        on_start(snapshot)
+    tables = {spec.name: snapshot.read(spark, spec.name, spec.schema) for spec in specs}
+    export_database(spark, tables, specs, output)
+
+
+def _past_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    time = time.replace(tzinfo=time.tzinfo or UTC)
+    if time > datetime.now(UTC):
+        raise ValueError(f"the snapshot time {text} is in the future")
+    return time
+
+
 def import_database(
     spark: SparkSession, folders: str, target: Dataset, specs: Sequence[TableSpec] = ()
 ) -> DataFrame:
@@ -127,7 +159,7 @@ def import_database(
     """
     summaries = FilePattern.parse(storage.join(folders, SUMMARY_FILE))
     root = summaries.root
-    listing = list_files(spark, FilePattern(root, "**"))
+    listing = list_files(spark, FilePattern(root, "**"), markers=True)
     tables = _listed_tables(summaries, listing).checkpoint()
 
     described = [
@@ -196,7 +228,7 @@ def _read_records(
         reader = avro_reader(files.sparkSession).options(
             avroSchema=writer_schema, ignoreCorruptFiles=tolerant
         )
-        scanned = scan_files(reader, root, paths)
+        scanned = scan_files(files.sparkSession, reader, root, paths)
         row, problem = _converted(scanned.schema["record"].dataType, specs[name])
         rank = F.struct("file_path", read_position())
         scans[name].append(

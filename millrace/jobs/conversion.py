@@ -18,7 +18,7 @@ from millrace.operators.frames import spread, union_inputs
 from millrace.session import work_folder
 from millrace.sinks.delivery import deliver, partition_value
 from millrace.sinks.files import append_files, file_writer, write_avro, write_parquet
-from millrace.sources.csv import first_line, read_csv_lines, record_lines
+from millrace.sources.csv import first_line, read_csv_lines, read_listed_csv
 from millrace.sources.formats import (
     AvroSchema,
     avro_reader,
@@ -27,7 +27,8 @@ from millrace.sources.formats import (
     read_intact_avro,
     read_parquet,
 )
-from millrace.sources.listing import list_files, scan_files, scan_groups
+from millrace.sources.inputs import scan_files
+from millrace.sources.listing import list_files, scan_groups
 from millrace.sources.patterns import FilePattern, folder_of
 from millrace.sources.text import read_position
 
@@ -45,7 +46,7 @@ def convert_files(
     output_format: str,
     schema: AvroSchema,
     quarantine: str | None = None,
-    dialect: Dialect = Dialect(),
+    dialect: Dialect | str = Dialect(),
     shards: int | None = None,
 ) -> None:
     """Convert CSV, Avro or Parquet files to Avro or Parquet under an Avro schema.
@@ -55,7 +56,7 @@ def convert_files(
     """
     check_choice("the input format", input_format, ["csv", *OUTPUT_FORMATS])
     check_choice("the output format", output_format, sorted({*OUTPUT_FORMATS} - {input_format}))
-    avro_schema = load_avro_schema(schema)
+    avro_schema, dialect = load_avro_schema(schema), Dialect.of(dialect)
     columns = avro_type(avro_schema).spark_type
 
     def write(rows: DataFrame, bad: DataFrame | None = None) -> None:
@@ -87,7 +88,7 @@ def convert_tree(
     codec: str = "snappy",
     existing: str = "skip",
     csv_columns: Sequence[str] = (),
-    dialect: Dialect = Dialect(),
+    dialect: Dialect | str = Dialect(),
 ) -> DataFrame:
     """Convert each CSV, JSON, Avro or Parquet file of a tree to one file at the same relative path.
 
@@ -96,6 +97,7 @@ def convert_tree(
     """
     check_choice("the output format", output_format, OUTPUT_FORMATS)
     check_choice("the policy for existing outputs", existing, EXISTING_POLICIES)
+    dialect = Dialect.of(dialect)
     files = _planned_outputs(spark, FilePattern(source, include), target, output_format, existing)
     pending = _with_layouts(files.where("action = 'converted'"), source, csv_columns, dialect)
     for (input_format, layout), paths in scan_groups(pending, "input_format", "layout"):
@@ -148,19 +150,18 @@ def _read_alike(
     csv_columns: Sequence[str],
     dialect: Dialect,
 ) -> DataFrame:
+    if input_format == "csv":
+        names = csv_columns or header_names(spark, layout, dialect)
+        lines = read_listed_csv(spark, root, paths, dialect).withColumn("position", read_position())
+        records = split(split_lines(lines, dialect, len(names), len(names))).good
+        return records.withColumn("record", F.struct(*named_cells(names)))
     readers = {
-        "csv": lambda: spark.read.format("text"),
         "json": lambda: spark.read.format("json").option("mode", "FAILFAST"),
         "parquet": lambda: spark.read.format("parquet").option("mergeSchema", True),
         "avro": lambda: avro_reader(spark).option("avroSchema", layout),
     }
-    rows = scan_files(readers[input_format](), root, paths).withColumn("position", read_position())
-    if input_format != "csv":
-        return rows
-    names = csv_columns or header_names(spark, layout, dialect)
-    lines = record_lines(rows.withColumn("line", F.col("record.value")), dialect)
-    records = split(split_lines(lines, dialect, len(names), len(names))).good
-    return records.withColumn("record", F.struct(*named_cells(names)))
+    rows = scan_files(spark, readers[input_format](), root, paths)
+    return rows.withColumn("position", read_position())
 
 
 def _write_one_file_each(

@@ -1,23 +1,46 @@
-"""Importing headerless CSV files into keyed tables, as a manifest directs."""
+"""Loading CSV files: the dumps of other systems, or headerless files that a manifest lists."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace import storage
-from millrace.operators.csv_records import TextFormat, parse_typed_text
+from millrace.functions.csv_text import Dialect
+from millrace.operators.csv_records import TextFormat, csv_to_records, parse_typed_text
 from millrace.operators.failures import refuse_failures, split_once
 from millrace.operators.frames import union_inputs
 from millrace.operators.mutations import DELETED, SEQUENCE, apply_mutations, fold_mutations
-from millrace.schemas import TableSpec, named_type, parents_first
+from millrace.schemas import Schema, TableSpec, load_schema, named_type, parents_first
 from millrace.sinks.files import append_files
+from millrace.sinks.loads import Load
 from millrace.sources.csv import read_csv_lines
 from millrace.sources.text import read_position
-from millrace.tables import Dataset
+from millrace.tables import Dataset, Table
+
+
+def csv_files_to_table(
+    spark: SparkSession,
+    pattern: str,
+    dialect: str,
+    schema: Schema,
+    table: Table,
+    delimiter: str | None = None,
+    encoding: str = "UTF-8",
+    header: bool = True,
+) -> None:
+    """Append the records of CSV files in a named dialect, with their text exactly as it is written.
+
+    Cells fill the columns by position. Records that don't fit go to the error table, with their file.
+    """
+    layout = replace(Dialect.named(dialect, delimiter, encoding), header=header)
+    lines = read_csv_lines(spark, pattern, layout)
+    records = csv_to_records(lines, load_schema(schema), layout, exact_width=True)
+    Load(table, F.col("line"), F.col("file_time"), ["file_path"])(records)
 
 
 def import_csv_manifest(

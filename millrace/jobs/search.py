@@ -114,7 +114,7 @@ def csv_to_search_index(
     index: str,
     target: BulkFiles,
     dead_letters: Table,
-    dialect: Dialect = Dialect(),
+    dialect: Dialect | str = Dialect(),
     header: str | None = None,
     schema: Schema | None = None,
     transform: Transform | None = None,
@@ -124,6 +124,7 @@ def csv_to_search_index(
     All files must have ``header``, by default the most common one. Any other file is refused whole
     and reported among the dead letters, with the step 'header'.
     """
+    dialect = Dialect.of(dialect)
     lines, names, refusals = read_csv_lines(spark, pattern, dialect), None, []
     if dialect.header:
         headers = read_headers(spark, pattern, dialect.encoding).checkpoint()

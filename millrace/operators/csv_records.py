@@ -52,19 +52,23 @@ def named_cells(names: Sequence[str]) -> list[Column]:
 
 
 def csv_to_records(
-    lines: DataFrame, schema: T.StructType, dialect: Dialect = Dialect()
+    lines: DataFrame, schema: T.StructType, dialect: Dialect = Dialect(), exact_width: bool = False
 ) -> DataFrame:
-    """Type cells by position into the struct ``row``. Extra cells are ignored.
+    """Type cells by position into the struct ``row``. Extra cells fail only with ``exact_width``.
 
-    Nothing is trimmed. An empty cell is null, except in a required string, where it stays empty.
+    Nothing is trimmed. An empty cell is null, except in a string that is required or whose dialect
+    has a text for null.
     """
     values, problems = [], []
     for position, field in enumerate(schema):
         cell = F.get("cells", position)
-        is_given = cell != "" if field.nullable else F.lit(True)
+        keeps_empty = dialect.null_text is not None and field.dataType == T.StringType()
+        is_given = cell.isNotNull() if keeps_empty else cell != ""
+        is_given = is_given if field.nullable else F.lit(True)
         values.append(F.when(is_given, _record_value(cell, field.dataType)).alias(field.name))
         problems.append(F.when(is_given & F.col("row")[field.name].isNull(), f"bad {field.name}"))
-    typed = evaluate_once(split_lines(lines, dialect, len(schema)), row=F.struct(*values))
+    records = split_lines(lines, dialect, len(schema), len(schema) if exact_width else None)
+    typed = evaluate_once(records, row=F.struct(*values))
     return fail_when(typed, "validate", first_text(problems)).drop("cells")
 
 

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace import storage
 from millrace.functions.columns import is_true
-from millrace.functions.csv_text import Dialect
-from millrace.jobs import archiving, exports
+from millrace.jobs import archiving, csv_import, exports
 from millrace.operators.frames import union_inputs
 from millrace.operators.rows import rows_to_json
 from millrace.plans.workspace import Workspace
@@ -21,7 +20,7 @@ from millrace.session import run_concurrently
 from millrace.sinks import files as file_sinks
 from millrace.sinks.tables import Dispositions, LoadRefusedError, write_table
 from millrace.sinks.tfrecord import read_tfrecord
-from millrace.sources import csv, formats
+from millrace.sources import formats
 from millrace.sources.patterns import FilePattern, folder_of
 from millrace.tables import Table
 
@@ -177,12 +176,14 @@ def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a CSV export of the accounts again. Its records hold quotes, commas and line breaks."""
     work = Workspace(spark, data_dir)
     accounts = work.input("accounts").select(
-        "account_id", "balance", "active", "opened_on", "updated_at", "holder"
+        "account_id", "balance", "active", "opened_on", "updated_at", "holder", "notes"
     )
     exports.table_to_csv(spark, accounts, work.path("export"))
-    return csv.read_csv(
-        spark, work.path("export/**/*.csv"), Dialect(header=False), accounts.schema, multiline=True
+    loaded = work.table("accounts")
+    csv_import.csv_files_to_table(
+        spark, work.path("export/**/*.csv"), "PostgreSQLCsv", accounts.schema, loaded, header=False
     )
+    return loaded.read(spark).drop("file_path")
 
 
 def read_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +244,7 @@ FROM log_records GROUP BY ALL
 """
 
 READ_CSV_SQL = """
-SELECT account_id, balance, active, opened_on, updated_at, holder FROM accounts
+SELECT account_id, balance, active, opened_on, updated_at, holder, notes FROM accounts
 """
 
 READ_JSON_SQL = """

@@ -15,8 +15,9 @@ from millrace.schemas import Schema
 from millrace.session import configure, work_folder
 from millrace.sinks.files import FORMATS, write_line_files, write_named_files
 from millrace.sinks.loads import error_table
+from millrace.sources.inputs import scan_matching
 from millrace.sources.messages import KeyedLog, Notifications, Topic, read_messages
-from millrace.sources.patterns import FilePattern, folder_of, relative_path
+from millrace.sources.patterns import FilePattern, folder_of
 from millrace.streaming.dead_letter_queue import DeadLetterQueue
 from millrace.streaming.runs import StreamRun
 from millrace.tables import Dataset, Table
@@ -70,9 +71,9 @@ class Workspace:
         )
         return self._with_folders(self.path("store"), folders)
 
-    def change_files(self) -> str:
-        """Unpack ``change_lines``, keeping the files' times."""
-        write_line_files(self.input("change_lines"), self.path("landing"))
+    def change_files(self, name: str = "change_lines") -> str:
+        """Unpack a table of change lines, keeping the files' times."""
+        write_line_files(self.input(name), self.path("landing"))
         return self.path("landing")
 
     def path(self, name: str) -> str:
@@ -113,11 +114,9 @@ class Workspace:
 
     def written_files(self, location: str, file_format: str, schema: Schema) -> DataFrame:
         """The rows of all files below a location, each with its ``file_path`` and ``folder``."""
-        path = relative_path(location)
         reader = self.spark.read.format(FORMATS[file_format]).schema(schema).option("lineSep", "\n")
-        return FilePattern(storage.make_folder(location), "**").scan(
-            reader, path.alias("file_path"), folder_of(path).alias("folder")
-        )
+        rows = scan_matching(self.spark, reader, FilePattern(storage.make_folder(location), "**"))
+        return rows.select("record.*", "file_path", folder_of("file_path").alias("folder"))
 
     def database(self, **tables: str) -> Database:
         """A new embedded database with tables of the given SQL column definitions.

@@ -13,13 +13,14 @@ from millrace.arguments import check_choice
 from millrace.functions.binary import utf8_repaired
 from millrace.operators.changes import ENVELOPE, envelope_json
 from millrace.operators.failures import fail_when, split, tracked
-from millrace.operators.frames import spread, union_inputs
+from millrace.operators.frames import frozen, spread, union_inputs
 from millrace.sources.formats import avro_reader, inspect_avro_files
-from millrace.sources.listing import file_exists, scan_files, scan_groups
+from millrace.sources.inputs import scan_files, watch_matching
+from millrace.sources.listing import file_exists, scan_groups
 from millrace.sources.messages import Notifications
-from millrace.sources.patterns import FilePattern, file_columns
+from millrace.sources.patterns import FilePattern
 from millrace.sources.text import read_listed_text, read_position, watch_files
-from millrace.streaming.dead_letter_queue import DeadLetterQueue
+from millrace.streaming.dead_letter_queue import QUEUE_FILE, DeadLetterQueue
 from millrace.streaming.runs import StreamRun
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
@@ -54,7 +55,7 @@ class ChangeFiles:
         if retries is None:
             return tracked(live.select(_LINE))
         return union_inputs(
-            live.select(_LINE), retries.replay(spark, run).select(*_LINE, "failure")
+            live.select(_LINE), retries.replay(spark, run).select(*_LINE, "failure", QUEUE_FILE)
         )
 
     def envelopes(self, arrivals: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ class ChangeFiles:
             return announced.withColumnRenamed("publish_time", "file_time")
         files = FilePattern.parse(self.folder)
         reader = run.reader(spark).format("binaryFile").schema(_BINARY_FILE)
-        return self._since_start(files.scan(reader, *file_columns(files.root)))
+        return self._since_start(watch_matching(spark, reader, files, run).drop("record"))
 
     def _read(self, names: DataFrame) -> list[DataFrame]:
         """The changes in the named files, and one failed record per missing or damaged file."""
@@ -87,10 +88,10 @@ class ChangeFiles:
         looked_up = spread(names).withColumn("found", file_exists(root, F.col("file_path")))
         files = fail_when(looked_up, "read", F.when(~F.col("found"), "there is no such file"))
         if self.file_format == "avro":
-            readable, unreadable = split(inspect_avro_files(files, root).checkpoint())
+            readable, unreadable = split(frozen(inspect_avro_files(files, root)))
             scans = _avro_envelopes(readable, root)
         else:
-            readable, unreadable = split(files.checkpoint())
+            readable, unreadable = split(frozen(files))
             scans = [_as_text(read_listed_text(readable, root))]
         failures = unreadable.select(names.columns).withColumn("text", F.col("file_path"))
         return [
@@ -104,10 +105,10 @@ def _as_text(lines: DataFrame) -> DataFrame:
 
 
 def _avro_envelopes(files: DataFrame, root: str) -> list[DataFrame]:
-    scans = []
+    spark, scans = files.sparkSession, []
     for (writer_schema,), paths in scan_groups(files, "writer_schema"):
         schema = json.loads(writer_schema)
         schema["fields"] = [field for field in schema["fields"] if field["name"] in ENVELOPE]
-        scanned = scan_files(avro_reader(files.sparkSession, schema), root, paths)
+        scanned = scan_files(spark, avro_reader(spark, schema), root, paths)
         scans.append(envelope_json(scanned.select("*", "record.*").drop("record")))
     return scans

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import codecs
 import io
 import posixpath
 import re
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,13 +16,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace import storage
-from millrace.codecs.compression import DECOMPRESSORS, decompress
+from millrace.codecs.compression import decompress
 from millrace.functions.binary import utf8_repaired
 from millrace.functions.csv_text import Dialect
-from millrace.operators.frames import spread
+from millrace.operators.frames import local_frame, spread
+from millrace.sources.inputs import scan_files, scan_matching
 from millrace.sources.listing import list_files
 from millrace.sources.patterns import FilePattern
-from millrace.sources.text import number_in_split, read_text
+from millrace.sources.text import as_lines, number_in_split, read_text
+
+# A quote that stays open for more characters than this is taken to be a mistake.
+MAX_RECORD_CHARS = 64 << 20
+
+# How the compressed files of each extension begin.
+_MAGIC = {
+    ".gz": (b"\x1f\x8b",),
+    ".bz2": (b"BZh",),
+    ".deflate": (b"x\x01", b"x\x5e", b"x\x9c", b"x\xda"),
+    ".zip": (b"PK\x03\x04",),
+}
+_ONE_LINE = re.compile(r"([^\r\n]*)(?:\r\n?|\n|\Z)")
 
 
 def read_csv(
@@ -26,12 +43,11 @@ def read_csv(
     pattern: str,
     dialect: Dialect = Dialect(),
     schema: T.StructType | None = None,
-    multiline: bool = False,
 ) -> DataFrame:
     """Read trusted CSV with Spark's own parser, failing on a malformed record.
 
-    Without a schema all columns are strings. ``multiline`` allows line breaks inside quotes, at the
-    price of reading each file in one task.
+    Without a schema all columns are strings. That parser guesses how lines end and may respell
+    quoted line breaks; ``jobs.csv_import.csv_files_to_table`` keeps them as they are.
     """
     reader = spark.read.format("csv").options(
         header=dialect.header,
@@ -39,29 +55,106 @@ def read_csv(
         quote=dialect.quote,
         escape=dialect.escape or dialect.quote,
         encoding=dialect.encoding,
-        multiLine=multiline,
+        multiLine=dialect.multiline,
         mode="FAILFAST",
         # By default a quoted empty cell would be null too. No cell holds this noncharacter.
         nullValue="\uffff",
     )
-    return FilePattern.parse(pattern).scan(reader.schema(schema) if schema else reader)
+    reader = reader.schema(schema) if schema else reader
+    return scan_matching(spark, reader, FilePattern.parse(pattern)).select("record.*")
 
 
 def read_csv_lines(spark: SparkSession, pattern: str, dialect: Dialect) -> DataFrame:
-    """The lines of CSV files that hold one record each, without the headers."""
-    return record_lines(read_text(spark, pattern), dialect)
+    """Like ``read_text``, with one whole record as each ``line`` and without the headers."""
+    if _is_splittable(dialect):
+        return _record_lines(read_text(spark, pattern), dialect)
+    files = FilePattern.parse(pattern)
+    return _whole_records(list_files(spark, files), files.root, dialect)
+
+
+def read_listed_csv(
+    spark: SparkSession, root: str, paths: Sequence[str], dialect: Dialect
+) -> DataFrame:
+    """Like ``read_csv_lines``, for files that another step has chosen."""
+    if _is_splittable(dialect):
+        lines = as_lines(scan_files(spark, spark.read.format("text"), root, paths))
+        return _record_lines(lines, dialect)
+    return _whole_records(local_frame(spark, zip(paths), "file_path string"), root, dialect)
 
 
-def record_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
+def _is_splittable(dialect: Dialect) -> bool:
+    return not dialect.multiline and codecs.lookup(dialect.encoding).name in ("utf-8", "iso8859-1")
+
+
+def _record_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """Decode freshly scanned lines and drop the first of each file if it is a header."""
-    if "\n".encode(dialect.encoding) != b"\n":
-        raise ValueError(f"{dialect.encoding} cannot be split into lines; use read_csv")
     if dialect.header:
         numbered = lines.withColumn("_number", number_in_split())
         lines = numbered.where((F.col("split_start") > 0) | (F.col("_number") > 1)).drop("_number")
-    if dialect.encoding.upper() == "UTF-8":
+    if codecs.lookup(dialect.encoding).name == "utf-8":
         return lines.withColumn("line", utf8_repaired(F.col("line")))
-    return lines.withColumn("line", F.decode(F.col("line").cast("binary"), dialect.encoding))
+    return lines.withColumn("line", F.decode(F.col("line").cast("binary"), "ISO-8859-1"))
+
+
+def _whole_records(files: DataFrame, root: str, dialect: Dialect) -> DataFrame:
+    """Stream each file through a task that only decodes it and finds where its records end."""
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            location, skipped = storage.join(root, path), int(dialect.header)
+            origin = {"file_path": [path], "millis": [storage.modified_millis(location)]}
+            chunks = _text_chunks(location, dialect.encoding, storage.CHUNK_BYTES)
+            for records in filter(None, cut_records(chunks, dialect)):
+                lines = pa.array([records[skipped:]], pa.list_(pa.string()))
+                yield pa.record_batch({**origin, "lines": lines})
+                skipped = 0
+
+    parts = spread(files).mapInArrow(read_files, "file_path string, millis long, lines array<string>")
+    return parts.select(
+        "file_path",
+        F.timestamp_millis("millis").alias("file_time"),
+        F.lit(0).cast("long").alias("split_start"),
+        F.explode("lines").alias("line"),
+    )
+
+
+def cut_records(chunks: Iterable[str], dialect: Dialect) -> Iterator[list[str]]:
+    """The records that each chunk of a file's text completes.
+
+    If a quote is never closed, its line alone becomes a record, which will fail to be split into
+    cells, and the next line starts afresh.
+    """
+    pattern, text = _record_pattern(dialect) if dialect.multiline else _ONE_LINE, ""
+    for chunk in chain(chunks, [None]):
+        text, start, records = text + (chunk or ""), 0, []
+        while start < len(text):
+            found = pattern.match(text, start)
+            if found is None and (chunk is None or len(text) - start > MAX_RECORD_CHARS):
+                found = _ONE_LINE.match(text, start)
+            if found is None or (chunk is not None and found.end() == len(text)):
+                break
+            records.append(found[1])
+            start = found.end()
+        text = text[start:]
+        yield records
+
+
+def _record_pattern(dialect: Dialect) -> re.Pattern:
+    delimiter, quote, escape = map(re.escape, [dialect.delimiter, dialect.quote, dialect.escape or ""])
+    escaped = f"|{escape}." if escape else ""
+    quoted = f"{quote}(?:[^{quote}{escape}]++|{quote}{quote}{escaped})*+{quote}"
+    cell = rf"(?:{quoted}|(?!{quote}))(?:[^{delimiter}{escape}\r\n]++{escaped})*+"
+    return re.compile(rf"({cell}(?:{delimiter}{cell})*+)(?:\r\n?|\n|\Z)", re.DOTALL)
+
+
+def _text_chunks(location: str, encoding: str, size: int) -> Iterator[str]:
+    """A file's text without a byte order mark. It is unpacked if name and content both say so."""
+    extension, name = posixpath.splitext(location)[1], codecs.lookup(encoding).name
+    with storage.open_file(location) as source:
+        is_packed = source.read(4).startswith(_MAGIC.get(extension, ()))
+        source.seek(0)
+        chunks = decompress(source, extension) if is_packed else iter(partial(source.read, size), b"")
+        yield from codecs.iterdecode(chunks, "utf-8-sig" if name == "utf-8" else name, "replace")
 
 
 def read_headers(spark: SparkSession, pattern: str, encoding: str = "UTF-8") -> DataFrame:
@@ -73,30 +166,16 @@ def read_headers(spark: SparkSession, pattern: str, encoding: str = "UTF-8") ->
 
 
 def first_line(root: str, path: Column, encoding: str) -> Column:
+    def read(name: str) -> str:
+        chunks = _text_chunks(storage.join(root, name), encoding, io.DEFAULT_BUFFER_SIZE)
+        return next(chain.from_iterable(cut_records(chunks, Dialect())), "")
+
     def first_lines(paths: pa.Array) -> pa.Array:
-        lines = [_read_first_line(storage.join(root, name)) for name in paths.to_pylist()]
-        texts = [line.decode(encoding, "replace").removeprefix("\ufeff") for line in lines]
-        return pa.array(texts, pa.string())
+        return pa.array(map(read, paths.to_pylist()), pa.string())
 
     return F.arrow_udf(first_lines, "string").asNondeterministic()(path)
 
 
-def _read_first_line(location: str) -> bytes:
-    extension = posixpath.splitext(location)[1]
-    line = b""
-    with storage.open_file(location) as source:
-        if extension in DECOMPRESSORS:
-            chunks = decompress(source, extension)
-        else:
-            chunks = iter(lambda: source.read(io.DEFAULT_BUFFER_SIZE), b"")
-        for chunk in chunks:
-            start, *rest = re.split(rb"[\r\n]", chunk, maxsplit=1)
-            line += start
-            if rest:
-                break
-    return line
-
-
 def header_variants(headers: DataFrame) -> DataFrame:
     """The distinct headers of each top-level folder, and whether it has just one."""
     folder = F.regexp_extract("file_path", r"\A([^/]*)/", 1).alias("folder")

@@ -16,7 +16,8 @@ from millrace.operators.frames import empty_frame, local_frame, spread, union_in
 from millrace.operators.rows import json_to_rows
 from millrace.operators.transforms import apply_guarded
 from millrace.schemas import Schema, load_schema
-from millrace.sources.listing import list_files, scan_files, scan_groups
+from millrace.sources.inputs import scan_files, scan_matching
+from millrace.sources.listing import list_files, scan_groups
 from millrace.sources.patterns import FilePattern
 from millrace.sources.text import read_text
 
@@ -39,7 +40,11 @@ def read_json(spark: SparkSession, pattern: str, schema: Schema) -> DataFrame:
 
 def read_parquet(spark: SparkSession, pattern: str, schema: Schema | None = None) -> DataFrame:
     reader = spark.read.format("parquet")
-    return FilePattern.parse(pattern).scan(reader.schema(load_schema(schema)) if schema else reader)
+    return _records(spark, reader.schema(load_schema(schema)) if schema else reader, pattern)
+
+
+def _records(spark: SparkSession, reader: DataFrameReader, pattern: str) -> DataFrame:
+    return scan_matching(spark, reader, FilePattern.parse(pattern)).select("record.*")
 
 
 def avro_reader(spark: SparkSession, schema: AvroSchema | None = None) -> DataFrameReader:
@@ -53,13 +58,13 @@ def avro_reader(spark: SparkSession, schema: AvroSchema | None = None) -> DataFr
 
 def read_avro(spark: SparkSession, pattern: str, schema: AvroSchema | None = None) -> DataFrame:
     """Avro container files, under a reader schema or else that of one of the files."""
-    return FilePattern.parse(pattern).scan(avro_reader(spark, schema))
+    return _records(spark, avro_reader(spark, schema), pattern)
 
 
 def read_wide_rows(spark: SparkSession, pattern: str, file_format: str) -> DataFrame:
     """A wide-column backup in Avro or Parquet: a ``key`` and its ``cells`` per record."""
     reader = avro_reader(spark) if file_format == "avro" else spark.read.format(file_format)
-    return FilePattern.parse(pattern).scan(reader.schema(f"key binary, cells {WIDE_ROW_CELLS}"))
+    return _records(spark, reader.schema(f"key binary, cells {WIDE_ROW_CELLS}"), pattern)
 
 
 def inspect_avro_files(files: DataFrame, root: str) -> DataFrame:
@@ -94,7 +99,7 @@ def read_intact_avro(spark: SparkSession, pattern: str, schema: AvroSchema) -> O
 
     def scans(chosen: DataFrame, tolerant: bool) -> list[DataFrame]:
         reader = avro_reader(spark, schema).option("ignoreCorruptFiles", tolerant)
-        return [scan_files(reader, files.root, paths) for _, paths in scan_groups(chosen)]
+        return [scan_files(spark, reader, files.root, paths) for _, paths in scan_groups(chosen)]
 
     paths = [scan.select("file_path") for scan in scans(split(inspected).good, tolerant=True)]
     counts = union_inputs(local_frame(spark, [], "file_path string"), *paths).groupBy("file_path")

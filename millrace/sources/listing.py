@@ -1,20 +1,20 @@
-"""Files as rows: finding them, and reading those that another step has chosen."""
+"""Files as rows."""
 
 from __future__ import annotations
 
 import posixpath
 import re
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import batched, groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import storage
-from millrace.operators.frames import local_frame, spread
-from millrace.sources.patterns import FilePattern, escape_glob, file_columns
+from millrace.operators.frames import frozen, local_frame, spread
+from millrace.sources.patterns import FilePattern
 
 FILES_PER_SCAN = 50_000
 
@@ -22,13 +22,16 @@ _LISTING = "file_path string, size_bytes long"
 _MAX_DIRECT_FILES = 20_000
 _LONGEST_PATH, _LONGEST_NAME = 1024, 255
 
+# What Spark and this library leave beside the files they write: marks, checksums, unfinished work.
+_MARKERS = r"_SUCCESS\z|\.[^/]*\.crc\z|(?:_temporary|_staging|_spark_metadata|\.spark-staging[^/]*)/"
+
 
 def list_files(
-    spark: SparkSession, pattern: FilePattern, hidden: bool = False, direct_folders: int = 128
+    spark: SparkSession, pattern: FilePattern, markers: bool = False, direct_folders: int = 128
 ) -> DataFrame:
     """The ``file_path`` and ``size_bytes`` of all matching files, empty ones included.
 
-    Like Spark, it skips names that start with a dot or an underscore, unless ``hidden`` is set.
+    Drafts are skipped, and so are the marker files of Spark's writers unless ``markers`` is set.
     The top of the tree is listed directly, up to ``direct_folders`` folders. The subtrees that
     are left then are listed by tasks.
     """
@@ -60,8 +63,8 @@ def list_files(
     listing = local_frame(spark, files, _LISTING)
     if folders:
         subtrees = local_frame(spark, [(folder,) for folder in folders], "folder string")
-        listing = listing.union(spread(subtrees).mapInArrow(list_subtrees, _LISTING)).checkpoint()
-    skipped = re.escape(storage.DRAFT_PREFIX) if hidden else r"\.|_[^/=]*(?:/|\z)"
+        listing = frozen(listing.union(spread(subtrees).mapInArrow(list_subtrees, _LISTING)))
+    skipped = re.escape(storage.DRAFT_PREFIX) + ("" if markers else f"|{_MARKERS}")
     path = F.col("file_path")
     return listing.where(pattern.matches(path) & ~path.rlike(rf"(?:\A|/)(?:{skipped})"))
 
@@ -90,9 +93,3 @@ def scan_groups(files: DataFrame, *by: str) -> Iterator[tuple[tuple, list[str]]]
     for key, rows in groupby(names.toLocalIterator(), lambda row: row[:-1]):
         for group in batched(rows, FILES_PER_SCAN):
             yield key, [row.file_path for row in group]
-
-
-def scan_files(reader: DataFrameReader, root: str, paths: Sequence[str]) -> DataFrame:
-    """Read files as the ``file_columns`` and the struct ``record``."""
-    rows = reader.load([escape_glob(storage.join(root, path)) for path in paths])
-    return rows.select(*file_columns(root), F.struct("*").alias("record"))

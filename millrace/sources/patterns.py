@@ -16,6 +16,9 @@ from millrace.functions.columns import full_match
 # Each wildcard with its regular expression.
 _WILDCARDS = {"**/": "(?:.*/)?", "**": ".*", "*": "[^/]*", "?": "[^/]"}
 
+# A path that Spark's scans pass over, because of a name that starts with a dot or an underscore.
+UNSCANNED_PATH = r"(?:\A|/)(?:\.|_[^/=]*+(?![^/]))"
+
 
 def escape_glob(location: str, special: str = r"[\\*?\[\]{}]") -> str:
     """Keep Spark from reading characters of a location as wildcards."""
@@ -78,7 +81,11 @@ class FilePattern:
         return full_match(path, f"(?s){expression}")
 
     def scan(self, reader: DataFrameReader | DataStreamReader, *extra: Column) -> DataFrame:
-        """Read the matching files, with the ``extra`` columns made from ``_metadata``."""
+        """Read the matching files, with the ``extra`` columns made from ``_metadata``.
+
+        This leaves out every ``UNSCANNED_PATH``, which suits folders that Spark has written. For
+        files from elsewhere see ``sources.inputs``.
+        """
         listed = escape_glob(self.root)
         if "**" not in self.glob:
             # The braces make even a single file a glob, which is the only way a stream takes one.
@@ -88,4 +95,6 @@ class FilePattern:
         rows = reader.option("recursiveFileLookup", True).load(listed)
         if "*" in self.glob or "?" in self.glob:
             rows = rows.where(self.matches(relative_path(self.root)))
+        if "/" in self.glob and "**" not in self.glob:
+            rows = rows.where(~relative_path(self.root).rlike(UNSCANNED_PATH))
         return rows.select("*", *extra)

@@ -6,16 +6,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from millrace.operators.frames import broadcast_if_small, local_frame, union_inputs
-from millrace.sources.listing import scan_files, scan_groups
-from millrace.sources.patterns import FilePattern, file_columns
+from millrace.sources.inputs import scan_files, scan_matching, watch_matching
+from millrace.sources.listing import scan_groups
+from millrace.sources.patterns import FilePattern
 from millrace.streaming.runs import StreamRun
 
-_LINE = "file_path string, file_time timestamp, split_start long, line string"
+LINE = "file_path string, file_time timestamp, split_start long, line string"
 
 
 def read_text(spark: SparkSession, pattern: str, line_feeds_only: bool = False) -> DataFrame:
@@ -23,28 +23,28 @@ def read_text(spark: SparkSession, pattern: str, line_feeds_only: bool = False)
 
     A line ends at LF, CR or CRLF, or with ``line_feeds_only`` just at LF.
     """
-    return _lines(spark.read.option("lineSep", "\n") if line_feeds_only else spark.read, pattern)
+    reader = spark.read.option("lineSep", "\n") if line_feeds_only else spark.read
+    return as_lines(scan_matching(spark, reader.format("text"), FilePattern.parse(pattern)))
 
 
 def watch_files(spark: SparkSession, pattern: str, run: StreamRun) -> DataFrame:
     """Like ``read_text``, as a stream that takes every file once, when it appears."""
-    return _lines(run.reader(spark), pattern)
-
-
-def _lines(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
-    files = FilePattern.parse(pattern)
-    lines = files.scan(reader.format("text"), *file_columns(files.root))
-    return lines.withColumnRenamed("value", "line")
+    reader = run.reader(spark).format("text")
+    return as_lines(watch_matching(spark, reader, FilePattern.parse(pattern), run))
 
 
 def read_listed_text(files: DataFrame, root: str) -> DataFrame:
     """The lines of the files that ``files`` names in ``file_path``."""
     spark = files.sparkSession
-    scans = [scan_files(spark.read.format("text"), root, paths) for _, paths in scan_groups(files)]
-    nothing = local_frame(spark, [], _LINE)
-    return union_inputs(
-        nothing, *[scan.withColumn("line", F.col("record.value")).drop("record") for scan in scans]
-    )
+    scans = [
+        as_lines(scan_files(spark, spark.read.format("text"), root, paths))
+        for _, paths in scan_groups(files)
+    ]
+    return union_inputs(local_frame(spark, [], LINE), *scans)
+
+
+def as_lines(records: DataFrame) -> DataFrame:
+    return records.withColumn("line", F.col("record.value")).drop("record")
 
 
 def read_position() -> Column:

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import io
 import json
 from pathlib import Path
 
@@ -11,22 +12,24 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from millrace import storage
+from millrace.codecs.compression import DECOMPRESSORS, decompress
 from millrace.functions.csv_text import Dialect
 from millrace.jobs import compression, conversion, exports, generation, words
 from millrace.jobs.audits import check_csv_headers
+from millrace.jobs.csv_import import csv_files_to_table
 from millrace.operators.failures import BadRecordError
 from millrace.plans.files import DEPOT, STOCK_ITEM
 from millrace.session import temporary_settings
 from millrace.sinks.bulk_index import BulkFiles, bulk_action, read_bulk_index, write_bulk_index
 from millrace.sinks.delivery import deliver
 from millrace.sinks.files import WindowedFiles, write_time_partitioned
-from millrace.sources.csv import read_csv, read_csv_lines
+from millrace.sources.csv import cut_records, read_csv, read_csv_lines
 from millrace.sources.formats import read_avro, read_intact_avro, read_json
 from millrace.sources.listing import list_files
 from millrace.sources.patterns import FilePattern
 from millrace.sources.text import number_lines, read_text
 from millrace.streaming.runs import Batch
-from tests.builders import avro_file, minutes
+from tests.builders import START, avro_file, minutes
 from tests.helpers import rows
 from tests.odd_rows import depot
 
@@ -87,6 +90,81 @@ def test_differing_headers_fail_on_request(spark, scratch):
         check_csv_headers(spark, scratch.path("in"), strict=True)
 
 
+def test_a_header_is_read_whatever_the_extension(spark, scratch):
+    for name in ("x.gz", "x.zip", "_x", ".x"):
+        scratch.file(f"in/day/{name}", "a,b\n1,2")
+    assert rows(check_csv_headers(spark, scratch.path("in")), "header", "file_count") == [("a,b", 4)]
+
+
+@pytest.mark.parametrize("pattern", ["in", "in/**/*.txt*", "in/*/*"])
+def test_hidden_names_are_read_once_and_marker_files_never(spark, scratch, pattern):
+    names = [".a/b.txt", "_a/_b.txt", "a/.b.txt", "a/_b.txt.gz", "a/_c=d.txt", "a/b.txt"]
+    markers = ["a/_SUCCESS", "a/.z.txt.crc", "a/.draft-1.txt", "_temporary/b.txt"]
+    for name in names + markers:
+        scratch.file(f"in/{name}", gzip.compress(name.encode()) if name.endswith(".gz") else name)
+    lines = read_text(spark, scratch.path(pattern))
+    expected = [(name, name, int(START.timestamp()) + at) for at, name in enumerate(names)]
+    assert rows(lines, "file_path", "line", F.unix_seconds("file_time")) == expected
+
+
+def test_dumps_keep_their_line_breaks_and_lose_no_record(spark, scratch):
+    dump = 'id;text\r\n1;"a\rb\r\n""c"";"\r\n2;\r\n3;5" \\n\r\nx;bad\r\n4;a;b\r\n5;"open\r\n6;last'
+    path = scratch.file("in.csv", dump.encode("utf-16"))
+    csv_files_to_table(spark, path, "Excel", "id long, text string", scratch.table(), ";", "UTF-16")
+    loaded = [(1, 'a\rb\r\n"c";'), (2, None), (3, '5" \\n'), (6, "last")]
+    assert scratch.stored("target", "id", "text") == loaded
+    refused = scratch.stored("target_error_records", "file_path", "payloadString")
+    assert refused == [("in.csv", line) for line in ("4;a;b", '5;"open', "x;bad")]
+
+
+def test_escaped_dumps_tell_null_from_text(spark, scratch):
+    path = scratch.lines("in.tsv", "1\t\\N", "2\t", "3\t\\\\N", '4\t"\\t\\\\n\\r\\n')
+    csv_files_to_table(spark, path, "MySQL", "id long, text string", scratch.table(), header=False)
+    assert scratch.stored("target", "id", "text") == [(1, None), (2, ""), (3, "\\N"), (4, '"\t\\n\r\n')]
+
+
+@pytest.mark.parametrize(("dialect", "encoding"), [("Mine", "UTF-8"), ("Excel", "UTF-9")])
+def test_unknown_dialects_and_encodings_are_refused(spark, scratch, dialect, encoding):
+    with pytest.raises(ValueError, match="Mine|UTF-9"):
+        csv_files_to_table(spark, "nowhere", dialect, "id long", scratch.table(), encoding=encoding)
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 100])
+def test_records_do_not_depend_on_where_chunks_end(size):
+    records = ['a,"b""\r\n,",c', "", '"",d"e', '"\n"']
+    text = "\r\n".join(records)
+    chunks = [text[at : at + size] for at in range(0, len(text), size)]
+    assert sum(cut_records(chunks, Dialect.named("Default")), []) == records
+
+
+def test_conversions_take_named_dialects(spark, scratch):
+    path = scratch.file("in/a.csv", 'sku,label,price,qty,in_stock\r\na,"two\r\nlines",,,\r\n')
+    conversion.convert_files(spark, path, "csv", scratch.path("out"), "parquet", STOCK_ITEM, dialect="Excel")
+    conversion.convert_tree(spark, scratch.path("in"), scratch.path("tree"), dialect="Excel")
+    for output in ("out", "tree"):
+        assert rows(spark.read.parquet(scratch.path(output)), "label") == ["two\r\nlines"]
+
+
+@pytest.mark.parametrize("extension", DECOMPRESSORS)
+def test_a_storage_error_is_not_taken_for_a_malformed_file(extension):
+    class Flaky(io.BytesIO):
+        def read(self, size=None):
+            if size != 1:
+                raise ConnectionResetError
+            return super().read(size)
+
+    with pytest.raises(ConnectionResetError):
+        list(decompress(Flaky(bytes(99)), extension))
+
+
+def test_tasks_put_many_files_in_place(spark, scratch, monkeypatch):
+    monkeypatch.setattr("millrace.sinks.delivery.MAX_DIRECT_MOVES", 2)
+    writer = spark.range(9, numPartitions=3).write
+    placed = deliver(scratch.path("out"), writer.parquet, place=lambda name: f"a/{name}")
+    assert sorted(placed) == sorted(storage.data_files(scratch.path("out")))
+    assert spark.read.parquet(scratch.path("out/a")).count() == 9
+
+
 def test_json_files_must_have_their_required_fields(spark, scratch):
     path = scratch.lines("in.json", {"x": 1, "more": 2}, {"yz": {"y": 1.5}})
     assert rows(read_json(spark, path, "x long, yz struct<y double>"), "x", "yz.y") == [
