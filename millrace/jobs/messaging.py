@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.functions.binary import utf8_repaired
 from millrace.operators.dead_letters import dead_letter_messages
 from millrace.operators.failures import decode_text, split_once
+from millrace.operators.frames import union_inputs
 from millrace.operators.messages import filter_by_attribute
 from millrace.operators.transforms import Transform, apply_failsafe_udf
+from millrace.sinks.keyed_log import append_records
 from millrace.sinks.messages import publish_messages
 from millrace.sources.messages import (
     KeyedLog,
@@ -64,6 +67,26 @@ def keyed_log_to_messages(
     return run.start(records, publish)
 
 
+def messages_to_keyed_log(
+    spark: SparkSession, topics: Sequence[Topic], log_location: str, partitions: int, run: StreamRun
+) -> StreamingQuery:
+    """Publish each message to the log topic of the same name, keyed by its ordering key.
+
+    The records of a key keep the order of the batches, and within a batch that of publishing.
+    """
+    if partitions < 1 or not topics:
+        raise ValueError("a log needs at least one topic and one partition")
+    records = union_inputs(*[read_messages(spark, topic, run) for topic in topics]).select(
+        "topic",
+        F.col("ordering_key").alias("record_key"),
+        utf8_repaired(F.col("payload")).alias("record_value"),
+        F.col("publish_time").alias("time"),
+    )
+    return run.start(
+        records, lambda rows, batch: append_records(rows, log_location, partitions, batch)
+    )
+
+
 def replay_log(
     spark: SparkSession, log: KeyedLog, start: datetime, max_records: int | None = None
 ) -> DataFrame:

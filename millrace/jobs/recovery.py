@@ -87,9 +87,8 @@ def replay_dead_letters(
                 batch,
             )
             queue.give_up(routed.where(F.col("route") == "severe"), batch)
-            queue.consumed.append(routed.select("file_path").distinct(), batch)
 
-    return run.start(queue.lines(spark, run=run), replay, interval)
+    return run.start(queue.lines(spark, run=run), queue.consuming(replay), interval)
 
 
 def load_after_parents(

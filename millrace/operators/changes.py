@@ -77,12 +77,16 @@ def epoch_seconds(time: Column) -> Column:
 
 
 def _metadata(
-    event: Column, table: Column, source_second: Column, read_second: Column
+    event: Column,
+    table: Column,
+    source_second: Column,
+    read_second: Column,
+    mysql_variants: bool = False,
 ) -> dict[str, Column]:
     """The metadata columns, given the ``_COPIED_FIELDS`` of an event and the rest."""
     source = event["source_metadata"]
     source_type = F.substring_index(event["read_method"], "-", 1)
-    is_mysql = source_type.eqNullSafe("mysql")
+    is_mysql = is_true(source_type.startswith("mysql") if mysql_variants else source_type == "mysql")
     values = {
         "uuid": event["uuid"],
         "stream": event["stream_name"],
@@ -111,6 +115,8 @@ def normalize_change_json(
     hash_row_id: bool = False,
     stream: str | None = None,
     keep_source: bool = False,
+    all_deletes: bool = False,
+    mysql_variants: bool = False,
 ) -> DataFrame:
     """Normalise the change envelopes in ``text``.
 
@@ -118,6 +124,9 @@ def normalize_change_json(
     then null. ``copy_columns`` copies members or metadata columns to new members. ``hash_row_id``
     replaces the row id by its 64-bit key, and ``stream`` the name in the envelopes. ``keep_source``
     adds all that the source says about a change as the JSON text ``_metadata_source``.
+
+    With ``all_deletes`` no delete needs a payload. With ``mysql_variants`` every source type that
+    starts with ``mysql``, such as ``mysql8``, has the log positions of MySQL.
     """
     event = F.col("json")
     has_payload = json_values.is_object(json_values.member(event, "payload"))
@@ -128,13 +137,11 @@ def normalize_change_json(
         _table=json_values.string(event, "source_metadata", "table"),
     )
     times = [epoch_seconds(json_values.member(event, name)) for name in _TIMES]
-    metadata = _metadata(F.col("_copied"), F.col("_table"), *times)
-    deletes_by_row_id = (
-        metadata["_metadata_deleted"]
-        & F.col("_copied.source_metadata.row_id").isNotNull()
-        & ~is_true(F.size(metadata["_metadata_primary_keys"]) > 0)
-    )
-    reason = F.when(F.col("_payload").isNull() & ~deletes_by_row_id, "no payload")
+    metadata = _metadata(F.col("_copied"), F.col("_table"), *times, mysql_variants)
+    has_key = is_true(F.size(metadata["_metadata_primary_keys"]) > 0)
+    by_row_id = F.col("_copied.source_metadata.row_id").isNotNull() & ~has_key
+    needs_none = metadata["_metadata_deleted"] & (by_row_id | all_deletes)
+    reason = F.when(F.col("_payload").isNull() & ~needs_none, "no payload")
     changes = fail_when(unpacked, "normalize", reason).withColumns(metadata)
     if stream:
         changes = changes.withColumn("_metadata_stream", F.lit(stream))

@@ -8,12 +8,13 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import any_of, column
+from millrace.functions.columns import any_of, column, columns
 from millrace.operators.failures import fail_when
 from millrace.operators.frames import union_inputs
 from millrace.operators.mutations import DELETED
 
 MISSING_PARENT = "missing_parent"
+REMAINING_CHILDREN = "remaining_children"
 
 _ATTEMPTS_PER_CHECKPOINT = 3
 
@@ -68,3 +69,17 @@ def require_parents(
     is_orphan = refers & F.col("_parent").isNull()
     reason = F.when(is_orphan, f"no parent row for {', '.join(referring)}")
     return fail_when(changes.join(known, same_key, "left"), MISSING_PARENT, reason).drop("_parent")
+
+
+def require_no_children(
+    changes: DataFrame, keys: Sequence[str], children: DataFrame, referring: Sequence[str]
+) -> DataFrame:
+    """Fail each ``mutation`` that deletes a key which the ``referring`` columns of a child name."""
+    in_use = children.select(columns(referring)).distinct().select(F.struct("*").alias("_child"))
+    same_key = [
+        F.col("mutation")[key] == F.col("_child")[name]
+        for key, name in zip(keys, referring, strict=True)
+    ]
+    reason = F.when(F.col("mutation")[DELETED] & F.col("_child").isNotNull(), "rows refer to this one")
+    joined = changes.join(in_use, same_key, "left")
+    return fail_when(joined, REMAINING_CHILDREN, reason).drop("_child")

@@ -15,7 +15,7 @@ from millrace.operators.messages import attribute_pairs, wrap_message
 from millrace.plans.ingest import drop_heartbeats
 from millrace.plans.workspace import Workspace
 from millrace.session import run_concurrently
-from millrace.sources.messages import messages_to_parse
+from millrace.sources.messages import KeyedLog, messages_to_parse, read_keyed_log
 
 # Each relay's filter: the attribute, and the pattern that its whole value must match.
 RELAYS = {
@@ -61,6 +61,15 @@ def keyed_log_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select(F.col("topic").alias("destination"), F.col("payload").cast("string"))
 
 
+def messages_to_keyed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the purchases and the logs to log topics of eight partitions, and read those back."""
+    work = Workspace(spark, data_dir)
+    log = KeyedLog(storage.make_folder(work.path("log")), ["purchases", "logs"])
+    topics = [work.input_topic(name) for name in log.topics]
+    messaging.messages_to_keyed_log(spark, topics, log.location, 8, work.run())
+    return read_keyed_log(spark, log).drop("append_time")
+
+
 def text_files_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every line of the stored log files."""
     work = Workspace(spark, data_dir)

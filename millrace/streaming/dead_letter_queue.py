@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +14,18 @@ from millrace.functions.binary import utf8_repaired
 from millrace.functions.times import dated_folder, window_end
 from millrace.operators.dead_letters import dlq_line, dlq_replay, dlq_triage, embedded
 from millrace.operators.failures import fail_when
+from millrace.operators.frames import broadcast_if_small, cached, local_frame
 from millrace.sinks.files import write_to_folders
-from millrace.sources.text import read_text, watch_files
-from millrace.streaming.runs import Batch, StreamRun
+from millrace.sources.inputs import Copies
+from millrace.sources.listing import list_files
+from millrace.sources.patterns import FilePattern
+from millrace.sources.text import as_lines, read_text
+from millrace.streaming.runs import Batch, Handler, StreamRun
 from millrace.tables import Table
 
+QUEUE_FILE = "_queue_file"
+_FILE = ["file_path", "file_time"]
+
 GIVEN_UP = "the retry limit is reached, or the record cannot be retried"
 
 
@@ -33,18 +41,59 @@ class DeadLetterQueue:
 
     @property
     def consumed(self) -> Table:
-        """The list of queue files whose records are safe elsewhere."""
+        """The ``file_path`` and ``file_time`` of the queue files whose records are safe elsewhere."""
         return Table(storage.join(self.location, "consumed"))
 
     def lines(
         self, spark: SparkSession, route: str = "retry", run: StreamRun | None = None
     ) -> DataFrame:
-        """The lines of a route's finished, unconsumed files, as a stream if ``run`` is given."""
+        """The lines of a route's finished, unconsumed files.
+
+        With ``run`` they come as a stream, whose batches must be handled through ``consuming``.
+        Spark reads no path twice, so the stream follows copies that are named by path and time.
+        """
         folder = storage.make_folder(storage.join(self.location, route))
-        lines = watch_files(spark, folder, run) if run else read_text(spark, folder)
-        if route == "retry" and self.consumed.exists():
-            lines = lines.join(self.consumed.read(spark), "file_path", "left_anti")
-        return lines.where(~F.concat(F.lit("/"), "file_path").contains("/tmp/.temp"))
+        is_finished = ~F.concat(F.lit("/"), "file_path").contains("/tmp/.temp")
+        if run is None:
+            lines = read_text(spark, folder).where(is_finished)
+            if route == "retry" and self.consumed.exists():
+                lines = lines.join(self.consumed.read(spark), _FILE, "left_anti")
+            return lines
+
+        files = FilePattern(folder, "**")
+        copies = Copies.for_stream(run, files)
+        run.repeat(
+            lambda: copies.add(list_files(spark, files).where(is_finished), folder, again_if_modified=True)
+        )
+        lines = as_lines(copies.scan(run.reader(spark).format("text")))
+        return lines.withColumn(QUEUE_FILE, F.struct(*_FILE))
+
+    def consuming(self, handle: Handler) -> Handler:
+        """Make a handler skip the queue files that any job has consumed, and record the others."""
+
+        def handle_once(rows: DataFrame, batch: Batch) -> None:
+            if not storage.list_folder(storage.join(self.location, "retry")):
+                handle(rows.drop(QUEUE_FILE), batch)
+                return
+            with cached(rows.select(QUEUE_FILE).dropna().distinct()) as files:
+                replays = not files.isEmpty()
+                if replays and self.consumed.exists():
+                    ledger = self.consumed.read(rows.sparkSession)
+                    taken = files.intersect(ledger.select(F.struct(*_FILE)))
+                    rows = rows.join(broadcast_if_small(taken), QUEUE_FILE, "left_anti")
+                handle(rows.drop(QUEUE_FILE), batch)
+                if replays:
+                    self.consumed.append(files.select(f"{QUEUE_FILE}.*"), batch)
+
+        return handle_once
+
+    def mark_consumed(self, spark: SparkSession, paths: Sequence[str], batch: Batch) -> None:
+        """Take files off the queue that a job has read from ``retry/`` by itself."""
+        if paths:
+            times = [storage.modified_millis(storage.join(self.location, "retry", p)) for p in paths]
+            files = local_frame(spark, zip(paths, times, strict=True), "file_path string, millis long")
+            timed = files.select("file_path", F.timestamp_millis("millis").alias("file_time"))
+            self.consumed.append(timed, batch)
 
     def replay(self, spark: SparkSession, run: StreamRun | None = None) -> DataFrame:
         """The waiting lines with their record as ``text``, failed if it may not be retried."""

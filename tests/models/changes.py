@@ -270,8 +270,8 @@ def typed_source(source):
     return typed | {"primary_keys": keys and list(map(as_text, keys))}
 
 
-def envelopes(data, with_payload=True):
-    for row in sorted(data.change_lines, key=lambda row: row.pick("file_time file_path line_no")):
+def envelopes(data, with_payload=True, lines="change_lines"):
+    for row in sorted(getattr(data, lines), key=lambda row: row.pick("file_time file_path line_no")):
         event = parse_object(row.line) or {}
         payload = only(event.get("payload"), dict)
         if event and (payload is not None or not with_payload):
@@ -301,6 +301,10 @@ def note(payload):
     )
 
 
+def only_plain_mysql(change):
+    return Row(change, is_mysql=(change.event["read_method"] or "").split("-")[0] == "mysql")
+
+
 def positions(change):
     own = ("log_file", "log_position") if change.is_mysql else ("row_id", "scn")
     return [
@@ -313,6 +317,7 @@ def positions(change):
 def normalize_change_json(data):
     for change in envelopes(data, with_payload=False):
         source, method = change.source, change.event.get("read_method")
+        change = only_plain_mysql(change)
         if (
             change.payload is not None
             or (
@@ -527,6 +532,46 @@ def changes_to_mutations(data):
             yield change.file_path, change.line_no, action, *map(values.get, MEMBER_COLUMNS)
 
 
+def pallets_and_boxes(data):
+    """The final rows, and how often changes had to wait, by trying one change after the other."""
+    keys = {"pallets": ["pallet_id"], "boxes": ["pallet_id", "box_no"]}
+    columns = {"pallets": {"note": as_text}, "boxes": {"qty": whole, "note": as_text}}
+    arrivals = {units(row.file_time, minutes=1): [] for row in data.linked_change_lines}
+    for order, change in enumerate(envelopes(data, lines="linked_change_lines")):
+        if change.table in keys:
+            converters = columns[change.table] | dict.fromkeys(keys[change.table], whole)
+            if values := typed_values(change, converters, keys[change.table]):
+                typed = Row(change, order=order, typed=values, retries=0)
+                arrivals[units(change.file_time, minutes=1)].append(typed)
+
+    minutes, waiting, waits, rows, applied = sorted(arrivals), [], 0, {}, {}
+    while minutes or waiting:
+        tried, waiting = waiting + (arrivals[minutes.pop(0)] if minutes else []), []
+        for change in sorted(tried, key=lambda change: (change.table == "boxes", change.order)):
+            key = change.table, change.typed["pallet_id"], change.typed.get("box_no")
+            scn = change.source.get("scn")
+            place, deletes = (change.second, -1 if scn is None else scn), change.kind == "DELETE"
+            if place <= applied.get(key, ()):
+                continue
+            if change.table == "pallets":
+                blocked = deletes and any(other[:2] == ("boxes", key[1]) for other in rows)
+            else:
+                blocked = not deletes and ("pallets", key[1], None) not in rows
+            if blocked:
+                waiting += [Row(change, retries=change.retries + 1)] * (change.retries < 5)
+                continue
+            applied[key], rows[key] = place, rows.get(key, {}) | change.typed
+            if deletes:
+                del rows[key]
+        waits += len(waiting)
+    return [(*key, row.get("qty"), row.get("note")) for key, row in rows.items()], waits
+
+
+@model_of(replication)
+def parent_child_changes_to_tables(data):
+    return pallets_and_boxes(data)[0]
+
+
 @model_of(replication)
 def change_files_to_shadowed_table(data):
     rows, converters = {}, dict(site_id=whole, sku=as_text, qty=whole, note=as_text)

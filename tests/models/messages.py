@@ -480,3 +480,10 @@ def dead_letter_messages(data):
                 hexed(message.payload),
                 sorted([*pairs(message), f"error={error}"]),
             )
+
+
+@model_of(messaging, free=["partition_id", "log_offset"])
+def messages_to_keyed_log(data):
+    for message in data.topic("purchases") + data.topic("logs"):
+        created = EPOCH + timedelta(milliseconds=units(message.publish_time, milliseconds=1))
+        yield message.topic, message.ordering_key, text_of(message), created

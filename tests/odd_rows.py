@@ -49,7 +49,12 @@ ALMOST_OBJECTS = [
     '{"order_id":1,"ticket_id":1},{"order_id":2}',
     '{"order_id":1,"ticket_id":1}]',
 ]
+# Members that a parser would respell, beside one that is nested too deep for a simple pattern.
+DEEP_MEMBERS = (
+    '"whole":2.0,"deep" : ' + '[{"a:,":' * 7 + "1.0" + "}]" * 7 + ' ,"long":0.' + "1234567890" * 4
+)
 AWKWARD_OBJECTS = [
+    '{"order_id":9,' + DEEP_MEMBERS + "}",
     " { } ",
     '{"order_id":"first","order_id":2,"ticket_id":0,"ticket_id":3}',
     '{"ORDER_ID":1,"":2,"a.b`c":[1.0,1e2,-0,12345678901234567890.123456789012345678901]}',
@@ -114,6 +119,10 @@ ROW_CHANGES = [
         "a.b": "dot",
     },
     {"_metadata_dataset": 1, "_metadata_table": "contacts"},
+    {"_metadata_dataset": "crm", "_metadata_table": "表" * 90, "note": "long name"},
+    '{"_metadata_dataset":"crm","_metadata_table":"contacts","origin":{"z":1,"a":2.0},'
+    + DEEP_MEMBERS
+    + "}",
 ]
 ENTITY_LINES = [
     {"key": {"namespace": None, "kind": "odd", "name": TRICKY}, "properties": {"n": 2.0}},
@@ -154,6 +163,7 @@ ODD_ATTRIBUTES = [
 ANNOUNCED = [
     "changes/odd one+%41/1.jsonl",
     "changes/odd one+%41//1.jsonl",
+    "changes/.odd/_1.jsonl",
     "../x",
     "/absolute", "changes", "long" * 99, "a\0b",
     "",
@@ -218,7 +228,33 @@ LATE_CHANGES = [
     change("STOCK", {"SITE_ID": "1.5", "SKU": "a", "NOTE": "stale"}, 2, **STOCK),
     change("STOCK", {"SITE_ID": 1, "SKU": "b", "NOTE": "revived"}, 4, **STOCK),
 ]
+HIDDEN_CHANGES = [
+    change("members", {"member_id": 9, "note": "20"}, 1, MEMBER, method="mysql8-cdc", log_position=20),
+    change("members", {"member_id": 9, "note": "10"}, 1, MEMBER, method="mysql8-cdc", log_position=10),
+    change("deep", {"id": 1, "more": 0}).replace('"more": 0', DEEP_MEMBERS),
+]
+
+
+def linked(table, pallet_id, second, kind="INSERT", **values):
+    return change(table, {"pallet_id": pallet_id, **values}, second, kind=kind, method="oracle-cdc")
+
+
+# By the minute in which they arrive. Pallet 1 comes just in time for its box, and pallet 2 too late.
+LINKED_CHANGES = {
+    -1: [
+        *ANY_TEXT,
+        linked("boxes", 1, 1, box_no=1, qty="2.9", note=TRICKY + "\0"),
+        linked("boxes", 2, 1, box_no=1),
+        linked("boxes", 3, 1, box_no=1, qty=1),
+        linked("pallets", 3, 1, note="emptied later"),
+    ],
+    0: [linked("pallets", 3, 5, "DELETE"), linked("boxes", 1, 2, "UPDATE", box_no=1, qty=None)],
+    2: [linked("boxes", 3, 4, "DELETE", box_no=1), linked("pallets", 3, 3, "UPDATE", note="older")],
+    4: [linked("pallets", 1, 1)],
+    5: [linked("pallets", 2, 1)],
+}
 NESTED = [
+    ({"id": 4}, '{"op":"c","ts_ms":1,"after":{"id":4,' + DEEP_MEMBERS + "}}"),
     ({"id": 1}, {"op": "c", "ts_ms": "late", "after": {"id": 1, "note": 5, "Note": 1.0}}),
     ({"id": 2}, {"op": "u", "ts_ms": 1, "after": None}),
     (None, {"op": "r", "ts_ms": 1, "after": {}}),
@@ -282,6 +318,19 @@ TEXT_FILES = {
         '5,"a',
     ],
     "entities/odd.json": [*ANY_TEXT, *ENTITY_LINES],
+    "access/_x.log": ["2024-02-29T00:00:00Z GET /hidden 200 1"],
+    "access/.x": ["2024-02-29T00:00:01Z GET /hidden 200 1"],
+    "json/_x.json": [{"ticket_id": 11}],
+    "json/.x/y.json": [{"ticket_id": 12}],
+    "csv/day=2024-02-28/_x.csv": [HEADER, "under,b,1,1,true"],
+    "csv/_odd/.x.csv": [HEADER, "dot,b,1,1,true"],
+    "cards/.odd/_x.csv": ["Name,Number,Month,Limit", "Cy Example,00001111,1/2,7"],
+    "import/_x.csv": ["6,under"],
+    "import/.x.csv": ["7,dot"],
+    "entities/_x.json": [{"key": {"kind": "odd", "name": "under"}, "properties": {}}],
+    "entities/.x.json": [{"key": {"kind": "odd", "name": "dot"}, "properties": {}}],
+    "dlq/retry/odd/_x.json": ['{"message":{' + DEEP_MEMBERS + ',"_metadata_retry_count":1}}'],
+    "dlq/retry/.x": [{"message": {"account_id": 4, "_metadata_timestamp": 9}}],
     "dlq/retry/odd/1.json": [
         *ANY_TEXT,
         {"message": {}},
@@ -321,6 +370,15 @@ STORED_FILES = {
     "packed/odd/empty.gz": b"",
     "packed/odd/upper.GZ": gzip.compress(TICKET),
     "packed/odd/no checksum.deflate": zlib.compress(TICKET)[:-2],
+    "packed/odd/cut later.bz2": bz2.compress(TICKET) + bz2.compress(TICKET)[:-9],
+    "packed/odd/garbled later.bz2": bz2.compress(TICKET) + b"BZh9 rubbish",
+    "packed/odd/streams.bz2": bz2.compress(TICKET[:9]) + bz2.compress(TICKET[9:]),
+    "packed/odd/more.deflate": zlib.compress(TICKET) + zlib.compress(TICKET)[:9],
+    "packed/odd/same.bz2": b"rubbish",
+    "packed/odd/same.deflate": zlib.compress(TICKET),
+    "packed/odd/same.gz": gzip.compress(TICKET[:15]),
+    "packed/odd/same.zip": b"PK",
+    "packed/.odd/_x.json.gz": gzip.compress(TICKET),
     "backup/odd-manifest/a-manifest.json": b'{"files":[{"name":1,"md5":"x"}]}',
     "backup/odd-manifest/b-manifest.json": b'{"files":[]}',
     "backup/odd-manifest/c-manifest.json": as_bytes({"files": [{"name": "../x", "md5": ""}] * 2}),
@@ -328,6 +386,7 @@ STORED_FILES = {
     **backup_files(
         "backup/odd-good", "depots", avro_file(DEPOT, [depot(1)], [depot(1)[:1] + b"\0\0"])
     ),
+    **backup_files("backup/_odd", "depots", avro_file(DEPOT, [depot(5)])),
     **backup_files("backup/odd-cut", "depots", avro_file(DEPOT, [depot(2)], [depot(3)])[:-18]),
     **backup_files("backup/odd-garbled", "depots", avro_file(DEPOT, [depot(4)], [b"\2\x7e"])),
 }
@@ -400,6 +459,12 @@ def odd_rows():
         "change_lines": [
             *_lines(ANNOUNCED[0], ANY_TEXT + EARLY_CHANGES, file_time=minutes(-57)),
             *_lines("changes/odd late/1.jsonl", LATE_CHANGES, file_time=minutes(3)),
+            *_lines("changes/.odd/_1.jsonl", HIDDEN_CHANGES, file_time=minutes(2)),
+        ],
+        "linked_change_lines": [
+            row
+            for minute, lines in LINKED_CHANGES.items()
+            for row in _lines(f"changes/odd/{minute}.jsonl", lines, file_time=minutes(minute))
         ],
         "account_changes": [
             _account_change("a", payload=PAYLOAD, log_position=9),

@@ -35,6 +35,7 @@ EXACTLY_ONCE = [
     "read_notified_files",
     "relay_messages_by_attribute",
     "keyed_log_to_messages",
+    "messages_to_keyed_log",
     "text_file_stream_to_messages",
     "messages_to_windowed_text",
     "message_stream_to_entities",

@@ -2,6 +2,7 @@
 
 import json
 import time
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -20,6 +21,7 @@ from millrace.jobs import (
     messaging,
     privacy,
     recovery,
+    related,
     replication,
     search,
     transactional,
@@ -40,7 +42,8 @@ from millrace.sources.messages import (
     read_keyed_log,
     replay_from,
 )
-from millrace.tables import Table
+from millrace.sources.text import read_text
+from millrace.tables import KeyedTable, Table
 from tests.builders import avro_bytes, avro_long, change, log_record, message, minutes
 from tests.helpers import CrashingRun, rows
 
@@ -318,9 +321,105 @@ def test_consumed_queue_files_leave_the_queue(spark, scratch):
     recovery.replay_dead_letters(spark, scratch.queue, scratch.topic("again"), scratch.run)
     (record,) = rows(scratch.published("again"), "text")
     assert json.loads(record) == {"a": "îé", "_metadata_error": "first", "_metadata_retry_count": 1}
-    assert rows(scratch.queue.consumed.read(spark)) == ["1.json"]
+    assert rows(scratch.queue.consumed.read(spark), "file_path") == ["1.json"]
     assert scratch.queue.replay(spark).isEmpty()
 
+    scratch.lines("queue/retry/1.json", {"message": {"a": "same path"}})
+    recovery.replay_dead_letters(spark, scratch.queue, scratch.topic("again"), scratch.run)
+    assert rows(scratch.published("again"), F.get_json_object("text", "$.a")) == ["same path", "îé"]
+
+
+def test_a_queue_file_is_replayed_by_only_one_consumer(spark, scratch):
+    scratch.lines("queue/retry/1.json", {"message": {"_metadata_dataset": "d", "_metadata_table": "t"}})
+    replication.change_messages_to_routed_tables(
+        spark, scratch.publish(), scratch.dataset, scratch.queue, scratch.run
+    )
+    other_run = replace(scratch.run, checkpoint=scratch.path("other"))
+    recovery.replay_dead_letters(spark, scratch.queue, scratch.topic("again"), other_run)
+    assert (len(scratch.stored("d.t")), scratch.published("again").count()) == (1, 0)
+
+
+def test_deletes_without_a_payload_are_logged(spark, scratch):
+    scratch.lines("changes/1", change("t", {"id": 1}), change("t", None, 2, kind="DELETE"))
+    source = ChangeFiles(scratch.path("changes"))
+    replication.change_files_to_replica(
+        spark, source, scratch.dataset, scratch.dataset, scratch.queue, scratch.run
+    )
+    assert scratch.stored("t_log", "_metadata_deleted") == [False, True]
+    assert (scratch.stored("t", "id"), scratch.queued("retry")) == (["1"], [])
+
+
+def test_log_offsets_follow_time_across_runs_and_earlier_records(spark, scratch):
+    log = scratch.log(*[log_record("old", partition=number, offset=41) for number in range(3)])
+    for run in range(2):
+        messages = [
+            message(str(at), time=minutes(run * 9 + (at * 7 % 60) / 200)) | {"ordering_key": key}
+            for at, key in enumerate([None, "", "a", "b", "c", "d"] * 10)
+        ]
+        messaging.messages_to_keyed_log(spark, [scratch.publish(*messages)], log.location, 3, scratch.run)
+
+    records = read_keyed_log(spark, log).orderBy("log_offset").collect()
+    assert len(records) == 123
+    for number in range(3):
+        own = [record for record in records if record.partition_id == number]
+        assert [record.log_offset for record in own] == list(range(41, 41 + len(own)))
+        assert own[1:] == sorted(own[1:], key=lambda record: record.create_time)
+    places = {(record.record_key, record.partition_id) for record in records[3:]}
+    assert len(places) == 5 + 3
+
+
+def test_a_running_job_finds_hidden_names_and_retries_orphans(spark, scratch):
+    def wait_for(condition):
+        deadline = time.monotonic() + 120
+        while not condition() and query.isActive and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    specs = [
+        TableSpec("parent", load_schema("id long"), ["id"]),
+        TableSpec("child", load_schema("id long, up long"), ["id"], {"parent": ["up"]}),
+    ]
+    scratch.lines("changes/1", change("child", {"id": 1, "up": 2}))
+    queue, run = replace(scratch.queue, max_retries=0), replace(scratch.run, once=False, chore_seconds=0.2)
+    source = ChangeFiles(scratch.path("changes"))
+    query = related.parent_child_changes_to_tables(
+        spark, source, "mysql", specs, scratch.dataset, queue, run, "1s", "1 second"
+    )
+    try:
+        wait_for(queue.consumed.exists)
+        assert scratch.stored("child") == []
+        scratch.lines("changes/_2", change("parent", {"id": 2}))
+        wait_for(lambda: scratch.table("child").version().number > 1)
+    finally:
+        query.stop()
+    assert scratch.stored("child", "id", "up") == [(1, 2)]
+
+
+def test_related_tables_resume_in_the_middle_of_a_cycle(spark, scratch, monkeypatch):
+    specs = [
+        TableSpec("parent", load_schema("id long"), ["id"]),
+        TableSpec("child", load_schema("id long, up long"), ["id"], {"parent": ["up"]}),
+    ]
+    scratch.lines("changes/1", change("child", {"id": 1, "up": 1}), change("child", {"id": 2, "up": 2}))
+    scratch.lines("changes/2", change("parent", {"id": 1}), change("other", {"id": 1}))
+    queue, update, crashed = replace(scratch.queue, max_retries=2), KeyedTable.update, set()
+
+    def update_then_crash(table, *arguments):
+        update(table, *arguments)
+        crashed.add(table.name)
+        raise InterruptedError
+
+    monkeypatch.setattr(KeyedTable, "update", update_then_crash)
+    source = ChangeFiles(scratch.path("changes"))
+    for _ in range(3):
+        with suppress(InterruptedError):
+            related.parent_child_changes_to_tables(
+                spark, source, "mysql", specs, scratch.dataset, queue, scratch.run, "1s"
+            )
+    assert crashed == {"parent", "child"}
+    assert scratch.stored("child", "id", "up") == [(1, 1)]
+    assert read_text(spark, scratch.path("queue/retry")).count() == 3
+    assert (len(scratch.queued("retry")), len(scratch.queued("severe"))) == (0, 2)
+
 
 def test_enveloped_events_pass_through_a_transform(spark, scratch):
     topic = scratch.publish(
@@ -534,8 +633,9 @@ def test_impossible_table_names_stop_no_job(spark, scratch, new_database):
     assert rows(database.read(spark, 'SELECT * FROM "t"')) == [1]
     run = replace(scratch.run, checkpoint=scratch.path("second"))
     replication.append_changelog(spark, source, scratch.dataset, scratch.queue, run)
-    assert scratch.dataset.table_names() == ["%_log", "_log", "a\0b_log", "t_log"]
-    assert len(scratch.queued("severe")) == 1
+    expected = ["%_log", "_log", "a\0b_log", "long" * 99 + "_log", "t_log"]
+    assert scratch.dataset.table_names() == expected
+    assert scratch.queued("severe") == []
 
 
 def test_a_crash_between_two_outputs_doubles_neither(spark, scratch, monkeypatch):
