@@ -43,15 +43,14 @@ class NearDedup:
 
     def groups(self, docs: DataFrame) -> DataFrame:
         """For each row its ``doc_id``, ``fingerprint`` and ``component_id``, the group's least id."""
-        members = self._members(docs)
+        members = self._members(docs).select("*", F.expr("explode(sequence(1, rows))"))
         return members.select(
             id_of().alias("doc_id"), "fingerprint", id_of("first.doc").alias("component_id")
         )
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Keep one row of each group: that with the least id, and of repeated rows only one."""
-        members = self._members(docs).where(F.struct(*KEY) == F.col("first"))
-        firsts = members.groupBy(KEY).agg(F.count("*").alias("rows"))
+        firsts = self._members(docs).where(F.struct(*KEY) == F.col("first")).select(*KEY, "rows")
         rows = with_decisions(docs, firsts, self.id_col, self.text_col)
         kept = rows.where(F.col("rows") == 1)
         if not firsts.where(F.col("rows") > 1).isEmpty():
@@ -82,8 +81,8 @@ class NearDedup:
             " ", *[F.get("words", F.col("start") + step - 1) for step in range(self.shingle_words)]
         )
         weight = F.least(F.size("words"), F.lit(1))
-        features = starts.select(*KEY, F.xxhash64(shingle).alias("hash"), weight.alias("weight"))
-        return simhash(features, KEY)
+        features = starts.withColumns({"hash": F.xxhash64(shingle), "weight": weight})
+        return simhash(features, KEY, rows=F.count_if(F.col("start") == 1))
 
 
 def ring_chains(max_distance: int) -> list[tuple[np.ndarray, int]]:

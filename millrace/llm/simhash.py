@@ -19,11 +19,12 @@ _LANE_BITS = 32
 _LANE_ONES = 1 | 1 << _LANE_BITS
 
 
-def simhash(features: DataFrame, keys: Sequence[str]) -> DataFrame:
+def simhash(features: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """The ``fingerprint`` of each group of rows with a 64-bit ``hash`` and an integer ``weight``.
 
     A bit is 1 if the hashes that have it set carry over half of the weight. Two bit counters share
-    each 64-bit sum, which leaves room for a total weight of 2**31.
+    each 64-bit sum, which leaves room for a total weight of 2**31. Other ``aggregates`` of the
+    group are computed in the same pass.
     """
     lanes = [
         F.expr(f"sum((shiftright(hash, {bit}) & {_LANE_ONES}) * weight)").alias(f"lane_{bit}")
@@ -36,7 +37,9 @@ def simhash(features: DataFrame, keys: Sequence[str]) -> DataFrame:
         f"shiftleft(shiftright(lane_{bit} + bias, {top}) & {_LANE_ONES}, {bit})"
         for bit in range(_LANE_BITS)
     )
-    return features.groupBy(*keys).agg(bias, *lanes).select(*keys, F.expr(bits).alias("fingerprint"))
+    others = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    sums = features.groupBy(*keys).agg(bias, *lanes, *others)
+    return sums.select(*keys, F.expr(bits).alias("fingerprint"), *aggregates)
 
 
 def segment_masks(count: int) -> list[int]:
