@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from collections import deque
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 from millrace import storage
+from millrace.codecs.json_stream import array_elements
 from millrace.operators.failures import decode_text
 from millrace.operators.frames import spread, task_count
 from millrace.operators.ordering import concat_in_order
@@ -18,8 +23,8 @@ from millrace.operators.rows import json_to_rows
 from millrace.sinks.files import write_named_files
 from millrace.sources.patterns import beside
 
-_ENTRY = T.StructType().add("name", "string", False).add("md5", "string", False)
-MANIFEST = T.StructType().add("files", T.ArrayType(_ENTRY, False), False)
+_ENTRIES = pa.list_(pa.struct({"entry_no": pa.int32(), "name": pa.string(), "md5": pa.string()}))
+_ENTRIES_PER_BLOCK = 10_000
 
 
 def file_md5(root: str, path: Column) -> Column:
@@ -66,17 +71,40 @@ def read_manifests(manifests: DataFrame, root: str) -> DataFrame:
     """One row per entry: the ``manifest``, ``entry_no``, ``name``, ``md5`` and the ``file_path``.
 
     Names are relative to the manifest's folder. An unreadable manifest gives one row without name.
+    A manifest may be of any size: it is streamed once to be checked, and again to be listed.
     """
-    parsed = read_json_files(manifests, root, MANIFEST)
-    entries = F.when(F.col("failure").isNull(), F.col("row.files")).otherwise(F.array(F.lit(None)))
     kept = [name for name in manifests.columns if name not in ("file_path", "size_bytes")]
-    listed = parsed.select(
-        *kept,
-        F.col("file_path").alias("manifest"),
-        F.posexplode(entries).alias("entry_no", "entry"),
-    )
-    path = beside(F.col("manifest"), F.col("entry.name"))
-    return listed.select(*kept, "manifest", "entry_no", "entry.*", path.alias("file_path"))
+    files = spread(manifests.select(*kept, F.col("file_path").alias("manifest")))
+
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, path in enumerate(batch["manifest"].to_pylist()):
+                for block in batched(
+                    _checked_entries(storage.join(root, path)), _ENTRIES_PER_BLOCK
+                ):
+                    yield batch.slice(row, 1).append_column("entries", pa.array([block], _ENTRIES))
+
+    layout = T.StructType([*files.schema, T.StructField("entries", from_arrow_type(_ENTRIES))])
+    listed = files.mapInArrow(list_entries, layout).select(*files.columns, F.inline("entries"))
+    return listed.withColumn("file_path", beside(F.col("manifest"), F.col("name")))
+
+
+def _checked_entries(location: str) -> Iterable[tuple]:
+    try:
+        deque(_entries(location), maxlen=0)
+    except (ValueError, RecursionError):
+        return [(0, None, None)]
+    return _entries(location)
+
+
+def _entries(location: str) -> Iterator[tuple]:
+    with storage.open_file(location) as source:
+        for number, entry in enumerate(array_elements(source, "files")):
+            match entry:
+                case {"name": str(name), "md5": str(md5)}:
+                    yield number, name.encode(errors="replace"), md5.encode(errors="replace")
+                case _:
+                    raise ValueError("an entry needs a name and a checksum")
 
 
 def verify_checksums(entries: DataFrame, listing: DataFrame, root: str) -> DataFrame:

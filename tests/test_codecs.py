@@ -3,7 +3,6 @@
 import io
 import json
 import struct
-import zipfile
 from decimal import Decimal
 
 import pytest
@@ -11,6 +10,7 @@ import pytest
 from millrace import storage
 from millrace.codecs import compression, tfrecord
 from millrace.codecs.avro import avro_type, inspect_container
+from millrace.codecs.json_stream import array_elements
 from millrace.codecs.protobuf import MessageType, compile_descriptors
 from tests.builders import avro_bytes, avro_file, avro_long
 
@@ -100,7 +100,7 @@ def test_compression_round_trip_notices_a_missing_end(tmp_path, codec, extension
         compression.compress(io.BytesIO(bytes(size)), target, codec, "zeros")
     packed = (tmp_path / "packed").read_bytes()
     assert b"".join(compression.decompress(io.BytesIO(packed), extension)) == bytes(size)
-    with pytest.raises(zipfile.BadZipFile if codec == "zip" else EOFError):
+    with pytest.raises(compression.MalformedError, match="end|not a zip"):
         list(compression.decompress(io.BytesIO(packed[:-1]), extension))
 
 
@@ -123,3 +123,15 @@ def test_damaged_tfrecord_frames_are_noticed():
     for damaged in (framed[:-1], framed.replace(b"one", b"two")):
         with pytest.raises(ValueError):
             list(tfrecord.read_records(io.BytesIO(damaged)))
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 3, 1000])
+def test_an_array_is_streamed_wherever_chunks_end(monkeypatch, chunk_bytes):
+    monkeypatch.setattr("millrace.storage.CHUNK_BYTES", chunk_bytes)
+    text = ' {"a": {"files": []}, "files" : [ 12.5e+3, "é]", {"b": null} ], "z": 10 } '
+    assert list(array_elements(io.BytesIO(text.encode()), "files")) == [12500, "é]", {"b": None}]
+    for broken in [
+        "{}", '{"files":[1,]}', '{"files":[]} x', '{"files":[NaN]}', '{"files":[1', "[]"
+    ]:
+        with pytest.raises(ValueError):
+            list(array_elements(io.BytesIO(broken.encode()), "files"))
