@@ -297,7 +297,7 @@ def read_notified_files(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     table = work.table("announced_lines")
     ingest.notified_files_to_table(
-        spark, work.input_notifications(), work.change_files(), table, work.run()
+        spark, work.input_notifications(), work.change_files().folder, table, work.run()
     )
     return table.read(spark)
 

@@ -15,6 +15,7 @@ from millrace.schemas import Schema
 from millrace.session import configure, work_folder
 from millrace.sinks.files import FORMATS, write_line_files, write_named_files
 from millrace.sinks.loads import error_table
+from millrace.sources.change_files import ChangeFiles
 from millrace.sources.inputs import scan_matching
 from millrace.sources.messages import KeyedLog, Notifications, Topic, read_messages
 from millrace.sources.patterns import FilePattern, folder_of
@@ -71,10 +72,15 @@ class Workspace:
         )
         return self._with_folders(self.path("store"), folders)
 
-    def change_files(self, name: str = "change_lines") -> str:
-        """Unpack a table of change lines, keeping the files' times."""
-        write_line_files(self.input(name), self.path("landing"))
-        return self.path("landing")
+    def change_files(self, name: str = "change_lines", **options) -> ChangeFiles:
+        """Unpack a table of change lines. Where files cannot be given times, a table holds them."""
+        lines, folder = self.input(name), self.path("landing")
+        if not storage.is_mounted(folder):
+            times = lines.groupBy("file_path").agg(F.max("file_time").alias("file_time"))
+            lines, options["file_times"] = lines.drop("file_time"), Table(self.path("file_times"))
+            options["file_times"].replace(times)
+        write_line_files(lines, folder)
+        return ChangeFiles(folder, **options)
 
     def path(self, name: str) -> str:
         return storage.join(self._folder, name)

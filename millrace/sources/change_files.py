@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from millrace.arguments import check_choice
 from millrace.functions.binary import utf8_repaired
+from millrace.functions.columns import is_true
 from millrace.operators.changes import ENVELOPE, envelope_json
 from millrace.operators.failures import fail_when, split, tracked
-from millrace.operators.frames import frozen, spread, union_inputs
+from millrace.operators.frames import broadcast_if_small, frozen, spread, union_inputs
 from millrace.sources.formats import avro_reader, inspect_avro_files
 from millrace.sources.inputs import scan_files, watch_matching
 from millrace.sources.listing import file_exists, scan_groups
@@ -22,6 +23,7 @@ from millrace.sources.patterns import FilePattern
 from millrace.sources.text import read_listed_text, read_position, watch_files
 from millrace.streaming.dead_letter_queue import QUEUE_FILE, DeadLetterQueue
 from millrace.streaming.runs import StreamRun
+from millrace.tables import Table
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _LINE = ["file_path", "file_time", "split_start", "text"]
@@ -32,12 +34,15 @@ class ChangeFiles:
     """A tree of ``json`` or ``avro`` change files. Those before ``start_time`` are skipped.
 
     New files are found by listing the tree, or from ``notifications`` if it is too large to list.
+    If copying has changed their modification times, ``file_times`` names a table with the original
+    ``file_time`` of each ``file_path``.
     """
 
     folder: str
     file_format: str = "json"
     start_time: datetime | None = None
     notifications: Notifications | None = None
+    file_times: Table | None = None
 
     def __post_init__(self) -> None:
         check_choice("the change file format", self.file_format, ["json", "avro"])
@@ -64,7 +69,15 @@ class ChangeFiles:
         if not self._streams_lines:
             is_name = F.col("text").isNull()
             records = union_inputs(records.where(~is_name), *self._read(arrivals.where(is_name)))
-        return records.withColumn("original", F.col("text"))
+        if self.file_times:
+            known = self.file_times.read(arrivals.sparkSession).select(
+                "file_path", F.col("file_time").alias("_known")
+            )
+            records = records.join(broadcast_if_small(known), "file_path", "left")
+            if self.start_time:
+                records = records.where(~is_true(F.col("_known") < self.start_time))
+            records = records.withColumn("file_time", F.coalesce("_known", "file_time"))
+        return records.drop("_known").withColumn("original", F.col("text"))
 
     @property
     def _streams_lines(self) -> bool:
@@ -72,7 +85,9 @@ class ChangeFiles:
         return self.file_format == "json" and self.notifications is None
 
     def _since_start(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("file_time") >= self.start_time) if self.start_time else rows
+        if self.start_time is None or self.file_times:
+            return rows
+        return rows.where(F.col("file_time") >= self.start_time)
 
     def _file_names(self, spark: SparkSession, run: StreamRun) -> DataFrame:
         if self.notifications:

@@ -177,7 +177,7 @@ class Journal:
     location: str
 
     def last(self) -> int:
-        """The number of entries. It is found by probing, since listing would cost more with each."""
+        """The number of entries, found by probing, since listing would cost more with each."""
         beyond = 1
         while exists(self._file(beyond)):
             beyond *= 2
@@ -208,8 +208,11 @@ def move(source: str, target: str) -> None:
     system.move(source_path, target_path)
 
 
+def is_mounted(location: str) -> bool:
+    return isinstance(_resolve(location)[0], fs.LocalFileSystem)
+
+
 def set_modified(location: str, epoch_micros: int) -> None:
-    system, path = _resolve(location)
-    if not isinstance(system, fs.LocalFileSystem):
+    if not is_mounted(location):
         raise OSError(f"modification times can be set only on mounted storage, not on {location}")
-    os.utime(path, ns=(epoch_micros * 1000, epoch_micros * 1000))
+    os.utime(absolute_path(location), ns=(epoch_micros * 1000, epoch_micros * 1000))

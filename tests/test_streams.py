@@ -46,6 +46,7 @@ from millrace.sources.text import read_text
 from millrace.tables import KeyedTable, Table
 from tests.builders import avro_bytes, avro_long, change, log_record, message, minutes
 from tests.helpers import CrashingRun, rows
+from tests.models import MODELS
 
 
 @pytest.fixture
@@ -330,7 +331,9 @@ def test_consumed_queue_files_leave_the_queue(spark, scratch):
 
 
 def test_a_queue_file_is_replayed_by_only_one_consumer(spark, scratch):
-    scratch.lines("queue/retry/1.json", {"message": {"_metadata_dataset": "d", "_metadata_table": "t"}})
+    scratch.lines(
+        "queue/retry/1.json", {"message": {"_metadata_dataset": "d", "_metadata_table": "t"}}
+    )
     replication.change_messages_to_routed_tables(
         spark, scratch.publish(), scratch.dataset, scratch.queue, scratch.run
     )
@@ -339,6 +342,12 @@ def test_a_queue_file_is_replayed_by_only_one_consumer(spark, scratch):
     assert (len(scratch.stored("d.t")), scratch.published("again").count()) == (1, 0)
 
 
+@pytest.mark.parametrize("name", ["append_changelog", "change_files_to_shadowed_table"])
+def test_plans_need_no_storage_that_sets_file_times(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr("millrace.storage.is_mounted", lambda location: False)
+    MODELS[name].check(MODELS[name].plan(spark, data_dir).toArrow(), data_dir)
+
+
 def test_deletes_without_a_payload_are_logged(spark, scratch):
     scratch.lines("changes/1", change("t", {"id": 1}), change("t", None, 2, kind="DELETE"))
     source = ChangeFiles(scratch.path("changes"))
@@ -356,7 +365,9 @@ def test_log_offsets_follow_time_across_runs_and_earlier_records(spark, scratch)
             message(str(at), time=minutes(run * 9 + (at * 7 % 60) / 200)) | {"ordering_key": key}
             for at, key in enumerate([None, "", "a", "b", "c", "d"] * 10)
         ]
-        messaging.messages_to_keyed_log(spark, [scratch.publish(*messages)], log.location, 3, scratch.run)
+        messaging.messages_to_keyed_log(
+            spark, [scratch.publish(*messages)], log.location, 3, scratch.run
+        )
 
     records = read_keyed_log(spark, log).orderBy("log_offset").collect()
     assert len(records) == 123
@@ -379,7 +390,9 @@ def test_a_running_job_finds_hidden_names_and_retries_orphans(spark, scratch):
         TableSpec("child", load_schema("id long, up long"), ["id"], {"parent": ["up"]}),
     ]
     scratch.lines("changes/1", change("child", {"id": 1, "up": 2}))
-    queue, run = replace(scratch.queue, max_retries=0), replace(scratch.run, once=False, chore_seconds=0.2)
+    queue, run = replace(scratch.queue, max_retries=0), replace(
+        scratch.run, once=False, chore_seconds=0.2
+    )
     source = ChangeFiles(scratch.path("changes"))
     query = related.parent_child_changes_to_tables(
         spark, source, "mysql", specs, scratch.dataset, queue, run, "1s", "1 second"
@@ -399,7 +412,9 @@ def test_related_tables_resume_in_the_middle_of_a_cycle(spark, scratch, monkeypa
         TableSpec("parent", load_schema("id long"), ["id"]),
         TableSpec("child", load_schema("id long, up long"), ["id"], {"parent": ["up"]}),
     ]
-    scratch.lines("changes/1", change("child", {"id": 1, "up": 1}), change("child", {"id": 2, "up": 2}))
+    scratch.lines(
+        "changes/1", change("child", {"id": 1, "up": 1}), change("child", {"id": 2, "up": 2})
+    )
     scratch.lines("changes/2", change("parent", {"id": 1}), change("other", {"id": 1}))
     queue, update, crashed = replace(scratch.queue, max_retries=2), KeyedTable.update, set()
 
