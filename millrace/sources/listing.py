@@ -22,8 +22,12 @@ _LISTING = "file_path string, size_bytes long"
 _MAX_DIRECT_FILES = 20_000
 _LONGEST_PATH, _LONGEST_NAME = 1024, 255
 
-# What Spark and this library leave beside the files they write: marks, checksums, unfinished work.
-_MARKERS = r"_SUCCESS\z|\.[^/]*\.crc\z|(?:_temporary|_staging|_spark_metadata|\.spark-staging[^/]*)/"
+# What Spark and this library keep beside the files they write: marks, checksums, unfinished work
+# and the catalog of an archive.
+_MARKERS = (
+    r"_SUCCESS\z|\.[^/]*\.crc\z"
+    r"|(?:_temporary|_staging|_spark_metadata|\.spark-staging[^/]*|_catalog/(?:_versions|data))/"
+)
 
 
 def list_files(

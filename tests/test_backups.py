@@ -48,6 +48,14 @@ def test_a_backup_restores_alone_and_repeatedly(spark, scratch, shop):
     assert (scratch.stored("items"), scratch.stored("sales")) == (rows(shop[0]["items"]), [])
 
 
+def test_a_table_with_a_hidden_name_is_restored(spark, scratch):
+    audit = scratch.frame("id long", 1)
+    specs = [TableSpec("_audit", audit.schema, ["id"])]
+    export_database(spark, {"_audit": audit}, specs, scratch.path("backup"))
+    assert import_database(spark, scratch.path("backup"), scratch.dataset).isEmpty()
+    assert scratch.stored("_audit") == [1]
+
+
 def test_incomplete_exports_are_refused_and_unfinished_ones_have_no_summary(spark, scratch, shop):
     sources, specs = shop
     with pytest.raises(ValueError, match="also needs the tables items"):

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from millrace.operators import cells
 from millrace.operators.entities import reject_duplicate_keys
 from millrace.operators.ordering import max_before
+from millrace.operators.parents import require_parents
 from millrace.session import temporary_settings
 from millrace.sinks.files import write_to_folders
+from millrace.sinks.keyed_log import append_records
 
 ROWS = 60_000
 
@@ -16,6 +18,7 @@ SMALL_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16KB",
 }
 
 
@@ -43,6 +46,24 @@ def test_duplicate_keys(skewed):
     assert largest_share(checked.checkpoint(), F.spark_partition_id()) < 0.3
 
 
+def test_children_of_a_hot_parent(spark, skewed):
+    mutation = F.struct("key", F.lit(False).alias("_deleted")).alias("mutation")
+    children = skewed.select(mutation, F.md5(F.col("id").cast("string")))
+    checked = require_parents(children, ["key"], spark.range(ROWS // 2), ["id"])
+    assert largest_share(checked.checkpoint(), F.spark_partition_id()) < 0.3
+
+
+def test_log_records_of_a_hot_key(spark, scratch, skewed):
+    records = skewed.selectExpr(
+        "'t' AS topic",
+        "string(key) AS record_key",
+        "'' AS record_value",
+        "timestamp_millis(id) AS time",
+    )
+    append_records(records, scratch.path("log"), 4)
+    assert largest_share(spark.read.parquet(scratch.path("log")), F.input_file_name()) < 0.3
+
+
 def test_split_wide_rows(skewed):
     table = skewed.selectExpr(
         "binary(string(key)) AS row_key",
