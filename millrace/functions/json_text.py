@@ -60,7 +60,9 @@ def _values_at_any_depth(text: Column) -> Column:
             is_mark = (depth == 1) & token.isin(":", ",", "}")
             deeper = token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
             marks = F.when(is_mark, F.array_append(marks, passed)).otherwise(marks)
-            return F.struct((depth + deeper).alias("depth"), passed.alias("passed"), marks.alias("marks"))
+            return F.struct(
+                (depth + deeper).alias("depth"), passed.alias("passed"), marks.alias("marks")
+            )
 
         def values(state: Column) -> Column:
             def value(colon: Column, index: Column) -> Column:

@@ -114,14 +114,18 @@ class Inspection:
         """The text with its ``findings`` replaced."""
         kinds, spans = findings["kind"], findings["span"]
         ruled = [
-            rule.each(spans) if isinstance(rule, _Tokens) else F.transform(spans, _one_argument(rule))
+            rule.each(spans) if isinstance(rule, _Tokens) else F.transform(
+                spans, _one_argument(rule)
+            )
             for rule in self.rules.values()
         ]
         options = F.arrays_zip(*[part.alias(str(at)) for at, part in enumerate([kinds, *ruled])])
 
         def followed_by_replacement(before: Column, option: Column) -> Column:
             kind = option["0"]
-            chosen = [F.when(kind == name, option[str(at)]) for at, name in enumerate(self.rules, 1)]
+            chosen = [
+                F.when(kind == name, option[str(at)]) for at, name in enumerate(self.rules, 1)
+            ]
             label = F.concat(F.lit("["), kind, F.lit("]"))
             return F.concat_ws("", before, F.coalesce(*chosen, label))
 

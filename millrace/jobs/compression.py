@@ -118,7 +118,9 @@ def _write_first_valid(
             yield {"file_path": path, "step": "unreadable", "error": str(error)}
             continue
         # Once the name is taken, a file is only checked.
-        sink = pa.MockOutputStream() if winner else storage.create_file(storage.join(output, out_name))
+        sink = pa.MockOutputStream() if winner else storage.create_file(
+            storage.join(output, out_name)
+        )
         try:
             with source, sink as target:
                 recode(source, target, path)
@@ -127,7 +129,9 @@ def _write_first_valid(
             yield {"file_path": path, "step": "malformed", "error": str(error)}
             continue
         if winner:
-            yield {"file_path": path, "step": "name_clash", "error": f"{winner} has the same output"}
+            yield {
+                "file_path": path, "step": "name_clash", "error": f"{winner} has the same output"
+            }
         else:
             winner = path
             yield {"file_path": path, "out_name": out_name, "out_bytes": size}

@@ -35,7 +35,8 @@ def csv_files_to_table(
 ) -> None:
     """Append the records of CSV files in a named dialect, with their text exactly as it is written.
 
-    Cells fill the columns by position. Records that don't fit go to the error table, with their file.
+    Cells fill the columns by position. Records that don't fit go to the error table, with their
+    file.
     """
     layout = replace(Dialect.named(dialect, delimiter, encoding), header=header)
     lines = read_csv_lines(spark, pattern, layout)

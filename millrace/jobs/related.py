@@ -25,7 +25,12 @@ from millrace.operators.changes import normalize_change_json
 from millrace.operators.dead_letters import dlq_line
 from millrace.operators.failures import fail_when, split, tracked
 from millrace.operators.frames import cached, distinct_values, local_frame, union_inputs
-from millrace.operators.mutations import SEQUENCE, apply_fresh, changes_to_mutations, source_sequence
+from millrace.operators.mutations import (
+    SEQUENCE,
+    apply_fresh,
+    changes_to_mutations,
+    source_sequence,
+)
 from millrace.operators.ordering import max_before
 from millrace.operators.parents import require_no_children, require_parents
 from millrace.operators.rows import JSON_OPTIONS
@@ -89,7 +94,7 @@ def parent_child_changes_to_tables(
 def _entries(
     changes: DataFrame, specs: Sequence[TableSpec], sequence: Column, seconds: int
 ) -> DataFrame:
-    """The inbox rows of a batch. Refused changes lose their table, but still open their interval."""
+    """The inbox rows of a batch. Refused changes lose their table, but keep their interval."""
     table, is_valid = F.col("_metadata_table"), F.col("failure").isNull()
     origin = F.expr("named_struct('time', file_time, 'path', file_path, 'start', split_start)")
     change = F.struct(
@@ -172,7 +177,9 @@ class _Cycles:
     def _start(self, interval: int | None, now: int | None) -> None:
         last = self._journal.last()
         job = self._journal.read(last)["job"] if last else storage.unique_name()
-        noted = {"job": job, "interval": interval, "now": now, "inbox": self._inbox.version().number}
+        noted = {
+            "job": job, "interval": interval, "now": now, "inbox": self._inbox.version().number
+        }
         self._journal.write(last + 1, noted)
         self.finish_last()
 

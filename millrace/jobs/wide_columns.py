@@ -104,7 +104,9 @@ def table_to_cells(
 
     Rows whose key is not unique are left out, and appended to the target's error table.
     """
-    rows = read_table(spark, source).select(column(key_column).alias("key"), F.struct("*").alias("row"))
+    rows = read_table(spark, source).select(
+        column(key_column).alias("key"), F.struct("*").alias("row")
+    )
     unique, repeated = split(reject_duplicate_keys(rows, ["key"]))
     cells = rows_to_cells(unique.select("row.*"), key_column, family, _version(ts_micros))
     target.keyed(CELL_KEY).upsert(cells)

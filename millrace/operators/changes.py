@@ -86,7 +86,9 @@ def _metadata(
     """The metadata columns, given the ``_COPIED_FIELDS`` of an event and the rest."""
     source = event["source_metadata"]
     source_type = F.substring_index(event["read_method"], "-", 1)
-    is_mysql = is_true(source_type.startswith("mysql") if mysql_variants else source_type == "mysql")
+    is_mysql = is_true(
+        source_type.startswith("mysql") if mysql_variants else source_type == "mysql"
+    )
     values = {
         "uuid": event["uuid"],
         "stream": event["stream_name"],

@@ -73,14 +73,14 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def frozen(frame: DataFrame) -> DataFrame:
-    """Compute a frame now and store it. Unlike a checkpoint, it does not outlast its micro-batch."""
+    """Compute a frame now and store it. Unlike a checkpoint, it ends with its micro-batch."""
     location = intermediate_location(frame.sparkSession)
     frame.write.parquet(location)
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
 def split_by(frame: DataFrame, name: str, values: Collection[str]) -> dict[str, DataFrame]:
-    """The rows for each value of a text column, at the cost of few passes however many there are."""
+    """The rows for each value of a text column, in few passes however many values there are."""
     if len(values) <= _FEW_PASSES:
         return {value: frame.where(F.col(name) == value) for value in values}
     location = intermediate_location(frame.sparkSession)

@@ -80,6 +80,8 @@ def require_no_children(
         F.col("mutation")[key] == F.col("_child")[name]
         for key, name in zip(keys, referring, strict=True)
     ]
-    reason = F.when(F.col("mutation")[DELETED] & F.col("_child").isNotNull(), "rows refer to this one")
+    reason = F.when(
+        F.col("mutation")[DELETED] & F.col("_child").isNotNull(), "rows refer to this one"
+    )
     joined = changes.join(in_use, same_key, "left")
     return fail_when(joined, REMAINING_CHILDREN, reason).drop("_child")

@@ -19,7 +19,7 @@ _BLOCK = [*LOG_PARTITION, "second"]
 def append_records(
     records: DataFrame, location: str, partitions: int, batch: Batch | None = None
 ) -> None:
-    """Append rows of ``topic``, ``record_key``, ``record_value`` and ``time``, in the order of time.
+    """Append rows of ``topic``, ``record_key``, ``record_value`` and ``time``, oldest first.
 
     A key always goes to the same one of the ``partitions``, so their number must not change for a
     log. Records without a key are spread by their content. A log has one writer at a time.
@@ -49,5 +49,7 @@ def append_records(
                 "append_time": F.current_timestamp(),
             }
         )
-        append_files(numbered.select(T.StructType.fromDDL(LOG_RECORD).names), location, "parquet", batch)
+        append_files(
+            numbered.select(T.StructType.fromDDL(LOG_RECORD).names), location, "parquet", batch
+        )
         ends.replace(blocks.groupBy(LOG_PARTITION).agg(F.sum("count").alias("count")), batch)

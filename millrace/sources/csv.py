@@ -109,7 +109,9 @@ def _whole_records(files: DataFrame, root: str, dialect: Dialect) -> DataFrame:
                 yield pa.record_batch({**origin, "lines": lines})
                 skipped = 0
 
-    parts = spread(files).mapInArrow(read_files, "file_path string, millis long, lines array<string>")
+    parts = spread(files).mapInArrow(
+        read_files, "file_path string, millis long, lines array<string>"
+    )
     return parts.select(
         "file_path",
         F.timestamp_millis("millis").alias("file_time"),
@@ -140,7 +142,9 @@ def cut_records(chunks: Iterable[str], dialect: Dialect) -> Iterator[list[str]]:
 
 
 def _record_pattern(dialect: Dialect) -> re.Pattern:
-    delimiter, quote, escape = map(re.escape, [dialect.delimiter, dialect.quote, dialect.escape or ""])
+    delimiter, quote, escape = map(
+        re.escape, [dialect.delimiter, dialect.quote, dialect.escape or ""]
+    )
     escaped = f"|{escape}." if escape else ""
     quoted = f"{quote}(?:[^{quote}{escape}]++|{quote}{quote}{escaped})*+{quote}"
     cell = rf"(?:{quoted}|(?!{quote}))(?:[^{delimiter}{escape}\r\n]++{escaped})*+"
@@ -153,7 +157,9 @@ def _text_chunks(location: str, encoding: str, size: int) -> Iterator[str]:
     with storage.open_file(location) as source:
         is_packed = source.read(4).startswith(_MAGIC.get(extension, ()))
         source.seek(0)
-        chunks = decompress(source, extension) if is_packed else iter(partial(source.read, size), b"")
+        chunks = decompress(source, extension) if is_packed else iter(
+            partial(source.read, size), b""
+        )
         yield from codecs.iterdecode(chunks, "utf-8-sig" if name == "utf-8" else name, "replace")
 
 

@@ -41,7 +41,7 @@ class DeadLetterQueue:
 
     @property
     def consumed(self) -> Table:
-        """The ``file_path`` and ``file_time`` of the queue files whose records are safe elsewhere."""
+        """The ``file_path`` and ``file_time`` of queue files whose records are safe elsewhere."""
         return Table(storage.join(self.location, "consumed"))
 
     def lines(
@@ -63,7 +63,9 @@ class DeadLetterQueue:
         files = FilePattern(folder, "**")
         copies = Copies.for_stream(run, files)
         run.repeat(
-            lambda: copies.add(list_files(spark, files).where(is_finished), folder, again_if_modified=True)
+            lambda: copies.add(
+                list_files(spark, files).where(is_finished), folder, again_if_modified=True
+            )
         )
         lines = as_lines(copies.scan(run.reader(spark).format("text")))
         return lines.withColumn(QUEUE_FILE, F.struct(*_FILE))
@@ -90,8 +92,12 @@ class DeadLetterQueue:
     def mark_consumed(self, spark: SparkSession, paths: Sequence[str], batch: Batch) -> None:
         """Take files off the queue that a job has read from ``retry/`` by itself."""
         if paths:
-            times = [storage.modified_millis(storage.join(self.location, "retry", p)) for p in paths]
-            files = local_frame(spark, zip(paths, times, strict=True), "file_path string, millis long")
+            times = [
+                storage.modified_millis(storage.join(self.location, "retry", p)) for p in paths
+            ]
+            files = local_frame(
+                spark, zip(paths, times, strict=True), "file_path string, millis long"
+            )
             timed = files.select("file_path", F.timestamp_millis("millis").alias("file_time"))
             self.consumed.append(timed, batch)
 

@@ -96,7 +96,9 @@ class StreamRun:
             Thread(target=work, daemon=True).start()
         return query
 
-    def _do_chores(self, spark: SparkSession, query: StreamingQuery, chores: list[Callable]) -> None:
+    def _do_chores(
+        self, spark: SparkSession, query: StreamingQuery, chores: list[Callable]
+    ) -> None:
         """A chore that fails stops the stream, which would otherwise miss input unnoticed."""
         try:
             while not query.awaitTermination(self.chore_seconds):

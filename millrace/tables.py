@@ -195,7 +195,9 @@ class Table:
         batch: Batch | None = None,
         **changes,
     ) -> None:
-        changes |= {"folders": folders, "since": current.number + 1, "deltas": {}, "base_bytes": None}
+        changes |= {
+            "folders": folders, "since": current.number + 1, "deltas": {}, "base_bytes": None
+        }
         self._publish(current.successor(schema, batch, **changes))
 
     def _live_folders(self, version: Version) -> list[str]:
@@ -335,7 +337,9 @@ class KeyedTable(Table):
         erased, written = keys.withColumn(_RANK, rank), rows.withColumn(_RANK, rank + 1)
         delta = written.unionByName(erased, allowMissingColumns=True)
         folder = self._write(delta.hint("rebalance"), None)
-        deltas = self._few_deltas(rows.sparkSession, schema, {**current.deltas, folder: self._size([folder])})
+        deltas = self._few_deltas(
+            rows.sparkSession, schema, {**current.deltas, folder: self._size([folder])}
+        )
         folders, since = self._live_folders(current), current.number + 1
         self._publish(current.successor(schema, batch, folders=folders, since=since, deltas=deltas))
 
@@ -380,14 +384,16 @@ class KeyedTable(Table):
     def _stored(self, version: Version, keys: DataFrame) -> DataFrame:
         folders = self._live_folders(version)
         if version.buckets > 1:
-            touched = keys.select(self._bucket(version.schema, version.buckets)).distinct().collect()
+            touched = (
+                keys.select(self._bucket(version.schema, version.buckets)).distinct().collect()
+            )
             folders, _ = self._split_folders(version, {str(bucket) for (bucket,) in touched})
         return self._with_deltas(self._scan(keys.sparkSession, version, folders), version, keys)
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder of tables. Their names may come from data, so they are escaped, or if long hashed."""
+    """A folder of tables. Their names may come from data, so they are escaped or hashed."""
 
     location: str
 

@@ -271,7 +271,9 @@ def typed_source(source):
 
 
 def envelopes(data, with_payload=True, lines="change_lines"):
-    for row in sorted(getattr(data, lines), key=lambda row: row.pick("file_time file_path line_no")):
+    for row in sorted(
+        getattr(data, lines), key=lambda row: row.pick("file_time file_path line_no")
+    ):
         event = parse_object(row.line) or {}
         payload = only(event.get("payload"), dict)
         if event and (payload is not None or not with_payload):

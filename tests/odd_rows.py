@@ -229,8 +229,12 @@ LATE_CHANGES = [
     change("STOCK", {"SITE_ID": 1, "SKU": "b", "NOTE": "revived"}, 4, **STOCK),
 ]
 HIDDEN_CHANGES = [
-    change("members", {"member_id": 9, "note": "20"}, 1, MEMBER, method="mysql8-cdc", log_position=20),
-    change("members", {"member_id": 9, "note": "10"}, 1, MEMBER, method="mysql8-cdc", log_position=10),
+    change(
+        "members", {"member_id": 9, "note": "20"}, 1, MEMBER, method="mysql8-cdc", log_position=20
+    ),
+    change(
+        "members", {"member_id": 9, "note": "10"}, 1, MEMBER, method="mysql8-cdc", log_position=10
+    ),
     change("deep", {"id": 1, "more": 0}).replace('"more": 0', DEEP_MEMBERS),
 ]
 
@@ -239,7 +243,8 @@ def linked(table, pallet_id, second, kind="INSERT", **values):
     return change(table, {"pallet_id": pallet_id, **values}, second, kind=kind, method="oracle-cdc")
 
 
-# By the minute in which they arrive. Pallet 1 comes just in time for its box, and pallet 2 too late.
+# By the minute in which they arrive. Pallet 1 comes just in time for its box, and pallet 2 too
+# late.
 LINKED_CHANGES = {
     -1: [
         *ANY_TEXT,

@@ -93,7 +93,9 @@ def test_differing_headers_fail_on_request(spark, scratch):
 def test_a_header_is_read_whatever_the_extension(spark, scratch):
     for name in ("x.gz", "x.zip", "_x", ".x"):
         scratch.file(f"in/day/{name}", "a,b\n1,2")
-    assert rows(check_csv_headers(spark, scratch.path("in")), "header", "file_count") == [("a,b", 4)]
+    assert (
+        rows(check_csv_headers(spark, scratch.path("in")), "header", "file_count") == [("a,b", 4)]
+    )
 
 
 @pytest.mark.parametrize("pattern", ["in", "in/**/*.txt*", "in/*/*"])
@@ -120,7 +122,9 @@ def test_dumps_keep_their_line_breaks_and_lose_no_record(spark, scratch):
 def test_escaped_dumps_tell_null_from_text(spark, scratch):
     path = scratch.lines("in.tsv", "1\t\\N", "2\t", "3\t\\\\N", '4\t"\\t\\\\n\\r\\n')
     csv_files_to_table(spark, path, "MySQL", "id long, text string", scratch.table(), header=False)
-    assert scratch.stored("target", "id", "text") == [(1, None), (2, ""), (3, "\\N"), (4, '"\t\\n\r\n')]
+    assert scratch.stored("target", "id", "text") == [
+        (1, None), (2, ""), (3, "\\N"), (4, '"\t\\n\r\n')
+    ]
 
 
 @pytest.mark.parametrize(("dialect", "encoding"), [("Mine", "UTF-8"), ("Excel", "UTF-9")])
@@ -139,7 +143,9 @@ def test_records_do_not_depend_on_where_chunks_end(size):
 
 def test_conversions_take_named_dialects(spark, scratch):
     path = scratch.file("in/a.csv", 'sku,label,price,qty,in_stock\r\na,"two\r\nlines",,,\r\n')
-    conversion.convert_files(spark, path, "csv", scratch.path("out"), "parquet", STOCK_ITEM, dialect="Excel")
+    conversion.convert_files(
+        spark, path, "csv", scratch.path("out"), "parquet", STOCK_ITEM, dialect="Excel"
+    )
     conversion.convert_tree(spark, scratch.path("in"), scratch.path("tree"), dialect="Excel")
     for output in ("out", "tree"):
         assert rows(spark.read.parquet(scratch.path(output)), "label") == ["two\r\nlines"]

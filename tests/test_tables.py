@@ -123,7 +123,9 @@ def test_grown_deltas_are_merged_into_the_base(spark, scratch):
         table.upsert(spark.range(keys).withColumn("value", F.xxhash64("id") % 10**9 * 10 + number))
         deltas.append(len(table.version().deltas))
     assert deltas == [0, 1, 0]
-    assert rows(table.read(spark).groupBy(F.pmod("value", 10)).count()) == [(0, 1000), (1, 990), (2, 10)]
+    assert rows(table.read(spark).groupBy(F.pmod("value", 10)).count()) == [
+        (0, 1000), (1, 990), (2, 10)
+    ]
 
 
 def test_reading_opens_few_version_files_however_many_appends(spark, scratch, monkeypatch):
@@ -175,7 +177,9 @@ def test_many_tables_are_routed_in_a_fixed_number_of_passes(spark, scratch):
         return batches
 
     names = spark.range(40, numPartitions=1).selectExpr("concat('t/', id % 20) AS table_name", "id")
-    records = names.mapInArrow(counted, names.schema).selectExpr("*", "map('n', string(id)) AS members")
+    records = names.mapInArrow(counted, names.schema).selectExpr(
+        "*", "map('n', string(id)) AS members"
+    )
     RoutedTables(scratch.dataset).append(records)
     assert passes.value == 2
     assert len(scratch.dataset.table_names()) == 20
