@@ -43,7 +43,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each row, none for a null text, with digests of them and of their decoding."""
+    """Each row's token ids, none for a null text, with digests of them and of their decoding."""
     tokens = Tokenizer(spark).round_trip(docs)
     return tokens.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 

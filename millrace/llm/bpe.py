@@ -64,7 +64,9 @@ class Vocabulary:
         data = [b"\0" if type(item) is int else _utf8(item) for item in distinct]
         owners = np.repeat(np.arange(len(data)), np.fromiter(map(len, data), np.int64))
         ids = self._byte_ids[np.frombuffer(b"".join(data), np.uint8)]
-        ids, owners = self._apply_merges(np.where(special[owners] < 0, ids, special[owners]), owners)
+        ids, owners = self._apply_merges(
+            np.where(special[owners] < 0, ids, special[owners]), owners
+        )
         counts = np.bincount(owners, minlength=len(data))
         return ids.astype(np.int32)[ranges(offsets_of(counts)[codes], counts[codes])], counts[codes]
 
@@ -165,7 +167,9 @@ class Encoder:
         if held and len(held[0]) > 3:
             # Two characters are enough for the pattern to carry on with the same kind of piece.
             data = self._unmerged + held[0][:-2].encode()
-            stable = self._vocabulary.stable_size(data) if len(data) > self._vocabulary.lookahead else 0
+            stable = (
+                self._vocabulary.stable_size(data) if len(data) > self._vocabulary.lookahead else 0
+            )
             pieces.append(data[:stable])
             self._unmerged, self._unsplit = data[stable:], self._unsplit[len(held[0]) - 2 :]
         return pieces

@@ -11,7 +11,6 @@ suffix, and its common prefix is shared with the row above.
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -21,44 +20,45 @@ import numpy as np
 NO_SYMBOL = 0xFF
 
 
-def build(data: np.ndarray, offsets: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
-    """The transform of the strings between ``offsets``, and their common prefixes up to ``longest``.
+def build(
+    data: np.ndarray, offsets: np.ndarray, longest: int, spill: BinaryIO
+) -> tuple[np.ndarray, np.ndarray]:
+    """The transform of the strings between ``offsets``, and common prefixes up to ``longest``.
 
-    The first rows are the empty suffixes, in the order of the strings.
+    The first rows are the empty suffixes, in the order of the strings. ``spill`` holds the
+    partial result between passes.
     """
     sizes = np.diff(offsets)
     prefix_type = np.min_scalar_type(longest + 1)
     # The strings under way, and the rows of their longest suffixes so far, in the order of these.
     strings = rows = np.empty(0, np.int64)
     size = len(sizes)
-    # The file is private to this task attempt and is gone when it ends, like the spill of a sort.
-    with tempfile.TemporaryFile() as spill:
-        _write(spill, np.full(size, NO_SYMBOL, np.uint8), np.zeros(size + 1, prefix_type))
-        for column in reversed(range(sizes.max(initial=0))):
-            symbols, common = _read(spill, size, prefix_type)
-            joining = np.flatnonzero(sizes == column + 1)
-            strings, rows = np.append(joining, strings), np.append(joining, rows)
-            symbols[rows] = data[offsets[strings] + column]
-
-            # With their symbols in front, suffixes sort by that symbol and then as they did before.
-            order = np.argsort(symbols, kind="stable")
-            strings = strings[np.argsort(symbols[rows], kind="stable")]
-            ranks = np.flatnonzero(_marks(size, rows).take(order))
-            above, below = _common_with_neighbours(symbols, common, order, ranks, longest)
-
-            rows, size = len(sizes) + ranks, size + len(ranks)
-            is_old = ~_marks(size + 1, rows)
-            longer_symbols = np.full(size, NO_SYMBOL, np.uint8)
-            longer_common = np.empty(size + 1, prefix_type)
-            longer_symbols[is_old[:-1]], longer_common[is_old] = symbols, common
-            longer_common[rows], longer_common[rows + 1] = above, below
-            _write(spill, longer_symbols, longer_common)
+    _write(spill, np.full(size, NO_SYMBOL, np.uint8), np.zeros(size + 1, prefix_type))
+    for column in reversed(range(sizes.max(initial=0))):
         symbols, common = _read(spill, size, prefix_type)
+        joining = np.flatnonzero(sizes == column + 1)
+        strings, rows = np.append(joining, strings), np.append(joining, rows)
+        symbols[rows] = data[offsets[strings] + column]
+
+        # With their symbols in front, suffixes sort by that symbol and then as they did before.
+        order = np.argsort(symbols, kind="stable")
+        strings = strings[np.argsort(symbols[rows], kind="stable")]
+        ranks = np.flatnonzero(_marks(size, rows).take(order))
+        above, below = _common_with_neighbours(symbols, common, order, ranks, longest)
+
+        rows, size = len(sizes) + ranks, size + len(ranks)
+        is_old = ~_marks(size + 1, rows)
+        longer_symbols = np.full(size, NO_SYMBOL, np.uint8)
+        longer_common = np.empty(size + 1, prefix_type)
+        longer_symbols[is_old[:-1]], longer_common[is_old] = symbols, common
+        longer_common[rows], longer_common[rows + 1] = above, below
+        _write(spill, longer_symbols, longer_common)
+    symbols, common = _read(spill, size, prefix_type)
     return symbols, common[:-1]
 
 
 def suffix_rows(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each byte of the strings the row of the suffix that starts there: the inverse suffix array."""
+    """The inverse suffix array: for each byte the row of the suffix that starts there."""
     count = len(offsets) - 1
     preceding = np.empty(len(symbols), np.int64)
     preceding[np.argsort(symbols, kind="stable")] = count + np.arange(len(symbols))
@@ -86,7 +86,9 @@ def _common_with_neighbours(
     between the two rows that they extend.
     """
     for lower_ranks in (ranks, ranks + 1):
-        upper, lower = order.take(lower_ranks - 1, mode="clip"), order.take(lower_ranks, mode="clip")
+        upper, lower = order.take(lower_ranks - 1, mode="clip"), order.take(
+            lower_ranks, mode="clip"
+        )
         alike = (symbols[upper] == symbols[lower]) & (upper != lower)
         least = common[lower]
         apart = np.flatnonzero(alike & (lower - upper > 1))

@@ -109,7 +109,9 @@ def format_conversations(
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
-    rows = turns.select("conv_id", part.alias("part"), "turn", role.alias("role"), text.alias("text"))
+    rows = turns.select(
+        "conv_id", part.alias("part"), "turn", role.alias("role"), text.alias("text")
+    )
     rows = evaluate_once(rows, safe=template.safe_turn(F.col("role"), F.col("text")))
     rows = rows.withColumn("rendered", template.render(F.col("safe.role"), F.col("safe.text")))
     rows = rows.withColumns(
@@ -120,7 +122,9 @@ def format_conversations(
         }
     )
 
-    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    in_order = Window.partitionBy("conv_id", "part").orderBy(
+        F.asc_nulls_last("turn"), "role", "text"
+    )
     size = F.octet_length("rendered")
     offset = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size
     span = F.struct((F.col("offset") + F.col("header_size")).cast("int").alias("start"), "size")

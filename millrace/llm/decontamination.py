@@ -25,7 +25,8 @@ from millrace.operators.frames import evaluate_once
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
-# The screen has one bit for each value of this many leading hash bits, whatever the benchmark's size.
+# The screen has one bit for each value of this many leading hash bits, whatever the benchmark's
+# size.
 _SCREEN_BITS = 27
 
 
@@ -112,7 +113,7 @@ class Decontamination:
         return starts.select("item", window.alias("window")).distinct()
 
     def _shingled(self, windows: DataFrame) -> DataFrame:
-        """Add each window's ``length``, its ``shingles``, their ``width`` and how many are needed."""
+        """Add each window's ``length``, ``shingles``, their ``width`` and the number ``needed``."""
         shingle_words = self.shingle_words
 
         @F.arrow_udf("array<long>")
@@ -122,7 +123,9 @@ class Decontamination:
             sizes = counts - widths + 1
             by_width = np.stack(_shingles_by_width(words, shingle_words))
             hashes = by_width[np.repeat(widths - 1, sizes), ranges(offsets_of(counts)[:-1], sizes)]
-            return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), hashes.view(np.int64))
+            return pa.ListArray.from_arrays(
+                offsets_of(sizes).astype(np.int32), hashes.view(np.int64)
+            )
 
         sized = windows.withColumn("length", F.size(F.split("window", " ")))
         sized = sized.withColumn("width", F.least("length", F.lit(shingle_words)))
@@ -170,7 +173,9 @@ def _scan(
             places = places[places + width <= offsets[np.searchsorted(offsets, places, "right")]]
             before = np.arange(len(places)) - np.searchsorted(places, places - reach)
             after = np.searchsorted(places, places + reach, "right") - np.arange(len(places)) - 1
-            parts.append(np.stack([by_width[width - 1][places].view(np.int64), places, before, after]))
+            parts.append(
+                np.stack([by_width[width - 1][places].view(np.int64), places, before, after])
+            )
         merged = np.concatenate(parts, axis=1)
         shingles, places, before, after = merged[:, np.argsort(merged[1], kind="stable")]
         edges = np.searchsorted(places, offsets)
@@ -179,13 +184,17 @@ def _scan(
             [shingles, *small.astype(np.int32)], ["shingle", "position", "before", "after"]
         )
         counted = batch.select(KEY).append_column("n_words", pa.array(counts, pa.int32()))
-        yield counted.append_column("found", pa.ListArray.from_arrays(edges.astype(np.int32), found))
+        yield counted.append_column(
+            "found", pa.ListArray.from_arrays(edges.astype(np.int32), found)
+        )
 
 
 def _prefixes(tokens: DataFrame, found: DataFrame) -> DataFrame:
     """The rarest shingles of each window: one more than a stretch that contains it may lack."""
     ranked = tokens.drop("shingles").join(found.groupBy("shingle").count(), "shingle", "left")
-    by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "shingle", "offset")
+    by_rarity = Window.partitionBy("window").orderBy(
+        F.asc_nulls_first("count"), "shingle", "offset"
+    )
     ranked = ranked.withColumn("rank", F.row_number().over(by_rarity))
     return ranked.where("rank <= (length - width + 1) - needed + 1")
 

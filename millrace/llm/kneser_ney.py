@@ -95,7 +95,9 @@ def train(
     An n-gram's shard depends on its first two words, and tasks sum equal n-grams before they
     send them, so frequent words and phrases do not crowd a shard.
     """
-    shard_count = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
+    shard_count = math.ceil(
+        (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes
+    )
     blocks = _word_blocks(texts, block_bytes)
     pending = blocks.mapInArrow(partial(_top_order_counts, order, shard_count), _PARCELS_DDL)
     consumed, entries, discounts = [], [], []
@@ -150,7 +152,7 @@ class _Block:
         return np.repeat(self.languages, self.sizes + order), words, ranges(firsts, self.sizes + 1)
 
     def keys(self, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-        """For n from 0, the keys of the n-grams that end at each place; and the predicted places."""
+        """For n from 0, the keys of the n-grams ending at each place; and the places to predict."""
         languages, words, places = self.padded(order)
         hashes = [_hashed([languages])]
         for _ in range(order):
@@ -218,7 +220,9 @@ def _fused(gram: list[np.ndarray]) -> list[np.ndarray]:
 
 
 def _unfused(fused: list[np.ndarray], width: int) -> list[np.ndarray]:
-    halves = [half for values in fused[: width // 2] for half in (values >> 32, values & 0xFFFFFFFF)]
+    halves = [
+        half for values in fused[: width // 2] for half in (values >> 32, values & 0xFFFFFFFF)
+    ]
     return halves + fused[width // 2 :]
 
 
@@ -282,7 +286,9 @@ def _requests(
     for row in (row for batch in batches for row in batch.to_pylist()):
         keys = _distinct(_Block.unpack(row["parcel"]).keys(order)[0])
         targets, parcels = zip(*shards.deal(_shard_of(keys, shard_count), [keys]), strict=True)
-        yield pa.record_batch({"block": [row["block"]] * len(targets), "shard": targets, "parcel": parcels})
+        yield pa.record_batch(
+            {"block": [row["block"]] * len(targets), "shard": targets, "parcel": parcels}
+        )
 
 
 def _distinct(keys: list[np.ndarray]) -> np.ndarray:
@@ -291,7 +297,7 @@ def _distinct(keys: list[np.ndarray]) -> np.ndarray:
 
 
 def _answers(requests: pa.Table, model: pa.Table) -> pa.Table:
-    """Join the keys that blocks ask of one shard to its entries: a bit per key, and the hits' values."""
+    """Join the keys asked of one shard to its entries: a bit per key, and the hits' values."""
     nothing = [np.empty(0, np.uint64)] * (1 + len(_STATISTICS))
     known, *values = shards.unpack_sorted(model["parcel"][0].as_py()) if len(model) else nothing
     known = np.append(known, np.uint64(1 << _KEY_BITS))
@@ -322,7 +328,9 @@ def _perplexities(discounts: tuple, blocks: pa.Table, answers: pa.Table) -> pa.T
         grams = known.get_indexer(ending_here)
         own = count - np.array([0, *triple])[np.minimum(count, 3).astype(int)]
         reserved = np.where(total > 0, pruned + sum(map(np.multiply, triple, kept)), 1)
-        mass = np.where(total[contexts] > 0, own[grams[places]], 0) + reserved[contexts] * probability
+        mass = (
+            np.where(total[contexts] > 0, own[grams[places]], 0) + reserved[contexts] * probability
+        )
         probability, contexts = mass / np.maximum(total, 1)[contexts], grams[places - 1]
 
     perplexity = np.exp(-np.add.reduceat(np.log(probability), firsts) / (block.sizes + 1))

@@ -42,7 +42,7 @@ class NearDedup:
     text_col: str = "text"
 
     def groups(self, docs: DataFrame) -> DataFrame:
-        """For each row its ``doc_id``, ``fingerprint`` and ``component_id``, the group's least id."""
+        """Per row: ``doc_id``, ``fingerprint`` and ``component_id``, the group's least id."""
         members = self._members(docs).select("*", F.expr("explode(sequence(1, rows))"))
         return members.select(
             id_of().alias("doc_id"), "fingerprint", id_of("first.doc").alias("component_id")
@@ -58,7 +58,7 @@ class NearDedup:
         return kept.select("row.*")
 
     def links(self, fingerprints: DataFrame, scratch: Scratch) -> DataFrame:
-        """Links ``(a, b)`` between distinct fingerprints that connect all that close pairs would."""
+        """Links ``(a, b)`` between fingerprints that connect all that the close pairs would."""
         buckets = pigeonhole_buckets(fingerprints, self.max_distance, self.max_bucket, scratch)
         together = buckets.repartition("bucket").sortWithinPartitions("bucket")
         return together.mapInArrow(partial(_bucket_links, self.max_distance), "a long, b long")

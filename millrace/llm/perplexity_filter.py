@@ -28,10 +28,11 @@ class PerplexityFilter:
     The corpus is scored in ``passes`` parts, one after the other, so that the messages of only one
     part are on disk at a time. The result depends neither on their number nor on ``block_bytes``.
 
-    A null or blank text is scored as the empty sentence and never kept. Texts of any length are read
-    whole. A null language is one like any other. In a language without trusted text, perplexity and
-    threshold are null and documents with words are kept. Repeated rows all count, in training and
-    in the quantiles; ids, other columns and empty tables are treated as the package describes.
+    A null or blank text is scored as the empty sentence and never kept. Texts of any length are
+    read whole. A null language is one like any other. In a language without trusted text,
+    perplexity and threshold are null and documents with words are kept. Repeated rows all count, in
+    training and in the quantiles; ids, other columns and empty tables are treated as the package
+    describes.
     """
 
     order: int = 3
@@ -44,9 +45,11 @@ class PerplexityFilter:
     lang_col: str = "lang"
 
     def report(self, docs: DataFrame, trusted: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``n_words``, ``perplexity``, its language's ``threshold``, ``kept``."""
+        """Per row: ``doc_id``, ``n_words``, ``perplexity``, ``threshold`` and ``kept``."""
         verdicts = self._verdicts(docs, trusted)
-        return verdicts.select(id_of().alias("doc_id"), "n_words", "perplexity", "threshold", "kept")
+        return verdicts.select(
+            id_of().alias("doc_id"), "n_words", "perplexity", "threshold", "kept"
+        )
 
     def apply(self, docs: DataFrame, trusted: DataFrame) -> DataFrame:
         """The rows that are not rejected."""
@@ -61,22 +64,30 @@ class PerplexityFilter:
             model = kneser_ney.train(
                 self._texts(trusted), scratch, self.order, self.min_count, self.block_bytes
             )
-            parts = [model.score(texts.where(part == number), scratch) for number in range(self.passes)]
+            parts = [
+                model.score(texts.where(part == number), scratch) for number in range(self.passes)
+            ]
             scores = reduce(DataFrame.union, parts)
             judged = scores.join(scratch.write(self._last_kept_bins(scores)), "language", "left")
             verdicts = judged.withColumns(
                 {
                     "threshold": F.exp(F.col("last_bin") / _BINS_PER_UNIT),
-                    "kept": (F.col("n_words") > 0) & F.coalesce(_bin() <= F.col("last_bin"), F.lit(True)),
+                    "kept": (F.col("n_words") > 0) & F.coalesce(
+                        _bin() <= F.col("last_bin"), F.lit(True)
+                    ),
                 }
             )
             return scratch.keep(scratch.write(verdicts))
 
     def _last_kept_bins(self, scores: DataFrame) -> DataFrame:
-        bins = scores.where(F.col("perplexity").isNotNull()).groupBy("language", _bin().alias("bin"))
+        bins = scores.where(F.col("perplexity").isNotNull()).groupBy(
+            "language", _bin().alias("bin")
+        )
         language = Window.partitionBy("language")
         share = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
-        reaching = bins.count().withColumn("share", share).where(F.col("share") >= self.keep_quantile)
+        reaching = bins.count().withColumn("share", share).where(
+            F.col("share") >= self.keep_quantile
+        )
         return reaching.groupBy("language").agg(F.min("bin").alias("last_bin"))
 
     def _texts(self, docs: DataFrame) -> DataFrame:

@@ -86,11 +86,15 @@ class QualityRules:
             vectors = scratch.write(self._vectors(scratch.write(counts)))
             measured = estimator.distances(vectors, vectors.where(F.col("x").isNotNull()), scratch)
             kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit)
-            return scratch.keep(scratch.write(measured.withColumn("kept", kept).drop("cohort", "x")))
+            return scratch.keep(
+                scratch.write(measured.withColumn("kept", kept).drop("cohort", "x"))
+            )
 
     def _vectors(self, counts: DataFrame) -> DataFrame:
         """Add each document's ``cohort``, and its vector ``x`` if it is to be measured."""
-        sizes = counts.groupBy("pool", "origin").agg(F.count_if(~F.col("base_failed")).alias("size"))
+        sizes = counts.groupBy("pool", "origin").agg(
+            F.count_if(~F.col("base_failed")).alias("size")
+        )
         cohort = F.when(F.col("size") >= self.min_cohort, F.col("origin")).otherwise(F.col("pool"))
         origins = sizes.select("origin", "size", cohort.alias("cohort"))
         cohorts = origins.groupBy("cohort").agg((F.sum("size") >= self.min_cohort).alias("fitted"))
@@ -137,7 +141,9 @@ def _repeat_words(words: Column) -> Column:
 
     def covered(starts: Column) -> Column:
         added = F.transform(
-            starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(_WINDOW_WORDS))
+            starts, lambda start, index: F.least(
+                start - F.get(starts, index - 1), F.lit(_WINDOW_WORDS)
+            )
         )
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
@@ -149,4 +155,6 @@ def _repeat_words(words: Column) -> Column:
     # If even the hashes of the windows all differ, as they mostly do, there is nothing to sort.
     hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
     repeats = bind(bind(F.sort_array(F.transform(starts, entry)), recurring), covered)
-    return F.when(count < 2, 0).when(F.size(F.array_distinct(hashes)) == count, 0).otherwise(repeats)
+    return (
+        F.when(count < 2, 0).when(F.size(F.array_distinct(hashes)) == count, 0).otherwise(repeats)
+    )

@@ -45,7 +45,7 @@ class MinimumCovariance:
     max_steps: int = 20
 
     def distances(self, vectors: DataFrame, training: DataFrame, scratch: Scratch) -> DataFrame:
-        """Add the squared Mahalanobis ``distance``. It is null for cohorts without training rows."""
+        """Add the squared Mahalanobis ``distance``, or null for cohorts without training rows."""
         size = len(self.floors)
         # The bin on the border counts in part, so that the subset always has exactly its share.
         closest = f"greatest(0, least(1, ({self.support} - below) / share))"
@@ -73,16 +73,20 @@ class MinimumCovariance:
         """The start: a ball of the floors around the median of each dimension."""
         values = vectors.select("cohort", F.posexplode("x").alias("axis", "value"))
         width = F.lit(list(self.floors))[F.col("axis")] / 4
-        bins = values.groupBy("cohort", "axis", (F.round(F.col("value") / width) * width).alias("at"))
+        bins = values.groupBy(
+            "cohort", "axis", (F.round(F.col("value") / width) * width).alias("at")
+        )
         axis = Window.partitionBy("cohort", "axis")
         share = F.sum("count").over(axis.orderBy("at")) / F.sum("count").over(axis)
         upper_half = bins.count().withColumn("share", share).where("share >= 0.5")
         medians = [f"min(if(axis = {i}, at, null)) as mean_{i}" for i in range(len(self.floors))]
         centres = upper_half.groupBy("cohort").agg(*map(F.expr, medians))
-        return self._factored(centres.selectExpr("*", *[f"0D as cov_{i}_{j}" for i, j in self._pairs()]))
+        return self._factored(
+            centres.selectExpr("*", *[f"0D as cov_{i}_{j}" for i, j in self._pairs()])
+        )
 
     def _histogram(self, measured: DataFrame) -> DataFrame:
-        """Moments by cohort and bin of distance, the share of rows ``below`` each, and the median."""
+        """Moments by cohort and bin of distance, the share ``below`` each, and the median."""
         sums = [f"sum(x[{i}]) as sum_{i}" for i in range(len(self.floors))]
         sums += [f"sum(x[{i}] * x[{j}]) as sum_{i}_{j}" for i, j in self._pairs()]
         rank = F.floor(F.log(F.col("distance") + 0.01) * _BINS_PER_UNIT).alias("bin")
@@ -110,7 +114,9 @@ class MinimumCovariance:
         """The means, the Cholesky factor of covariance plus floors, and its log determinant."""
         for i, j in self._pairs():
             rest = " - ".join([f"cov_{i}_{j}", *(f"low_{i}_{k} * low_{j}_{k}" for k in range(j))])
-            entry = f"sqrt({rest} + {self.floors[i] ** 2:e})" if i == j else f"({rest}) / low_{j}_{j}"
+            entry = (
+                f"sqrt({rest} + {self.floors[i] ** 2:e})" if i == j else f"({rest}) / low_{j}_{j}"
+            )
             moments = moments.selectExpr("*", f"{entry} as low_{i}_{j}")
         axes = range(len(self.floors))
         log_det = " + ".join(f"2 * ln(low_{i}_{i})" for i in axes)

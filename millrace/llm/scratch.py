@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import posixpath
+import tempfile
 from itertools import accumulate
-from typing import Self
+from typing import BinaryIO, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,11 +51,15 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         self.drop(*self._tables)
 
-    def write(self, frame: DataFrame, compression: str = "zstd") -> DataFrame:
+    @property
+    def location(self) -> str:
+        return self._folder.location
+
+    def write(self, frame: DataFrame) -> DataFrame:
         """Compute a frame now, and return a scan of the written rows."""
         location = storage.join(self._folder.location, storage.unique_name())
         with session.temporary_settings(self._spark, _WHILE_WRITING):
-            frame.write.parquet(location, compression=compression)
+            frame.write.parquet(location, compression="zstd")
         table = self._spark.read.schema(frame.schema).parquet(location)
         if all(size <= _ONE_TASK_BYTES for size in accumulate(storage.file_sizes(location))):
             table = table.coalesce(1)
@@ -71,3 +77,13 @@ class Scratch:
     def drop(self, *tables: DataFrame) -> None:
         for table in tables:
             self._folder.remove(posixpath.basename(self._tables.pop(table)))
+
+
+def spill_file(folder: str) -> BinaryIO:
+    """A file in a scratch folder that one task can rewrite, and that is gone when it is closed.
+
+    Object stores cannot rewrite files, so there it is a buffer. Its size must be bounded.
+    """
+    if storage.is_mounted(folder):
+        return tempfile.TemporaryFile(dir=storage.absolute_path(folder))
+    return io.BytesIO()

@@ -25,7 +25,9 @@ def pack(*columns: np.ndarray) -> bytes:
         planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
         compressor = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
         blocks = [
-            compressor.compress(plane.tobytes()) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            compressor.compress(plane.tobytes()) + compressor.flush(
+                zstandard.COMPRESSOBJ_FLUSH_BLOCK
+            )
             for plane in planes
         ]
         frame = b"".join([*blocks, compressor.flush()])
@@ -63,7 +65,7 @@ def deal(shards: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[tuple[in
 
 
 def sum_by_key(columns: Sequence[np.ndarray], key_width: int) -> list[np.ndarray]:
-    """Sort rows by their first ``key_width`` columns, and add up the others where those are equal."""
+    """Sort rows by their first ``key_width`` columns, and add up the others for equal keys."""
     order = np.lexsort(columns[:key_width][::-1])
     columns = [values[order] for values in columns]
     firsts = run_starts(*columns[:key_width])
@@ -75,7 +77,9 @@ def sum_parcels(parcels: Iterable[bytes], key_width: int) -> list[np.ndarray]:
     """``sum_by_key`` over a stream of parcels, in memory proportional to the distinct keys."""
 
     def merged(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
-        return sum_by_key([np.concatenate(values) for values in zip(*parts, strict=True)], key_width)
+        return sum_by_key(
+            [np.concatenate(values) for values in zip(*parts, strict=True)], key_width
+        )
 
     parts, added = [], 0
     for parcel in parcels:

@@ -87,7 +87,9 @@ def pigeonhole_buckets(
 
 def _narrowed(members: DataFrame, parent: Column) -> DataFrame:
     bits = F.col("fingerprint").bitwiseAND(F.col("mask"))
-    return members.select(F.xxhash64(parent, "mask", bits).alias("bucket"), "segment", "fingerprint")
+    return members.select(
+        F.xxhash64(parent, "mask", bits).alias("bucket"), "segment", "fingerprint"
+    )
 
 
 def _dealt_bits(mask: str, parts: int) -> Column:

@@ -21,6 +21,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 from millrace.llm import bwt
 from millrace.llm.arrays import flat_bytes, mix, offsets_of, ranges, run_starts, whole_groups
 from millrace.llm.documents import KEY, keyed, with_decisions
-from millrace.llm.scratch import Scratch
+from millrace.llm.scratch import Scratch, spill_file
 from millrace.operators.frames import evaluate_once
 
 _PIECE = ["anchor", "digest"]
@@ -85,19 +87,20 @@ class SubstringDedup:
     def _repeats(
         self, texts: DataFrame, key: list[str], anchor_sizes: Sequence[int], scratch: Scratch
     ) -> DataFrame:
-        """The maximal repeated ``(start, end)`` of strings with a ``key``, ``data`` and ``copies``."""
+        """The maximal repeated spans of strings with a ``key``, ``data`` and ``copies``."""
         uses = self._shared_pieces(texts, key, anchor_sizes[0], scratch)
         pieces = scratch.write(_distinct_pieces(uses, texts, key))
         sizes = pieces.groupBy("anchor").count()
         crowded = scratch.write(sizes.where(F.col("count") > self.max_pieces).select("anchor"))
 
         if len(anchor_sizes) == 1 or crowded.isEmpty():
-            inside = self._sorted_repeats(pieces)
+            inside = self._sorted_repeats(pieces, scratch)
         else:
             again = pieces.join(crowded, "anchor", "left_semi")
             again = again.withColumnsRenamed({name: f"outer_{name}" for name in _PIECE})
             finer = self._repeats(again, again.columns[:2], anchor_sizes[1:], scratch)
-            inside = self._sorted_repeats(pieces.join(crowded, "anchor", "left_anti")).union(finer)
+            others = pieces.join(crowded, "anchor", "left_anti")
+            inside = self._sorted_repeats(others, scratch).union(finer)
 
         placed = uses.join(scratch.write(inside), _PIECE)
         shifted = [(F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")]
@@ -109,17 +112,19 @@ class SubstringDedup:
         """Where the pieces lie whose anchors occur more than once."""
         layout = texts.select(*key, "copies").schema.toDDL()
         layout += ", offset int, size int, anchor long, digest long, periodic boolean"
-        cuts = scratch.write(texts.mapInArrow(partial(_cut, key, self.min_bytes, anchor_size), layout))
+        cuts = scratch.write(
+            texts.mapInArrow(partial(_cut, key, self.min_bytes, anchor_size), layout)
+        )
         occurrences = F.sum(F.col("copies") + F.col("periodic").cast("int")).alias("occurrences")
         shared = cuts.groupBy("anchor").agg(occurrences).where("occurrences > 1").select("anchor")
         uses = scratch.write(cuts.join(scratch.write(shared), "anchor", "left_semi"))
         scratch.drop(cuts)
         return uses
 
-    def _sorted_repeats(self, pieces: DataFrame) -> DataFrame:
+    def _sorted_repeats(self, pieces: DataFrame, scratch: Scratch) -> DataFrame:
         collections = pieces.repartition("anchor").sortWithinPartitions("anchor")
-        layout = "anchor long, digest long, start int, end int"
-        return collections.mapInArrow(partial(_find_repeats, self.min_bytes), layout)
+        find = partial(_find_repeats, self.min_bytes, scratch.location)
+        return collections.mapInArrow(find, "anchor long, digest long, start int, end int")
 
 
 def _distinct_pieces(uses: DataFrame, texts: DataFrame, key: list[str]) -> DataFrame:
@@ -128,7 +133,9 @@ def _distinct_pieces(uses: DataFrame, texts: DataFrame, key: list[str]) -> DataF
     pieces = uses.groupBy(_PIECE).agg(F.sum("copies").alias("copies"), source)
     wanted = F.collect_list(F.struct(*_PIECE, "copies", "source.offset", "source.size"))
     wanted = pieces.groupBy([f"source.{name}" for name in key]).agg(wanted.alias("wanted"))
-    sources = texts.select(*key, F.col("data").cast("binary")).join(wanted.hint("shuffle_hash"), key)
+    sources = texts.select(*key, F.col("data").cast("binary")).join(
+        wanted.hint("shuffle_hash"), key
+    )
     data = F.expr("substring(data, offset + 1, size)").alias("data")
     return sources.select("data", F.inline("wanted")).select(*_PIECE, "copies", data)
 
@@ -160,7 +167,9 @@ def _cut(
         owners, starts, sizes, anchors, periodic = _pieces(data, offsets, window, anchor_size)
         view = data.data
         stretches = zip(starts.tolist(), (starts + sizes).tolist(), strict=True)
-        digests = np.fromiter((xxhash.xxh3_64_intdigest(view[a:b]) for a, b in stretches), np.uint64)
+        digests = np.fromiter(
+            (xxhash.xxh3_64_intdigest(view[a:b]) for a, b in stretches), np.uint64
+        )
         carried = {name: batch[name].take(owners) for name in [*key, "copies"]}
         yield pa.record_batch(
             {
@@ -174,7 +183,9 @@ def _cut(
         )
 
 
-def _pieces(data: np.ndarray, offsets: np.ndarray, window: int, anchor_size: int) -> list[np.ndarray]:
+def _pieces(
+    data: np.ndarray, offsets: np.ndarray, window: int, anchor_size: int
+) -> list[np.ndarray]:
     """Of each piece its string, start, size and anchor, and whether that may occur in it twice."""
     blocks = range(0, len(data) - window + 1, _BLOCK_BYTES)
     found = [_block_pieces(data, offsets, first, window, anchor_size) for first in blocks]
@@ -212,7 +223,9 @@ def _block_pieces(
 def _rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """A hash of the ``size`` bytes at each place, by doubling."""
     covered = min(1 << size.bit_length() - 1, 8)
-    hashes = np.ndarray(len(data) - covered + 1, f"<u{covered}", data, strides=(1,)).astype(np.uint64)
+    hashes = (
+        np.ndarray(len(data) - covered + 1, f"<u{covered}", data, strides=(1,)).astype(np.uint64)
+    )
     while covered < size:
         step = min(covered, size - covered)
         left = hashes[:-step] * np.uint64(0x9E3779B97F4A7C15)
@@ -230,13 +243,16 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _find_repeats(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_repeats(
+    window: int, folder: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The repeated stretches of pieces that arrive sorted by anchor."""
-    for batch in whole_groups(batches, "anchor"):
-        groups = run_starts(batch["anchor"].to_numpy())
-        edges = [*groups[run_starts(groups // _COLLECTION_PIECES)], len(batch)]
-        for first, last in zip(edges, edges[1:], strict=False):
-            yield _collection_repeats(batch.slice(first, last - first), window)
+    with spill_file(folder) as spill:
+        for batch in whole_groups(batches, "anchor"):
+            groups = run_starts(batch["anchor"].to_numpy())
+            edges = [*groups[run_starts(groups // _COLLECTION_PIECES)], len(batch)]
+            for first, last in pairwise(edges):
+                yield _collection_repeats(batch.slice(first, last - first), window, spill)
 
 
 def _contested(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -249,14 +265,16 @@ def _contested(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.n
     return starts[firsts], np.maximum.reduceat(ends, firsts) - starts[firsts]
 
 
-def _collection_repeats(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
+def _collection_repeats(pieces: pa.RecordBatch, window: int, spill: BinaryIO) -> pa.RecordBatch:
     data, offsets = flat_bytes(pieces["data"])
     starts, sizes = _contested(data, offsets, window)
     sorted_bytes = ranges(starts, sizes)
-    symbols, common = bwt.build(data[sorted_bytes], offsets_of(sizes), window)
+    symbols, common = bwt.build(data[sorted_bytes], offsets_of(sizes), window, spill)
     matched = np.append(common >= window, False)
     repeated = np.zeros(len(data), bool)
-    repeated[sorted_bytes] = (matched[:-1] | matched[1:])[bwt.suffix_rows(symbols, offsets_of(sizes))]
+    repeated[sorted_bytes] = (matched[:-1] | matched[1:])[
+        bwt.suffix_rows(symbols, offsets_of(sizes))
+    ]
     copied = pieces["copies"].to_numpy() > 1
     repeated[ranges(offsets[:-1][copied], np.diff(offsets)[copied] - window + 1)] = True
 
@@ -266,4 +284,6 @@ def _collection_repeats(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
     starts = places[firsts] - offsets[owners[firsts]]
     ends = starts + np.diff(firsts, append=len(places)) + window - 1
     found = {name: pieces[name].take(owners[firsts]) for name in _PIECE}
-    return pa.record_batch({**found, "start": starts.astype(np.int32), "end": ends.astype(np.int32)})
+    return pa.record_batch(
+        {**found, "start": starts.astype(np.int32), "end": ends.astype(np.int32)}
+    )

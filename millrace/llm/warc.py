@@ -88,7 +88,9 @@ class WarcWriter:
         if storage.exists(storage.join(folder, _COMMIT_FILE)):
             raise FileExistsError(f"{folder} already holds an archive")
         records = pages.select(
-            F.coalesce(F.nullif(column(self.url_col), F.lit("")), F.lit("about:blank")).alias("url"),
+            F.coalesce(
+                F.nullif(column(self.url_col), F.lit("")), F.lit("about:blank")
+            ).alias("url"),
             column(self.id_col).cast("long").alias("page_id"),
             text_of(self.payload_col).cast("binary").alias("payload"),
         ).withColumn("digest", F.unhex(F.sha2("payload", 256)))
@@ -101,7 +103,9 @@ class WarcWriter:
             rows = rows.withColumn("shard", _range_of(F.struct("url", "page_id"), bounds))
             rows = rows.repartitionById(len(bounds) + 1, "shard")
             rows = rows.sortWithinPartitions(*_SORT_KEY, F.col("response").isNull())
-            files = rows.mapInArrow(partial(self._write_shards, folder), from_arrow_schema(_MANIFEST))
+            files = rows.mapInArrow(
+                partial(self._write_shards, folder), from_arrow_schema(_MANIFEST)
+            )
             manifest = f"manifest-{storage.unique_name()}"
             files.write.json(storage.join(folder, manifest))
         storage.write_json(storage.join(folder, _COMMIT_FILE), {"manifest": manifest})
@@ -211,9 +215,11 @@ class WarcWriter:
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a committed archive, with their sizes, checksums, record counts and URL ranges."""
+    """The files of a committed archive, each with size, checksum, record count and URL range."""
     manifest = storage.read_json(storage.join(folder, _COMMIT_FILE))["manifest"]
-    return configure(spark).read.schema(from_arrow_schema(_MANIFEST)).json(storage.join(folder, manifest))
+    return configure(spark).read.schema(from_arrow_schema(_MANIFEST)).json(
+        storage.join(folder, manifest)
+    )
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:

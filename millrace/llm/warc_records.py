@@ -42,7 +42,7 @@ def http_head(payload_bytes: int) -> bytes:
 
 
 def http_payload(block: bytes) -> tuple[int, bytes]:
-    """The payload length that a block made with ``http_head`` declares, and the payload it holds."""
+    """The payload length that a block's ``http_head`` declares, and the payload after it."""
     head, _, payload = block.partition(_BLANK_LINE)
     return int(head.rpartition(b"Content-Length: ")[2]), payload
 

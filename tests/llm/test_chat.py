@@ -11,13 +11,19 @@ from millrace.llm.queries import chat_round_trip
 from tests.llm.corpus import prose, table
 
 TURNS = "conv_id long, turn long, role string, text string"
-TEMPLATES = [ChatTemplate(), ChatTemplate("<|start|>", "\n", "<|end|>"), ChatTemplate("##", "#", "\n\n")]
+TEMPLATES = [
+    ChatTemplate(), ChatTemplate("<|start|>", "\n", "<|end|>"), ChatTemplate("##", "#", "\n\n")
+]
 
 
 def digests(rows):
     """What reading each conversation back must give."""
     for conv_id in {row[0] for row in rows}:
-        turns = sorted((turn is None, turn, role or "", text or "") for c, turn, role, text in rows if c == conv_id)
+        turns = sorted(
+            (turn is None, turn, role or "", text or "")
+            for c, turn, role, text in rows
+            if c == conv_id
+        )
         listing = "".join(f"{role}\n{text}\n" for _, _, role, text in turns)
         loss = "".join(text for _, _, role, text in turns if role == "assistant")
         sums = [hashlib.sha256(text.encode()).hexdigest() for text in (listing, loss)]
@@ -33,8 +39,13 @@ def test_any_turns_are_read_back_exactly(spark, template):
     def hostile():
         return "".join(rng.choices(parts, k=rng.randrange(7)))
 
-    rows = [(n % 150, n // 150, rng.choice(["user", "assistant", hostile()]), hostile()) for n in range(900)]
-    rows += [(None, 0, "user", "no id"), (-1, None, None, None), (-1, 3, "assistant", prose(1, 200_000))]
+    rows = [
+        (n % 150, n // 150, rng.choice(["user", "assistant", hostile()]), hostile())
+        for n in range(900)
+    ]
+    rows += [
+        (None, 0, "user", "no id"), (-1, None, None, None), (-1, 3, "assistant", prose(1, 200_000))
+    ]
     rows += [(-2, 0, "assistant", "twice")] * 2 + [(-2, 0, "assistant", "tie")]
 
     found = chat_round_trip(table(spark, rows, TURNS), template).collect()
@@ -48,7 +59,8 @@ def test_only_conflicting_turns_are_escaped(spark):
 
     row = format_conversations(turns).first()
 
-    assert row.formatted == "### user:\nC:\\dir # <b> é</turn>\n### assistant:\n\\3\n\\1 user:\nhi</turn>\n"
+    unchanged = "### user:\nC:\\dir # <b> é</turn>\n"
+    assert row.formatted == unchanged + "### assistant:\n\\3\n\\1 user:\nhi</turn>\n"
     assert row.n_escaped == 1
     ((start, size),) = row.loss_spans
     assert row.formatted.encode()[start : start + size] == b"\\3\n\\1 user:\nhi"
@@ -58,7 +70,9 @@ def test_a_long_conversation_can_be_built_in_parts(spark):
     turns = table(spark, [(1, turn, "user", str(turn)) for turn in range(25)], TURNS)
     parts = format_conversations(turns, turns_per_part=10).orderBy("part").collect()
     assert [part.n_turns for part in parts] == [10, 10, 5]
-    assert "".join(part.formatted for part in parts) == format_conversations(turns).first().formatted
+    assert (
+        "".join(part.formatted for part in parts) == format_conversations(turns).first().formatted
+    )
 
 
 def test_text_outside_the_grammar_gives_null_turns(spark):

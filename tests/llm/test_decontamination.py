@@ -22,7 +22,10 @@ def contamination(text, items, min_containment=1.0):
             width = min(3, len(window))
             offsets = range(len(window) - width + 1)
             for start in range(len(words) - len(window) + 1):
-                shared = sum(words[start + at : start + at + width] == window[at : at + width] for at in offsets)
+                shared = sum(
+                    words[start + at : start + at + width] == window[at : at + width]
+                    for at in offsets
+                )
                 if shared >= math.ceil(min_containment * len(offsets)):
                     hit.update(range(start, start + len(window)))
                     found.add("" if item_id is None else str(item_id))

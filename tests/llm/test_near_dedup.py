@@ -22,14 +22,21 @@ def fingerprint(text):
 
 def dense_fingerprints(count):
     rng = random.Random(1)
-    return {0x1234567 ^ sum({1 << rng.randrange(63) for _ in range(rng.randrange(7))}) for _ in range(count)}
+    return {
+        0x1234567 ^ sum({1 << rng.randrange(63) for _ in range(rng.randrange(7))})
+        for _ in range(count)
+    }
 
 
 def test_groups_agree_with_comparing_all_pairs(spark):
-    variants = [edited(prose(base, 200), seed, 1 + seed % 3) for base in range(4) for seed in range(25)]
+    variants = [
+        edited(prose(base, 200), seed, 1 + seed % 3) for base in range(4) for seed in range(25)
+    ]
     texts = [*ODD_TEXTS, *variants, variants[0].upper(), prose(9, 70_000), "a b c d e", "a " * 99]
     prints = [fingerprint(text) for text in texts]
-    least = models.least_reachable(range(len(texts)), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4)
+    least = models.least_reachable(
+        range(len(texts)), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4
+    )
 
     rows = NearDedup().groups(documents(spark, texts)).collect()
 
@@ -48,7 +55,9 @@ def test_crowded_buckets_are_split_without_losing_a_pair(spark):
         buckets[row.fingerprint].add(row.bucket)
 
     assert max(Counter(row.bucket for row in rows).values()) <= 32
-    assert all(buckets[a] & buckets[b] for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= 4)
+    assert all(
+        buckets[a] & buckets[b] for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= 4
+    )
 
 
 def test_links_in_a_dense_cloud_connect_what_all_pairs_would(spark):
@@ -61,22 +70,28 @@ def test_links_in_a_dense_cloud_connect_what_all_pairs_would(spark):
     assert models.least_reachable(prints, lambda a, b: frozenset([a, b]) in links) == expected
 
 
-@given(st.integers(1, 8).flatmap(lambda t: st.tuples(st.just(t), st.sets(st.integers(0, 63), max_size=t))))
-def test_every_close_pair_has_a_viable_chain(case):
-    max_distance, bits = case
-    differing = sum(1 << bit for bit in bits)
+@given(st.integers(1, 8), st.lists(st.integers(0, 63), unique=True))
+def test_every_close_pair_has_a_viable_chain(max_distance, bits):
+    differing = sum(1 << bit for bit in bits[:max_distance])
     assert any(
         not differing & first
-        and all((differing & int(masks[start])).bit_count() <= most for masks, most in ring_chains(max_distance))
+        and all(
+            (differing & int(masks[start])).bit_count() <= most
+            for masks, most in ring_chains(max_distance)
+        )
         for start, first in enumerate(segment_masks(max_distance + 1))
     )
 
 
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     chain, star = range(60), range(1000, 3000)
-    links = [*zip(chain, chain[1:], strict=False), *((1000, leaf) for leaf in star), (-5, -6), (99, 99)]
+    links = [
+        *zip(chain, chain[1:], strict=False), *((1000, leaf) for leaf in star), (-5, -6), (99, 99)
+    ]
     with Scratch(spark) as scratch:
-        labels = dict(connected_components(table(spark, links, "a long, b long"), scratch).collect())
+        labels = dict(
+            connected_components(table(spark, links, "a long, b long"), scratch).collect()
+        )
 
     assert models.groups_of(labels) == set(map(frozenset, [chain, star, [-5, -6]]))
     assert all(labels[label] == label for label in labels.values())

@@ -31,7 +31,9 @@ REPORTS = {
 
 def odd_documents(spark):
     texts = [prose(1, 30), prose(1, 30), prose(2, 30), prose(3, 30), prose(4, 30), None]
-    docs = documents(spark, texts, ids=[1, 1, 1, None, None, -2], langs=[None] * 6, sources=[None] * 6)
+    docs = documents(
+        spark, texts, ids=[1, 1, 1, None, None, -2], langs=[None] * 6, sources=[None] * 6
+    )
     return docs.select("*", *(F.lit(name).alias(name) for name in CLASHING))
 
 

@@ -31,7 +31,9 @@ class TextbookModel:
         lower = self.probability((gram[0], *gram[2:])) if size > 1 else 1 / (len(followers) + 1)
 
         def discount(count):
-            return count if size > 1 and count < self.min_count else self.discounts[size][min(count, 3)]
+            return count if size > 1 and count < self.min_count else self.discounts[size][
+                min(count, 3)
+            ]
 
         if not followers:
             return lower
@@ -44,12 +46,21 @@ class TextbookModel:
         return math.exp(-sum(math.log(self.probability(gram)) for gram in grams) / len(grams))
 
 
-@pytest.mark.parametrize(("order", "min_count", "passes"), [(3, 2, 2), (3, 1, 1), (2, 3, 1), (4, 2, 1)])
+@pytest.mark.parametrize(
+    ("order", "min_count", "passes"), [(3, 2, 2), (3, 1, 1), (2, 3, 1), (4, 2, 1)]
+)
 def test_sharded_perplexities_equal_those_of_the_textbook(spark, order, min_count, passes):
     trusted = [prose(seed, 150) for seed in range(60)] + [None, ""]
-    trusted += [prose(100 + copies, 300 // copies**2) for copies in (2, 3, 4) for _ in range(copies)]
+    trusted += [
+        prose(100 + copies, 300 // copies**2) for copies in (2, 3, 4) for _ in range(copies)
+    ]
     trusted_langs = ["fr", None] * 10 + ["en"] * (len(trusted) - 20)
-    texts = [*ODD_TEXTS, *trusted[15:25], trusted[-1].upper(), *(prose(seed, 40) for seed in range(200, 208))]
+    texts = [
+        *ODD_TEXTS,
+        *trusted[15:25],
+        trusted[-1].upper(),
+        *(prose(seed, 40) for seed in range(200, 208)),
+    ]
     langs = [["en", "fr", None][number % 3] for number in range(len(texts))]
     model = TextbookModel(list(zip(trusted_langs, trusted, strict=True)), order, min_count)
 
@@ -58,7 +69,9 @@ def test_sharded_perplexities_equal_those_of_the_textbook(spark, order, min_coun
     )
 
     expected = list(map(model.perplexity, langs, texts))
-    assert [row.perplexity for row in report.orderBy("doc_id").collect()] == pytest.approx(expected, rel=1e-9)
+    assert [row.perplexity for row in report.orderBy("doc_id").collect()] == pytest.approx(
+        expected, rel=1e-9
+    )
     context = model.grams("en", trusted[-1])[5][:-1]
     vocabulary = [*model.followers["en",], " unknown"]
     assert sum(model.probability((*context, word)) for word in vocabulary) == pytest.approx(1)
@@ -66,7 +79,9 @@ def test_sharded_perplexities_equal_those_of_the_textbook(spark, order, min_coun
 
 def test_held_out_junk_is_rejected_in_each_language(spark):
     def foreign(text):
-        return " ".join(word + str(len(word) * place % 7) for place, word in enumerate(text.split()))
+        return " ".join(
+            word + str(len(word) * place % 7) for place, word in enumerate(text.split())
+        )
 
     trusted = [prose(seed, 300) for seed in range(40)]
     held_out = [prose(seed, 200) for seed in range(100, 117)] + [prose(117, 100_000)]

@@ -12,7 +12,9 @@ QUESTION = prose(99, 15)
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    table(spark, [(1, QUESTION)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    table(spark, [(1, QUESTION)], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet"
+    )
     return str(tmp_path)
 
 
@@ -32,7 +34,9 @@ def test_each_stage_takes_effect(spark, folder):
     tokens = corpus_pipeline.run(spark, folder)
 
     survivors = documents(spark, [texts[0], prose(1, 80), texts[3]], ids=[0, 1, 3])
-    assert sorted(tokens.collect()) == sorted(corpus_pipeline.tokenize(spark, survivors, folder).collect())
+    assert sorted(tokens.collect()) == sorted(
+        corpus_pipeline.tokenize(spark, survivors, folder).collect()
+    )
 
 
 def test_line_dedup_updates_the_length(spark, folder):
@@ -50,7 +54,9 @@ def test_stages_return_odd_rows_with_all_their_columns(spark, folder, name, drop
     docs = odd_documents(spark)
     kept = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
     assert kept.dtypes == docs.dtypes
-    assert Counter(kept.collect()) == Counter(row for n, row in enumerate(docs.collect()) if n not in dropped)
+    assert Counter(kept.collect()) == Counter(
+        row for n, row in enumerate(docs.collect()) if n not in dropped
+    )
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, folder):

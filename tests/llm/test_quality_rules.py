@@ -17,7 +17,9 @@ def base_statistics(text):
     lines = [line for line in (text or "").split("\n") if space_words(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     counts = Counter(windows)
-    repeated = len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)})
+    repeated = len(
+        {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)}
+    )
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -45,9 +47,13 @@ def test_what_is_an_outlier_depends_on_the_source(spark):
     def tabular(seed):
         return prose(seed, 150, 15).replace(" ", " | ")
 
-    junk = [tabular(seed) for seed in range(300, 315)] + [prose(seed, 150).upper() for seed in range(5)]
+    junk = [tabular(seed) for seed in range(300, 315)] + [
+        prose(seed, 150).upper() for seed in range(5)
+    ]
     articles = [prose(seed, 150, 15) for seed in range(60)]
-    texts = junk + articles + [tabular(seed) for seed in range(400, 460)] + articles + [tabular(500)]
+    texts = (
+        junk + articles + [tabular(seed) for seed in range(400, 460)] + articles + [tabular(500)]
+    )
     sources = ["news"] * 80 + [None] * 60 + [f"blog {number % 20}" for number in range(61)]
 
     kept = QualityRules().apply(documents(spark, texts, sources=sources))
@@ -60,10 +66,16 @@ def test_the_estimate_resists_a_third_of_outliers_and_sees_correlation(spark):
     covariance = np.array([[1, 0.9, 0], [0.9, 1, 0], [0, 0, 4]])
     regular = rng.multivariate_normal([5, 0, -3], covariance, 2000)
     points = np.vstack([regular, rng.normal([9, -4, -3], 0.3, (1000, 3)), [[6.2, -1.2, -3]]])
-    vectors = table(spark, [(n, 1, list(x)) for n, x in enumerate(points)], "n int, cohort long, x array<double>")
+    vectors = table(
+        spark,
+        [(n, 1, list(x)) for n, x in enumerate(points)],
+        "n int, cohort long, x array<double>",
+    )
 
     with Scratch(spark) as scratch:
-        rows = MinimumCovariance([0.05] * 3).distances(vectors, vectors, scratch).orderBy("n").collect()
+        rows = MinimumCovariance([0.05] * 3).distances(
+            vectors, vectors, scratch
+        ).orderBy("n").collect()
 
     distances = np.array([row.distance for row in rows])
     centred = points - [5, 0, -3]

@@ -45,21 +45,34 @@ def result(spark, sample_dir):
 
 
 def test_warc_round_trip(result, sample_dir):
-    found = result(queries.warc_round_trip, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    found = result(
+        queries.warc_round_trip,
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+    )
     assert found == list(expected_records(rows_of(sample_dir, "pages", "page_id", "url", "html")))
 
 
 def test_perplexity_verdicts_follow_the_labels(result, sample_dir):
     kept = dict(result(queries.perplexity_verdicts, "doc_id", "kept"))
     labels = rows_of(sample_dir, "labels", "doc_id", "quality")
-    bad, good = (np.mean([kept[doc_id] for doc_id, quality in labels if quality == value]) for value in (0, 1))
+    bad, good = (
+        np.mean([kept[doc_id] for doc_id, quality in labels if quality == value])
+        for value in (0, 1)
+    )
     assert bad < 0.7 and good > 0.95
 
 
 def test_bpe_round_trip(result, texts):
     library = tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
     encoded = [library.encode(text, add_special_tokens=False).ids for text in texts.values()]
-    expected = [(len(ids), sha256(np.array(ids, "<u4")), sha256(library.decode(ids, False))) for ids in encoded]
+    expected = [
+        (len(ids), sha256(np.array(ids, "<u4")), sha256(library.decode(ids, False)))
+        for ids in encoded
+    ]
     assert result(queries.bpe_round_trip, "n_tokens", "ids_sha256", "decoded_sha256") == expected
 
 
@@ -71,19 +84,32 @@ def test_benchmark_contamination(result, texts, sample_dir):
             windows.setdefault(tuple(words[at : at + 10]), set()).add(str(item_id))
 
     def expected(words):
-        stretches = [range(at, at + size) for size in set(map(len, windows)) for at in range(len(words) - size + 1)]
+        stretches = [
+            range(at, at + size)
+            for size in set(map(len, windows))
+            for at in range(len(words) - size + 1)
+        ]
         hits = {span: windows.get(tuple(words[span.start : span.stop]), ()) for span in stretches}
         items = sorted(set().union(*hits.values()))
         n_hit = len({at for span, found in hits.items() if found for at in span})
         return len(words), n_hit, len(items), sha256(",".join(items)), n_hit > 0
 
-    found = result(queries.benchmark_contamination, "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
+    found = result(
+        queries.benchmark_contamination,
+        "n_words",
+        "n_hit",
+        "n_items",
+        "items_sha256",
+        "contaminated",
+    )
     assert found == [expected(words_of(text)) for text in texts.values()]
     assert any(row[-1] for row in found)
 
 
 def test_deduplicated_lines(result, texts):
-    assert result(queries.deduplicated_lines, "text") == [(text,) for text in deduplicated(texts.values())]
+    assert result(queries.deduplicated_lines, "text") == [
+        (text,) for text in deduplicated(texts.values())
+    ]
 
 
 def test_repeated_substrings(result, texts):
@@ -92,7 +118,9 @@ def test_repeated_substrings(result, texts):
         (size, size - len(kept), len(spans), sha256(kept))
         for size, (spans, kept) in zip(sizes, without_repeats(texts.values(), 200), strict=True)
     ]
-    assert result(queries.repeated_substrings, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+    assert result(
+        queries.repeated_substrings, "n_bytes", "n_removed", "n_spans", "kept_sha256"
+    ) == expected
 
 
 def test_quality_verdicts(result, texts):

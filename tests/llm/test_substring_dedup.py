@@ -1,3 +1,4 @@
+import io
 import re
 from collections import Counter
 from os.path import commonprefix
@@ -16,7 +17,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 def without_repeats(texts, size):
     """The removed spans and the kept bytes of each text, by counting all windows."""
     contents = [(text or "").encode() for text in texts]
-    counts = Counter(data[at : at + size] for data in contents for at in range(len(data) - size + 1))
+    counts = Counter(
+        data[at : at + size] for data in contents for at in range(len(data) - size + 1)
+    )
     for data in contents:
         removed = bytearray(len(data))
         for at in range(len(data) - size + 1):
@@ -30,14 +33,20 @@ def without_repeats(texts, size):
 @given(st.lists(st.text("ab\0é", max_size=12), max_size=6), st.sampled_from([1, 4, 255, 300]))
 def test_the_transform_agrees_with_sorting_all_suffixes(texts, longest):
     strings = [text.encode() for text in texts]
-    rows = sorted((s[at:], owner, at) for owner, s in enumerate(strings) for at in range(len(s) + 1))
+    rows = sorted(
+        (s[at:], owner, at) for owner, s in enumerate(strings) for at in range(len(s) + 1)
+    )
     data, offsets = flat_bytes(pa.array(strings, pa.binary()))
 
-    symbols, common = bwt.build(data, offsets, longest)
+    symbols, common = bwt.build(data, offsets, longest, io.BytesIO())
 
-    assert list(symbols) == [strings[owner][at - 1] if at else bwt.NO_SYMBOL for _, owner, at in rows]
+    assert list(symbols) == [
+        strings[owner][at - 1] if at else bwt.NO_SYMBOL for _, owner, at in rows
+    ]
     above = [b"", *(suffix for suffix, _, _ in rows)]
-    assert list(common) == [min(len(commonprefix(above[n : n + 2])), longest) for n in range(len(rows))]
+    assert list(common) == [
+        min(len(commonprefix(above[n : n + 2])), longest) for n in range(len(rows))
+    ]
     places = [(owner, at) for owner, s in enumerate(strings) for at in range(len(s))]
     assert [rows[row][1:] for row in bwt.suffix_rows(symbols, offsets)] == places
 
@@ -71,5 +80,9 @@ def test_agrees_with_counting_all_windows(spark, min_bytes, max_pieces):
 
 
 def test_repeated_rows_repeat_each_other(spark):
-    report = SubstringDedup().report(documents(spark, [prose(1, 80)] * 2 + ["a"] * 2, ids=[5, 5, 6, 6]))
-    assert sorted((row.doc_id, row.kept) for row in report.collect()) == [(5, b"")] * 2 + [(6, b"a")] * 2
+    report = SubstringDedup().report(
+        documents(spark, [prose(1, 80)] * 2 + ["a"] * 2, ids=[5, 5, 6, 6])
+    )
+    assert sorted(
+        (row.doc_id, row.kept) for row in report.collect()
+    ) == [(5, b"")] * 2 + [(6, b"a")] * 2

@@ -14,7 +14,24 @@ from millrace.llm.bpe import Encoder, Vocabulary, decode_stream, sufficient_look
 from millrace.llm.tokenization import DEFAULT_TOKENIZER, Tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 
-FRAGMENTS = [" ", "  ", "\n", "'", "'re", "ll", "s", "a", "the", "é", "7", "!", "😀", "<|endoftext|>", "<|", "\x1c"]
+FRAGMENTS = [
+    " ",
+    "  ",
+    "\n",
+    "'",
+    "'re",
+    "ll",
+    "s",
+    "a",
+    "the",
+    "é",
+    "7",
+    "!",
+    "😀",
+    "<|endoftext|>",
+    "<|",
+    "\x1c",
+]
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +62,9 @@ def streamed(vocabulary, text, chunk):
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=40), st.integers(1, 20))
 def test_any_chunking_gives_the_ids_of_the_library(vocabulary, library, parts, chunk):
     text = "".join(parts)
-    assert streamed(vocabulary, text, chunk)[0] == library.encode(text, add_special_tokens=False).ids
+    assert streamed(vocabulary, text, chunk)[0] == library.encode(
+        text, add_special_tokens=False
+    ).ids
 
 
 @pytest.mark.parametrize("alphabet", ["a", "etaoinshr", "0123456789", "=-*'", " \n", "é漢ß", "ÃÂ"])
@@ -73,7 +92,9 @@ def test_the_lookahead_follows_chains_of_later_merges():
 @given(st.lists(st.integers(0, 255) | st.integers(0, 50_300), max_size=30))
 def test_decoding_id_by_id_agrees_with_the_library(vocabulary, library, ids):
     chunks = [np.array([one]) for one in ids]
-    assert "".join(decode_stream(vocabulary, chunks)) == library.decode(ids, skip_special_tokens=False)
+    assert "".join(decode_stream(vocabulary, chunks)) == library.decode(
+        ids, skip_special_tokens=False
+    )
 
 
 def test_other_kinds_of_tokenizer_are_refused(location):
@@ -94,4 +115,6 @@ def test_documents_come_back_unchanged(spark, library):
 
 def test_null_lists_and_ids_decode_to_nothing(spark):
     lists = table(spark, [[None], [[64, None, 65]]], "ids array<int>")
-    assert sorted(text for (text,) in lists.select(Tokenizer(spark).decode(F.col("ids"))).collect()) == ["", "ab"]
+    assert sorted(
+        text for (text,) in lists.select(Tokenizer(spark).decode(F.col("ids"))).collect()
+    ) == ["", "ab"]

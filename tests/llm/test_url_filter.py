@@ -11,7 +11,9 @@ PAGES = "page_id long, url string"
 
 
 def judged(spark, url_filter, urls):
-    return url_filter.report(table(spark, list(enumerate(urls)), PAGES)).orderBy("page_id").collect()
+    return (
+        url_filter.report(table(spark, list(enumerate(urls)), PAGES)).orderBy("page_id").collect()
+    )
 
 
 def test_the_longest_fitting_rule_decides(spark):
@@ -27,7 +29,9 @@ def test_the_longest_fitting_rule_decides(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    assert [tuple(row)[1:5] for row in judged(spark, UrlFilter(URL_RULES), expected)] == list(expected.values())
+    assert [
+        tuple(row)[1:5] for row in judged(spark, UrlFilter(URL_RULES), expected)
+    ] == list(expected.values())
 
 
 def test_one_strict_or_several_different_soft_terms_block(spark):
@@ -45,14 +49,20 @@ def test_one_strict_or_several_different_soft_terms_block(spark):
 
 
 def test_a_block_wins_a_tie_and_the_vocabulary_may_be_empty(spark):
-    url_filter = UrlFilter([Rule("allow", "Net"), Rule("block", "net")], strict_terms=(), soft_terms={})
-    assert [row.verdict for row in judged(spark, url_filter, ["x://a.net/", "x://porn/"])] == ["block", "allow"]
+    url_filter = UrlFilter(
+        [Rule("allow", "Net"), Rule("block", "net")], strict_terms=(), soft_terms={}
+    )
+    assert [
+        row.verdict for row in judged(spark, url_filter, ["x://a.net/", "x://porn/"])
+    ] == ["block", "allow"]
     with pytest.raises(ValueError, match="verdict"):
         UrlFilter([Rule("maybe", "net")])
 
 
 def test_rows_pass_with_all_their_columns(spark):
     rows = [(1, "x://a"), (1, "x://a"), (None, None), (2, "x://porn")]
-    pages = table(spark, rows, PAGES).withColumns(dict.fromkeys(["host", "verdict", "carried"], F.lit(7)))
+    pages = table(spark, rows, PAGES).withColumns(
+        dict.fromkeys(["host", "verdict", "carried"], F.lit(7))
+    )
     assert UrlFilter().apply(pages).collect() == pages.collect()[:3]
     assert UrlFilter().apply(pages.limit(0)).collect() == []

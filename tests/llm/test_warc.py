@@ -16,7 +16,11 @@ PAGES = "page_id long, url string, html string"
 ROWS = [
     *((n, f"http://example.org/{n * 37 % 101}", prose(n % 150, 100)) for n in range(200)),
     *((300 + n, None, text) for n, text in enumerate(ODD_TEXTS)),
-    (400, "http://example.org/é\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"),
+    (
+        400,
+        "http://example.org/é\r\nWARC-Type: revisit",
+        "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n",
+    ),
     (-1, "", prose(1000, 400_000)),
 ]
 
@@ -38,14 +42,20 @@ def test_pages_come_back_sorted_from_files_of_bounded_size(spark, tmp_path):
     WarcWriter(max_file_bytes=8000, min_shards=200).write(table(spark, ROWS, PAGES), str(tmp_path))
 
     records = read_warc(spark, str(tmp_path)).orderBy("file", "offset").collect()
-    found = {(r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in records}
+    found = {
+        (r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in records
+    }
     assert found == set(expected_records(ROWS))
-    assert [r.page_id for r in records] == [n for _, n in sorted((url or "about:blank", n) for n, url, _ in ROWS)]
+    assert [r.page_id for r in records] == [
+        n for _, n in sorted((url or "about:blank", n) for n, url, _ in ROWS)
+    ]
     payloads = {page_id: (html or "").encode() for page_id, _, html in ROWS}
     assert all(r.payload == (None if r.refers_to else payloads[r.page_id]) for r in records)
 
     manifest, files = read_manifest(spark, str(tmp_path)).collect(), archives(tmp_path)
-    assert {entry.file: entry.size for entry in manifest} == {name: len(data) for name, data in files.items()}
+    assert {entry.file: entry.size for entry in manifest} == {
+        name: len(data) for name, data in files.items()
+    }
     assert all(entry.size <= 8000 or entry.records == 1 for entry in manifest)
     assert 1 < len({name.split("-")[1] for name in files}) < len(files)
 
@@ -63,8 +73,17 @@ def test_the_bytes_do_not_depend_on_order_or_partitioning(spark, tmp_path):
 
 
 def test_repeated_rows_null_ids_small_payloads_and_other_columns(spark, tmp_path):
-    rows = [(1, "u", "long"), (1, "u", "long"), (None, "u", "long"), (1, "u", "x"), (1, "u", "x"), (2, "v", "x")]
-    pages = table(spark, rows, PAGES).withColumns(dict.fromkeys(["digest", "shard", "payload"], F.lit(1)))
+    rows = [
+        (1, "u", "long"),
+        (1, "u", "long"),
+        (None, "u", "long"),
+        (1, "u", "x"),
+        (1, "u", "x"),
+        (2, "v", "x"),
+    ]
+    pages = table(spark, rows, PAGES).withColumns(
+        dict.fromkeys(["digest", "shard", "payload"], F.lit(1))
+    )
     WarcWriter(min_revisit_bytes=2).write(pages, str(tmp_path))
 
     found = read_warc(spark, str(tmp_path)).select("payload_bytes", "page_id", "refers_to")
