@@ -45,6 +45,7 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _PARCELS = pa.schema({"kind": pa.string(), "shard": pa.int64(), "parcel": pa.binary()})
 _PARCELS_DDL = "kind string, shard long, parcel binary"
+_MESSAGES_DDL = "block long, shard long, parcel binary"
 
 
 @dataclass(frozen=True)
@@ -64,12 +65,13 @@ class KneserNeyModel:
         order = len(self.discounts)
         blocks = scratch.write(_word_blocks(texts, self.block_bytes))
         request = partial(_requests, order, self.shard_count)
-        requests = blocks.mapInArrow(request, "block long, shard long, parcel binary")
-        answers = (
-            requests.groupBy("shard")
-            .cogroup(self.table.groupBy("shard"))
-            .applyInArrow(_answers, "block long, shard long, parcel binary")
-        )
+        requests = blocks.mapInArrow(request, _MESSAGES_DDL)
+        # Each shard is served by as many replicas as keep the requests to one of them bounded.
+        replicas = math.ceil((scratch.size(blocks) + 1) / self.shard_count / self.block_bytes)
+        asking = requests.withColumn("replica", F.pmod(F.hash("block"), replicas))
+        serving = self.table.withColumn("replica", F.expr(f"explode(sequence(0, {replicas - 1}))"))
+        paired = asking.groupBy("shard", "replica").cogroup(serving.groupBy("shard", "replica"))
+        answers = paired.applyInArrow(_answers, _MESSAGES_DDL)
         layout = "doc long, variant int, language int, n_words long, perplexity double"
         discounts = self.discounts
         scores = (
@@ -308,7 +310,8 @@ def _answers(requests: pa.Table, model: pa.Table) -> pa.Table:
         found = known[rows] == keys
         return shards.pack(found, *(column[rows[found]] for column in values))
 
-    return requests.set_column(2, "parcel", pa.array(map(answer, requests["parcel"]), pa.binary()))
+    parcels = pa.array(map(answer, requests["parcel"]), pa.binary())
+    return requests.select(["block", "shard"]).append_column("parcel", parcels)
 
 
 def _perplexities(discounts: tuple, blocks: pa.Table, answers: pa.Table) -> pa.Table:

@@ -84,13 +84,14 @@ def test_held_out_junk_is_rejected_in_each_language(spark):
         )
 
     trusted = [prose(seed, 300) for seed in range(40)]
-    held_out = [prose(seed, 200) for seed in range(100, 117)] + [prose(117, 100_000)]
+    held_out = [prose(seed, 200) for seed in range(100, 117)] + [prose(117, 200_000)]
     junk = [prose(seed, 200).replace(" ", "$$$ ") for seed in (200, 201)]
     texts = [*held_out, *junk, *map(foreign, held_out + junk), "no model", ""]
     docs = documents(spark, texts, langs=["en"] * 20 + ["xx"] * 20 + ["zz"] * 2)
     training = documents(spark, [*trusted, *map(foreign, trusted)], langs=["en"] * 40 + ["xx"] * 40)
 
-    rows = PerplexityFilter(passes=1).report(docs, training).orderBy("doc_id").collect()
+    classifier = PerplexityFilter(passes=1, block_bytes=20_000)
+    rows = classifier.report(docs, training).orderBy("doc_id").collect()
 
     assert [row.doc_id for row in rows if not row.kept] == [18, 19, 38, 39, 41]
     assert rows[0].threshold == pytest.approx(max(row.perplexity for row in rows[:18]), rel=0.001)
