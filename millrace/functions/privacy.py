@@ -113,12 +113,7 @@ class Inspection:
     def replace(self, text: Column, findings: Column) -> Column:
         """The text with its ``findings`` replaced."""
         kinds, spans = findings["kind"], findings["span"]
-        ruled = [
-            rule.each(spans) if isinstance(rule, _Tokens) else F.transform(
-                spans, _one_argument(rule)
-            )
-            for rule in self.rules.values()
-        ]
+        ruled = [_each(rule, spans) for rule in self.rules.values()]
         options = F.arrays_zip(*[part.alias(str(at)) for at, part in enumerate([kinds, *ruled])])
 
         def followed_by_replacement(before: Column, option: Column) -> Column:
@@ -138,6 +133,7 @@ class Inspection:
         return bind(self.findings(text), lambda findings: self.replace(text, findings))
 
 
-def _one_argument(rule: Rule) -> Rule:
-    """Spark would pass an index too to a function that can take a second argument."""
-    return lambda text: rule(text)
+def _each(rule: Rule, texts: Column) -> Column:
+    if isinstance(rule, _Tokens):
+        return rule.each(texts)
+    return F.transform(texts, lambda text: rule(text))

@@ -110,7 +110,7 @@ def _rewrite(files: DataFrame, recode: Recode, root: str, output: str) -> DataFr
 def _write_first_valid(
     recode: Recode, root: str, output: str, out_name: str, paths: Iterable[str]
 ) -> Iterator[dict]:
-    winner = None
+    location, winner = storage.join(output, out_name), None
     for path in paths:
         try:
             source = storage.open_file(storage.join(root, path))
@@ -118,9 +118,7 @@ def _write_first_valid(
             yield {"file_path": path, "step": "unreadable", "error": str(error)}
             continue
         # Once the name is taken, a file is only checked.
-        sink = pa.MockOutputStream() if winner else storage.create_file(
-            storage.join(output, out_name)
-        )
+        sink = pa.MockOutputStream() if winner else storage.create_file(location)
         try:
             with source, sink as target:
                 recode(source, target, path)
@@ -129,9 +127,7 @@ def _write_first_valid(
             yield {"file_path": path, "step": "malformed", "error": str(error)}
             continue
         if winner:
-            yield {
-                "file_path": path, "step": "name_clash", "error": f"{winner} has the same output"
-            }
+            yield {"file_path": path, "step": "name_clash", "error": f"same output as {winner}"}
         else:
             winner = path
             yield {"file_path": path, "out_name": out_name, "out_bytes": size}

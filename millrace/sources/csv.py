@@ -157,9 +157,8 @@ def _text_chunks(location: str, encoding: str, size: int) -> Iterator[str]:
     with storage.open_file(location) as source:
         is_packed = source.read(4).startswith(_MAGIC.get(extension, ()))
         source.seek(0)
-        chunks = decompress(source, extension) if is_packed else iter(
-            partial(source.read, size), b""
-        )
+        plain = iter(partial(source.read, size), b"")
+        chunks = decompress(source, extension) if is_packed else plain
         yield from codecs.iterdecode(chunks, "utf-8-sig" if name == "utf-8" else name, "replace")
 
 

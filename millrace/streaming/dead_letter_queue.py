@@ -62,11 +62,11 @@ class DeadLetterQueue:
 
         files = FilePattern(folder, "**")
         copies = Copies.for_stream(run, files)
-        run.repeat(
-            lambda: copies.add(
-                list_files(spark, files).where(is_finished), folder, again_if_modified=True
-            )
-        )
+
+        def copy_new_files() -> None:
+            copies.add(list_files(spark, files).where(is_finished), folder, again_if_modified=True)
+
+        run.repeat(copy_new_files)
         lines = as_lines(copies.scan(run.reader(spark).format("text")))
         return lines.withColumn(QUEUE_FILE, F.struct(*_FILE))
 
