@@ -86,9 +86,8 @@ def _common_with_neighbours(
     between the two rows that they extend.
     """
     for lower_ranks in (ranks, ranks + 1):
-        upper, lower = order.take(lower_ranks - 1, mode="clip"), order.take(
-            lower_ranks, mode="clip"
-        )
+        upper = order.take(lower_ranks - 1, mode="clip")
+        lower = order.take(lower_ranks, mode="clip")
         alike = (symbols[upper] == symbols[lower]) & (upper != lower)
         least = common[lower]
         apart = np.flatnonzero(alike & (lower - upper > 1))

@@ -50,7 +50,6 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     ends = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "other"))
     is_leaf = (F.min(other) == F.max(other)).alias("is_leaf")
     lowest = ends.groupBy(node).agg(F.min_by(other, priority(other)).alias("other"), is_leaf)
-    # Moving all leaves collapses a star at once. Done in every step, it would only swap a lone
-    # pair.
+    # Moving all leaves collapses a star at once. In every step, it would just swap a lone pair.
     moves = (priority(other) < priority(node)) | (F.col("is_leaf") & F.lit(seed % 2 == 0))
     return lowest.select(node, F.when(moves, other).otherwise(node).alias("label"))

@@ -25,8 +25,7 @@ from millrace.operators.frames import evaluate_once
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
-# The screen has one bit for each value of this many leading hash bits, whatever the benchmark's
-# size.
+# The screen has one bit for each value of this many leading hash bits, for any benchmark.
 _SCREEN_BITS = 27
 
 
@@ -192,9 +191,7 @@ def _scan(
 def _prefixes(tokens: DataFrame, found: DataFrame) -> DataFrame:
     """The rarest shingles of each window: one more than a stretch that contains it may lack."""
     ranked = tokens.drop("shingles").join(found.groupBy("shingle").count(), "shingle", "left")
-    by_rarity = Window.partitionBy("window").orderBy(
-        F.asc_nulls_first("count"), "shingle", "offset"
-    )
+    by_rarity = Window.partitionBy("window").orderBy("count", "shingle", "offset")
     ranked = ranked.withColumn("rank", F.row_number().over(by_rarity))
     return ranked.where("rank <= (length - width + 1) - needed + 1")
 

@@ -97,9 +97,8 @@ def train(
     An n-gram's shard depends on its first two words, and tasks sum equal n-grams before they
     send them, so frequent words and phrases do not crowd a shard.
     """
-    shard_count = math.ceil(
-        (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes
-    )
+    (text_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
+    shard_count = math.ceil((text_bytes or 1) / block_bytes)
     blocks = _word_blocks(texts, block_bytes)
     pending = blocks.mapInArrow(partial(_top_order_counts, order, shard_count), _PARCELS_DDL)
     consumed, entries, discounts = [], [], []
@@ -331,9 +330,7 @@ def _perplexities(discounts: tuple, blocks: pa.Table, answers: pa.Table) -> pa.T
         grams = known.get_indexer(ending_here)
         own = count - np.array([0, *triple])[np.minimum(count, 3).astype(int)]
         reserved = np.where(total > 0, pruned + sum(map(np.multiply, triple, kept)), 1)
-        mass = (
-            np.where(total[contexts] > 0, own[grams[places]], 0) + reserved[contexts] * probability
-        )
+        mass = own[grams[places]] * (total[contexts] > 0) + reserved[contexts] * probability
         probability, contexts = mass / np.maximum(total, 1)[contexts], grams[places - 1]
 
     perplexity = np.exp(-np.add.reduceat(np.log(probability), firsts) / (block.sizes + 1))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import column
+from millrace.functions.columns import column, is_true
 from millrace.llm import kneser_ney
 from millrace.llm.documents import KEY, id_of, key_of, text_of, with_decisions
 from millrace.llm.scratch import Scratch
@@ -69,25 +69,16 @@ class PerplexityFilter:
             ]
             scores = reduce(DataFrame.union, parts)
             judged = scores.join(scratch.write(self._last_kept_bins(scores)), "language", "left")
-            verdicts = judged.withColumns(
-                {
-                    "threshold": F.exp(F.col("last_bin") / _BINS_PER_UNIT),
-                    "kept": (F.col("n_words") > 0) & F.coalesce(
-                        _bin() <= F.col("last_bin"), F.lit(True)
-                    ),
-                }
-            )
+            kept = (F.col("n_words") > 0) & ~is_true(_bin() > F.col("last_bin"))
+            threshold = F.exp(F.col("last_bin") / _BINS_PER_UNIT)
+            verdicts = judged.withColumns({"threshold": threshold, "kept": kept})
             return scratch.keep(scratch.write(verdicts))
 
     def _last_kept_bins(self, scores: DataFrame) -> DataFrame:
-        bins = scores.where(F.col("perplexity").isNotNull()).groupBy(
-            "language", _bin().alias("bin")
-        )
+        bins = scores.dropna(subset="perplexity").groupBy("language", _bin().alias("bin")).count()
         language = Window.partitionBy("language")
         share = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
-        reaching = bins.count().withColumn("share", share).where(
-            F.col("share") >= self.keep_quantile
-        )
+        reaching = bins.withColumn("share", share).where(F.col("share") >= self.keep_quantile)
         return reaching.groupBy("language").agg(F.min("bin").alias("last_bin"))
 
     def _texts(self, docs: DataFrame) -> DataFrame:

@@ -86,9 +86,8 @@ class QualityRules:
             vectors = scratch.write(self._vectors(scratch.write(counts)))
             measured = estimator.distances(vectors, vectors.where(F.col("x").isNotNull()), scratch)
             kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit)
-            return scratch.keep(
-                scratch.write(measured.withColumn("kept", kept).drop("cohort", "x"))
-            )
+            verdicts = measured.withColumn("kept", kept).drop("cohort", "x")
+            return scratch.keep(scratch.write(verdicts))
 
     def _vectors(self, counts: DataFrame) -> DataFrame:
         """Add each document's ``cohort``, and its vector ``x`` if it is to be measured."""
@@ -140,12 +139,9 @@ def _repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        added = F.transform(
-            starts, lambda start, index: F.least(
-                start - F.get(starts, index - 1), F.lit(_WINDOW_WORDS)
-            )
-        )
-        return F.aggregate(added, F.lit(0), lambda total, more: total + more)
+        gaps = F.transform(starts, lambda start, index: start - F.get(starts, index - 1))
+        whole = F.lit(_WINDOW_WORDS)
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, whole))
 
     def entry(start: Column) -> Column:
         return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
@@ -155,6 +151,5 @@ def _repeat_words(words: Column) -> Column:
     # If even the hashes of the windows all differ, as they mostly do, there is nothing to sort.
     hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
     repeats = bind(bind(F.sort_array(F.transform(starts, entry)), recurring), covered)
-    return (
-        F.when(count < 2, 0).when(F.size(F.array_distinct(hashes)) == count, 0).otherwise(repeats)
-    )
+    all_differ = (count < 2) | (F.size(F.array_distinct(hashes)) == count)
+    return F.when(all_differ, 0).otherwise(repeats)

@@ -24,13 +24,11 @@ def pack(*columns: np.ndarray) -> bytes:
         width = (int(values.max(initial=0)).bit_length() + 7) // 8
         planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
         compressor = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
-        blocks = [
-            compressor.compress(plane.tobytes()) + compressor.flush(
-                zstandard.COMPRESSOBJ_FLUSH_BLOCK
-            )
-            for plane in planes
-        ]
-        frame = b"".join([*blocks, compressor.flush()])
+        frame = b""
+        for plane in planes:
+            frame += compressor.compress(plane.tobytes())
+            frame += compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        frame += compressor.flush()
         parts += [struct.pack("<IIB", len(values), len(frame), width), frame]
     return b"".join(parts)
 

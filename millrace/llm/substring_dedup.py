@@ -223,9 +223,8 @@ def _block_pieces(
 def _rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """A hash of the ``size`` bytes at each place, by doubling."""
     covered = min(1 << size.bit_length() - 1, 8)
-    hashes = (
-        np.ndarray(len(data) - covered + 1, f"<u{covered}", data, strides=(1,)).astype(np.uint64)
-    )
+    overlapping = np.ndarray(len(data) - covered + 1, f"<u{covered}", data, strides=(1,))
+    hashes = overlapping.astype(np.uint64)
     while covered < size:
         step = min(covered, size - covered)
         left = hashes[:-step] * np.uint64(0x9E3779B97F4A7C15)
@@ -272,9 +271,8 @@ def _collection_repeats(pieces: pa.RecordBatch, window: int, spill: BinaryIO) ->
     symbols, common = bwt.build(data[sorted_bytes], offsets_of(sizes), window, spill)
     matched = np.append(common >= window, False)
     repeated = np.zeros(len(data), bool)
-    repeated[sorted_bytes] = (matched[:-1] | matched[1:])[
-        bwt.suffix_rows(symbols, offsets_of(sizes))
-    ]
+    rows = bwt.suffix_rows(symbols, offsets_of(sizes))
+    repeated[sorted_bytes] = matched[rows] | matched[rows + 1]
     copied = pieces["copies"].to_numpy() > 1
     repeated[ranges(offsets[:-1][copied], np.diff(offsets)[copied] - window + 1)] = True
 

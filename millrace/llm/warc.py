@@ -87,10 +87,9 @@ class WarcWriter:
         """
         if storage.exists(storage.join(folder, _COMMIT_FILE)):
             raise FileExistsError(f"{folder} already holds an archive")
+        url = F.coalesce(F.nullif(column(self.url_col), F.lit("")), F.lit("about:blank"))
         records = pages.select(
-            F.coalesce(
-                F.nullif(column(self.url_col), F.lit("")), F.lit("about:blank")
-            ).alias("url"),
+            url.alias("url"),
             column(self.id_col).cast("long").alias("page_id"),
             text_of(self.payload_col).cast("binary").alias("payload"),
         ).withColumn("digest", F.unhex(F.sha2("payload", 256)))
@@ -217,9 +216,8 @@ class WarcWriter:
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a committed archive, each with size, checksum, record count and URL range."""
     manifest = storage.read_json(storage.join(folder, _COMMIT_FILE))["manifest"]
-    return configure(spark).read.schema(from_arrow_schema(_MANIFEST)).json(
-        storage.join(folder, manifest)
-    )
+    reader = configure(spark).read.schema(from_arrow_schema(_MANIFEST))
+    return reader.json(storage.join(folder, manifest))
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
