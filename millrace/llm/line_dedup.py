@@ -16,6 +16,7 @@ from millrace.operators.frames import evaluate_once
 # A word is a run of letters and digits of any script.
 _WORD = r"\p{LD}+"
 _PLACE = [*KEY, "line_no"]
+_LONG_LINE_WORDS = 200
 
 
 @dataclass(frozen=True)
@@ -23,9 +24,11 @@ class LineDedup:
     """Keeps the first occurrence of each group of similar lines, by document id and line number.
 
     A line is normalised to its lower-case words, joined by single spaces. Two normalised lines are
-    linked if their SimHash fingerprints, in which a word weighs as much as it has bytes, differ in
-    at most ``max_distance`` bits and ``1 - edit distance / longer length`` is ``min_similarity`` or
-    more. Groups are the connected components of these links.
+    linked if their fingerprints differ in at most ``max_distance`` bits and ``1 - edit distance /
+    longer length`` is ``min_similarity`` or more. Groups are the connected components of the links.
+
+    A fingerprint is the SimHash of a line's distinct words, weighted by their bytes. If one word
+    outweighs all others, that would say nothing about them, so a hash of the line takes its place.
 
     Lines without a word are never removed, so null and blank texts stay as they are. Lines and
     texts of any length are compared whole. ``max_bucket`` bounds how many fingerprints meet in one
@@ -78,10 +81,11 @@ class LineDedup:
                 (F.count("*") > 1).alias("recurs"), (F.min("line") != F.max("line")).alias("varies")
             )
             classes = scratch.write(classes)
-            near = scratch.write(self._near_fingerprints(classes, scratch))
+            near = self._near_fingerprints(classes, scratch)
 
             # Most lines have nothing like them anywhere, and take no further part.
-            involved = classes.where("recurs").select("fingerprint").union(near.select("fingerprint"))
+            recurring = classes.where("recurs").select("fingerprint")
+            involved = recurring.union(near.select("fingerprint"))
             places = scratch.write(places.join(involved, "fingerprint", "left_semi"))
             first = F.min(F.struct(*_PLACE)).alias("first")
             lines = places.groupBy("fingerprint", "line").agg(first, F.count("*").alias("uses"))
@@ -102,40 +106,42 @@ class LineDedup:
         """
         own, other = F.col("fingerprint"), F.col("other")
         buckets = pigeonhole_buckets(classes, self.max_distance, self.max_bucket, scratch)
-        buckets = buckets.select("bucket", own)
-        pairs = buckets.join(buckets.toDF("bucket", "other"), "bucket")
-        close = pairs.where((bit_distance(own, other) <= self.max_distance) & (own < other))
-        both_ways = F.stack(F.lit(4), own, other, other, own, own, own, other, other)
-        close = close.select(both_ways.alias("fingerprint", "other"))
-        return close.union(classes.where("varies").select(own, own)).distinct()
+        together = buckets.select("bucket", own).repartition("bucket").groupBy("bucket")
+        members = together.agg(F.sort_array(F.collect_list(own)).alias("members"))
+        members = members.select("members", F.posexplode("members").alias("at", "fingerprint"))
+        # Each member is held against at most max_bucket others, and only close pairs become rows.
+        later = F.slice("members", F.col("at") + 2, F.size("members"))
+        partners = F.filter(later, lambda member: bit_distance(own, member) <= self.max_distance)
+        close = members.select(own, F.explode(partners).alias("other"))
+        close = scratch.write(close.distinct())
+        both_ways = close.union(close.select(other, own))
+        alike = both_ways.select(own).union(classes.where("varies").select(own)).distinct()
+        return both_ways.union(scratch.write(alike).select(own, own))
 
     def _labels(
         self, lines: DataFrame, near: DataFrame, texts: DataFrame, scratch: Scratch
     ) -> DataFrame:
         """The component ``label`` of each distinct ``line`` that has a close fingerprint.
 
-        Each line is first compared with just one: the most used line with a close fingerprint,
-        which is likely its original. That joins a crowd of variants at linear cost. Then the close
-        pairs that still lie in different components are compared, so no link is missed.
+        Pairs are compared in three steps, each only across the components of the step before. The
+        first two join a crowd of variants at linear cost, and the last makes sure that no link is
+        missed.
         """
         suspects = scratch.write(_with_words(lines.join(near, "fingerprint", "left_semi"), texts))
-        leaders = suspects.groupBy("fingerprint").agg(F.max(F.struct("uses", "line")).alias("best"))
-        leaders = near.join(leaders.withColumnRenamed("fingerprint", "other"), "other")
-        leaders = leaders.groupBy("fingerprint").agg(F.max("best")["line"].alias("b"))
-        likely = suspects.join(leaders, "fingerprint").select(F.col("line").alias("a"), "b")
-        labels = connected_components(self._similar(likely, suspects), scratch)
-
-        members = suspects.select("fingerprint", "line", F.col("line").alias("label"))
-        members = scratch.write(relabel(members, labels, "label"))
-        bridges = self._similar(_pairs_across_components(members, near), suspects)
-        merged = connected_components(bridges.select("label", "other_label").toDF("a", "b"), scratch)
-        return relabel(members, merged, "label").select("line", "label")
+        members = suspects.drop("words").withColumn("label", F.col("line"))
+        for pairs_of in (_with_likely_originals, _one_pair_per_border, _all_pairs_across_borders):
+            similar = self._similar(pairs_of(members, near), suspects)
+            links = similar.select("label", "other_label").toDF("a", "b")
+            members = scratch.write(relabel(members, connected_components(links, scratch), "label"))
+        return members.select("line", "label")
 
     def _similar(self, pairs: DataFrame, suspects: DataFrame) -> DataFrame:
         """The pairs of different lines ``(a, b)`` that are similar enough."""
-        words = suspects.select("line", "words")
-        pairs = pairs.where(F.col("a") != F.col("b"))
-        pairs = pairs.join(words.toDF("b", "b_words"), "b").join(words.toDF("a", "a_words"), "a")
+        pair = ["a", "b", "label", "other_label"]
+        ends = pairs.where("a != b").select(*pair, F.explode(F.array("a", "b")).alias("line"))
+        # Both ends fetch their words and meet by pair, which spreads the pairs of a popular line.
+        sides = [F.expr(f"first(if(line = {end}, words, null), true) {end}_words") for end in "ab"]
+        pairs = ends.join(suspects.select("line", "words"), "line").groupBy(pair).agg(*sides)
         longer = "greatest(length(array_join(a_words, ' ')), length(array_join(b_words, ' ')))"
         allowed = F.expr(f"cast(floor({longer} * (1 - {self.min_similarity:f}BD)) as int)")
         similar = within_edits(F.col("a_words"), F.col("b_words"), allowed)
@@ -145,8 +151,9 @@ class LineDedup:
 def within_edits(left: Column, right: Column, allowed: Column) -> Column:
     """Whether two lists of words, joined by spaces, have an edit distance of ``allowed`` or less.
 
-    The full comparison takes quadratic time. It is not needed if retyping the words that differ
-    is cheap enough, and else only between the common beginning and the common end.
+    The full comparison takes quadratic time. It is not needed if it is cheap enough to retype the
+    words that differ, or in long lines all but the common phrases. Otherwise it is needed only
+    between the common beginning and the common end.
     """
 
     def retyping(one: Column, other: Column) -> Column:
@@ -163,8 +170,31 @@ def within_edits(left: Column, right: Column, allowed: Column) -> Column:
         F.array_join(F.array_append(F.slice(words, head + 1, F.size(words) - head - tail), ""), " ")
         for words in (left, right)
     ]
-    upper_bound = F.aggregate(F.zip_with(left, right, retyping), F.lit(0), lambda x, y: x + y)
-    return (upper_bound <= allowed) | (F.call_function("levenshtein", *middles, allowed) >= 0)
+    by_words = _total(F.zip_with(left, right, retyping)) <= allowed
+    by_phrases = (shorter > _LONG_LINE_WORDS) & (_outside_common_phrases(left, right) <= allowed)
+    return by_words | by_phrases | (F.call_function("levenshtein", *middles, allowed) >= 0)
+
+
+def _outside_common_phrases(left: Column, right: Column) -> Column:
+    """The characters of both lines outside the phrases that they have in the same order.
+
+    Phrases end at words chosen by their hash, so an inserted word shifts no other phrase.
+    """
+
+    def phrases(words: Column) -> Column:
+        def ended(word: Column) -> Column:
+            return F.concat(word, F.when(F.hash(word) % 16 == 0, " |").otherwise(" "))
+
+        parts = F.split(F.array_join(F.transform(words, ended), ""), r"\|")
+        return F.filter(parts, lambda part: F.length(part) > 32)
+
+    orders = [F.array_intersect(phrases(a), phrases(b)) for a, b in [(left, right), (right, left)]]
+    common = _total(F.zip_with(*orders, lambda a, b: F.when(a == b, F.length(a)).otherwise(0)))
+    return F.length(F.concat_ws(" ", left, right)) + 1 - 2 * common
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda total, number: total + number)
 
 
 def _words(line: Column) -> Column:
@@ -176,9 +206,10 @@ def _fingerprinted_lines(texts: DataFrame) -> DataFrame:
     lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
     lines = evaluate_once(lines, words=_words(F.col("raw")))
     lines = evaluate_once(lines, line=F.xxhash64("words"))
-    words = lines.select(*_PLACE, "line", F.explode("words").alias("word"))
+    words = lines.select(*_PLACE, "line", F.explode(F.array_distinct("words")).alias("word"))
     features = words.withColumns({"hash": F.xxhash64("word"), "weight": F.octet_length("word")})
-    return simhash(features, [*_PLACE, "line"])
+    prints = simhash(features, [*_PLACE, "line"], lopsided=F.expr("2L * max(weight) > sum(weight)"))
+    return prints.select(*_PLACE, "line", F.expr("if(lopsided, line, fingerprint) as fingerprint"))
 
 
 def _with_words(lines: DataFrame, texts: DataFrame) -> DataFrame:
@@ -190,13 +221,28 @@ def _with_words(lines: DataFrame, texts: DataFrame) -> DataFrame:
     return sources.select("raw", F.inline("wanted")).select("fingerprint", "line", "uses", words)
 
 
-def _pairs_across_components(members: DataFrame, near: DataFrame) -> DataFrame:
-    """Lines ``(a, b)`` with close fingerprints and different labels.
+def _with_likely_originals(members: DataFrame, near: DataFrame) -> DataFrame:
+    """Each line ``a`` with the most used line ``b`` that has a close fingerprint."""
+    rank = F.struct("uses", F.col("line").alias("b"), F.col("label").alias("other_label"))
+    leaders = members.groupBy(F.col("fingerprint").alias("other")).agg(F.max(rank).alias("best"))
+    leaders = near.join(leaders, "other").groupBy("fingerprint").agg(F.max("best").alias("best"))
+    return members.join(leaders, "fingerprint").select(F.col("line").alias("a"), "label", "best.*")
 
-    Labels are compared before lines are looked at, so pairs inside a component are never made.
-    """
-    parts = members.select("fingerprint", "label").distinct()
-    apart = near.join(parts, "fingerprint").join(parts.toDF("other", "other_label"), "other")
-    apart = apart.where(F.col("label") < F.col("other_label"))
-    apart = apart.join(members.toDF("fingerprint", "a", "label"), ["fingerprint", "label"])
-    return apart.join(members.toDF("other", "b", "other_label"), ["other", "other_label"])
+
+def _one_pair_per_border(members: DataFrame, near: DataFrame) -> DataFrame:
+    borders = _borders(members, near).groupBy("label", "other_label")
+    return borders.agg(F.min(F.struct("a", "b")).alias("pair")).select("*", "pair.*")
+
+
+def _all_pairs_across_borders(members: DataFrame, near: DataFrame) -> DataFrame:
+    lines, pairs = members.select("fingerprint", "label", "line"), _borders(members, near)
+    for *place, line in [("fingerprint", "label", "a"), ("other", "other_label", "b")]:
+        pairs = pairs.drop(line).join(lines.toDF(*place, line), place)
+    return pairs
+
+
+def _borders(members: DataFrame, near: DataFrame) -> DataFrame:
+    """The close fingerprints at which two components meet, each with one of its lines."""
+    parts = members.groupBy("fingerprint", "label").agg(F.min("line").alias("a"))
+    pairs = near.join(parts, "fingerprint").join(parts.toDF("other", "other_label", "b"), "other")
+    return pairs.where(F.col("label") < F.col("other_label"))

@@ -24,7 +24,9 @@ def normalised(line):
 
 @cache
 def fingerprint(line):
-    return models.simhash((word, len(word.encode())) for word in line.split(" "))
+    weights = {word: len(word.encode()) for word in line.split(" ")}
+    lopsided = 2 * max(weights.values()) > sum(weights.values())
+    return models.simhash([(line, 1)] if lopsided else weights.items())
 
 
 def linked(left, right):
@@ -51,7 +53,16 @@ def test_agrees_with_comparing_all_lines(spark):
         for seed in range(90)
     ]
     reordered = " ".join(reversed(prose(0, 90).split(" ")))
-    texts += [*ODD_TEXTS, prose(0, 90), reordered, edited(reordered, 5), "read  MORE", "x\ny\nx"]
+    texts += [
+        *ODD_TEXTS,
+        prose(0, 90),
+        reordered,
+        edited(reordered, 5),
+        "read  MORE",
+        "Advertisement 1",
+        "Advertisement 2",
+        "x\ny\nx",
+    ]
     texts += [prose(7, 30_000)] * 2
 
     rows = LineDedup().report(documents(spark, texts)).orderBy("doc_id").collect()
@@ -61,15 +72,27 @@ def test_agrees_with_comparing_all_lines(spark):
     assert rows[texts.index(reordered)].text == reordered
 
 
+def test_very_long_lines_with_scattered_edits_are_compared_quickly(spark):
+    line = prose(2, 60_000)
+    pair = table(spark, [(line, f"ka {edited(line, 3, 40)} lo")], "a string, b string")
+    assert pair.select(within_edits(F.split("a", " "), F.split("b", " "), F.lit(70_000))).first()[0]
+
+
 def test_documents_left_blank_are_dropped_but_blank_ones_stay(spark):
     kept = LineDedup().apply(documents(spark, ["a b\nc", "A, b.\n\nC", "", None, "c\nd"]))
     assert {row.doc_id: row.text for row in kept.collect()} == {0: "a b\nc", 2: "", 3: None, 4: "d"}
 
 
 def test_the_shortcuts_leave_the_edit_distance_exact(spark):
-    lines = [prose(seed, 1 + seed % 7) for seed in range(30)]
-    pairs = [(line, other) for line in lines for other in (f"ka {line}", f"{line} {line}", edited(line, 1), lines[3])]
+    lines = [prose(seed, 1 + seed % 7) for seed in range(30)] + [prose(30, 250)]
+    pairs = [
+        (line, other)
+        for line in lines
+        for other in (f"ka {line}", f"{line} {line}", edited(line, 1), lines[3])
+    ]
     rows = [(a, b, max(edit_distance(a, b) - less, 0)) for a, b in pairs for less in (0, 1)]
     within = within_edits(F.split("a", " "), F.split("b", " "), F.col("allowed"))
-    for a, b, allowed, found in table(spark, rows, "a string, b string, allowed int").select("*", within).collect():
+    for a, b, allowed, found in table(
+        spark, rows, "a string, b string, allowed int"
+    ).select("*", within).collect():
         assert found == (edit_distance(a, b) <= allowed)
