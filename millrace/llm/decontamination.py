@@ -92,7 +92,7 @@ class Decontamination:
 
         widths = sorted(row.width for row in windows.select("width").distinct().collect())
         screen = docs.sparkSession.sparkContext.broadcast(_screen(tokens))
-        schema = "doc long, variant int, n_words int, found array<struct<{}>>"
+        schema = "doc long, variant long, n_words int, found array<struct<{}>>"
         scan = partial(_scan, screen, widths, self.window_words - self.shingle_words)
         fields = "shingle long, position int, before int, after int"
         scanned = scratch.write(texts.mapInArrow(scan, schema.format(fields)))

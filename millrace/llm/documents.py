@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import column
+from millrace.llm.scratch import Scratch
 
-# A document's key: its id, and a hash of its text that tells apart rows with the same id.
+# A document's key: its id, and a 64-bit hash of its text that tells apart rows with the same id.
 KEY = ["doc", "variant"]
 
 _NO_ID = 2**63 - 1
@@ -20,7 +21,7 @@ def text_of(text_col: str) -> Column:
 def key_of(id_col: str, text_col: str) -> list[Column]:
     return [
         F.coalesce(column(id_col).cast("long"), F.lit(_NO_ID)).alias("doc"),
-        F.hash(text_of(text_col)).alias("variant"),
+        F.xxhash64(text_of(text_col)).alias("variant"),
     ]
 
 
@@ -34,6 +35,19 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(*key_of(id_col, text_col), text_of(text_col).alias("text"))
 
 
+def counted(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """One of the ``keyed`` rows for each document, with the number of its ``copies``.
+
+    Keys are counted first, so that only the texts of repeated rows are aggregated.
+    """
+    repeated = texts.groupBy(KEY).agg(F.count("*").alias("copies")).where("copies > 1")
+    repeated, single = scratch.write(repeated), texts.withColumn("copies", F.lit(1).cast("long"))
+    if repeated.isEmpty():
+        return single
+    merged = texts.join(repeated, KEY).dropDuplicates(KEY)
+    return single.join(repeated, KEY, "left_anti").unionByName(scratch.write(merged))
+
+
 def with_decisions(docs: DataFrame, decisions: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Each row, packed into the struct ``row`` so that no names clash, beside its decision.
 

@@ -11,6 +11,7 @@ their counts, and the answers return to the block.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import shards
 from millrace.llm.arrays import extend, offsets_of, ranges, run_starts, word_hashes
+from millrace.llm.documents import KEY
 from millrace.llm.scratch import Scratch
 
 _SPACES = b" \t\n\v\f\r"
@@ -72,7 +74,7 @@ class KneserNeyModel:
         serving = self.table.withColumn("replica", F.expr(f"explode(sequence(0, {replicas - 1}))"))
         paired = asking.groupBy("shard", "replica").cogroup(serving.groupBy("shard", "replica"))
         answers = paired.applyInArrow(_answers, _MESSAGES_DDL)
-        layout = "doc long, variant int, language int, n_words long, perplexity double"
+        layout = "doc long, variant long, language int, n_words long, perplexity double"
         discounts = self.discounts
         scores = (
             blocks.select(F.col("block").alias("own_block"), F.col("parcel").alias("words"))
@@ -108,17 +110,17 @@ def train(
         scratch.drop(*consumed)
         consumed, pending = [counted], counted.where("kind = 'shorter'")
         entries.append(scratch.write(counted.where("kind = 'entries'")))
-        spectra = counted.where("kind = 'spectrum'").select("parcel").collect()
-        discounts.insert(0, _discounts([shards.unpack(row.parcel)[0] for row in spectra]))
+        discounts.insert(0, _discounts(counted.where("kind = 'spectrum'")))
     table = _by_shard(reduce(DataFrame.union, entries)).mapInArrow(_merge_entries, _PARCELS_DDL)
     table = scratch.write(table.drop("kind"))
     scratch.drop(*consumed, *entries)
     return KneserNeyModel(table, shard_count, tuple(discounts), block_bytes)
 
 
-def _discounts(spectra: list[np.ndarray]) -> tuple[float, float, float]:
-    """The estimates from how many n-grams count 1, 2, 3 and 4 in each shard."""
-    n = [0, *sum(spectra, np.zeros(4, np.uint64)).tolist()]
+def _discounts(spectra: DataFrame) -> tuple[float, float, float]:
+    """The estimates from how many n-grams count 1, 2, 3 and 4: a JSON list for each shard."""
+    spectrum = F.from_json(F.col("parcel").cast("string"), "array<long>")
+    n = [0, *spectra.agg(*[F.sum(spectrum[index]) for index in range(4)]).first()]
     if not all(n[1:]):
         return _FALLBACK_DISCOUNTS
     found = tuple(k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3))
@@ -177,9 +179,9 @@ def _pack_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterato
     parts, size = [], 0
     for batch in filter(len, batches):
         hashes, sizes = word_hashes(batch["text"], _SPACES)
-        small = [batch[name].to_numpy().view(np.uint32) for name in ("variant", "language")]
+        key = [batch[name].to_numpy().view(np.uint64) for name in KEY]
         words = np.maximum(hashes >> 32, _END + 1)
-        parts.append((batch["doc"].to_numpy().view(np.uint64), *small, sizes, words))
+        parts.append((*key, batch["language"].to_numpy().view(np.uint32), sizes, words))
         size += batch.nbytes
         if size + batch.nbytes // 2 >= block_bytes:
             yield packed(parts)
@@ -256,8 +258,8 @@ def _count_shards(
     """
     for shard, (*fused, counts) in _shard_sums(batches, size // 2 + 1):
         gram = _unfused(fused, size + 1)
-        spectrum = np.array([np.count_nonzero(counts == count) for count in (1, 2, 3, 4)])
-        yield _batch("spectrum", [(shard, shards.pack(spectrum))])
+        spectrum = [int(np.count_nonzero(counts == count)) for count in (1, 2, 3, 4)]
+        yield _batch("spectrum", [(shard, json.dumps(spectrum).encode())])
         if size > 1:
             yield _counted_grams([gram[0], *gram[2:]], shard_count)
 
@@ -337,7 +339,7 @@ def _perplexities(discounts: tuple, blocks: pa.Table, answers: pa.Table) -> pa.T
     return pa.table(
         {
             "doc": block.docs.view(np.int64),
-            "variant": block.variants.astype(np.int32),
+            "variant": block.variants.view(np.int64),
             "language": block.languages.astype(np.int32),
             "n_words": block.sizes,
             "perplexity": pa.array(perplexity, mask=untrained),

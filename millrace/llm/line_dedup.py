@@ -213,12 +213,13 @@ def _fingerprinted_lines(texts: DataFrame) -> DataFrame:
 
 
 def _with_words(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the ``words`` of lines, fetched from where they first occur."""
+    """Add the ``words`` of lines, fetched from one of the rows in which they first occur."""
     wanted = F.collect_list(F.struct("first.line_no", "fingerprint", "line", "uses"))
     wanted = lines.groupBy("first.doc", "first.variant").agg(wanted.alias("wanted"))
     sources = evaluate_once(texts.join(wanted.hint("shuffle_hash"), KEY), raw=F.split("text", "\n"))
     words = _words(F.col("raw")[F.col("line_no")]).alias("words")
-    return sources.select("raw", F.inline("wanted")).select("fingerprint", "line", "uses", words)
+    fetched = sources.select("raw", F.inline("wanted")).select("fingerprint", "line", "uses", words)
+    return fetched.dropDuplicates(["line"])
 
 
 def _with_likely_originals(members: DataFrame, near: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import bwt
 from millrace.llm.arrays import flat_bytes, mix, offsets_of, ranges, run_starts, whole_groups
-from millrace.llm.documents import KEY, keyed, with_decisions
+from millrace.llm.documents import KEY, counted, keyed, with_decisions
 from millrace.llm.scratch import Scratch, spill_file
 from millrace.operators.frames import evaluate_once
 
@@ -76,10 +76,10 @@ class SubstringDedup:
         )
 
     def _spans(self, docs: DataFrame) -> DataFrame:
-        texts = keyed(docs, self.id_col, self.text_col)
-        texts = texts.select(*KEY, F.col("text").alias("data"), F.lit(1).alias("copies"))
         anchor_sizes = sorted({max(self.min_bytes * eighths // 8, 1) for eighths in (2, 7, 8)})
         with Scratch(docs.sparkSession) as scratch:
+            texts = counted(keyed(docs, self.id_col, self.text_col), scratch)
+            texts = texts.withColumnRenamed("text", "data")
             repeats = self._repeats(texts, KEY, anchor_sizes, scratch)
             spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
             return scratch.keep(scratch.write(repeats.groupBy(KEY).agg(spans)))

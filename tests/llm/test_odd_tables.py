@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm.decontamination import Decontamination
+from millrace.llm.documents import KEY, counted, keyed
 from millrace.llm.line_dedup import LineDedup
 from millrace.llm.near_dedup import NearDedup
 from millrace.llm.perplexity_filter import PerplexityFilter
@@ -54,6 +55,18 @@ def test_the_classifier_returns_other_columns_unchanged(spark):
     assert Counter(kept.collect()) == Counter(docs.where("text is not null").collect())
 
 
+def test_many_texts_under_one_id_stay_different_documents(spark):
+    docs = spark.range(300_000).select(F.lit(None).alias("doc_id"), F.hex("id").alias("text"))
+    assert keyed(docs, "doc_id", "text").select(KEY).distinct().count() == 300_000
+
+
+def test_repeated_rows_are_counted_and_not_passed_on(spark):
+    docs = documents(spark, ["a"] * 500 + ["b", "a"], ids=[None] * 501 + [7])
+    with Scratch(spark) as scratch:
+        rows = counted(keyed(docs, "doc_id", "text"), scratch).collect()
+    assert sorted((row.text, row.copies) for row in rows) == [("a", 1), ("a", 500), ("b", 1)]
+
+
 def test_only_kept_scratch_tables_remain(spark):
     with Scratch(spark) as scratch:
         passing, kept = scratch.write(spark.range(3)), scratch.keep(scratch.write(spark.range(4)))
