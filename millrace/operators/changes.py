@@ -6,7 +6,7 @@ tables of unknown shape are mixed, or as the struct ``payload`` when the source
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,15 +60,24 @@ ENVELOPE = ("uuid", "stream_name", *_TIMES, "read_method", "source_metadata", "p
 # The names of the operation codes of nested changes.
 OPERATIONS = {"c": "INSERT", "u": "UPDATE", "d": "DELETE", "r": "READ"}
 
-# The fields of an envelope that are simply copied. One typed parse reads them all.
+# The fields of an envelope that are simply copied.
 _COPIED_FIELDS = """
     uuid string, stream_name string, read_method string,
     source_metadata struct<
-        database string, schema string, change_type string, primary_keys array<string>,
-        is_deleted boolean, log_file string, log_position long,
+        database string, schema string, table string, change_type string,
+        primary_keys array<string>, is_deleted boolean, log_file string, log_position long,
         row_id string, scn long, ssn long, rs_id string, tx_id string>
 """
 
+# The source fields that count only with the right JSON type. A cast would take "true" or 1.5.
+_STRICT_FIELDS = {
+    "table": json_values.string,
+    "is_deleted": json_values.boolean,
+    "log_position": json_values.integer,
+    "scn": json_values.integer,
+    "ssn": json_values.integer,
+}
+
 
 def epoch_seconds(time: Column) -> Column:
     """A JSON time, epoch milliseconds or UTC text, in whole epoch seconds; 0 if unreadable."""
@@ -78,13 +87,12 @@ def epoch_seconds(time: Column) -> Column:
 
 def _metadata(
     event: Column,
-    table: Column,
+    source: Callable[[str], Column],
     source_second: Column,
     read_second: Column,
     mysql_variants: bool = False,
 ) -> dict[str, Column]:
-    """The metadata columns, given the ``_COPIED_FIELDS`` of an event and the rest."""
-    source = event["source_metadata"]
+    """The metadata columns, given an event's own fields, those of its ``source`` and its times."""
     source_type = F.substring_index(event["read_method"], "-", 1)
     is_mysql = is_true(
         source_type.startswith("mysql") if mysql_variants else source_type == "mysql"
@@ -96,14 +104,14 @@ def _metadata(
         "read_timestamp": read_second,
         "read_method": event["read_method"],
         "source_type": source_type,
-        "schema": F.when(is_mysql, source["database"]).otherwise(source["schema"]),
-        "table": table,
-        "change_type": source["change_type"],
-        "primary_keys": source["primary_keys"],
-        "deleted": is_true(source["is_deleted"]),
-        **{name: F.when(is_mysql, source[name]) for name in ("log_file", "log_position")},
+        "schema": F.when(is_mysql, source("database")).otherwise(source("schema")),
+        "table": source("table"),
+        "change_type": source("change_type"),
+        "primary_keys": source("primary_keys"),
+        "deleted": is_true(source("is_deleted")),
+        **{name: F.when(is_mysql, source(name)) for name in ("log_file", "log_position")},
         **{
-            name: F.when(~is_mysql, source[name])
+            name: F.when(~is_mysql, source(name))
             for name in ("row_id", "scn", "ssn", "rs_id", "tx_id")
         },
     }
@@ -132,24 +140,31 @@ def normalize_change_json(
     """
     event = F.col("json")
     has_payload = json_values.is_object(json_values.member(event, "payload"))
+    strict = [
+        read(event, "source_metadata", name).alias(name) for name, read in _STRICT_FIELDS.items()
+    ]
     unpacked = evaluate_once(
         parse_objects(records),
-        _copied=F.when(F.col("failure").isNull(), F.from_json("text", _COPIED_FIELDS)),
+        _copied=event.try_cast(f"struct<{_COPIED_FIELDS}>"),
+        _strict=F.struct(*strict),
         _payload=F.when(has_payload, json_text.member(F.col("text"), "payload")),
-        _table=json_values.string(event, "source_metadata", "table"),
     )
+
+    def source(name: str) -> Column:
+        return F.col("_strict" if name in _STRICT_FIELDS else "_copied.source_metadata")[name]
+
     times = [epoch_seconds(json_values.member(event, name)) for name in _TIMES]
-    metadata = _metadata(F.col("_copied"), F.col("_table"), *times, mysql_variants)
+    metadata = _metadata(F.col("_copied"), source, *times, mysql_variants)
     has_key = is_true(F.size(metadata["_metadata_primary_keys"]) > 0)
-    by_row_id = F.col("_copied.source_metadata.row_id").isNotNull() & ~has_key
+    by_row_id = source("row_id").isNotNull() & ~has_key
     needs_none = metadata["_metadata_deleted"] & (by_row_id | all_deletes)
     reason = F.when(F.col("_payload").isNull() & ~needs_none, "no payload")
     changes = fail_when(unpacked, "normalize", reason).withColumns(metadata)
     if stream:
         changes = changes.withColumn("_metadata_stream", F.lit(stream))
     if keep_source:
-        source = F.to_json(json_values.member(event, "source_metadata"))
-        changes = changes.withColumn("_metadata_source", source)
+        source_text = F.to_json(json_values.member(event, "source_metadata"))
+        changes = changes.withColumn("_metadata_source", source_text)
     if hash_row_id:
         changes = changes.withColumn("_metadata_row_id", row_id_key(F.col("_metadata_row_id")))
 
@@ -166,7 +181,7 @@ def normalize_change_json(
         changes = changes.withColumn(
             "members", F.map_filter(copied, lambda _, value: value.isNotNull())
         )
-    return changes.drop("json", "_copied", "_payload", "_table")
+    return changes.drop("json", "_copied", "_strict", "_payload")
 
 
 def require_payload(changes: DataFrame) -> DataFrame:
@@ -245,10 +260,8 @@ def _standard_value(value: Column, field: T.StructField) -> Column:
 
 def normalize_change_avro(records: DataFrame) -> DataFrame:
     """Normalise typed change envelopes. Columns that are no part of the envelope are kept."""
-    wanted = T.StructType.fromDDL(_COPIED_FIELDS)
-    wanted["source_metadata"].dataType.add("table", "string")
-    event = _reshaped(F.struct("*"), records.schema, wanted)
-    metadata = _metadata(event, event["source_metadata"]["table"], *map(F.unix_seconds, _TIMES))
+    event = _reshaped(F.struct("*"), records.schema, T.StructType.fromDDL(_COPIED_FIELDS))
+    metadata = _metadata(event, event["source_metadata"].getField, *map(F.unix_seconds, _TIMES))
     payload = standard_values(F.col("payload"), records.schema["payload"].dataType)
     normalized = records.withColumns({"payload": payload, **metadata})
     return normalized.drop(*[name for name in ENVELOPE if name != "payload"])

@@ -305,6 +305,15 @@ def test_changes_take_a_stream_name_copied_columns_and_their_source(scratch):
     assert json.loads(row["_metadata_source"])["extra"] == 1
 
 
+def test_an_envelope_is_parsed_once_and_its_flags_are_not_coerced(scratch, plan_of):
+    line = change("T", {"id": 1}, is_deleted="true", log_position=1.5, log_file=7)
+    changes = normalize_change_json(scratch.frame("text string", line).repartition(2))
+    assert "from_json" not in plan_of(changes)
+    assert rows(changes, "_metadata_deleted", "_metadata_log_position", "_metadata_log_file") == [
+        (False, None, "7")
+    ]
+
+
 def test_wrapped_avro_values_are_unwrapped(scratch):
     def record(name, **fields):
         return {
