@@ -9,6 +9,8 @@ from itertools import batched
 from typing import BinaryIO
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from millrace.codecs.protobuf import compile_descriptors, message_class
 
@@ -48,15 +50,57 @@ def _example_class() -> type:
     return message_class(compile_descriptors(_EXAMPLE), "Example")
 
 
-def encode_example(features: Mapping[str, list | None], kinds: Mapping[str, str]) -> bytes:
-    """Serialise lists by name. ``kinds`` says which of the three list kinds each one is."""
-    example = _example_class()()
-    for name, values in features.items():
-        if values is not None:
-            holder = getattr(example.features.feature.add(key=name).value, kinds[name])
-            holder.SetInParent()
-            holder.value.extend(values)
-    return example.SerializeToString()
+def encode_examples(features: pa.StructArray, kinds: Mapping[str, str]) -> list[bytes]:
+    """Serialise rows of named lists, a column at a time. Null lists are left out.
+
+    ``kinds`` says which of the three list kinds each column is.
+    """
+    entries = []
+    for field, lists in zip(features.type, features.flatten(), strict=True):
+        key = _field(1, pa.array([field.name.encode()]))[0]
+        entry = pc.binary_join_element_wise(key, _field(2, _feature(lists, kinds[field.name])), b"")
+        entries.append(_field(1, entry).fill_null(b""))
+    return _field(1, pc.binary_join_element_wise(*entries, b"")).to_pylist()
+
+
+def _feature(lists: pa.ListArray, kind: str) -> pa.Array:
+    def per_row(items: pa.Array) -> pa.Array:
+        offsets = _offsets(lists.value_lengths().fill_null(0).to_numpy())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, items, mask=lists.is_null()), b"")
+
+    def packed(items: pa.Array) -> pa.Array:
+        return pc.if_else(pc.equal(lists.value_lengths(), 0), b"", _field(1, per_row(items)))
+
+    values = lists.flatten()
+    if kind == "bytes_list":
+        return _field(1, per_row(_field(1, values.cast(pa.binary()))))
+    if kind == "float_list":
+        return _field(2, packed(_binary(values.to_numpy().astype("<f4"), np.full(len(values), 4))))
+    return _field(3, packed(_varints(values.to_numpy())))
+
+
+def _field(number: int, contents: pa.Array) -> pa.Array:
+    """Each content as a length-delimited protobuf field. Null stays null."""
+    sizes = _varints(pc.binary_length(contents).fill_null(0).to_numpy())
+    return pc.binary_join_element_wise(bytes([number << 3 | 2]), sizes, contents, b"")
+
+
+def _varints(numbers: np.ndarray) -> pa.Array:
+    unsigned = numbers.astype(np.uint64)
+    shifts = np.arange(0, int(unsigned.max(initial=1)).bit_length(), 7, dtype=np.uint64)
+    rests = unsigned[:, None] >> shifts
+    used = (rests > 0) | (shifts == 0)
+    digits = rests.astype(np.uint8) & 0x7F | (rests > 0x7F).astype(np.uint8) << 7
+    return _binary(digits[used], used.sum(axis=1))
+
+
+def _binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(_offsets(sizes)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
+def _offsets(sizes: np.ndarray) -> np.ndarray:
+    return np.append(0, sizes.cumsum()).astype(np.int32)
 
 
 def decode_example(record: bytes, kinds: Mapping[str, str]) -> dict[str, list]:

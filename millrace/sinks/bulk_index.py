@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace import storage
 from millrace.functions import json_text
 from millrace.functions.columns import ascii_lower
-from millrace.operators.frames import cached, evaluate_once
-from millrace.sinks.delivery import deliver
+from millrace.operators.frames import evaluate_once
+from millrace.sinks.delivery import deliver_from_tasks
 from millrace.sources.patterns import FilePattern
 from millrace.streaming.runs import Batch
 
@@ -51,24 +55,37 @@ def bulk_action(
 
 
 def write_bulk_index(actions: DataFrame, target: BulkFiles, batch: Batch | None = None) -> None:
-    """Write a column of ``bulk_action`` texts as request files, without a shuffle.
+    """Write a column of ``bulk_action`` texts as request files, in one pass and without a shuffle.
 
-    Spark closes a file at a row count but not at a size. So actions are classed by how many of
-    their size fit into a request, halving from the action limit, and each class is written with
-    that count. Ordinary documents all fall into the first class.
+    Each task fills its files up to the limits. An action that is larger than a request may be gets
+    a file of its own.
     """
-    texts = actions.toDF("text")
-    overshoot = (F.octet_length("text") + 1.0) * target.max_actions / target.max_bytes
-    halvings = F.greatest(F.ceil(F.log2(overshoot)), F.lit(0))
-
-    def write(folder: str) -> None:
-        with cached(texts.withColumn("halvings", halvings)) as classed:
-            for (steps,) in classed.select("halvings").distinct().collect():
-                writer = classed.where(F.col("halvings") == steps).select("text").write
-                per_file = max(target.max_actions >> steps, 1)
-                writer.option("maxRecordsPerFile", per_file).mode("append").text(folder)
-
-    deliver(target.location, write, batch, lambda name: name.removesuffix(".txt") + ".ndjson")
+
+    def write(folder: str, parts: Iterator[pa.RecordBatch]) -> None:
+        writer = storage.unique_name()
+        for number, request in enumerate(_requests(parts, target)):
+            storage.write_bytes(storage.join(folder, f"part-{writer}-{number:06d}.ndjson"), request)
+
+    lines = F.concat("text", F.lit("\n")).cast("binary").alias("lines")
+    deliver_from_tasks(actions.toDF("text").select(lines), target.location, write, batch)
+
+
+def _requests(parts: Iterator[pa.RecordBatch], target: BulkFiles) -> Iterator[bytes]:
+    def fitting(actions: pa.Array) -> int:
+        ends = pc.binary_length(actions[: target.max_actions]).to_numpy().cumsum()
+        return max(int(ends.searchsorted(target.max_bytes, "right")), 1)
+
+    def joined(actions: pa.Array) -> bytes:
+        return pc.binary_join(pa.ListArray.from_arrays([0, len(actions)], actions), b"")[0].as_py()
+
+    waiting = pa.array([], pa.binary())
+    for part in parts:
+        waiting = pa.concat_arrays([waiting, part["lines"].drop_null().cast(waiting.type)])
+        while (count := fitting(waiting)) < len(waiting):
+            yield joined(waiting[:count])
+            waiting = waiting[count:]
+    if len(waiting):
+        yield joined(waiting)
 
 
 def read_bulk_index(spark: SparkSession, source: BulkFiles) -> DataFrame:

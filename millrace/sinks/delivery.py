@@ -1,18 +1,27 @@
-"""Adding files to a folder so that each appears whole, under the wanted name, and only once."""
+"""Adding files to a folder so that each appears whole, under the wanted name, and only once.
+
+Files are written to a hidden folder first and then moved. A receipt is stored between the two
+steps. If a batch is handed over again, the receipt stops it from being written twice, and only the
+files that are still waiting are moved.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace import storage
-from millrace.operators.frames import for_each_task, local_frame, spread
+from millrace.operators.frames import for_each_task, local_frame
 from millrace.streaming.runs import Batch
 
+T = TypeVar("T")
+
+_STAGING = "_staging"
 _MOVING_THREADS = 16
 
 # More files than this are moved by tasks. On an object store every move is a copy.
@@ -25,42 +34,92 @@ def deliver(
     batch: Batch | None = None,
     place: Callable[[str], str] = str,
 ) -> list[str]:
-    """Let ``write`` fill a hidden folder, then move its files to ``place(name)`` below ``root``.
+    """Let one of Spark's writers fill a folder, and move its files to ``place(name)`` in ``root``.
 
-    A receipt is stored between the two steps. If the batch is handed over again, the receipt
-    stops it from being written twice, and only the files that are still waiting are moved.
-    Returns the paths that this call placed.
+    Returns the paths that this call placed. For more than a few files per task, use
+    ``deliver_from_tasks``.
     """
-    staging = storage.make_folder(storage.join(root, "_staging"))
-    receipt = storage.join(staging, f"{batch.token}.json") if batch else None
-    if receipt and storage.exists(receipt):
-        attempt = storage.read_json(receipt)
-    else:
-        attempt = storage.unique_name()
-        write(storage.join(staging, attempt))
-        if receipt:
-            storage.write_json(receipt, attempt)
+    attempt = _once(root, batch, lambda: _stage(root, write))
 
     def move(names: Iterable[str]) -> None:
-        def move_one(name: str) -> None:
-            storage.move(storage.join(staging, attempt, name), storage.join(root, place(name)))
-
-        with ThreadPoolExecutor(_MOVING_THREADS) as pool:
-            list(pool.map(move_one, names))
+        _move(root, attempt, names, place)
 
-    def move_in_task(parts: Iterator[pa.RecordBatch]) -> None:
-        move(name for part in parts for name in part["name"].to_pylist())
-
-    entries = storage.data_files(storage.join(staging, attempt))
-    written = [name for name, entry in entries.items() if entry.size]
+    written = _waiting(root, attempt)
     if len(written) <= MAX_DIRECT_MOVES:
         move(written)
     else:
-        names = local_frame(SparkSession.active(), zip(written), "name string")
-        for_each_task(spread(names), move_in_task)
+        _in_tasks(SparkSession.active(), written, move)
     return list(map(place, written))
 
 
+def deliver_from_tasks(
+    rows: DataFrame,
+    root: str,
+    write: Callable[[str, Iterator[pa.RecordBatch]], object],
+    batch: Batch | None = None,
+) -> None:
+    """Let each task ``write`` its rows into a folder, under names that no other task uses.
+
+    Tasks also list and move the files, so the application handles one name per task however many
+    files there are. What a failed or speculative attempt of a task has written is never moved.
+    """
+
+    def stage(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"attempt": [_stage(root, lambda folder: write(folder, parts))]})
+
+    def stage_all() -> list[str]:
+        return [row.attempt for row in rows.mapInArrow(stage, "attempt string").collect()]
+
+    def move(attempts: Iterable[str]) -> None:
+        for attempt in attempts:
+            _move(root, attempt, _waiting(root, attempt))
+
+    _in_tasks(rows.sparkSession, _once(root, batch, stage_all), move)
+
+
 def partition_value(name: str) -> str:
     """The value in the path ``column=value/file`` that a partitioned write gives a file."""
     return unquote(name.partition("/")[0].partition("=")[2])
+
+
+def _once(root: str, batch: Batch | None, action: Callable[[], T]) -> T:
+    """The result of an action, taken from its receipt if it has already run for this batch."""
+    staging = storage.make_folder(storage.join(root, _STAGING))
+    if batch is None:
+        return action()
+    receipt = storage.join(staging, f"{batch.token}.json")
+    if not storage.exists(receipt):
+        storage.write_json(receipt, action())
+    return storage.read_json(receipt)
+
+
+def _stage(root: str, write: Callable[[str], object]) -> str:
+    attempt = storage.unique_name()
+    write(storage.join(root, _STAGING, attempt))
+    return attempt
+
+
+def _waiting(root: str, attempt: str) -> list[str]:
+    entries = storage.data_files(storage.join(root, _STAGING, attempt))
+    return [name for name, entry in entries.items() if entry.size]
+
+
+def _move(root: str, attempt: str, names: Iterable[str], place: Callable[[str], str] = str) -> None:
+    def move_one(name: str) -> None:
+        target = storage.join(root, place(name))
+        try:
+            storage.move(storage.join(root, _STAGING, attempt, name), target)
+        except FileNotFoundError:
+            # A task that was lost may have got this far.
+            if not storage.is_file(target):
+                raise
+
+    with ThreadPoolExecutor(_MOVING_THREADS) as pool:
+        list(pool.map(move_one, names))
+
+
+def _in_tasks(spark: SparkSession, names: list[str], work: Callable[[Iterable[str]], None]) -> None:
+    def work_off(parts: Iterator[pa.RecordBatch]) -> None:
+        work(name for part in parts for name in part["name"].to_pylist())
+
+    for_each_task(local_frame(spark, zip(names), "name string"), work_off)

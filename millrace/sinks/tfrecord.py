@@ -14,8 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from millrace import storage
 from millrace.codecs import tfrecord
-from millrace.operators.frames import for_each_task, spread
-from millrace.sinks.delivery import deliver
+from millrace.operators.frames import spread
+from millrace.sinks.delivery import deliver_from_tasks
 from millrace.sources.listing import list_files
 from millrace.sources.patterns import FilePattern
 
@@ -30,19 +30,6 @@ def _kinds(features: T.StructType) -> dict[str, str]:
     return {field.name: _LIST_KINDS[field.dataType.simpleString()] for field in features}
 
 
-def _as_dicts(features: pa.StructArray) -> list[dict]:
-    """Like ``to_pylist``, which is several times slower on nested lists."""
-    lists = [
-        [
-            None if values is None else values.tolist()
-            for values in column.to_numpy(zero_copy_only=False)
-        ]
-        for column in features.flatten()
-    ]
-    names = [field.name for field in features.type]
-    return [dict(zip(names, row, strict=True)) for row in zip(*lists, strict=True)]
-
-
 def write_tfrecord(examples: DataFrame, root: str, suffix: str = ".tfrecord") -> None:
     """Write the struct ``features`` of each row into the folder that its ``split`` names.
 
@@ -51,22 +38,19 @@ def write_tfrecord(examples: DataFrame, root: str, suffix: str = ".tfrecord") ->
     kinds = _kinds(examples.schema["features"].dataType)
     storage.require_empty(root)
 
-    def write(folder: str) -> None:
-        def write_shards(batches: Iterator[pa.RecordBatch]) -> None:
-            name, shards = f"part-{TaskContext.get().partitionId():05d}{suffix}", {}
-            with ExitStack() as open_files:
-                for batch in batches:
-                    for split in pc.unique(batch["split"]).to_pylist():
-                        if split not in shards:
-                            shard = storage.create_file(storage.join(folder, split, name))
-                            shards[split] = open_files.enter_context(shard)
-                        rows = batch["features"].filter(pc.equal(batch["split"], split))
-                        records = [tfrecord.encode_example(row, kinds) for row in _as_dicts(rows)]
-                        shards[split].write(tfrecord.frame_records(records))
-
-        for_each_task(examples.select("split", "features"), write_shards)
-
-    deliver(root, write)
+    def write_shards(folder: str, batches: Iterator[pa.RecordBatch]) -> None:
+        name, shards = f"part-{TaskContext.get().partitionId():05d}{suffix}", {}
+        with ExitStack() as open_files:
+            for batch in batches:
+                for split in pc.unique(batch["split"]).to_pylist():
+                    if split not in shards:
+                        shard = storage.create_file(storage.join(folder, split, name))
+                        shards[split] = open_files.enter_context(shard)
+                    rows = batch["features"].filter(pc.equal(batch["split"], split))
+                    records = tfrecord.encode_examples(rows, kinds)
+                    shards[split].write(tfrecord.frame_records(records))
+
+    deliver_from_tasks(examples.select("split", "features"), root, write_shards)
 
 
 def read_tfrecord(spark: SparkSession, pattern: str, features: T.StructType) -> DataFrame:

@@ -5,7 +5,10 @@ import json
 import struct
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from millrace import storage
 from millrace.codecs import compression, tfrecord
@@ -14,6 +17,11 @@ from millrace.codecs.json_stream import array_elements
 from millrace.codecs.protobuf import MessageType, compile_descriptors
 from tests.builders import avro_bytes, avro_file, avro_long
 
+FEATURES = pa.struct(
+    {"a": pa.list_(pa.int64()), "b": pa.list_(pa.float32()), "é": pa.list_(pa.binary())}
+)
+FEATURE_KINDS = {"a": "int64_list", "b": "float_list", "é": "bytes_list"}
+
 
 @pytest.mark.parametrize(
     "schema, content, spark_type, value",
@@ -112,8 +120,27 @@ def test_tfrecord_checksums_match_the_published_crc32c_check_values(copies):
 
 
 def test_examples_have_the_standard_wire_form():
-    encoded = tfrecord.encode_example({"a": [1], "b": None}, {"a": "int64_list"})
-    assert encoded == bytes.fromhex("0a0c 0a0a 0a0161 1205 1a03 0a0101")
+    encoded = tfrecord.encode_examples(pa.array([{"a": [1], "b": None}], FEATURES), FEATURE_KINDS)
+    assert encoded == [bytes.fromhex("0a0c 0a0a 0a0161 1205 1a03 0a0101")]
+
+
+@settings(deadline=None, database=None)
+@given(
+    st.lists(
+        st.fixed_dictionaries(
+            {},
+            optional={
+                "a": st.lists(st.integers(-(2**63), 2**63 - 1)),
+                "b": st.lists(st.floats(width=32, allow_nan=False)),
+                "é": st.lists(st.binary() | st.integers(0, 20_000).map(bytes), max_size=3),
+            },
+        )
+    )
+)
+def test_protobuf_reads_the_examples_that_were_encoded_by_column(examples):
+    sliced = pa.array([{"a": [7], "b": [0.5], "é": [b"x"]}, *examples], FEATURES)[1:]
+    records = tfrecord.encode_examples(sliced, FEATURE_KINDS)
+    assert [tfrecord.decode_example(record, FEATURE_KINDS) for record in records] == examples
 
 
 def test_damaged_tfrecord_frames_are_noticed():

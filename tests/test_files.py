@@ -171,6 +171,34 @@ def test_tasks_put_many_files_in_place(spark, scratch, monkeypatch):
     assert spark.read.parquet(scratch.path("out/a")).count() == 9
 
 
+def test_a_file_that_a_lost_task_has_moved_is_no_error(scratch):
+    staged = []
+
+    def write(folder):
+        staged.append(storage.write_bytes(f"{folder}/a", b"x"))
+
+    def move_early(name):
+        while staged:
+            storage.move(staged.pop(), scratch.path(f"out/{name}"))
+        return name
+
+    assert deliver(scratch.path("out"), write, place=move_early) == ["a"]
+    assert list(storage.data_files(scratch.path("out"))) == ["a"]
+
+
+def test_bulk_files_are_full_and_placed_once_by_tasks(spark, scratch, monkeypatch):
+    target = BulkFiles(scratch.path("bulk"), max_actions=7)
+    document = F.to_json(F.struct("id"))
+    actions = spark.range(90, numPartitions=3).select(bulk_action(document, F.lit("a")))
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}
+    with monkeypatch.context() as patch, temporary_settings(spark, small_batches):
+        patch.delattr(storage, "list_folder")
+        for _ in range(2):
+            write_bulk_index(actions, target, Batch("s", 0))
+    sizes = read_bulk_index(spark, target).groupBy("batch_id").count()
+    assert rows(sizes, "count") == [2] * 3 + [7] * 12
+
+
 def test_json_files_must_have_their_required_fields(spark, scratch):
     path = scratch.lines("in.json", {"x": 1, "more": 2}, {"yz": {"y": 1.5}})
     assert rows(read_json(spark, path, "x long, yz struct<y double>"), "x", "yz.y") == [
