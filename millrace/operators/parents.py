@@ -51,9 +51,16 @@ def loading_attempts(
 
 
 def require_parents(
-    changes: DataFrame, referring: Sequence[str], parents: DataFrame, parent_keys: Sequence[str]
+    changes: DataFrame,
+    referring: Sequence[str],
+    parents: DataFrame,
+    parent_keys: Sequence[str],
+    same_table: bool = False,
 ) -> DataFrame:
-    """Fail each ``mutation`` whose ``referring`` columns name a key that ``parents`` lacks."""
+    """Fail each ``mutation`` whose ``referring`` columns name a key that ``parents`` lacks.
+
+    If the changes are to the ``same_table``, a row may be its own parent.
+    """
     layout = changes.schema["mutation"].dataType
 
     def value_of(name: str) -> Column:
@@ -66,6 +73,9 @@ def require_parents(
         value == F.col("_parent")[key] for value, key in zip(values, parent_keys, strict=True)
     ]
     refers = ~any_of(value.isNull() for value in values) & ~F.col("mutation")[DELETED]
+    if same_table:
+        own_key = [F.col("mutation")[key] for key in parent_keys]
+        refers &= any_of(value != own for value, own in zip(values, own_key, strict=True))
     is_orphan = refers & F.col("_parent").isNull()
     reason = F.when(is_orphan, f"no parent row for {', '.join(referring)}")
     return fail_when(changes.join(known, same_key, "left"), MISSING_PARENT, reason).drop("_parent")

@@ -128,9 +128,12 @@ def drop_stale_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, run = work.table("fresh_changes"), work.run()
     shown = ["change_uuid", "account_id", *ACCOUNT_ORDER.sequence]
     stream = _flat(work.input_stream("account_changes", run)).select(*shown, "read_time")
-    arrival = [F.col("read_time").isNull(), "read_time", "change_uuid"]
+    unread = F.col("read_time").isNull()
+    arrival = [unread, "read_time", "change_uuid"]
+    uuid_range = F.when(unread, F.substring("change_uuid", 1, 4))
+    block = F.struct(unread, F.unix_seconds("read_time"), uuid_range)
     transactional.drop_stale_changes(
-        stream, ["account_id"], ACCOUNT_ORDER.sequence, arrival, sink, run
+        stream, ["account_id"], ACCOUNT_ORDER.sequence, arrival, sink, run, block
     )
     return sink.read(spark).select(shown)
 

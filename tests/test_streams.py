@@ -242,6 +242,19 @@ def test_a_child_waits_for_its_parent_and_is_counted(spark, scratch):
     assert counters[:2] == [("child", 0, 1, 1, 1, 1), ("child", 1, 1, 0, 0, 0)]
 
 
+def test_a_row_waits_for_its_parent_in_the_same_table(spark, scratch):
+    specs = [TableSpec("node", load_schema("id long, parent long"), ["id"], {"node": ["parent"]})]
+    parents = {1: None, 2: 2, 3: 1, 4: 9}
+    changes = [change("node", {"id": id_, "parent": parent}) for id_, parent in parents.items()]
+    scratch.lines("in/1.jsonl", *changes)
+    source, counters = ChangeFiles(scratch.path("in")), scratch.table("counters")
+    for expected in ([1, 2], [1, 2, 3]):
+        transactional.change_files_to_shadowed_tables(
+            spark, source, "mysql", specs, scratch.dataset, counters, scratch.queue, scratch.run
+        )
+        assert scratch.stored("node", "id") == expected
+
+
 def test_sql_replication_maps_schemas_and_falls_back_on_row_ids(spark, scratch, new_database):
     database = new_database()
     layout = '"code" VARCHAR(3) PRIMARY KEY, "rowid" BIGINT, "a" INT, "b" VARCHAR(3)'
