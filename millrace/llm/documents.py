@@ -18,6 +18,11 @@ def text_of(text_col: str) -> Column:
     return F.coalesce(column(text_col), F.lit(""))
 
 
+def space_words(text: Column) -> Column:
+    """The runs of anything but ASCII white space. Splitting is faster than matching them."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+
+
 def key_of(id_col: str, text_col: str) -> list[Column]:
     return [
         F.coalesce(column(id_col).cast("long"), F.lit(_NO_ID)).alias("doc"),

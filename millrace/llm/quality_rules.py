@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import bind, column
-from millrace.llm.documents import KEY, id_of, key_of, text_of, with_decisions
+from millrace.llm.documents import KEY, id_of, key_of, space_words, text_of, with_decisions
 from millrace.llm.robust import MinimumCovariance, chi_square_quantile
 from millrace.llm.scratch import Scratch
 from millrace.operators.frames import evaluate_once
 
-_WORD = r"[^\x20\x09-\x0D]+"
 _WINDOW_WORDS = 5
 
 # Each statistic, transformed to be roughly symmetric, with the least standard deviation that it is
@@ -103,53 +102,82 @@ class QualityRules:
 
 
 def _counts(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its statistics."""
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    """Replace ``text`` by its statistics.
+
+    Spark interprets lambdas and all their arguments. So each list is made in a step of its own,
+    and the lambdas that see every word are tiny.
+    """
+    text, words, lines, hashes = map(F.col, ["text", "words", "lines", "hashes"])
     split = evaluate_once(
         texts,
-        words=F.regexp_extract_all(text, F.lit(_WORD), 0),
-        lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)),
+        words=space_words(text),
+        lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")),
     )
-    stutters = F.filter(words, lambda word, index: word == F.get(words, index + 1))
+    hashed = evaluate_once(split, hashes=_window_hashes(words))
+    # If the hashes of the windows all differ, as they mostly do, there is nothing to sort.
+    some_recur = F.size(F.array_distinct(hashes)) < F.size(hashes)
+    by_hash = _sorted_entries(hashes, F.sequence(F.lit(1), F.size(hashes)))
+    ordered = evaluate_once(hashed, by_hash=F.when(some_recur, by_hash))
+
+    doubled = F.zip_with(words, _without_first(words), lambda word, later: word.eqNullSafe(later))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeat_words(words),
+        "n_repeat_words": F.coalesce(_repeat_words(words, _twins(F.col("by_hash"))), F.lit(0)),
         "n_lines": F.size(lines),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_stutters": F.size(stutters),
+        "n_stutters": F.size(F.array_remove(doubled, False)),
     }
-    counted = evaluate_once(split, **{name: count.cast("long") for name, count in counts.items()})
-    return counted.drop("text", "words", "lines")
+    counted = evaluate_once(ordered, **{name: count.cast("long") for name, count in counts.items()})
+    return counted.drop("text", "words", "lines", "hashes", "by_hash")
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of each five-word window, from those of one, two and four words."""
+
+    def joined(heads: Column, tails: Column, head_words: int, tail_words: int) -> Column:
+        later = _without_first(tails, head_words)
+        return F.zip_with(heads, later, lambda a, b: F.shiftleft(a, tail_words).bitwiseXOR(b))
+
+    def fives(ones: Column) -> Column:
+        fours = bind(joined(ones, ones, 1, 1), lambda twos: joined(twos, twos, 2, 2))
+        return F.slice(joined(fours, ones, 4, 1), 1, F.greatest(F.size(ones) - 4, F.lit(0)))
 
+    return bind(F.transform(words, lambda word: F.xxhash64(word)), fives)
 
-def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once among the words."""
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + step] for step in range(_WINDOW_WORDS)]
+def _repeat_words(words: Column, suspects: Column) -> Column:
+    """How many words lie in a window that recurs, given the starts of all windows that may."""
 
-    def recurring(ordered: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
-            before, after = (F.get(ordered, index + step)["window"] for step in (-1, 1))
-            return (entry["window"] == before) | (entry["window"] == after)
+    def by_text(starts: Column) -> Column:
+        def window(start: Column) -> Column:
+            return F.concat_ws(" ", *[words[start + (step - 1)] for step in range(_WINDOW_WORDS)])
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        return _sorted_entries(F.transform(starts, window), starts)
 
     def covered(starts: Column) -> Column:
-        gaps = F.transform(starts, lambda start, index: start - F.get(starts, index - 1))
+        gaps = F.zip_with(starts, _without_first(starts), lambda start, later: later - start)
         whole = F.lit(_WINDOW_WORDS)
         return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, whole))
 
-    def entry(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
+    return bind(F.sort_array(bind(bind(suspects, by_text), _twins)), covered)
+
+
+def _sorted_entries(keys: Column, starts: Column) -> Column:
+    return F.sort_array(F.arrays_zip(keys.alias("key"), starts.alias("start")))
+
+
+def _twins(entries: Column) -> Column:
+    """The starts of the sorted entries that share their key with another."""
+
+    def both_if_equal(entry: Column, later: Column) -> Column:
+        return F.when(entry["key"] == later["key"], F.array(entry["start"], later["start"]))
+
+    pairs = F.zip_with(entries, _without_first(entries), both_if_equal)
+    return F.array_distinct(F.flatten(F.array_compact(pairs)))
+
 
-    count = F.size(words) - _WINDOW_WORDS + 1
-    starts = F.sequence(F.lit(0), count - 1)
-    # If even the hashes of the windows all differ, as they mostly do, there is nothing to sort.
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    repeats = bind(bind(F.sort_array(F.transform(starts, entry)), recurring), covered)
-    all_differ = (count < 2) | (F.size(F.array_distinct(hashes)) == count)
-    return F.when(all_differ, 0).otherwise(repeats)
+def _without_first(items: Column, count: int = 1) -> Column:
+    return F.slice(items, 1 + count, F.size(items))

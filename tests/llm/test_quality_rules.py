@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -37,6 +38,7 @@ def test_base_statistics_and_rules(spark):
         prose(3, 9),
         prose(3, 10),
         prose(4, 100_000, 12),
+        *("".join(random.Random(size).choices("ab  \n\t", k=size)) for size in range(0, 600, 20)),
     ]
     rows = QualityRules().report(documents(spark, texts)).orderBy("doc_id").collect()
     assert [tuple(row[name] for name in BASE) for row in rows] == list(map(base_statistics, texts))
@@ -73,9 +75,8 @@ def test_the_estimate_resists_a_third_of_outliers_and_sees_correlation(spark):
     )
 
     with Scratch(spark) as scratch:
-        rows = MinimumCovariance([0.05] * 3).distances(
-            vectors, vectors, scratch
-        ).orderBy("n").collect()
+        measured = MinimumCovariance([0.05] * 3).distances(vectors, vectors, scratch)
+        rows = measured.orderBy("n").collect()
 
     distances = np.array([row.distance for row in rows])
     centred = points - [5, 0, -3]
