@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import ascii_lower
 from millrace.llm.arrays import run_starts, whole_groups
 from millrace.llm.components import connected_components, relabel
-from millrace.llm.documents import KEY, id_of, keyed, with_decisions
+from millrace.llm.documents import KEY, id_of, keyed, space_words, with_decisions
 from millrace.llm.scratch import Scratch
 from millrace.llm.simhash import pigeonhole_buckets, segment_masks, simhash
 from millrace.operators.frames import evaluate_once
 
-_WORD = r"[^\x20\x09-\x0D]+"
-
 
 @dataclass(frozen=True)
 class NearDedup:
@@ -73,7 +71,7 @@ class NearDedup:
             return scratch.keep(scratch.write(members.join(scratch.write(firsts), "label")))
 
     def _fingerprints(self, docs: DataFrame) -> DataFrame:
-        words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD), 0)
+        words = space_words(ascii_lower(F.col("text")))
         texts = evaluate_once(keyed(docs, self.id_col, self.text_col), words=words)
         last = F.greatest(F.size("words") - self.shingle_words + 1, F.lit(1))
         starts = texts.select(*KEY, "words", F.explode(F.sequence(F.lit(1), last)).alias("start"))
