@@ -92,7 +92,6 @@ def test_the_shortcuts_leave_the_edit_distance_exact(spark):
     ]
     rows = [(a, b, max(edit_distance(a, b) - less, 0)) for a, b in pairs for less in (0, 1)]
     within = within_edits(F.split("a", " "), F.split("b", " "), F.col("allowed"))
-    for a, b, allowed, found in table(
-        spark, rows, "a string, b string, allowed int"
-    ).select("*", within).collect():
+    checked = table(spark, rows, "a string, b string, allowed int").select("*", within)
+    for a, b, allowed, found in checked.collect():
         assert found == (edit_distance(a, b) <= allowed)

@@ -31,9 +31,8 @@ class TextbookModel:
         lower = self.probability((gram[0], *gram[2:])) if size > 1 else 1 / (len(followers) + 1)
 
         def discount(count):
-            return count if size > 1 and count < self.min_count else self.discounts[size][
-                min(count, 3)
-            ]
+            is_pruned = size > 1 and count < self.min_count
+            return count if is_pruned else self.discounts[size][min(count, 3)]
 
         if not followers:
             return lower

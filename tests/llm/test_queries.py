@@ -118,9 +118,8 @@ def test_repeated_substrings(result, texts):
         (size, size - len(kept), len(spans), sha256(kept))
         for size, (spans, kept) in zip(sizes, without_repeats(texts.values(), 200), strict=True)
     ]
-    assert result(
-        queries.repeated_substrings, "n_bytes", "n_removed", "n_spans", "kept_sha256"
-    ) == expected
+    found = result(queries.repeated_substrings, "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    assert found == expected
 
 
 def test_quality_verdicts(result, texts):

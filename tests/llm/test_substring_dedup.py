@@ -80,9 +80,7 @@ def test_agrees_with_counting_all_windows(spark, min_bytes, max_pieces):
 
 
 def test_repeated_rows_repeat_each_other(spark):
-    report = SubstringDedup().report(
-        documents(spark, [prose(1, 80)] * 2 + ["a"] * 2, ids=[5, 5, 6, 6])
-    )
-    assert sorted(
-        (row.doc_id, row.kept) for row in report.collect()
-    ) == [(5, b"")] * 2 + [(6, b"a")] * 2
+    texts = [prose(1, 80)] * 300 + ["a", "a", f"<{prose(1, 80)}>"]
+    docs = documents(spark, texts, ids=[5] * 300 + [6, 6, 7])
+    found = Counter((row.doc_id, row.kept) for row in SubstringDedup().report(docs).collect())
+    assert found == {(5, b""): 300, (6, b"a"): 2, (7, b"<>"): 1}

@@ -115,6 +115,5 @@ def test_documents_come_back_unchanged(spark, library):
 
 def test_null_lists_and_ids_decode_to_nothing(spark):
     lists = table(spark, [[None], [[64, None, 65]]], "ids array<int>")
-    assert sorted(
-        text for (text,) in lists.select(Tokenizer(spark).decode(F.col("ids"))).collect()
-    ) == ["", "ab"]
+    decoded = lists.select(Tokenizer(spark).decode(F.col("ids")))
+    assert sorted(text for (text,) in decoded.collect()) == ["", "ab"]

@@ -29,9 +29,8 @@ def test_the_longest_fitting_rule_decides(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    assert [
-        tuple(row)[1:5] for row in judged(spark, UrlFilter(URL_RULES), expected)
-    ] == list(expected.values())
+    rows = judged(spark, UrlFilter(URL_RULES), expected)
+    assert [tuple(row)[1:5] for row in rows] == list(expected.values())
 
 
 def test_one_strict_or_several_different_soft_terms_block(spark):
@@ -52,9 +51,8 @@ def test_a_block_wins_a_tie_and_the_vocabulary_may_be_empty(spark):
     url_filter = UrlFilter(
         [Rule("allow", "Net"), Rule("block", "net")], strict_terms=(), soft_terms={}
     )
-    assert [
-        row.verdict for row in judged(spark, url_filter, ["x://a.net/", "x://porn/"])
-    ] == ["block", "allow"]
+    rows = judged(spark, url_filter, ["x://a.net/", "x://porn/"])
+    assert [row.verdict for row in rows] == ["block", "allow"]
     with pytest.raises(ValueError, match="verdict"):
         UrlFilter([Rule("maybe", "net")])
 
