@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.llm.components import connected_components, relabel
 from millrace.llm.documents import KEY, keyed, with_decisions
 from millrace.llm.scratch import Scratch
-from millrace.llm.simhash import bit_distance, pigeonhole_buckets, simhash
+from millrace.llm.simhash import close_pairs, pigeonhole_buckets, simhash
 from millrace.operators.frames import evaluate_once
 
 # A word is a run of letters and digits of any script.
@@ -106,14 +106,7 @@ class LineDedup:
         """
         own, other = F.col("fingerprint"), F.col("other")
         buckets = pigeonhole_buckets(classes, self.max_distance, self.max_bucket, scratch)
-        together = buckets.select("bucket", own).repartition("bucket").groupBy("bucket")
-        members = together.agg(F.sort_array(F.collect_list(own)).alias("members"))
-        members = members.select("members", F.posexplode("members").alias("at", "fingerprint"))
-        # Each member is held against at most max_bucket others, and only close pairs become rows.
-        later = F.slice("members", F.col("at") + 2, F.size("members"))
-        partners = F.filter(later, lambda member: bit_distance(own, member) <= self.max_distance)
-        close = members.select(own, F.explode(partners).alias("other"))
-        close = scratch.write(close.distinct())
+        close = scratch.write(close_pairs(buckets, self.max_distance))
         both_ways = close.union(close.select(other, own))
         alike = both_ways.select(own).union(classes.where("varies").select(own)).distinct()
         return both_ways.union(scratch.write(alike).select(own, own))

@@ -48,10 +48,6 @@ def segment_masks(count: int) -> list[int]:
     return [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:], strict=False)]
 
 
-def bit_distance(left: Column, right: Column) -> Column:
-    return F.bit_count(left.bitwiseXOR(right))
-
-
 def pigeonhole_buckets(
     fingerprints: DataFrame, max_distance: int, max_bucket: int, scratch: Scratch
 ) -> DataFrame:
@@ -85,6 +81,24 @@ def pigeonhole_buckets(
         members = scratch.write(_narrowed(split, F.col("bucket")))
 
 
+def close_pairs(buckets: DataFrame, max_distance: int) -> DataFrame:
+    """Join ``pigeonhole_buckets`` to the distinct pairs ``fingerprint < other`` that are close.
+
+    The distance is part of the join's condition, so far pairs never become rows. A close pair is
+    taken only from the first segment on which it agrees.
+    """
+    own, other = F.col("fingerprint"), F.col("other")
+    differing = own.bitwiseXOR(other)
+    agreeing = [
+        F.when(differing.bitwiseAND(_signed(mask)) == 0, segment)
+        for segment, mask in enumerate(segment_masks(max_distance + 1))
+    ]
+    partners = buckets.withColumnRenamed("fingerprint", "other").hint("merge")
+    pairs = buckets.join(partners, ["bucket", "segment"])
+    close = pairs.where((F.bit_count(differing) <= max_distance) & (own < other))
+    return close.where(F.coalesce(*agreeing) == F.col("segment")).select(own, other).distinct()
+
+
 def _narrowed(members: DataFrame, parent: Column) -> DataFrame:
     bits = F.col("fingerprint").bitwiseAND(F.col("mask"))
     return members.select(

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from millrace.llm.components import connected_components
 from millrace.llm.near_dedup import NearDedup, ring_chains
 from millrace.llm.scratch import Scratch
-from millrace.llm.simhash import pigeonhole_buckets, segment_masks
+from millrace.llm.simhash import close_pairs, pigeonhole_buckets, segment_masks
 from tests.llm import models
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, edited, prose, space_words, table
 
@@ -60,6 +60,15 @@ def test_crowded_buckets_are_split_without_losing_a_pair(spark):
     )
 
 
+def test_the_bucket_join_finds_each_close_pair_once(spark):
+    prints = sorted(dense_fingerprints(150))
+    with Scratch(spark) as scratch:
+        frame = table(spark, [[value] for value in prints], "fingerprint long")
+        pairs = close_pairs(pigeonhole_buckets(frame, 3, 40, scratch), 3).collect()
+
+    assert sorted(pairs) == [(a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= 3]
+
+
 def test_links_in_a_dense_cloud_connect_what_all_pairs_would(spark):
     prints = dense_fingerprints(400)
     with Scratch(spark) as scratch:
