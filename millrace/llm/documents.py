@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import column
 from millrace.llm.scratch import Scratch
 
-# A document's key: its id, and a 64-bit hash of its text that tells apart rows with the same id.
+# A document's key: its id, and a hash of its text that tells apart rows with the same id. A null
+# id is stored as the largest one, and is known by a hash that is not negative.
 KEY = ["doc", "variant"]
 
-_NO_ID = 2**63 - 1
+_LARGEST_ID = 2**63 - 1
 
 
 def text_of(text_col: str) -> Column:
@@ -24,15 +25,18 @@ def space_words(text: Column) -> Column:
 
 
 def key_of(id_col: str, text_col: str) -> list[Column]:
+    id_ = column(id_col).cast("long")
+    digest = F.shiftrightunsigned(F.xxhash64(text_of(text_col)), 1)
     return [
-        F.coalesce(column(id_col).cast("long"), F.lit(_NO_ID)).alias("doc"),
-        F.xxhash64(text_of(text_col)).alias("variant"),
+        F.coalesce(id_, F.lit(_LARGEST_ID)).alias("doc"),
+        F.when(id_.isNull(), digest).otherwise(F.bitwise_not(digest)).alias("variant"),
     ]
 
 
-def id_of(doc: str = "doc") -> Column:
-    """The id that a key was made from."""
-    return F.nullif(F.col(doc), F.lit(_NO_ID))
+def id_of(struct: str | None = None) -> Column:
+    """The id that the row's key was made from, or the key in one of its structs."""
+    doc, variant = (F.col(f"{struct}.{name}" if struct else name) for name in KEY)
+    return F.when(variant < 0, doc)
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

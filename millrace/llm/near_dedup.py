@@ -43,7 +43,7 @@ class NearDedup:
         """Per row: ``doc_id``, ``fingerprint`` and ``component_id``, the group's least id."""
         members = self._members(docs).select("*", F.expr("explode(sequence(1, rows))"))
         return members.select(
-            id_of().alias("doc_id"), "fingerprint", id_of("first.doc").alias("component_id")
+            id_of().alias("doc_id"), "fingerprint", id_of("first").alias("component_id")
         )
 
     def apply(self, docs: DataFrame) -> DataFrame:

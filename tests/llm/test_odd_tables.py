@@ -17,6 +17,8 @@ from millrace.llm.tokenization import Tokenizer
 from millrace.storage import exists
 from tests.llm.corpus import CLASHING, documents, prose, table
 
+ODD_IDS = [-2, -2, -2, None, None, 2**63 - 1]
+
 REPORTS = {
     "quality": QualityRules().report,
     "lines": LineDedup().report,
@@ -32,16 +34,14 @@ REPORTS = {
 
 def odd_documents(spark):
     texts = [prose(1, 30), prose(1, 30), prose(2, 30), prose(3, 30), prose(4, 30), None]
-    docs = documents(
-        spark, texts, ids=[1, 1, 1, None, None, -2], langs=[None] * 6, sources=[None] * 6
-    )
+    docs = documents(spark, texts, ids=ODD_IDS, langs=[None] * 6, sources=[None] * 6)
     return docs.select("*", *(F.lit(name).alias(name) for name in CLASHING))
 
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_each_row_gets_one_result(spark, name):
     rows = REPORTS[name](odd_documents(spark)).collect()
-    assert Counter(row.doc_id for row in rows) == {1: 3, None: 2, -2: 1}
+    assert Counter(row.doc_id for row in rows) == Counter(ODD_IDS)
 
 
 @pytest.mark.parametrize("name", REPORTS)
