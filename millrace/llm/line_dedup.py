@@ -18,6 +18,9 @@ _WORD = r"\p{LD}+"
 _PLACE = [*KEY, "line_no"]
 _LONG_LINE_WORDS = 200
 
+# Up to this size a line's words fit 16-bit counters, even if lower case takes more bytes.
+_HUGE_LINE_BYTES = 1 << 14
+
 
 @dataclass(frozen=True)
 class LineDedup:
@@ -76,7 +79,7 @@ class LineDedup:
         """The sorted numbers of the lines to be ``removed`` from each document that has any."""
         texts = keyed(docs, self.id_col, self.text_col)
         with Scratch(docs.sparkSession) as scratch:
-            places = scratch.write(_fingerprinted_lines(texts))
+            places = scratch.write(fingerprinted_lines(texts))
             classes = places.groupBy("fingerprint").agg(
                 (F.count("*") > 1).alias("recurs"), (F.min("line") != F.max("line")).alias("varies")
             )
@@ -194,14 +197,25 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
-def _fingerprinted_lines(texts: DataFrame) -> DataFrame:
+def fingerprinted_lines(texts: DataFrame) -> DataFrame:
     """The place of each line with words, a hash of them as ``line``, and its ``fingerprint``."""
-    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
+
+    def is_huge(name: str) -> Column:
+        return F.octet_length(name) > _HUGE_LINE_BYTES
+
+    lines = [*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "raw")]
+    usual = texts.select(lines).where(~is_huge("raw"))
+    huge = texts.where(is_huge("text")).select(lines).where(is_huge("raw"))
+    return _fingerprints(usual, counter_bits=16).union(_fingerprints(huge, counter_bits=32))
+
+
+def _fingerprints(lines: DataFrame, counter_bits: int) -> DataFrame:
     lines = evaluate_once(lines, words=_words(F.col("raw")))
     lines = evaluate_once(lines, line=F.xxhash64("words"))
     words = lines.select(*_PLACE, "line", F.explode(F.array_distinct("words")).alias("word"))
     features = words.withColumns({"hash": F.xxhash64("word"), "weight": F.octet_length("word")})
-    prints = simhash(features, [*_PLACE, "line"], lopsided=F.expr("2L * max(weight) > sum(weight)"))
+    lopsided = F.expr("2L * max(weight) > sum(weight)")
+    prints = simhash(features, [*_PLACE, "line"], counter_bits, lopsided=lopsided)
     return prints.select(*_PLACE, "line", F.expr("if(lopsided, line, fingerprint) as fingerprint"))
 
 

@@ -15,27 +15,27 @@ from millrace.llm.scratch import Scratch
 
 BITS = 64
 
-_LANE_BITS = 32
-_LANE_ONES = 1 | 1 << _LANE_BITS
 
-
-def simhash(features: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+def simhash(
+    features: DataFrame, keys: Sequence[str], counter_bits: int = 32, **aggregates: Column
+) -> DataFrame:
     """The ``fingerprint`` of each group of rows with a 64-bit ``hash`` and an integer ``weight``.
 
-    A bit is 1 if the hashes that have it set carry over half of the weight. Two bit counters share
-    each 64-bit sum, which leaves room for a total weight of 2**31. Other ``aggregates`` of the
-    group are computed in the same pass.
+    A bit is 1 if the hashes that have it set carry over half of the weight. Several bit counters
+    share each 64-bit sum, so narrower ones are cheaper; a group's total weight must stay below
+    ``2 ** (counter_bits - 1)``. Other ``aggregates`` of the group are computed in the same pass.
     """
+    ones = sum(1 << lowest for lowest in range(0, BITS, counter_bits))
     lanes = [
-        F.expr(f"sum((shiftright(hash, {bit}) & {_LANE_ONES}) * weight)").alias(f"lane_{bit}")
-        for bit in range(_LANE_BITS)
+        F.expr(f"sum((shiftright(hash, {bit}) & {ones}) * weight)").alias(f"lane_{bit}")
+        for bit in range(counter_bits)
     ]
     # Adding the bias sets a counter's top bit exactly if the counter is over half of the total.
-    top = _LANE_BITS - 2
-    bias = F.expr(f"({(1 << top) - 1} - sum(weight) div 2) * {_LANE_ONES}").alias("bias")
+    top = counter_bits - 2
+    bias = F.expr(f"({(1 << top) - 1} - sum(weight) div 2) * {ones}").alias("bias")
     bits = " | ".join(
-        f"shiftleft(shiftright(lane_{bit} + bias, {top}) & {_LANE_ONES}, {bit})"
-        for bit in range(_LANE_BITS)
+        f"shiftleft(shiftright(lane_{bit} + bias, {top}) & {ones}, {bit})"
+        for bit in range(counter_bits)
     )
     others = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     sums = features.groupBy(*keys).agg(bias, *lanes, *others)
@@ -93,8 +93,7 @@ def close_pairs(buckets: DataFrame, max_distance: int) -> DataFrame:
         F.when(differing.bitwiseAND(_signed(mask)) == 0, segment)
         for segment, mask in enumerate(segment_masks(max_distance + 1))
     ]
-    partners = buckets.withColumnRenamed("fingerprint", "other").hint("merge")
-    pairs = buckets.join(partners, ["bucket", "segment"])
+    pairs = buckets.join(buckets.select("bucket", own.alias("other")).hint("merge"), "bucket")
     close = pairs.where((F.bit_count(differing) <= max_distance) & (own < other))
     return close.where(F.coalesce(*agreeing) == F.col("segment")).select(own, other).distinct()
 

@@ -4,7 +4,8 @@ from functools import cache
 import numpy as np
 from pyspark.sql import functions as F
 
-from millrace.llm.line_dedup import LineDedup, within_edits
+from millrace.llm.documents import keyed
+from millrace.llm.line_dedup import LineDedup, fingerprinted_lines, within_edits
 from tests.llm import models
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table
 
@@ -72,6 +73,15 @@ def test_agrees_with_comparing_all_lines(spark):
     assert rows[texts.index(reordered)].text == reordered
 
 
+def test_fingerprints_are_the_same_on_both_sides_of_the_counter_limit(spark):
+    lines = [prose(1, 9), prose(2, 2000), " ".join(map(str, range(20_000)))]
+    # This capital takes two bytes, and its lower case three.
+    lines += [" ".join("Ⱥ" * (2729 + n) for n in range(3)) + "x" * more for more in (2, 3)]
+    texts = keyed(documents(spark, ["\n".join(lines)]), "doc_id", "text")
+    rows = fingerprinted_lines(texts).orderBy("line_no").collect()
+    assert [row.fingerprint % 2**64 for row in rows] == [fingerprint(normalised(x)) for x in lines]
+
+
 def test_very_long_lines_with_scattered_edits_are_compared_quickly(spark):
     line = prose(2, 60_000)
     pair = table(spark, [(line, f"ka {edited(line, 3, 40)} lo")], "a string, b string")
