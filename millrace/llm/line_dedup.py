@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +19,41 @@ from millrace.operators.frames import evaluate_once
 _WORD = r"\p{LD}+"
 _PLACE = [*KEY, "line_no"]
 _LONG_LINE_WORDS = 200
+_SHORT_LINE_CHARS = 100
 
 # Up to this size a line's words fit 16-bit counters, even if lower case takes more bytes.
 _HUGE_LINE_BYTES = 1 << 14
 
+# Lines below this length have too few n-grams to be found by them reliably.
+_TINY_LINE_CHARS = 15
+
+# The characters in an n-gram, by the least length of the line. Short n-grams survive the edits of
+# a short line, but unrelated long lines have most of them in common.
+_GRAM_SIZES = {_TINY_LINE_CHARS: 3, 32: 4, 64: 5, 160: 7, 640: 9, 5000: 12}
+
+# N-grams are dealt into bins by their hash. A band is the least one of each bin in a random order.
+_BANDS = 24
+_BINS = 4
+
+# N-grams of up to this size are hashed once per bin, since so few would leave bins empty.
+_SMALL_GRAM = 3
+
+# Bands are matched in several passes, so that only a part of them is being shuffled at a time.
+_BANDS_PER_PASS = 12
+
 
 @dataclass(frozen=True)
 class LineDedup:
     """Keeps the first occurrence of each group of similar lines, by document id and line number.
 
     A line is normalised to its lower-case words, joined by single spaces. Two normalised lines are
-    linked if their fingerprints differ in at most ``max_distance`` bits and ``1 - edit distance /
-    longer length`` is ``min_similarity`` or more. Groups are the connected components of the links.
+    linked if they are candidates and ``1 - edit distance / longer length`` is ``min_similarity`` or
+    more. Groups are the connected components of the links.
+
+    Lines are candidates if their fingerprints differ in at most ``max_distance`` bits, or if they
+    agree in one of 24 MinHash bands of their character n-grams, which reach far less similar lines.
+    Similar lines of under 15 characters are always candidates. A longer pair can be missed, mostly
+    if it is near the threshold and its edits are spread evenly.
 
     A fingerprint is the SimHash of a line's distinct words, weighted by their bytes. If one word
     outweighs all others, that would say nothing about them, so a hash of the line takes its place.
@@ -80,21 +105,19 @@ class LineDedup:
         texts = keyed(docs, self.id_col, self.text_col)
         with Scratch(docs.sparkSession) as scratch:
             places = scratch.write(fingerprinted_lines(texts))
-            classes = places.groupBy("fingerprint").agg(
-                (F.count("*") > 1).alias("recurs"), (F.min("line") != F.max("line")).alias("varies")
+            first = F.min(F.struct(*_PLACE)).alias("first")
+            lines = places.groupBy("line").agg(
+                first, F.count("*").alias("uses"), F.min("fingerprint").alias("fingerprint")
             )
-            classes = scratch.write(classes)
-            near = self._near_fingerprints(classes, scratch)
+            lines = scratch.write(lines)
+            members = self._shared_buckets(lines, texts, scratch)
 
             # Most lines have nothing like them anywhere, and take no further part.
-            recurring = classes.where("recurs").select("fingerprint")
-            involved = recurring.union(near.select("fingerprint"))
-            places = scratch.write(places.join(involved, "fingerprint", "left_semi"))
-            first = F.min(F.struct(*_PLACE)).alias("first")
-            lines = places.groupBy("fingerprint", "line").agg(first, F.count("*").alias("uses"))
-            lines = scratch.write(lines)
+            suspects = scratch.write(lines.join(members, "line", "left_semi"))
+            lines = lines.where("uses > 1").union(suspects.where("uses = 1"))
+            suspects = scratch.write(_with_content(suspects, texts))
 
-            labelled = lines.join(self._labels(lines, near, texts, scratch), "line", "left")
+            labelled = lines.join(self._labels(members, suspects, scratch), "line", "left")
             labelled = scratch.write(labelled.withColumn("label", F.coalesce("label", "line")))
             keepers = labelled.groupBy("label").agg(F.min("first").alias("keeper"))
             later = places.join(labelled.select("line", "label").join(keepers, "label"), "line")
@@ -102,46 +125,65 @@ class LineDedup:
             removed = F.sort_array(F.collect_list("line_no")).alias("removed")
             return scratch.keep(scratch.write(later.groupBy(KEY).agg(removed)))
 
-    def _near_fingerprints(self, classes: DataFrame, scratch: Scratch) -> DataFrame:
-        """Pairs ``(fingerprint, other)`` within the distance, both ways round.
-
-        Fingerprints that have a neighbour or several lines are also paired with themselves.
-        """
+    def _shared_buckets(self, lines: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+        """Rows ``(bucket, line)`` such that two lines are candidates if they share a bucket."""
+        found = [_shared(self._fingerprint_buckets(lines, scratch), scratch)]
+        found.append(_shared(_deletion_buckets(texts, self.min_similarity, scratch), scratch))
+        banded = scratch.write(_banded_lines(texts, self.min_similarity))
+        for start in range(0, _BANDS, _BANDS_PER_PASS):
+            bucket = F.explode(F.slice("bands", start + 1, _BANDS_PER_PASS)).alias("bucket")
+            found.append(_shared(banded.select(bucket, "line"), scratch))
+        scratch.drop(banded)
+        return reduce(DataFrame.union, found)
+
+    def _fingerprint_buckets(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
+        """A ``bucket`` for the lines of each fingerprint, and for those of each two close ones."""
         own, other = F.col("fingerprint"), F.col("other")
+        classes = scratch.write(lines.select(own).distinct())
         buckets = pigeonhole_buckets(classes, self.max_distance, self.max_bucket, scratch)
         close = scratch.write(close_pairs(buckets, self.max_distance))
-        both_ways = close.union(close.select(other, own))
-        alike = both_ways.select(own).union(classes.where("varies").select(own)).distinct()
-        return both_ways.union(scratch.write(alike).select(own, own))
-
-    def _labels(
-        self, lines: DataFrame, near: DataFrame, texts: DataFrame, scratch: Scratch
-    ) -> DataFrame:
-        """The component ``label`` of each distinct ``line`` that has a close fingerprint.
-
-        Pairs are compared in three steps, each only across the components of the step before. The
-        first two join a crowd of variants at linear cost, and the last makes sure that no link is
-        missed.
+        ends = close.select(
+            F.xxhash64(own, other).alias("bucket"),
+            F.explode(F.array(own, other)).alias("fingerprint"),
+        )
+        near = ends.join(lines, "fingerprint").select("bucket", "line")
+        return near.union(lines.select(own, "line"))
+
+    def _labels(self, members: DataFrame, suspects: DataFrame, scratch: Scratch) -> DataFrame:
+        """The component ``label`` of each distinct ``line`` that shares a bucket.
+
+        Each line is first compared with the most used line of its buckets, which joins a crowd of
+        variants at linear cost. Then all pairs that are still apart are compared.
         """
-        suspects = scratch.write(_with_words(lines.join(near, "fingerprint", "left_semi"), texts))
-        members = suspects.drop("words").withColumn("label", F.col("line"))
-        for pairs_of in (_with_likely_originals, _one_pair_per_border, _all_pairs_across_borders):
-            similar = self._similar(pairs_of(members, near), suspects)
-            links = similar.select("label", "other_label").toDF("a", "b")
-            members = scratch.write(relabel(members, connected_components(links, scratch), "label"))
-        return members.select("line", "label")
-
-    def _similar(self, pairs: DataFrame, suspects: DataFrame) -> DataFrame:
-        """The pairs of different lines ``(a, b)`` that are similar enough."""
-        pair = ["a", "b", "label", "other_label"]
-        ends = pairs.where("a != b").select(*pair, F.explode(F.array("a", "b")).alias("line"))
-        # Both ends fetch their words and meet by pair, which spreads the pairs of a popular line.
-        sides = [F.expr(f"first(if(line = {end}, words, null), true) {end}_words") for end in "ab"]
-        pairs = ends.join(suspects.select("line", "words"), "line").groupBy(pair).agg(*sides)
-        longer = "greatest(length(array_join(a_words, ' ')), length(array_join(b_words, ' ')))"
-        allowed = F.expr(f"cast(floor({longer} * (1 - {self.min_similarity:f}BD)) as int)")
-        similar = within_edits(F.col("a_words"), F.col("b_words"), allowed)
-        return evaluate_once(pairs, similar=similar).where("similar")
+        fitting, similar = self._lengths_fit(), self._similar()
+        sizes = suspects.select("line", "uses", F.length("content").alias("length"))
+        members = scratch.write(members.join(sizes, "line"))
+        pairs = _with_likely_originals(members).where(fitting)
+        links = _with_both_contents(pairs, suspects).where(similar)
+        labels = suspects.select("line", F.col("line").alias("label"))
+        labels = scratch.write(relabel(labels, connected_components(links, scratch), "label"))
+
+        divided = scratch.write(_in_divided_buckets(members.join(labels, "line")))
+        pairs = _pairs_across_borders(divided.join(suspects.select("line", "content"), "line"))
+        pairs = pairs.where(F.when(F.col("apart") & fitting, similar))
+        links = pairs.select("label", "other_label").toDF("a", "b").distinct()
+        return relabel(labels, connected_components(links, scratch), "label")
+
+    def _allowed_edits(self) -> Column:
+        longer = "greatest(length, other_length)"
+        return F.expr(f"cast(floor({longer} * (1 - {self.min_similarity:f}BD)) as int)")
+
+    def _lengths_fit(self) -> Column:
+        return F.abs(F.col("length") - F.col("other_length")) <= self._allowed_edits()
+
+    def _similar(self) -> Column:
+        """Whether ``content`` and ``other_content`` are similar enough."""
+        sides, allowed = [F.col("content"), F.col("other_content")], self._allowed_edits()
+        directly = F.call_function("levenshtein", *sides, allowed) >= 0
+        # As the argument of a lambda, the lines are split once however often they are mentioned.
+        words = F.array(F.array(*[F.split(side, " ") for side in sides]))
+        by_words = F.exists(words, lambda both: within_edits(both[0], both[1], allowed))
+        return F.when(F.col("length") <= _SHORT_LINE_CHARS, directly).otherwise(by_words)
 
 
 def within_edits(left: Column, right: Column, allowed: Column) -> Column:
@@ -219,38 +261,108 @@ def _fingerprints(lines: DataFrame, counter_bits: int) -> DataFrame:
     return prints.select(*_PLACE, "line", F.expr("if(lopsided, line, fingerprint) as fingerprint"))
 
 
-def _with_words(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the ``words`` of lines, fetched from one of the rows in which they first occur."""
-    wanted = F.collect_list(F.struct("first.line_no", "fingerprint", "line", "uses"))
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """Each ``line`` and its normalised ``content``. Grouping them by line needs no new shuffle."""
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("raw"))
+    lines = evaluate_once(lines, words=_words(F.col("raw"))).where(F.size("words") > 0)
+    lines = lines.selectExpr("xxhash64(words) as line", "array_join(words, ' ') as content")
+    return lines.repartition("line").distinct()
+
+
+def _deletion_buckets(texts: DataFrame, min_similarity: float, scratch: Scratch) -> DataFrame:
+    """A ``bucket`` for all that is left of a tiny ``line`` if its allowed edits are deletions.
+
+    Two similar lines always share one: the characters that the edits between them leave alone.
+    """
+    edits = f"cast(floor(length(content) * (1 - {min_similarity:f}BD)) as int)"
+    shortened = "transform(sequence(0, length(rest)), i -> left(rest, i) || substr(rest, i + 2))"
+    step = f"array_distinct(flatten(transform(rests, rest -> {shortened})))"
+    rests = f"aggregate(array_repeat(0, {edits}), array(content), (rests, edit) -> {step})"
+    tiny = _distinct_lines(texts).where(F.length("content") < _TINY_LINE_CHARS)
+    members = scratch.write(tiny).selectExpr("line", f"explode({rests}) as rest")
+    return members.select(F.xxhash64("rest").alias("bucket"), "line")
+
+
+def _banded_lines(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """The MinHash ``bands`` of each distinct ``line``, in a row for each of its ``gram`` sizes.
+
+    A line has the size for its own length and those that a longer, similar line could have, so that
+    the two can meet.
+    """
+    lines = _distinct_lines(texts)
+    starts = list(_GRAM_SIZES)
+    sizes = ", ".join(
+        f"if(length >= {start} * {min_similarity:f}BD and length < {end}, {size}, null)"
+        for (start, size), end in zip(_GRAM_SIZES.items(), [*starts[1:], 1 << 31], strict=True)
+    )
+    # In UTF-16 an n-gram is found by its offset, without counting the characters before it.
+    padded = F.expr("encode(concat(' ', content, ' '), 'UTF-16BE')")
+    lines = evaluate_once(lines, length=F.length("content"), padded=padded)
+    salts = f"sequence(1, if(gram <= {_SMALL_GRAM}, {_BINS}, 1))"
+    grams = (
+        lines.selectExpr("line", "padded", f"explode(array({sizes})) as gram")
+        .where("gram is not null")
+        .selectExpr("*", f"explode({salts}) as salt")
+        .selectExpr("*", "explode(sequence(1, greatest(length(padded) - 2 * gram, 0) + 1, 2)) as i")
+        .selectExpr("line", "gram", "xxhash64(salt, substring(padded, i, 2 * gram)) as hash")
+    )
+
+    rng, bands = random.Random(0), range(_BANDS)
+    orders = [f"(shiftrightunsigned(hash, 33) * {rng.getrandbits(32) | 1})" for _ in bands]
+    minima = [F.expr(f"min({orders[n]} & {2**32 - 1}) as least_{n}") for n in bands]
+    bins = grams.groupBy("line", "gram", F.pmod("hash", F.lit(_BINS)).alias("bin")).agg(*minima)
+    joined = ", ".join(f"bit_xor(xxhash64({n}, bin, least_{n}))" for n in bands)
+    return bins.groupBy("line", "gram").agg(F.expr(f"array({joined}) as bands"))
+
+
+def _shared(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows ``(bucket, line)`` of the buckets that have several."""
+    shared = scratch.write(members.groupBy("bucket").count().where("count > 1").select("bucket"))
+    return scratch.write(members.join(shared.hint("shuffle_hash"), "bucket", "left_semi"))
+
+
+def _with_content(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``content`` of lines, fetched from one of the rows in which they first occur."""
+    wanted = F.collect_list(F.struct("first.line_no", "line", "uses"))
     wanted = lines.groupBy("first.doc", "first.variant").agg(wanted.alias("wanted"))
     sources = evaluate_once(texts.join(wanted.hint("shuffle_hash"), KEY), raw=F.split("text", "\n"))
-    words = _words(F.col("raw")[F.col("line_no")]).alias("words")
-    fetched = sources.select("raw", F.inline("wanted")).select("fingerprint", "line", "uses", words)
+    content = F.array_join(_words(F.col("raw")[F.col("line_no")]), " ").alias("content")
+    fetched = sources.select("raw", F.inline("wanted")).select("line", "uses", content)
     return fetched.dropDuplicates(["line"])
 
 
-def _with_likely_originals(members: DataFrame, near: DataFrame) -> DataFrame:
-    """Each line ``a`` with the most used line ``b`` that has a close fingerprint."""
-    rank = F.struct("uses", F.col("line").alias("b"), F.col("label").alias("other_label"))
-    leaders = members.groupBy(F.col("fingerprint").alias("other")).agg(F.max(rank).alias("best"))
-    leaders = near.join(leaders, "other").groupBy("fingerprint").agg(F.max("best").alias("best"))
-    return members.join(leaders, "fingerprint").select(F.col("line").alias("a"), "label", "best.*")
+def _with_likely_originals(members: DataFrame) -> DataFrame:
+    """Each line ``a`` with the most used other line ``b`` of each of its buckets."""
+    rank = F.struct("uses", F.col("line").alias("b"), F.col("length").alias("other_length"))
+    leaders = members.groupBy("bucket").agg(F.max(rank).alias("best"))
+    pairs = members.join(leaders, "bucket").select(F.col("line").alias("a"), "length", "best.*")
+    return pairs.where("a != b").drop("uses").distinct()
 
 
-def _one_pair_per_border(members: DataFrame, near: DataFrame) -> DataFrame:
-    borders = _borders(members, near).groupBy("label", "other_label")
-    return borders.agg(F.min(F.struct("a", "b")).alias("pair")).select("*", "pair.*")
+def _with_both_contents(pairs: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Add the ``content`` of line ``a`` and the ``other_content`` of line ``b``."""
+    ends = pairs.withColumn("line", F.explode(F.array("a", "b")))
+    # Both ends fetch their content and meet by pair, which spreads the pairs of a popular line.
+    sides = [
+        F.expr(f"first(if(line = {end}, content, null), true) {name}")
+        for end, name in [("a", "content"), ("b", "other_content")]
+    ]
+    return ends.join(suspects.select("line", "content"), "line").groupBy(pairs.columns).agg(*sides)
+
 
+def _in_divided_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components, and the ``largest`` of those."""
+    parts = members.groupBy("bucket", "label").count()
+    largest = F.max(F.struct("count", "label"))["label"].alias("largest")
+    buckets = parts.groupBy("bucket").agg(largest, F.count("*").alias("parts"))
+    return members.join(buckets.where("parts > 1").drop("parts"), "bucket")
 
-def _all_pairs_across_borders(members: DataFrame, near: DataFrame) -> DataFrame:
-    lines, pairs = members.select("fingerprint", "label", "line"), _borders(members, near)
-    for *place, line in [("fingerprint", "label", "a"), ("other", "other_label", "b")]:
-        pairs = pairs.drop(line).join(lines.toDF(*place, line), place)
-    return pairs
 
+def _pairs_across_borders(members: DataFrame) -> DataFrame:
+    """Pairs within buckets. Those that are ``apart`` hold each two of different components once.
 
-def _borders(members: DataFrame, near: DataFrame) -> DataFrame:
-    """The close fingerprints at which two components meet, each with one of its lines."""
-    parts = members.groupBy("fingerprint", "label").agg(F.min("line").alias("a"))
-    pairs = near.join(parts, "fingerprint").join(parts.toDF("other", "other_label", "b"), "other")
-    return pairs.where(F.col("label") < F.col("other_label"))
+    A bucket's largest component is on one side only, so a crowd is never paired with itself.
+    """
+    others = [F.col(name).alias(f"other_{name}") for name in ("label", "length", "content")]
+    pairs = members.where("label != largest").join(members.select("bucket", *others), "bucket")
+    return pairs.withColumn("apart", F.expr("other_label = largest or label < other_label"))

@@ -30,9 +30,28 @@ def fingerprint(line):
     return models.simhash([(line, 1)] if lopsided else weights.items())
 
 
+def common_letters(left, right):
+    """The length of the longest common subsequence, which bounds the edit distance cheaply."""
+    places, full = letter_places(left), (1 << len(left)) - 1
+    row = full
+    for letter in right:
+        matched = row & places.get(letter, 0)
+        row = (row + matched | row - matched) & full
+    return len(left) - row.bit_count()
+
+
+@cache
+def letter_places(line):
+    return {x: sum(1 << at for at, letter in enumerate(line) if letter == x) for x in set(line)}
+
+
 def linked(left, right):
-    close = (fingerprint(left) ^ fingerprint(right)).bit_count() <= 3
-    return close and 5 * edit_distance(left, right) <= max(len(left), len(right))
+    longer = max(len(left), len(right))
+    return (
+        5 * abs(len(left) - len(right)) <= longer
+        and 5 * (longer - common_letters(left, right)) <= longer
+        and 5 * edit_distance(left, right) <= longer
+    )
 
 
 def deduplicated(texts):
@@ -73,6 +92,30 @@ def test_agrees_with_comparing_all_lines(spark):
     assert rows[texts.index(reordered)].text == reordered
 
 
+def test_similar_lines_are_found_however_far_their_fingerprints_are(spark):
+    def variants(words, edits):
+        lines = [prose(1000 * words + 100 * edits + seed, words) for seed in range(60)]
+        return [(line, edited(line, seed, edits)) for seed, line in enumerate(lines)]
+
+    kinds = [variants(*kind) for kind in [(6, 1), (12, 1), (30, 1), (30, 4), (100, 12)]]
+    # These pairs have one line on each side of a change of the n-gram size.
+    cuts = [(prose(n, n).replace(" ", ""), n) for n in (15, 32, 64, 160, 640, 5000)]
+    kinds.append([(line[:n], line[: n - n // 10]) for line, n in cuts])
+    kinds = [[(a, b) for a, b in pairs if a != b and linked(a, b)] for pairs in kinds]
+    tiny = [("abcde", "abxde"), ("fghi", "fgxhi"), ("0123456789", "012x456y89")]
+    tiny += [("一二三四五", "一二六四五"), ("qqwwjjbbddggff", "qqwjjbbdggff")]
+    texts = ["\n".join(pair) for pairs in [*kinds, tiny] for pair in pairs]
+    docs = documents(spark, [*texts, "uvwxy\nvwxyq"])
+
+    rows = LineDedup().report(docs).orderBy("doc_id").collect()
+
+    removed = {text: row.removed_lines for text, row in zip(texts, rows[:-1], strict=True)}
+    for pairs in kinds:
+        assert sum(removed["\n".join(pair)] == [1] for pair in pairs) > 0.9 * len(pairs)
+    assert all(removed["\n".join(pair)] == [1] for pair in tiny)
+    assert rows[-1].removed_lines == []
+
+
 def test_fingerprints_are_the_same_on_both_sides_of_the_counter_limit(spark):
     lines = [prose(1, 9), prose(2, 2000), " ".join(map(str, range(20_000)))]
     # This capital takes two bytes, and its lower case three.
