@@ -55,8 +55,9 @@ class LineDedup:
     Similar lines of under 15 characters are always candidates. A longer pair can be missed, mostly
     if it is near the threshold and its edits are spread evenly.
 
-    A fingerprint is the SimHash of a line's distinct words, weighted by their bytes. If one word
-    outweighs all others, that would say nothing about them, so a hash of the line takes its place.
+    A fingerprint is the SimHash of a line's distinct words, weighted by their bytes. Lines in which
+    the same word outweighs all others are therefore always candidates. In the bands no word
+    outweighs the others, so they also find the lines in which that word is changed.
 
     Lines without a word are never removed, so null and blank texts stay as they are. Lines and
     texts of any length are compared whole. ``max_bucket`` bounds how many fingerprints meet in one
@@ -256,9 +257,7 @@ def _fingerprints(lines: DataFrame, counter_bits: int) -> DataFrame:
     lines = evaluate_once(lines, line=F.xxhash64("words"))
     words = lines.select(*_PLACE, "line", F.explode(F.array_distinct("words")).alias("word"))
     features = words.withColumns({"hash": F.xxhash64("word"), "weight": F.octet_length("word")})
-    lopsided = F.expr("2L * max(weight) > sum(weight)")
-    prints = simhash(features, [*_PLACE, "line"], counter_bits, lopsided=lopsided)
-    return prints.select(*_PLACE, "line", F.expr("if(lopsided, line, fingerprint) as fingerprint"))
+    return simhash(features, [*_PLACE, "line"], counter_bits)
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:

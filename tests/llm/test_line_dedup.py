@@ -26,8 +26,7 @@ def normalised(line):
 @cache
 def fingerprint(line):
     weights = {word: len(word.encode()) for word in line.split(" ")}
-    lopsided = 2 * max(weights.values()) > sum(weights.values())
-    return models.simhash([(line, 1)] if lopsided else weights.items())
+    return models.simhash(weights.items())
 
 
 def common_letters(left, right):
@@ -116,8 +115,20 @@ def test_similar_lines_are_found_however_far_their_fingerprints_are(spark):
     assert rows[-1].removed_lines == []
 
 
+def test_lines_around_one_long_word_form_groups(spark):
+    # This key is made up for the test.
+    key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
+    keys = [f"old key {key}", f"new key {key}", f"old key {key[:-1]}c"]
+    adverts = [f"Advertisement {number}" for number in range(1, 2001)]
+    other = "Advertisement of a new car"
+
+    kept = LineDedup().apply(documents(spark, [*adverts, *keys, other])).orderBy("doc_id")
+
+    assert [row.text for row in kept.collect()] == ["Advertisement 1", keys[0], other]
+
+
 def test_fingerprints_are_the_same_on_both_sides_of_the_counter_limit(spark):
-    lines = [prose(1, 9), prose(2, 2000), " ".join(map(str, range(20_000)))]
+    lines = ["Advertisement 1", prose(1, 9), prose(2, 2000), " ".join(map(str, range(20_000)))]
     # This capital takes two bytes, and its lower case three.
     lines += [" ".join("Ⱥ" * (2729 + n) for n in range(3)) + "x" * more for more in (2, 3)]
     texts = keyed(documents(spark, ["\n".join(lines)]), "doc_id", "text")
