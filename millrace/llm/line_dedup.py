@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,6 +22,16 @@ _PLACE = [*KEY, "line_no"]
 _LONG_LINE_WORDS = 200
 _SHORT_LINE_CHARS = 100
 
+# Beyond this length, aligning the words of two lines is much cheaper than comparing them in full.
+_ALIGNED_LINE_CHARS = 200
+
+# An alignment looks this many words to either side, and retypes longer stretches than these whole.
+_ALIGNMENT_REACH = 8
+_STRETCH_CHARS = 200
+
+# The lines of a bucket meet in tiles with about this many characters on each side.
+_TILE_CHARS = 20_000
+
 # Up to this size a line's words fit 16-bit counters, even if lower case takes more bytes.
 _HUGE_LINE_BYTES = 1 << 14
 
@@ -154,20 +165,27 @@ class LineDedup:
         """The component ``label`` of each distinct ``line`` that shares a bucket.
 
         Each line is first compared with the most used line of its buckets, which joins a crowd of
-        variants at linear cost. Then all pairs that are still apart are compared.
+        variants at linear cost. Long lines that are still apart are then joined where a cheap bound
+        proves them similar. Only the pairs that remain apart after that are compared in full.
         """
-        fitting, similar = self._lengths_fit(), self._similar()
         sizes = suspects.select("line", "uses", F.length("content").alias("length"))
-        members = scratch.write(members.join(sizes, "line"))
-        pairs = _with_likely_originals(members).where(fitting)
-        links = _with_both_contents(pairs, suspects).where(similar)
+        sized = scratch.write(members.join(sizes, "line"))
+        members = scratch.write(_with_likely_originals(sized))
+        scratch.drop(sized)
+        pairs = members.select(F.col("line").alias("a"), "length", "b", "other_length")
+        pairs = _with_both_contents(pairs.where(self._lengths_fit()).distinct(), suspects)
+        links = pairs.where(self._similar(within_edits))
         labels = suspects.select("line", F.col("line").alias("label"))
-        labels = scratch.write(relabel(labels, connected_components(links, scratch), "label"))
 
-        divided = scratch.write(_in_divided_buckets(members.join(labels, "line")))
-        pairs = _pairs_across_borders(divided.join(suspects.select("line", "content"), "line"))
-        pairs = pairs.where(F.when(F.col("apart") & fitting, similar))
-        links = pairs.select("label", "other_label").toDF("a", "b").distinct()
+        for least_length, within in [(_ALIGNED_LINE_CHARS, _surely_within), (0, _exactly_within)]:
+            labels = scratch.write(relabel(labels, connected_components(links, scratch), "label"))
+            members = members.select("bucket", "line", "length").join(labels, "line")
+            members = scratch.write(_in_divided_buckets(members))
+            if members.isEmpty():
+                return labels
+            pairs = _pairs_across_borders(members.where(F.col("length") > least_length), suspects)
+            pairs = pairs.where(F.when(F.col("apart") & self._lengths_fit(), self._similar(within)))
+            links = pairs.select("label", "other_label").toDF("a", "b").distinct()
         return relabel(labels, connected_components(links, scratch), "label")
 
     def _allowed_edits(self) -> Column:
@@ -177,41 +195,106 @@ class LineDedup:
     def _lengths_fit(self) -> Column:
         return F.abs(F.col("length") - F.col("other_length")) <= self._allowed_edits()
 
-    def _similar(self) -> Column:
-        """Whether ``content`` and ``other_content`` are similar enough."""
+    def _similar(self, within: Callable[[Column, Column, Column], Column]) -> Column:
+        """Whether ``content`` and ``other_content`` are similar, by ``within`` unless short."""
         sides, allowed = [F.col("content"), F.col("other_content")], self._allowed_edits()
         directly = F.call_function("levenshtein", *sides, allowed) >= 0
-        # As the argument of a lambda, the lines are split once however often they are mentioned.
-        words = F.array(F.array(*[F.split(side, " ") for side in sides]))
-        by_words = F.exists(words, lambda both: within_edits(both[0], both[1], allowed))
+        words = F.array(*[F.split(side, " ") for side in sides])
+        by_words = _given(words, lambda both: within(both[0], both[1], allowed))
         return F.when(F.col("length") <= _SHORT_LINE_CHARS, directly).otherwise(by_words)
 
 
 def within_edits(left: Column, right: Column, allowed: Column) -> Column:
     """Whether two lists of words, joined by spaces, have an edit distance of ``allowed`` or less.
 
-    The full comparison takes quadratic time. It is not needed if it is cheap enough to retype the
-    words that differ, or in long lines all but the common phrases. Otherwise it is needed only
-    between the common beginning and the common end.
+    The full comparison takes quadratic time, so it is made only if no cheap bound settles it.
     """
 
+    def within(both: Column) -> Column:
+        arguments = both[0], both[1], allowed
+        return _surely_within(*arguments) | _exactly_within(*arguments)
+
+    return _given(F.array(left, right), within)
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """As the argument of a lambda, a value is computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _surely_within(left: Column, right: Column, allowed: Column) -> Column:
+    """Whether one of three ways of editing, each found in linear time, needs few enough edits."""
+
     def retyping(one: Column, other: Column) -> Column:
         return F.when(one == other, 0).otherwise(F.greatest(F.length(one), F.length(other)) + 1)
 
+    is_long = F.length(F.array_join(left, " ")) > _ALIGNED_LINE_CHARS
+    has_phrases = F.least(F.size(left), F.size(right)) > _LONG_LINE_WORDS
+    return (
+        (_total(F.zip_with(left, right, retyping)) <= allowed)
+        | (is_long & (_aligned_edits(left, right) <= allowed))
+        | (has_phrases & (_outside_common_phrases(left, right) <= allowed))
+    )
+
+
+def _exactly_within(left: Column, right: Column, allowed: Column) -> Column:
+    """The full comparison, which is needed only between the common beginning and the common end."""
+
     def common_words(one: Column, other: Column) -> Column:
         same = F.array_append(F.zip_with(one, other, lambda x, y: x.eqNullSafe(y)), False)
         return (F.array_position(same, False) - 1).cast("int")
 
-    head = common_words(left, right)
-    shorter = F.least(F.size(left), F.size(right))
-    tail = F.least(common_words(F.reverse(left), F.reverse(right)), shorter - head)
-    middles = [
-        F.array_join(F.array_append(F.slice(words, head + 1, F.size(words) - head - tail), ""), " ")
-        for words in (left, right)
-    ]
-    by_words = _total(F.zip_with(left, right, retyping)) <= allowed
-    by_phrases = (shorter > _LONG_LINE_WORDS) & (_outside_common_phrases(left, right) <= allowed)
-    return by_words | by_phrases | (F.call_function("levenshtein", *middles, allowed) >= 0)
+    def within(ends: Column) -> Column:
+        head = ends[0]
+        tail = F.least(ends[1], F.size(left) - head, F.size(right) - head)
+        middles = [_stretch(words, head, F.size(words) - tail) for words in (left, right)]
+        return F.call_function("levenshtein", *middles, allowed) >= 0
+
+    ends = F.array(common_words(left, right), common_words(F.reverse(left), F.reverse(right)))
+    return _given(ends, within)
+
+
+def _stretch(words: Column, start: Column, end: Column) -> Column:
+    """The words from ``start`` up to ``end``, counted from 0, each followed by a space."""
+    return F.concat_ws(" ", F.slice(words, start + 1, end - start), F.lit(""))
+
+
+def _aligned_edits(left: Column, right: Column) -> Column:
+    """A number of edits that is enough: those within the stretches between matching words.
+
+    After a difference, the lines fall into step again where two words in a row are the same.
+    """
+
+    def reached(own: Column, other: Column, edits: Column) -> Column:
+        return F.struct(own.alias("own"), other.alias("other"), edits.alias("edits"))
+
+    def edits_until(done: Column, own: Column, other: Column) -> Column:
+        def distance(both: Column) -> Column:
+            longer = F.greatest(F.length(both[0]), F.length(both[1]))
+            exact = F.levenshtein(both[0], both[1])
+            return F.when(longer <= _STRETCH_CHARS, exact).otherwise(longer)
+
+        both = F.array(_stretch(left, done["own"], own), _stretch(right, done["other"], other))
+        return done["edits"] + _given(both, distance)
+
+    def step(done: Column, own: Column) -> Column:
+        start = done["other"] + F.greatest(own - done["own"] - _ALIGNMENT_REACH, F.lit(0))
+
+        def rejoin(place: Column) -> Column:
+            after = start + place
+            matches = (place > 0) & F.get(left, own + 1).eqNullSafe(F.get(right, after))
+            rejoined = reached(own + 1, after, edits_until(done, own, after - 1))
+            return F.when(matches, rejoined).otherwise(done)
+
+        word, nearby = F.get(left, own), F.slice(right, start + 1, 2 * _ALIGNMENT_REACH + 1)
+        in_step = (own == done["own"]) & (word == F.get(right, done["other"]))
+        return F.when(in_step, reached(own + 1, done["other"] + 1, done["edits"])).otherwise(
+            _given(F.array_position(nearby, word).cast("int"), rejoin)
+        )
+
+    zero, ends = F.lit(0), (F.size(left), F.size(right))
+    places, nothing = F.sequence(zero, F.size(left)), reached(zero, zero, zero)
+    return F.aggregate(places, nothing, step, lambda done: edits_until(done, *ends))
 
 
 def _outside_common_phrases(left: Column, right: Column) -> Column:
@@ -240,6 +323,10 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
+def _normalised(line: Column) -> Column:
+    return F.array_join(_words(line), " ")
+
+
 def fingerprinted_lines(texts: DataFrame) -> DataFrame:
     """The place of each line with words, a hash of them as ``line``, and its ``fingerprint``."""
 
@@ -260,9 +347,12 @@ def _fingerprints(lines: DataFrame, counter_bits: int) -> DataFrame:
     return simhash(features, [*_PLACE, "line"], counter_bits)
 
 
-def _distinct_lines(texts: DataFrame) -> DataFrame:
+def _raw_lines(texts: DataFrame) -> DataFrame:
+    return texts.select(F.explode(F.split("text", "\n")).alias("raw"))
+
+
+def _distinct_lines(lines: DataFrame) -> DataFrame:
     """Each ``line`` and its normalised ``content``. Grouping them by line needs no new shuffle."""
-    lines = texts.select(F.explode(F.split("text", "\n")).alias("raw"))
     lines = evaluate_once(lines, words=_words(F.col("raw"))).where(F.size("words") > 0)
     lines = lines.selectExpr("xxhash64(words) as line", "array_join(words, ' ') as content")
     return lines.repartition("line").distinct()
@@ -277,7 +367,10 @@ def _deletion_buckets(texts: DataFrame, min_similarity: float, scratch: Scratch)
     shortened = "transform(sequence(0, length(rest)), i -> left(rest, i) || substr(rest, i + 2))"
     step = f"array_distinct(flatten(transform(rests, rest -> {shortened})))"
     rests = f"aggregate(array_repeat(0, {edits}), array(content), (rests, edit) -> {step})"
-    tiny = _distinct_lines(texts).where(F.length("content") < _TINY_LINE_CHARS)
+    # The beginning of a line is mostly enough to show that it is not tiny.
+    beginning = _normalised(F.substring("raw", 1, 2 * _TINY_LINE_CHARS))
+    tiny = _distinct_lines(_raw_lines(texts).where(F.length(beginning) < _TINY_LINE_CHARS))
+    tiny = tiny.where(F.length("content") < _TINY_LINE_CHARS)
     members = scratch.write(tiny).selectExpr("line", f"explode({rests}) as rest")
     return members.select(F.xxhash64("rest").alias("bucket"), "line")
 
@@ -288,7 +381,7 @@ def _banded_lines(texts: DataFrame, min_similarity: float) -> DataFrame:
     A line has the size for its own length and those that a longer, similar line could have, so that
     the two can meet.
     """
-    lines = _distinct_lines(texts)
+    lines = _distinct_lines(_raw_lines(texts))
     starts = list(_GRAM_SIZES)
     sizes = ", ".join(
         f"if(length >= {start} * {min_similarity:f}BD and length < {end}, {size}, null)"
@@ -325,17 +418,17 @@ def _with_content(lines: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = F.collect_list(F.struct("first.line_no", "line", "uses"))
     wanted = lines.groupBy("first.doc", "first.variant").agg(wanted.alias("wanted"))
     sources = evaluate_once(texts.join(wanted.hint("shuffle_hash"), KEY), raw=F.split("text", "\n"))
-    content = F.array_join(_words(F.col("raw")[F.col("line_no")]), " ").alias("content")
+    content = _normalised(F.col("raw")[F.col("line_no")]).alias("content")
     fetched = sources.select("raw", F.inline("wanted")).select("line", "uses", content)
     return fetched.dropDuplicates(["line"])
 
 
 def _with_likely_originals(members: DataFrame) -> DataFrame:
-    """Each line ``a`` with the most used other line ``b`` of each of its buckets."""
+    """The members of each bucket except its most used line, each with that line as ``b``."""
     rank = F.struct("uses", F.col("line").alias("b"), F.col("length").alias("other_length"))
     leaders = members.groupBy("bucket").agg(F.max(rank).alias("best"))
-    pairs = members.join(leaders, "bucket").select(F.col("line").alias("a"), "length", "best.*")
-    return pairs.where("a != b").drop("uses").distinct()
+    pairs = members.join(leaders, "bucket").select("bucket", "line", "length", "best.*")
+    return pairs.where("line != b").drop("uses")
 
 
 def _with_both_contents(pairs: DataFrame, suspects: DataFrame) -> DataFrame:
@@ -350,18 +443,49 @@ def _with_both_contents(pairs: DataFrame, suspects: DataFrame) -> DataFrame:
 
 
 def _in_divided_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components, and the ``largest`` of those."""
-    parts = members.groupBy("bucket", "label").count()
-    largest = F.max(F.struct("count", "label"))["label"].alias("largest")
-    buckets = parts.groupBy("bucket").agg(largest, F.count("*").alias("parts"))
-    return members.join(buckets.where("parts > 1").drop("parts"), "bucket")
+    """The members of buckets with several components, and the ``largest`` of those.
+
+    The pairs of a bucket are cut into tiles: ``rows`` of them for the lines outside the largest
+    component, and ``columns`` for all lines.
+    """
+
+    def tiles(chars: str, lines: str) -> Column:
+        return F.expr(f"least(ceil(({chars}) / {_TILE_CHARS}), {lines})")
+
+    sizes = F.count("*").alias("lines"), F.sum("length").alias("chars")
+    parts = members.groupBy("bucket", "label").agg(*sizes)
+    buckets = parts.groupBy("bucket").agg(
+        F.max(F.struct("lines", "label", "chars")).alias("top"),
+        *[F.sum(name).alias(name) for name in ("lines", "chars")],
+    )
+    divided = buckets.where("lines > top.lines").select(
+        "bucket",
+        F.col("top.label").alias("largest"),
+        tiles("chars - top.chars", "lines - top.lines").alias("rows"),
+        tiles("chars", "lines").alias("columns"),
+    )
+    return members.join(divided, "bucket")
 
 
-def _pairs_across_borders(members: DataFrame) -> DataFrame:
-    """Pairs within buckets. Those that are ``apart`` hold each two of different components once.
+def _pairs_across_borders(members: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Pairs within buckets. Those that are ``apart`` hold each two of different components.
 
-    A bucket's largest component is on one side only, so a crowd is never paired with itself.
+    A bucket's largest component is on one side only, so a crowd is never paired with itself. Lines
+    carry a list of their first buckets, and are not ``apart`` again after one of those that they
+    share. Each tile is a join key of its own, so a large bucket is spread over the tasks.
     """
-    others = [F.col(name).alias(f"other_{name}") for name in ("label", "length", "content")]
-    pairs = members.where("label != largest").join(members.select("bucket", *others), "bucket")
-    return pairs.withColumn("apart", F.expr("other_label = largest or label < other_label"))
+    first = F.slice(F.sort_array(F.collect_list("bucket")), 1, 2 * _BANDS).alias("first")
+    lines = members.groupBy("line").agg(first).join(suspects.select("line", "content"), "line")
+    earlier = F.filter("first", lambda bucket: bucket < F.col("bucket"))
+    members = members.join(lines, "line").withColumn("earlier", earlier)
+
+    def tiled(own: str, across: str) -> DataFrame:
+        every = f"explode(sequence(0, {across}s - 1)) as {across}"
+        return members.selectExpr("*", f"pmod(line, {own}s) as {own}", every)
+
+    tile, carried = ["bucket", "row", "column"], ["label", "length", "content", "earlier"]
+    others = [F.col(name).alias(f"other_{name}") for name in carried]
+    outsiders = tiled("row", "column").where("label != largest")
+    pairs = outsiders.join(tiled("column", "row").select(*tile, *others), tile)
+    across = F.expr("other_label = largest or label < other_label")
+    return pairs.withColumn("apart", across & ~F.arrays_overlap("earlier", "other_earlier"))

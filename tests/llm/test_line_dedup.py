@@ -1,11 +1,15 @@
 import re
+from collections import Counter
 from functools import cache
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from millrace.llm import line_dedup
 from millrace.llm.documents import keyed
 from millrace.llm.line_dedup import LineDedup, fingerprinted_lines, within_edits
+from millrace.llm.scratch import Scratch
 from tests.llm import models
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table
 
@@ -159,3 +163,56 @@ def test_the_shortcuts_leave_the_edit_distance_exact(spark):
     checked = table(spark, rows, "a string, b string, allowed int").select("*", within)
     for a, b, allowed, found in checked.collect():
         assert found == (edit_distance(a, b) <= allowed)
+
+
+def with_insertions(line, every):
+    return " ".join(word + " q" * (n % every == 0) for n, word in enumerate(line.split(" ")))
+
+
+def test_inserted_words_need_no_full_comparison(spark, monkeypatch):
+    lines = [prose(words, words) for words in (60, 150, 2000)]
+    rows = [(line, with_insertions(line, 4), len(line) // 5) for line in lines]
+    rows += [(b, a, allowed) for a, b, allowed in rows]
+    refused = F.raise_error(F.concat(F.lit("compared in full: "), "a")).cast("int")
+    monkeypatch.setattr(F, "call_function", lambda *_: refused)
+    within = within_edits(F.split("a", " "), F.split("b", " "), F.col("allowed"))
+    checked = table(spark, rows, "a string, b string, allowed int").select(within)
+    assert [found for (found,) in checked.collect()] == [True] * len(rows)
+
+
+def test_aligned_words_never_understate_the_edit_distance(spark):
+    lines = [prose(seed, 50 + seed) for seed in range(20)] + ["ab ab b " * 40 + "ab"]
+    pairs = [(x, with_insertions(edited(x, n, n), 2 + n)) for n, x in enumerate(lines)]
+    pairs += [(b, a) for a, b in pairs] + [(lines[0], lines[1]), (lines[0], "ka")]
+    rows = [(a, b, edit_distance(a, b) - less, not less) for a, b in pairs for less in (0, 1)]
+    within = within_edits(F.split("a", " "), F.split("b", " "), F.col("allowed"))
+    checked = table(spark, rows, "a string, b string, allowed int, expected boolean")
+    assert checked.where(~within.eqNullSafe(F.col("expected"))).collect() == []
+
+
+def test_lines_of_crowded_buckets_meet_once_and_in_small_tiles(spark):
+    labels = {line: max(line, 0) for line in range(-20, 60)}
+    buckets = {0: range(-20, 40), 1: range(-20, 60), 2: range(20, 60)}
+    rows = [(b, line, 2000, labels[line]) for b, lines in buckets.items() for line in lines]
+    members = table(spark, rows, "bucket long, line long, length int, label long")
+    contents = table(spark, [(line, str(line)) for line in labels], "line long, content string")
+
+    pairs = line_dedup._pairs_across_borders(line_dedup._in_divided_buckets(members), contents)
+    pairs = pairs.where("apart").collect()
+
+    met = [tuple(sorted([int(pair.content), int(pair.other_content)])) for pair in pairs]
+    assert sorted(met) == [(a, b) for a, b in combinations(labels, 2) if labels[a] != labels[b]]
+    assert max(Counter((pair.bucket, pair.row, pair.column) for pair in pairs).values()) <= 100
+
+
+def test_links_that_bypass_the_most_used_line_are_all_found(spark):
+    first, second = (normalised(prose(seed, 60)) for seed in (1, 2))
+    # Without every other space, a line is still similar but has no words to align.
+    fused = re.sub(r"(\S+) (\S+)", r"\1\2", second)
+    lines = [normalised(prose(0, 60)), first, with_insertions(first, 5), second, fused]
+    rows = [(n, 9 - n, line) for n, line in enumerate(lines)]
+    suspects = table(spark, rows, "line long, uses long, content string")
+    members = suspects.selectExpr("explode(array(1L, 2L)) as bucket", "line")
+    with Scratch(spark) as scratch:
+        labels = dict(LineDedup()._labels(members, suspects, scratch).collect())
+    assert models.groups_of(labels) == {frozenset(group) for group in ([0], [1, 2], [3, 4])}
