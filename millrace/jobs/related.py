@@ -24,7 +24,7 @@ from millrace.functions.times import window_seconds
 from millrace.operators.changes import normalize_change_json
 from millrace.operators.dead_letters import dlq_line
 from millrace.operators.failures import fail_when, split, tracked
-from millrace.operators.frames import cached, distinct_values, local_frame, union_inputs
+from millrace.operators.frames import cached, in_even_parts, local_frame, union_inputs
 from millrace.operators.mutations import (
     SEQUENCE,
     apply_fresh,
@@ -165,10 +165,12 @@ class _Cycles:
         noted = self._journal.read(number)
         cycle, inbox = Batch(noted["job"], number), self._inbox.version(noted["inbox"])
         new = self._inbox.read(self._spark, inbox).where(F.col("interval") == noted["interval"])
-        with cached(union_inputs(new, self._waiting(number - 1))) as pending:
-            present = {name for (name,) in distinct_values(pending, "table_name")}
+        entries = union_inputs(new, self._waiting(number - 1)).dropna(subset="table_name")
+        size = F.sum(F.octet_length(F.concat_ws("", "original", "change")))
+        sizes = dict(entries.groupBy("table_name").agg(size).collect())
+        with cached(in_even_parts(entries, sum(sizes.values()))) as pending:
             for spec in self._specs:
-                if spec.name in present and not self._tables[spec.name].version().holds(cycle):
+                if spec.name in sizes and not self._tables[spec.name].version().holds(cycle):
                     self._apply(spec, pending.where(F.col("table_name") == spec.name), cycle)
         self._queue.mark_consumed(self._spark, self._waiting_files(number - 1), cycle)
         if noted["interval"] is not None and self._inbox.version().number == inbox.number:

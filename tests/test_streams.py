@@ -449,6 +449,25 @@ def test_related_tables_resume_in_the_middle_of_a_cycle(spark, scratch, monkeypa
     assert (len(scratch.queued("retry")), len(scratch.queued("severe"))) == (0, 2)
 
 
+def test_the_changes_of_a_busy_cycle_are_spread_over_the_tasks(spark, scratch, monkeypatch):
+    specs = [TableSpec("parent", load_schema("id long, note string"), ["id"])]
+    ids, shares, apply = range(3000), [], related._Cycles._apply
+    scratch.lines("changes/1", *[change("parent", {"id": n, "note": "x" * 1000}) for n in ids])
+
+    def measure_and_apply(cycles, spec, entries, cycle):
+        sizes = entries.groupBy(F.spark_partition_id()).count().collect()
+        shares.append(max(size for _, size in sizes) / len(ids))
+        apply(cycles, spec, entries, cycle)
+
+    monkeypatch.setattr(related._Cycles, "_apply", measure_and_apply)
+    source = ChangeFiles(scratch.path("changes"))
+    related.parent_child_changes_to_tables(
+        spark, source, "mysql", specs, scratch.dataset, scratch.queue, scratch.run
+    )
+    assert scratch.stored("parent", "id") == list(ids)
+    assert max(shares) < 1.1 / min(spark.sparkContext.defaultParallelism, 4)
+
+
 def test_enveloped_events_pass_through_a_transform(spark, scratch):
     topic = scratch.publish(
         message({"timestamp": "1970-01-01T00:00:01Z"}, message_id="a"), message("plain")
