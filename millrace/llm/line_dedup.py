@@ -29,6 +29,10 @@ _ALIGNED_LINE_CHARS = 200
 _ALIGNMENT_REACH = 8
 _STRETCH_CHARS = 200
 
+# Ends of this length for each allowed edit are compared before whole lines. Unrelated prose takes
+# about three edits in four characters, so such ends mostly need more edits than are allowed.
+_END_CHARS_PER_EDIT = 1.75
+
 # The lines of a bucket meet in tiles with about this many characters on each side.
 _TILE_CHARS = 20_000
 
@@ -248,12 +252,39 @@ def _exactly_within(left: Column, right: Column, allowed: Column) -> Column:
         head = ends[0]
         tail = F.least(ends[1], F.size(left) - head, F.size(right) - head)
         middles = [_stretch(words, head, F.size(words) - tail) for words in (left, right)]
-        return F.call_function("levenshtein", *middles, allowed) >= 0
+        turned = _given(F.array(*middles), lambda both: _unlike_ends_first(both, allowed))
+        return _given(turned, lambda both: _texts_within(both[0], both[1], allowed))
 
     ends = F.array(common_words(left, right), common_words(F.reverse(left), F.reverse(right)))
     return _given(ends, within)
 
 
+def _unlike_ends_first(both: Column, allowed: Column) -> Column:
+    """Two texts, reversed if their ends share fewer words than their beginnings do."""
+
+    def shared_words(end: Callable[[Column, Column], Column]) -> Column:
+        words = [F.split(end(both[side], 2 * allowed), " ") for side in (0, 1)]
+        return F.size(F.array_intersect(*words))
+
+    turned = F.array(F.reverse(both[0]), F.reverse(both[1]))
+    return F.when(shared_words(F.right) < shared_words(F.left), turned).otherwise(both)
+
+
+def _texts_within(left: Column, right: Column, allowed: Column) -> Column:
+    """Whether two texts are ``allowed`` edits apart or less. Their beginnings are compared first.
+
+    Cutting equally many characters off both texts never raises their distance, so beginnings that
+    are too far apart rule a pair out. That settles most lines that merely quote the same passage.
+    """
+
+    def within(*texts: Column) -> Column:
+        return F.call_function("levenshtein", *texts, allowed) >= 0
+
+    cut = F.greatest(F.length(left), F.length(right)) - (allowed * _END_CHARS_PER_EDIT).cast("int")
+    beginnings = [F.left(text, F.length(text) - cut) for text in (left, right)]
+    return ((cut <= allowed) | within(*beginnings)) & within(left, right)
+
+
 def _stretch(words: Column, start: Column, end: Column) -> Column:
     """The words from ``start`` up to ``end``, counted from 0, each followed by a space."""
     return F.concat_ws(" ", F.slice(words, start + 1, end - start), F.lit(""))

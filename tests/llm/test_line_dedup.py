@@ -216,3 +216,33 @@ def test_links_that_bypass_the_most_used_line_are_all_found(spark):
     with Scratch(spark) as scratch:
         labels = dict(LineDedup()._labels(members, suspects, scratch).collect())
     assert models.groups_of(labels) == {frozenset(group) for group in ([0], [1, 2], [3, 4])}
+
+
+def test_lines_that_only_share_a_passage_need_no_full_comparison(spark, monkeypatch):
+    def quoting(seed, before, after):
+        return " ".join([prose(seed, before), prose(0, 120), prose(seed + 1, after)])
+
+    def partly(name, left, right, allowed):
+        refused = F.raise_error(F.concat(F.lit("compared in full: "), "a")).cast("int")
+        is_part = 2 * F.length(left) < F.length("a")
+        return F.when(is_part, compare(name, left, right, allowed)).otherwise(refused)
+
+    pairs = [(quoting(1, *around), quoting(3, *around)) for around in [(90, 5), (5, 90), (90, 90)]]
+    rows = [(a, b, max(len(a), len(b)) // 5) for a, b in pairs]
+    compare = F.call_function
+    monkeypatch.setattr(F, "call_function", partly)
+    within = within_edits(F.split("a", " "), F.split("b", " "), F.col("allowed"))
+    checked = table(spark, rows, "a string, b string, allowed int").select(within)
+    assert [found for (found,) in checked.collect()] == [False] * len(rows)
+
+
+def test_the_ends_of_lines_never_overstate_the_edit_distance(spark):
+    def quoting(seed, passage):
+        return " ".join([prose(seed, seed % 11), passage, prose(seed + 99, seed % 7)]).strip()
+
+    passages = [prose(1, 80), "ab " * 90 + "ab", " ".join(["𠀀𠀁 漢字 𝒜"] * 40)]
+    pairs = [(quoting(n, text), quoting(3 * n + 1, text)) for text in passages for n in range(40)]
+    rows = [(a, b, edit_distance(a, b) - less, not less) for a, b in pairs for less in (0, 1)]
+    within = within_edits(F.split("a", " "), F.split("b", " "), F.col("allowed"))
+    checked = table(spark, rows, "a string, b string, allowed int, expected boolean")
+    assert checked.where(~within.eqNullSafe(F.col("expected"))).collect() == []
