@@ -59,7 +59,9 @@ class Vocabulary:
 
     def merge(self, segments: Sequence[Segment]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all segments, end to end, and how many each segment has."""
-        codes, distinct = pd.factorize(np.fromiter(segments, object, len(segments)))
+        # Pandas would compare the texts only up to their first NUL.
+        distinct = {item: code for code, item in enumerate(dict.fromkeys(segments))}
+        codes = np.fromiter(map(distinct.get, segments), np.int64, len(segments))
         special = np.array([item if type(item) is int else -1 for item in distinct], np.int64)
         data = [b"\0" if type(item) is int else _utf8(item) for item in distinct]
         owners = np.repeat(np.arange(len(data)), np.fromiter(map(len, data), np.int64))

@@ -117,3 +117,8 @@ def test_null_lists_and_ids_decode_to_nothing(spark):
     lists = table(spark, [[None], [[64, None, 65]]], "ids array<int>")
     decoded = lists.select(Tokenizer(spark).decode(F.col("ids")))
     assert sorted(text for (text,) in decoded.collect()) == ["", "ab"]
+
+
+def test_pieces_that_differ_only_from_a_nul_on_keep_their_own_ids(vocabulary, library):
+    text = ":0:\0!0:\0"
+    assert streamed(vocabulary, text, 1)[0] == library.encode(text, add_special_tokens=False).ids
