@@ -15,6 +15,7 @@ from millrace.llm.documents import KEY, keyed, with_decisions
 from millrace.llm.scratch import Scratch
 from millrace.llm.simhash import close_pairs, pigeonhole_buckets, simhash
 from millrace.operators.frames import evaluate_once
+from millrace.session import temporary_settings
 
 # A word is a run of letters and digits of any script.
 _WORD = r"\p{LD}+"
@@ -383,10 +384,13 @@ def _raw_lines(texts: DataFrame) -> DataFrame:
 
 
 def _distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each ``line`` and its normalised ``content``. Grouping them by line needs no new shuffle."""
+    """Each ``line`` and its normalised ``content``. Grouping them by line needs no new shuffle.
+
+    Copies are merged before the shuffle, so those of a very common line don't all go to one task.
+    """
     lines = evaluate_once(lines, words=_words(F.col("raw"))).where(F.size("words") > 0)
     lines = lines.selectExpr("xxhash64(words) as line", "array_join(words, ' ') as content")
-    return lines.repartition("line").distinct()
+    return lines.dropDuplicates(["line"])
 
 
 def _deletion_buckets(texts: DataFrame, min_similarity: float, scratch: Scratch) -> DataFrame:
@@ -432,8 +436,10 @@ def _banded_lines(texts: DataFrame, min_similarity: float) -> DataFrame:
 
     rng, bands = random.Random(0), range(_BANDS)
     orders = [f"(shiftrightunsigned(hash, 33) * {rng.getrandbits(32) | 1})" for _ in bands]
-    minima = [F.expr(f"min({orders[n]} & {2**32 - 1}) as least_{n}") for n in bands]
-    bins = grams.groupBy("line", "gram", F.pmod("hash", F.lit(_BINS)).alias("bin")).agg(*minima)
+    # Products of 31 and 32 bits fit a long, so checking each one for overflow only costs time.
+    with temporary_settings(texts.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        minima = [F.expr(f"min({orders[n]} & {2**32 - 1}) as least_{n}") for n in bands]
+        bins = grams.groupBy("line", "gram", F.pmod("hash", _BINS).alias("bin")).agg(*minima)
     joined = ", ".join(f"bit_xor(xxhash64({n}, bin, least_{n}))" for n in bands)
     return bins.groupBy("line", "gram").agg(F.expr(f"array({joined}) as bands"))
 

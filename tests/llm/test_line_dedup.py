@@ -1,15 +1,18 @@
+import random
 import re
 from collections import Counter
 from functools import cache
 from itertools import combinations
 
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 from millrace.llm import line_dedup
 from millrace.llm.documents import keyed
 from millrace.llm.line_dedup import LineDedup, fingerprinted_lines, within_edits
 from millrace.llm.scratch import Scratch
+from millrace.session import temporary_settings
 from tests.llm import models
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table
 
@@ -246,3 +249,48 @@ def test_the_ends_of_lines_never_overstate_the_edit_distance(spark):
     within = within_edits(F.split("a", " "), F.split("b", " "), F.col("allowed"))
     checked = table(spark, rows, "a string, b string, allowed int, expected boolean")
     assert checked.where(~within.eqNullSafe(F.col("expected"))).collect() == []
+
+
+def test_copies_of_a_line_are_merged_before_their_only_shuffle(spark, capsys):
+    texts = spark.range(0, 1000, 1, 4).selectExpr("concat('Read more about ', id % 2) as text")
+    line_dedup._banded_lines(texts, 0.8).explain()
+    _, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "Aggregate" in before_shuffle
+
+
+def test_bands_skip_overflow_checks_but_the_session_keeps_them(spark, capsys):
+    texts = spark.range(9).selectExpr("concat('Read more about ', id) as text")
+    settings = {"spark.sql.ansi.enabled": "true", "spark.sql.adaptive.enabled": "false"}
+    with temporary_settings(spark, settings):
+        line_dedup._banded_lines(texts, 0.8).explain("codegen")
+        assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+    code, factor = capsys.readouterr().out, random.Random(0).getrandbits(32) | 1
+    products = [line for line in code.split("\n") if f"{factor}L" in line]
+    assert products and not any("multiplyExact" in line for line in products)
+
+
+def test_bands_agree_with_unbounded_arithmetic(spark):
+    def chained(*parts):
+        seed = 42
+        for part in parts:
+            seed = xxhash.xxh64_intdigest(part, seed)
+        return seed
+
+    def bands(line, gram):
+        padded, rng, found = f" {line} ".encode("utf-16-be"), random.Random(0), [0] * 24
+        grams = [padded[at : at + 2 * gram] for at in range(0, len(padded) - 2 * gram + 1, 2)]
+        salts = [1, 2, 3, 4] if gram == 3 else [1]
+        hashes = [chained(np.int32(salt).tobytes(), part) for salt in salts for part in grams]
+        for band in range(24):
+            factor = rng.getrandbits(32) | 1
+            for bin_ in {value % 4 for value in hashes}:
+                least = min((value >> 33) * factor % 2**32 for value in hashes if value % 4 == bin_)
+                parts = np.int32(band), np.int64(bin_), np.int64(least)
+                found[band] ^= chained(*[part.tobytes() for part in parts])
+        return found
+
+    sizes = {3: 20, 4: 40, 5: 100, 7: 300, 9: 1000, 12: 6000}
+    lines = {gram: normalised(prose(gram, size))[:size].strip() for gram, size in sizes.items()}
+    rows = line_dedup._banded_lines(documents(spark, [*lines.values()] * 2), 0.8).collect()
+    found = sorted((row.gram, [band % 2**64 for band in row.bands]) for row in rows)
+    assert found == [(gram, bands(line, gram)) for gram, line in lines.items()]
